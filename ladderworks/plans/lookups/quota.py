@@ -111,9 +111,10 @@ def frequent_ids(lookups: DataFrame, share: float = 0.001) -> DataFrame:
         F.count("*").alias("rows"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
-    overall = sketches.agg(merged.alias("sketch"), F.sum("rows").alias("total_lookups"))
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to merge.
+    overall = sketches.groupBy(F.lit(True)).agg(merged.alias("sketch"), F.sum("rows").alias("total_lookups"))
     candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
-    counted = overall.where(F.col("total_lookups") > 0).select(F.inline(candidates), "total_lookups")
+    counted = overall.select(F.inline(candidates), "total_lookups")
     frequent = counted.where(F.col("count") / F.col("total_lookups") >= share)
     return frequent.toDF("puuid", "lookups", "total_lookups")
 
