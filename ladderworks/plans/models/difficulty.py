@@ -23,7 +23,8 @@ def adjusted_points(entries: DataFrame, tolerance: float = 1e-7, max_iterations:
     Solving ends when no ladder's effect would move by more than `tolerance` points.
     """
     scored = with_player_id(entries).where(F.col("league_points").isNotNull())
-    means = distinct_entries(scored, "puuid", "league_points").groupBy(*MEMBER_KEY).agg(F.avg("league_points").alias("y"))
+    listed = distinct_entries(scored, "puuid", "league_points")
+    means = listed.groupBy(*MEMBER_KEY).agg(F.avg("league_points").alias("y"))
     players = means.groupBy("puuid").agg(F.count("*").alias("ladders"), F.sum("y").alias("y_total"))
     pairs = materialize(join_groups(means, players, ["puuid"]), "player-means")
     overall = pairs.agg(F.avg("y")).first()[0] or 0.0

@@ -48,7 +48,10 @@ def fit_priors(records: DataFrame, max_prior_games: float) -> DataFrame:
         def peak(function, low: float, high: float) -> float:
             while high - low > 1e-6:
                 third = (high - low) / 3
-                low, high = (low + third, high) if function(low + third) < function(high - third) else (low, high - third)
+                if function(low + third) < function(high - third):
+                    low += third
+                else:
+                    high -= third
             return (low + high) / 2
 
         def best_mean(log_size: float) -> float:
