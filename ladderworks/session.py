@@ -1,28 +1,41 @@
-"""A Spark session with the settings that the jobs do best with."""
+"""The Spark settings that the jobs rely on, and a session for the command line."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. Whatever the cluster or spark-submit sets comes first.
 SETTINGS = {
     # Split a hot key of a join even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One cell can hold a document of megabytes, and a whole batch of cells is held in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # The streams drop nothing for being late, so their state belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # JSON may repeat a key, of which the last value counts. Spark would reject the whole document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def build_session(name: str = "ladderworks") -> SparkSession:
-    """The active session as it is, or else a new one with `SETTINGS` and without a web page."""
-    if active := SparkSession.getActiveSession():
-        return active
-    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for key, value in SETTINGS.items():
-        if not deployed.contains(key):
+    """The active session, or else a new one without a web page, with `SETTINGS` in place."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    return prefer(SparkSession.getActiveSession() or builder.getOrCreate(), SETTINGS)
+
+
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Replace Spark's defaults. Whatever the cluster, spark-submit or the user has set stays."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """As `prefer`, but only for the jobs that start inside the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    prefer(spark, settings)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

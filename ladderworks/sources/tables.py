@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ladderworks.schemas import TABLES
+from ladderworks.session import SETTINGS, prefer
 from ladderworks.sources import filesystem
 
 BATCH_BYTES_SETTING = "spark.ladderworks.stream.maxBytesPerTrigger"
@@ -12,8 +13,8 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A landed table under its declared schema. Every job starts here, so this also puts `SETTINGS` in place."""
+    return prefer(spark, SETTINGS).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,7 +25,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         path = f"{data_dir}/{{{name}.parquet}}"
     default_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(default_bytes))
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = prefer(spark, SETTINGS).readStream.schema(TABLES[name])
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
