@@ -3,7 +3,8 @@
 In each pass every node takes the label of the neighbour, or itself, that hashes lowest, and nodes with
 the same label merge. With a fresh hash each time a steady share of the nodes goes, so even a long chain
 needs only a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020). No step gathers a node's neighbours, so a hub is no harder than a chain.
+analysis", ICDE 2020). No step gathers a node's neighbours, so a hub is no harder than a chain. The first
+pass compares the nodes themselves, which finishes every star around its lowest node at once.
 """
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _merge_with_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"))
+    hashes = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in "ab"}
+    lower_end = F.least(*(F.struct(hashes[end].alias("hash"), F.col(end).alias("id")) for end in "ab"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("candidate"))
     return ends.groupBy("node").agg(F.min("candidate")["id"].alias("component"))
 
