@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.llm.frames import IDENTITY, attach, batch_column, identity, same, save_step, whole_text
+from ladderworks.llm.frames import IDENTITY, attach, batch_column, identity, same, save_step, sieve, whole_text
 
 CHUNK_BYTES = 64 * 1024
 
@@ -92,7 +92,8 @@ def _claims(prints: DataFrame) -> DataFrame:
 def _refuted(bodies: DataFrame, claims: DataFrame, chunk_bytes: int) -> DataFrame:
     """The texts that differ from their keeper in some chunk. No task sees more than a pair of chunks at once."""
     contested = save_step(claims.where(F.col("rivals") > 0).select(*IDENTITY, "keeper"), "contested")
-    chunks = save_step(_chunks(attach(bodies, same(*IDENTITY), contested, "inner"), chunk_bytes), "chunks")
+    suspects, _ = sieve(bodies, same(*IDENTITY), contested)
+    chunks = save_step(_chunks(attach(suspects, same(*IDENTITY), contested, "inner"), chunk_bytes), "chunks")
     is_keeper = F.struct(*IDENTITY).eqNullSafe(F.col("keeper"))
     originals = chunks.where(is_keeper).select("keeper", "chunk_no", F.col("chunk").alias("original")).distinct()
     pairs = attach(chunks.where(~is_keeper), same("keeper", "chunk_no"), originals, "inner")

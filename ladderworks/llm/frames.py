@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +17,10 @@ from ladderworks.sources.workspace import materialize
 _BATCH_SIZE = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The most 64-bit words in the Bloom filter of `sieve`, and so the most rows that it broadcasts.
+_SIEVE_WORDS = 2**20
+_SIEVE_BITS_PER_KEY = 4
+
 # What tells one row of a corpus from another, even where ids repeat or are missing. See `identity`.
 IDENTITY = ("doc_id", "version")
 
@@ -108,6 +113,27 @@ def attach(rows: DataFrame, keys: Mapping[str, Column], facts: DataFrame, how: s
     return joined.drop(*(own + name for name in keys), *(other + name for name in facts.columns))
 
 
+def sieve(rows: DataFrame, keys: Mapping[str, Column], facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match `facts` as in `attach`, and those that surely do not, found without a shuffle.
+
+    This spares most texts the shuffle of a join with few facts. The Bloom filter is a table of bounded
+    size, which sorts out less and less beyond some ten million facts, but never a row that matches.
+    """
+
+    def place(*columns: Column | str) -> tuple[Column, Column]:
+        draw = F.xxhash64(*columns)
+        shifts = (F.shiftright(draw, 32 + 6 * bit).bitwiseAND(63).cast("int") for bit in range(_SIEVE_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts)
+        return F.pmod(draw, F.lit(_SIEVE_WORDS)), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    number, word = unused_name(rows, "_word_number"), unused_name(rows, "_word_bits")
+    fact_number, fact_bits = place(*keys)
+    words = facts.groupBy(fact_number.alias(number)).agg(F.bit_or(fact_bits).alias(word))
+    row_number, row_bits = place(*keys.values())
+    is_set = (row_number == F.col(number)) & (F.col(word).bitwiseAND(row_bits) == row_bits)
+    return tuple(rows.join(F.broadcast(words), is_set, how) for how in ("left_semi", "left_anti"))
+
+
 def same(*names: str) -> dict[str, Column]:
     """Keys for `attach` that both sides call alike."""
     return {name: F.col(name) for name in names}
