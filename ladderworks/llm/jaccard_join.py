@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.llm.frames import IDENTITY, attach, batch_column, identity, map_batches, same, save_step
+from ladderworks.llm.frames import IDENTITY, attach, batch_column, identity, map_batches, same, save_step, sieve
 from ladderworks.llm.minhash import Banding, jaccard_matrix, ngram_sets
 from ladderworks.operators.components import connected_components
 
@@ -59,10 +59,10 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each of the `similarity_classes`, the one with the lowest `doc_id`, with its columns unchanged."""
-    heads = _classes(docs, settings).where(F.struct(*IDENTITY).eqNullSafe(F.col("head")))
-    if not heads.where(F.col("rows") > 1).isEmpty():
-        docs = docs.dropDuplicates(["doc_id", "text"])
-    return attach(docs, identity(), heads.select(*IDENTITY), "left_semi")
+    grouped = _classes(docs, settings).where(F.col("class_size") > 1)
+    suspects, loners = sieve(docs, identity(), grouped)
+    followers = grouped.where(~F.struct(*IDENTITY).eqNullSafe(F.col("head"))).select(*IDENTITY)
+    return loners.unionByName(attach(suspects, identity(), followers, "left_anti").dropDuplicates(["doc_id", "text"]))
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarPairs:
@@ -81,7 +81,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> S
 
 
 def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each distinct row with its number of `rows`, the `head` and `class_size` of its class, and `n_links`."""
+    """Each distinct row with the `head` and `class_size` of its class, and `n_links`."""
     members, nodes = _nodes(docs, settings)
     tiles = _tiles(docs, nodes, settings)
     found = map_batches(tiles, partial(_summarize_links, settings.threshold), "node long, root long, links long")
@@ -108,7 +108,7 @@ def _nodes(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFram
     )
     # The numbers are only labels, and are fixed by being written.
     nodes = nodes.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "lowest.*")
-    return sketches.groupBy(*IDENTITY, "digest").agg(F.count("*").alias("rows")), save_step(nodes, "nodes")
+    return sketches.select(*IDENTITY, "digest").distinct(), save_step(nodes, "nodes")
 
 
 def _tiles(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -143,7 +143,8 @@ def _cells(docs: DataFrame, seats: DataFrame, ngram: int) -> DataFrame:
     def packed_sets(texts: pa.Array) -> pa.Array:
         return pa.array([grams.tobytes() for grams in ngram_sets(texts, ngram)], pa.binary())
 
-    seated = attach(docs.select("doc_id", "text"), identity(), seats, "inner").dropDuplicates(["node"])
+    suspects, _ = sieve(docs.select("doc_id", "text"), identity(), seats)
+    seated = attach(suspects, identity(), seats, "inner").dropDuplicates(["node"])
     sets = seated.select("cell", "node", "copies", batch_column(seated, packed_sets, "binary", "text").alias("grams"))
     return save_step(sets.groupBy("cell").agg(F.collect_list(F.struct("node", "copies", "grams")).alias("sets")), "cells")
 
