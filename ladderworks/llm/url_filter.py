@@ -4,7 +4,6 @@ The model is a logistic regression on hashed character n-grams of host and path.
 of built-in functions, without a shuffle and without Python.
 """
 
-import json
 import math
 import string
 from collections.abc import Sequence
@@ -21,10 +20,11 @@ from ladderworks.llm.frames import save_step
 ALLOW = "allow"
 BLOCK = "block"
 NGRAM_SIZES = (3, 4, 5)
-FEATURES = 2**16
+FEATURES = 2**15
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)"
 _MAX_ITERATIONS = 30
+_WEIGHT_DIGITS = 10
 
 
 class Rule(NamedTuple):
@@ -73,13 +73,15 @@ class UrlModel:
 
     def probability(self) -> Column:
         """The probability that the URL with this `host` and `path` should be blocked."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-        # These are the buckets that HashingTF fills in training.
-        odds = F.aggregate(
-            _ngrams(),
-            F.lit(self.intercept),
-            lambda total, ngram: total + F.get(weights, F.pmod(F.hash(ngram), F.lit(len(self.weights)))),
-        )
+        # Numbers of equal width in one binary literal: an array would put an expression per weight into the plan.
+        table = F.lit("".join(f"{weight:+0{_WEIGHT_DIGITS}.5f}" for weight in self.weights).encode())
+
+        def weight_of(ngram: Column) -> Column:
+            # This is the bucket that HashingTF gives the n-gram in training.
+            bucket = F.pmod(F.hash(ngram), F.lit(len(self.weights)))
+            return F.substring(table, bucket * _WEIGHT_DIGITS + 1, F.lit(_WEIGHT_DIGITS)).cast("string").cast("double")
+
+        odds = F.aggregate(_ngrams(), F.lit(self.intercept), lambda total, ngram: total + weight_of(ngram))
         return 1 / (1 + F.exp(-odds))
 
 
