@@ -71,7 +71,7 @@ class Crf:
                 observed - chain.expected_transitions(),
             ]
             for values, gradient, square, pace in zip((model.weights, model.transitions), gradients, squares, (1, 5)):
-                gradient -= _PENALTY * values
+                gradient = gradient - _PENALTY * values
                 square += gradient**2
                 values += pace * _LEARNING_RATE * gradient / np.sqrt(square)
         return cls(lexicon, model.weights.astype(np.float32), model.transitions)
