@@ -65,7 +65,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids` joined, and the `doc_ids` and `offsets` of its pieces for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
-        F.listagg("ids").within_group("offset").alias("ids"),
+        F.aggregate(parts["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
         parts["doc_id"].alias("doc_ids"),
         parts["offset"].alias("offsets"),
     )
