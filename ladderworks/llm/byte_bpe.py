@@ -25,6 +25,11 @@ from ladderworks.llm.word_cache import WordCache
 # The split pattern of byte-level rank files. Tokens never reach across two of its matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "ids array<int>, starts array<int>, ends array<int>"
+
+# Ids and offsets take several times the room of their text, which leaves less for remembered words.
+_CACHE_BYTES = 16 * 2**20
+
 # The first bytes of all white space characters in UTF-8, and of ASCII's control characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -52,8 +57,18 @@ class ByteBpe:
         A null or empty text has no ids. There are no special tokens, so their spellings are ordinary text.
         Columns named like the three results are replaced.
         """
-        returns = "struct<ids array<int>, starts array<int>, ends array<int>>"
-        return with_fields(docs, batch_column(docs, lambda texts: _codec(self.ranks).encode(texts), returns, "text"))
+        encoded = batch_column(docs, lambda texts: _codec(self.ranks).encode(texts), f"struct<{_ENCODED}>", "text")
+        return with_fields(docs, encoded)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """As `encode`, with the bytes that the ids decode to as `decoded`. Both steps share one Python worker."""
+
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            encoded = _codec(self.ranks).encode(texts)
+            decoded = _codec(self.ranks).decode(encoded.field("ids"))
+            return pa.StructArray.from_arrays([*encoded.flatten(), decoded], [*encoded.type.names, "decoded"])
+
+        return with_fields(docs, batch_column(docs, encode_and_decode, f"struct<{_ENCODED}, decoded binary>", "text"))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Every row with the bytes of its `ids` as `decoded`, and those read as UTF-8 as `decoded_text`.
@@ -83,7 +98,7 @@ class _Codec:
         lines = (line.split() for line in ranks.splitlines() if line)
         vocabulary = {base64.b64decode(token).decode("latin-1").translate(table): int(rank) for token, rank in lines}
         self._tokenizer = _tokenizer(vocabulary)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHE_BYTES)
 
         reverse = {ord(character): byte for byte, character in table.items()}
         tokens = ["�".encode()] * (max(vocabulary.values()) + 2)
@@ -96,7 +111,8 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         ids = self._cache.encode(*_words(texts))
         bounds, flat = list_bounds(ids), ids.flatten().to_numpy()
-        begun = bounds_of(self._characters[flat]).astype(np.int32)
+        begun = np.zeros(len(flat) + 1, np.int32)
+        np.cumsum(self._characters[flat], out=begun[1:])
         before = np.repeat(begun[bounds[:-1]], np.diff(bounds))
         starts, ends = begun[:-1] - before - self._starts_inside[flat], begun[1:] - before
         fields = [ids, as_lists(bounds, starts), as_lists(bounds, ends)]

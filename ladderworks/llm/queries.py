@@ -44,7 +44,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, with digests of its ids and of the bytes that come back."""
     bpe = ByteBpe.from_file(tokenizer_path(BYTE_RANKS, tokenizer_dir))
-    return bpe.decode(bpe.encode(_documents(spark, data_dir))).select(
+    return bpe.round_trip(_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

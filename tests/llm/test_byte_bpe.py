@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ladderworks.llm import byte_bpe
 from ladderworks.llm.frames import tokenizer_path
@@ -34,6 +35,8 @@ def test_odd_texts_get_the_ids_of_tiktoken_and_come_back(spark, bpe, expected_id
     expected = [(doc_id, expected_ids(text or ""), text or "") for doc_id, text in rows]
     assert_same_rows(result.select("doc_id", "ids", "decoded_text").collect(), expected)
     assert_untouched(result)
+    at_once = bpe.round_trip(documents(spark, rows[:-3])).select("doc_id", "ids", F.col("decoded").cast("string"))
+    assert_same_rows(at_once.collect(), expected[:-3])
 
 
 @settings(max_examples=300, deadline=None)
