@@ -4,16 +4,22 @@ Spark's typed JSON reader accepts a number where a string is declared, and gives
 one odd element. Documents are therefore decoded to variants first, and a declared field is then taken only
 if it has its declared type. Arrays are decoded element by element, so that a document may be larger than
 Spark's limit for one variant.
+
+Spark also stops reading at the end of the first value, whatever follows. So a document is read as the first
+element of a list, and counts only if the element after it is a marker that was put there.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ELEMENTS = ArrayType(VariantType())
+_END = "end-5f0c1d7e9b2a4c68"
 
 # Spark's names for the types of a variant, and JSON's names for them.
 _JSON_TYPES = {
@@ -33,14 +39,36 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
+def whole_value(text: Column) -> Column:
+    """A JSON document as a variant; null for any other text."""
+    values = F.try_parse_json(_followed_by(text, f'"{_END}"')).try_cast(_ELEMENTS)
+    return _unwrapped(values, lambda last: last)
+
+
 def array_elements(text: Column) -> Column:
     """The elements of a JSON array as variants; null for any other text."""
-    return F.from_json(text, _ELEMENTS, _STRICT)
+    values = F.from_json(_followed_by(text, f'["{_END}"]'), ArrayType(_ELEMENTS), _STRICT)
+    return _unwrapped(values, lambda last: F.get(last, 0))
 
 
 def member_elements(text: Column, key: str) -> Column:
     """The elements of the array that a JSON object holds under `key`; null for any other text."""
-    return F.from_json(text, StructType([StructField(key, _ELEMENTS)]), _STRICT)[key]
+    members = StructType([StructField(key, _ELEMENTS), StructField(_END, StringType())])
+    values = F.from_json(_followed_by(text, f'{{"{_END}":"{_END}"}}'), ArrayType(members), _STRICT)
+    return _unwrapped(values, lambda last: last[_END])[key]
+
+
+def _followed_by(text: Column, marker: str) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f",{marker}]"))
+
+
+def _unwrapped(values: Column, marker_in: Callable[[Column], Column]) -> Column:
+    """The first of exactly two values if the second is the marker. The filter names `values`, to parse just once."""
+
+    def is_whole(pair: Column) -> Column:
+        return (F.array_size(pair) == 2) & (marker_in(F.get(pair, 1)).try_cast("string") == _END)
+
+    return F.get(F.get(F.filter(F.array(values), is_whole), 0), 0)
 
 
 def json_type(value: Column) -> Column:

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ladderworks.functions.documents import typed_fields, untyped
+from ladderworks.session import SETTINGS, prefer
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column.
+    """Add a costly column, such as a decoded document. The library's settings for JSON are put in place for it.
 
     The optimizer copies the expression of a plain column into every filter on it, and generated code can
     repeat it for every element of a later explode. It does neither with the output of a generator.
     """
+    prefer(rows.sparkSession, SETTINGS)
     return rows.withColumn(name, F.explode(F.array(value)))
 
 

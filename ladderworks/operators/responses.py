@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.functions.documents import json_type, member_elements, typed_fields, untyped
+from ladderworks.functions.documents import json_type, member_elements, typed_fields, untyped, whole_value
 from ladderworks.functions.players import display_name, is_ok, points_or_zero
 from ladderworks.operators.decoding import evaluate_once, explode_records
 from ladderworks.operators.ranking import last_row
@@ -63,7 +63,8 @@ def explode_entries(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
 def parse_account_bodies(lookups: DataFrame) -> DataFrame:
     """Add `game_name`, `tag_line`, `summoner_name` if both have text, and `defect`."""
     account = F.col("_account")
-    parsed = evaluate_once(lookups, "_account", F.when(is_ok(), F.try_parse_json("body").try_cast(untyped(ACCOUNT))))
+    document = whole_value(F.col("body"))
+    parsed = evaluate_once(lookups, "_account", F.when(is_ok(), document.try_cast(untyped(ACCOUNT))))
     defect = F.when(account.isNull(), _unreadable_because()).when(F.col("summoner_name").isNull(), "incomplete_name")
     return (
         parsed.withColumns({COLUMN_NAMES[key]: value for key, value in typed_fields(account, ACCOUNT).items()})
@@ -80,7 +81,7 @@ def good_lookups(lookups: DataFrame) -> DataFrame:
 
 
 def _unreadable_because() -> Column:
-    document = F.try_parse_json("body")
+    document = whole_value(F.col("body"))
     return (
         F.when(F.coalesce("body", F.lit("")) == "", "empty")
         .when(document.isNull(), "not_json")
