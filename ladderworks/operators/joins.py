@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.functions.clock import day_start, local_date
 from ladderworks.rules import SCHEDULE_ZONE
+from ladderworks.session import SETTINGS, prefer
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,8 +16,10 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     Adaptive execution splits a hot key over many tasks only if both sides of a join come straight from a
     shuffle. A plain join would reuse the partitioning of the aggregate and so send the whole key to one
     task. Null-safe equality makes Spark shuffle the groups again, which keeps the split possible. Groups
-    whose measured size is small are broadcast instead.
+    whose measured size is small are broadcast instead. The split holds in any session, as the setting that
+    it needs is put in place here.
     """
+    prefer(rows.sparkSession, SETTINGS)
     aliases = {key: f"_group_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(groups.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
