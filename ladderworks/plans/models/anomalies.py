@@ -46,18 +46,24 @@ def score_climbers(entries: DataFrame, days: int = 7, threshold: float = 3.0) ->
 
 
 def _best_weeks(entries: DataFrame, days: int) -> DataFrame:
-    """For every player with a known number of games, the `days` in which they gained the most points."""
+    """For every player with a known number of games, the `days` in which they gained the most points.
+
+    A step between two listings counts for the week in which it ends. Where the steps of a week cover more
+    than its days, their points and games are scaled down to it.
+    """
     steps = listing_steps(entries.where(F.col("league_points").isNotNull()))
     week = calendar_window(*MEMBER_KEY).rangeBetween(1 - days, 0)
-    weeks = steps.where(F.col("games_won").isNotNull() & (F.col("days_elapsed") <= days)).select(
+    share = days / F.greatest(F.sum("days_elapsed").over(week), F.lit(days))
+    totals = {column: F.sum(column).over(week) for column in ("points_gained", "games_won", "games_lost")}
+    weeks = steps.where(F.col("games_won").isNotNull()).select(
         *MEMBER_KEY,
         F.col("snapshot_date").alias("week_end"),
-        "wins",
-        "losses",
-        *(F.sum(column).over(week).alias(column) for column in ("points_gained", "games_won", "games_lost")),
+        (F.col("wins") - totals["games_won"]).alias("earlier_wins"),
+        (F.col("losses") - totals["games_lost"]).alias("earlier_losses"),
+        *(F.round(total * share).cast("long").alias(column) for column, total in totals.items()),
     )
     won, games = F.col("games_won"), F.col("games_won") + F.col("games_lost")
-    earlier_games = F.greatest(F.col("wins") + F.col("losses") - games, F.lit(0))
+    earlier_games = F.greatest(F.col("earlier_wins") + F.col("earlier_losses"), F.lit(0))
     return first_row(weeks, MEMBER_KEY, [F.desc("points_gained"), "week_end"]).select(
         *MEMBER_KEY,
         "week_end",
@@ -65,7 +71,7 @@ def _best_weeks(entries: DataFrame, days: int) -> DataFrame:
         games.alias("games"),
         F.try_divide(won, games).alias("win_rate"),
         earlier_games.alias("earlier_games"),
-        F.try_divide(F.col("wins") - won, earlier_games).alias("earlier_win_rate"),
+        F.try_divide("earlier_wins", earlier_games).alias("earlier_win_rate"),
         F.col("points_gained").alias("climb"),
         # The surplus of wins, in standard deviations of a fair coin tossed as often.
         F.round(F.coalesce(F.try_divide(2 * won - games, F.sqrt(games)), F.lit(0.0)), 2).alias("winning"),

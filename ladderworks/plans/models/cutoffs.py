@@ -25,8 +25,8 @@ _SERIES = ("ladder_id", "league")
 _PRIOR_MOVE = 20.0
 _PRIOR_DAYS = 3
 
-# With fewer past forecasts than this for a league and lead time, a random walk is assumed.
-_MIN_TRIALS = 30
+# A league and lead time starts out as if so many past forecasts had shown a random walk with normal errors.
+_PRIOR_TRIALS = 30
 
 
 def cutoff_forecasts(
@@ -51,7 +51,8 @@ def cutoff_forecasts(
     predicted = F.col("cutoff") + F.coalesce("pull", F.lit(0.0)) * F.col("gap_to_mean")
 
     def bound(side: int) -> Column:
-        error = F.coalesce(F.col("errors")[side], F.lit(NormalDist().inv_cdf(tails[side])))
+        normal = NormalDist().inv_cdf(tails[side])
+        error = normal + F.coalesce(F.col("trust") * (F.col("errors")[side] - normal), F.lit(0.0))
         return predicted + error * F.col("daily_move") * F.sqrt("days_unseen")
 
     floor = F.lit(0.0)
@@ -84,7 +85,7 @@ def _cutoff_history(entries: DataFrame, leagues: Sequence[str]) -> DataFrame:
 
 
 def _learn_from_past(history: DataFrame, days: int, tails: list[float]) -> DataFrame:
-    """Per league and lead: the `pull` towards the mean, and the `errors` at the tails in usual moves."""
+    """Per league and lead: the `pull` to the mean, the `errors` at the tails in usual moves, and their `trust`."""
     later = F.collect_list(F.struct(F.col("snapshot_date").alias("later_date"), F.col("cutoff").alias("later_cutoff")))
     pairs = history.withColumn("later", later.over(calendar_window(*_SERIES).rangeBetween(1, days)))
     lead = F.datediff("later_date", "snapshot_date")
@@ -97,11 +98,11 @@ def _learn_from_past(history: DataFrame, days: int, tails: list[float]) -> DataF
     )
     keys, gap, move = ["league", "lead"], F.col("gap"), F.col("move")
     slope = F.coalesce(F.try_divide(F.sum(gap * move), F.sum(gap * gap)), F.lit(0.0))
-    pull = F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))
-    pulls = trials.groupBy(keys).agg(pull.alias("pull"), F.count("*").alias("trials"))
-    fitted = join_groups(trials, pulls.where(F.col("trials") >= _MIN_TRIALS), keys)
+    trust = F.count("*") / (F.count("*") + _PRIOR_TRIALS)
+    pull = trust * F.least(F.greatest(slope, F.lit(0.0)), F.lit(1.0))
+    fitted = join_groups(trials, trials.groupBy(keys).agg(pull.alias("pull")), keys)
     errors = F.percentile_approx(move - F.col("pull") * gap, tails)
-    return fitted.groupBy(keys).agg(F.max("pull").alias("pull"), errors.alias("errors"))
+    return fitted.groupBy(keys).agg(F.max("pull").alias("pull"), errors.alias("errors"), trust.alias("trust"))
 
 
 @query

@@ -1,14 +1,18 @@
 """Where a player will be in a week: on the ladder or off it, and with how many points.
 
 Both models are held to the same test. They see the entries up to a week before the newest day, learn from
-the earlier weeks in those, and are then set beside what happened on the newest day. They are generalized
+the earlier days in those, and are then set beside what happened on the newest day. They are generalized
 linear models, which Spark fits in a few passes whatever the number of rows.
+
+Every horizon from one day to a week gives examples, the longer ones with more weight, so a history that is
+too short to hold a whole week still teaches something. A ridge penalty and two neutral examples pull the
+models towards a plain guess, the more so the less there is to learn from.
 """
 
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,17 +21,13 @@ from ladderworks.catalog import query
 from ladderworks.functions.clock import calendar_window
 from ladderworks.operators.joins import join_groups
 from ladderworks.operators.listings import LISTING_KEY, MEMBER_KEY, ladder_calendar, listing_steps, listings
-from ladderworks.schemas import SNAPSHOT_KEY
 from ladderworks.sources.tables import read_table
 from ladderworks.sources.workspace import cached, materialize
 
 HORIZON_DAYS = 7
 
-# With fewer examples than this a model would learn noise, so a plain guess is used.
-_MIN_EXAMPLES = 200
-
 # The ridge penalty, as a number of imagined examples in which no feature has any effect.
-_PRIOR_EXAMPLES = 1.0
+_PRIOR_EXAMPLES = 20.0
 
 
 class _Split(NamedTuple):
@@ -44,17 +44,10 @@ def exit_probabilities(entries: DataFrame) -> DataFrame:
     """
     split = _split(entries)
     history = _described_history(entries, split)
-    week_later = ladder_calendar(entries).select(
-        "ladder_id", F.date_sub("snapshot_date", HORIZON_DAYS).alias("snapshot_date")
-    )
-    observable = join_groups(history, week_later, SNAPSHOT_KEY, "left_semi")
-    examples = observable.where(F.date_add("snapshot_date", HORIZON_DAYS) <= split.today)
-    with cached(_labelled(examples, F.col("later_points").isNull())) as training:
-        count, exits = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if count >= _MIN_EXAMPLES and 0 < exits < count:
-            probability = 1 / (1 + F.exp(-_fit(training, count, "binomial")))
-        else:
-            probability = F.lit((exits + 1) / (count + 2))
+    collected = ladder_calendar(entries).select("ladder_id", F.col("snapshot_date").alias("later_date"))
+    examples = join_groups(_examples(history, split), collected, ["ladder_id", "later_date"], "left_semi")
+    probability = 1 / (1 + F.exp(-_fit(examples, F.col("later_points").isNull(), "binomial", neutral=(0, 1))))
+    observable = join_groups(history.withColumn("later_date", split.outcome_day), collected, collected.columns, "left_semi")
     return _with_outcome(observable, entries, split).select(
         *MEMBER_KEY, F.col("actual_points").isNull().alias("exited"), probability.alias("exit_probability")
     )
@@ -65,10 +58,9 @@ def points_forecasts(entries: DataFrame) -> DataFrame:
     split = _split(entries)
     scored = entries.where(F.col("league_points").isNotNull())
     history = _described_history(scored, split)
-    examples = history.where(F.col("later_points").isNotNull())
-    with cached(_labelled(examples, F.col("later_points") - F.col("league_points"))) as training:
-        count = training.count()
-        change = _fit(training, count, "gaussian") if count >= _MIN_EXAMPLES else F.lit(0.0)
+    examples = _examples(history, split).where(F.col("later_points").isNotNull())
+    weekly_change = (F.col("later_points") - F.col("league_points")) / F.col("reach")
+    change = _fit(examples, weekly_change, "gaussian", neutral=(-1, 1))
     return _with_outcome(history, scored, split).select(
         *MEMBER_KEY,
         F.col("league_points").alias("current_points"),
@@ -84,11 +76,12 @@ def _split(entries: DataFrame) -> _Split:
 
 
 def _described_history(entries: DataFrame, split: _Split) -> DataFrame:
-    """Every listing up to today, with what was known of the player by then and their points a week later."""
+    """Every listing up to today, with what was known of the player by then and their points in the week after."""
     days = calendar_window(*MEMBER_KEY)
     so_far, recently = days.rangeBetween(Window.unboundedPreceding, 0), days.rangeBetween(-2, 0)
     games = F.col("games_won") + F.col("games_lost")
     played = F.col("days_elapsed").isNull() | (games > 0)
+    day_and_points = F.struct("snapshot_date", "league_points")
     history = listing_steps(entries.where(F.col("snapshot_date") <= split.today)).select(
         *LISTING_KEY,
         "league_points",
@@ -100,11 +93,23 @@ def _described_history(entries: DataFrame, split: _Split) -> DataFrame:
         F.sum("games_won").over(recently).alias("recent_wins"),
         F.sum(games).over(recently).alias("recent_games"),
         F.sum("days_elapsed").over(recently).alias("recent_days"),
-        F.max("league_points").over(days.rangeBetween(HORIZON_DAYS, HORIZON_DAYS)).alias("later_points"),
+        F.map_from_entries(F.collect_list(day_and_points).over(days.rangeBetween(1, HORIZON_DAYS))).alias("later"),
     )
     return materialize(history, "player-features")
 
 
+def _examples(history: DataFrame, split: _Split) -> DataFrame:
+    """Each listing with each `later_date` up to a week on and up to today, its `reach` in weeks, and `later_points`."""
+    horizons = history.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
+    later_date = F.date_add("snapshot_date", F.col("horizon"))
+    outcomes = {
+        "later_date": later_date,
+        "reach": F.col("horizon") / HORIZON_DAYS,
+        "later_points": F.try_element_at("later", later_date),
+    }
+    return horizons.where(later_date <= split.today).withColumns(outcomes).drop("later")
+
+
 def _features() -> list[Column]:
     """What the models see of a described listing. Each lies roughly within ±1, and is 0 where unknown."""
     points, idle_days = F.greatest("league_points", F.lit(0)), F.col("idle_days")
@@ -137,18 +142,21 @@ def _features() -> list[Column]:
     return [F.coalesce(feature, F.lit(0.0)) for feature in features]
 
 
-def _labelled(examples: DataFrame, label: Column) -> DataFrame:
-    features = {f"feature_{index}": feature for index, feature in enumerate(_features())}
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(examples.withColumns(features)).select("features", label.cast("double").alias("label"))
-
+def _fit(examples: DataFrame, label: Column, family: str, neutral: tuple[int, int]) -> Column:
+    """The linear predictor of a fitted model for a week ahead, as an expression on described listings.
 
-def _fit(training: DataFrame, count: int, family: str) -> Column:
-    """The linear predictor of a fitted model, as an expression on described listings.
-
-    The weights are rounded, so that the order in which tasks finished leaves no trace in a forecast.
+    The horizon is a feature that is 0 at a week. `neutral` are the labels of two added examples without
+    features. The weights are rounded, so that the order in which tasks finished leaves no trace in a forecast.
     """
-    model = GeneralizedLinearRegression(family=family, regParam=_PRIOR_EXAMPLES / count, tol=1e-4).fit(training)
+    features = F.array(*_features(), F.log("reach"))
+    real = examples.select(features.alias("values"), label.cast("double").alias("label"), F.pow("reach", 2).alias("weight"))
+    added = examples.sparkSession.range(1, numPartitions=1).select(
+        F.array_repeat(F.lit(0.0), len(_features()) + 1), F.explode(F.lit(list(neutral))), F.lit(1.0)
+    )
+    with cached(real.union(added).select(array_to_vector("values").alias("features"), "label", "weight")) as training:
+        (total,) = training.agg(F.sum("weight")).first()
+        regression = GeneralizedLinearRegression(family=family, weightCol="weight", tol=1e-4)
+        model = regression.setRegParam(_PRIOR_EXAMPLES / total).fit(training)
     terms = (round(float(weight), 6) * feature for weight, feature in zip(model.coefficients, _features()))
     return sum(terms, F.lit(round(model.intercept, 6)))
 

@@ -66,6 +66,18 @@ def test_points_are_forecast_from_the_past_alone(season):
     assert changed["predicted_points"].equals(result["predicted_points"])
 
 
+def test_a_history_shorter_than_the_horizon_still_teaches_both_models(season):
+    fortnight = season.where(F.col("snapshot_date") > season.select(F.date_sub(F.max("snapshot_date"), 14)).first()[0])
+    result = table(exit_probabilities(fortnight))
+    exited, probability = result["exited"], result["exit_probability"]
+    exits, stays = exited.sum(), (~exited).sum()
+    assert (probability.rank()[exited].sum() - exits * (exits + 1) / 2) / (exits * stays) >= 0.7
+    assert ((probability - exited) ** 2).mean() < exited.var(ddof=0)
+    known = table(points_forecasts(fortnight)).dropna()
+    error, naive = (((known[c] - known["actual_points"]) ** 2).mean() for c in ("predicted_points", "current_points"))
+    assert len(known) > 1_000 and math.sqrt(error / naive) <= 0.98
+
+
 def test_the_week_ahead_covers_exactly_the_players_of_a_week_ago(awkward, awkward_dir):
     exits = exit_probabilities(awkward).collect()
     sql = f"""
@@ -110,6 +122,21 @@ def test_cutoffs_of_awkward_ladders_get_ordered_ranges(awkward):
     assert set(result["forecast_date"]) == {day(16) + timedelta(days=ahead) for ahead in range(1, 8)}
 
 
+def test_a_few_past_days_already_move_the_cutoff_forecast(spark):
+    rows = [entry("a", number, "challenger", league_points=500 + 100 * (number % 2)) for number in range(8)]
+    tomorrow = cutoff_forecasts(frame(spark, "ladder_entries", rows)).where("days_ahead = 1").first()
+    assert tomorrow.last_cutoff == 600 and 580 < tomorrow.predicted_cutoff < 600
+
+
+def test_equal_climbs_score_alike_however_often_they_are_listed(spark):
+    def climb(puuid, position, days, pace=10):
+        return [entry(puuid, n, entry_pos=position, league_points=pace * n, wins=2 * n, losses=n) for n in days]
+
+    rows = climb("daily", 0, range(14)) + climb("rarely", 1, (0, 7, 13)) + climb("gap", 2, (0, 8), pace=300)
+    weeks = score_climbers(frame(spark, "ladder_entries", rows)).select("puuid", "points_gained", "games")
+    assert_same_rows(weeks.collect(), [("daily", 70, 21), ("rarely", 70, 21), ("gap", 2100, 21)])
+
+
 def test_planted_climbers_are_found_and_told_apart(spark):
     rng, rows = random.Random(5), []
     players = {f"honest{number}": (100, 100, 0.5, rng.choice([1, 3, 6, 12])) for number in range(150)}
