@@ -36,16 +36,26 @@ def standings_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/standings", _STANDINGS, MEMBER_KEY)
 
 
+def loaded_until(table: KeyedTable) -> int | None:
+    """The end of the last finished load, in microseconds since 1970."""
+    return _load_marks(table).version()
+
+
+def _load_marks(table: KeyedTable) -> KeyedTable:
+    return KeyedTable(table.spark, f"{table.path}_loads", "until_micros bigint", ["until_micros"])
+
+
 def load_standings(table: KeyedTable, entries: DataFrame, until_micros: int) -> None:
-    """Merge the entries that landed since the last load, up to a time in microseconds since 1970.
+    """Merge the entries that landed from the end of the last load up to a time in microseconds since 1970.
 
-    That time numbers the write, so the table itself records how far it is loaded: a finished load is
-    skipped, and an unfinished one is done again.
+    Merging a row twice changes nothing. So the instant at which the last load ended is read again, as more
+    rows may have landed in it, and the new end is recorded only afterwards, so an unfinished load is redone.
     """
     load = entries.where(F.col("landed_at") <= from_epoch_micros(F.lit(until_micros)))
-    loaded_until = table.version()
-    if loaded_until is not None:
-        load = load.where(F.col("landed_at") > from_epoch_micros(F.lit(loaded_until)))
+    if (since := loaded_until(table)) is not None:
+        if until_micros < since:
+            return
+        load = load.where(F.col("landed_at") >= from_epoch_micros(F.lit(since)))
     day = F.col("snapshot_date")
     incoming = with_default_points(with_player_id(load)).withColumns({"first_seen": day, "last_seen": day})
     stored = table.read_keys(incoming)
@@ -58,7 +68,9 @@ def load_standings(table: KeyedTable, entries: DataFrame, until_micros: int) ->
         .groupBy(*MEMBER_KEY)
         .agg(F.min("first_seen").alias("first_seen"), newest_listing.alias("listing"))
     )
-    table.replace(merged.select("*", "listing.*"), until_micros)
+    table.replace(merged.select("*", "listing.*"))
+    mark = table.spark.range(1, numPartitions=1).select(F.lit(until_micros).alias("until_micros"))
+    _load_marks(table).replace(mark, until_micros)
 
 
 def current_standings(table: KeyedTable) -> DataFrame:

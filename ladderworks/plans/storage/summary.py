@@ -32,20 +32,22 @@ class RevisedSummary:
         self._log = KeyedTable(spark, f"{output}/revisions", _REVISION, [*_GROUP, "load_date"])
 
     def load(self, snapshots: DataFrame, through: date) -> None:
-        """Apply the load of every Seoul day up to `through` that has not been applied yet.
+        """Apply the load of every Seoul day up to `through`, starting with the newest that has been applied.
 
-        Several pending days take one pass and still log a revision each. The summary is written last and
-        records `through`, so after a stop the same revisions are made again and replace themselves.
+        That day may have been loaded while rows were still landing, so its revisions are made again from
+        the ones before them. Several days take one pass and still log a revision each. The summary is
+        written last, so after a stop the same revisions are made again and replace themselves.
         """
-        loaded = self._summary.version()
-        if loaded is not None and loaded >= through.toordinal():
+        (open_day,) = self._summary.read().agg(F.max("load_date")).first()
+        if open_day and through < open_day:
             return
         pending = snapshots.where(F.col("landed_at") < day_start(F.lit(through + timedelta(days=1))))
-        if loaded is not None:
-            pending = pending.where(F.col("landed_at") >= day_start(F.lit(date.fromordinal(loaded + 1))))
-        with cached(self._revise(pending)) as revisions:
+        if open_day:
+            pending = pending.where(F.col("landed_at") >= day_start(F.lit(open_day)))
+        closed = self._log.read().where(F.col("load_date") < F.lit(open_day).cast("date"))
+        with cached(self._revise(pending, last_row(closed, _GROUP, ["load_date"]))) as revisions:
             self._log.replace(revisions)
-            self._summary.replace(last_row(revisions, _GROUP, ["load_date"]), through.toordinal())
+            self._summary.replace(last_row(revisions, _GROUP, ["load_date"]))
 
     def current(self) -> DataFrame:
         """The last revision of each day and tier."""
@@ -55,7 +57,7 @@ class RevisedSummary:
         """Every revision of each day and tier."""
         return _with_means(self._log.read())
 
-    def _revise(self, pending: DataFrame) -> DataFrame:
+    def _revise(self, pending: DataFrame, before: DataFrame) -> DataFrame:
         added = pending.groupBy(*_GROUP, local_date("landed_at").alias("load_date")).agg(
             F.count("*").alias("added_rows"),
             F.lit(1).alias("revision"),
@@ -65,7 +67,7 @@ class RevisedSummary:
             F.sum(win_rate()).alias("rate_sum"),
             F.count(win_rate()).alias("rate_count"),
         )
-        opening_balance = self._summary.read().withColumn("added_rows", F.lit(0))
+        opening_balance = before.withColumn("added_rows", F.lit(0))
         so_far = Window.partitionBy(_GROUP).orderBy("load_date")
         running = opening_balance.unionByName(added).withColumns({name: F.sum(name).over(so_far) for name in _TOTALS})
         return running.where(F.col("added_rows") > 0)

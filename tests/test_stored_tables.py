@@ -12,7 +12,7 @@ from ladderworks.plans.storage import entries, names, snapshots, summary
 from ladderworks.sources.keyed_table import KeyedTable
 from ladderworks.sources.tables import read_table
 from tests.compare import assert_matches_statement, assert_same_rows
-from tests.tables import day, entry, frame
+from tests.tables import at, day, entry, frame, snapshot, write_tables
 
 SCHEMA = "key string, value bigint"
 
@@ -118,12 +118,29 @@ def test_standings_continue_with_the_unfinished_load(spark, awkward_dir, output,
     stop_at_write(monkeypatch, "standings")
     with pytest.raises(Stop):
         entries.load_standings(table, landed, ends[1])
-    assert table.version() == ends[0]
+    assert entries.loaded_until(table) == ends[0]
     for end in ends:
         entries.load_standings(table, landed, end)
     assert_matches_statement(entries.current_standings(table), entries.upsert_current_standings, awkward_dir)
 
 
+def test_standings_take_in_rows_that_land_at_the_end_of_the_last_load(spark, tmp_path, output):
+    rows = [entry("a", 0), entry("b", 1), entry("c", 1, entry_pos=1)]
+    for landed in (2, 3):
+        data = write_tables(tmp_path / f"data-{landed}", ladder_entries=rows[:landed])
+        standings = entries.upsert_current_standings(spark, data, output)
+    assert_matches_statement(standings, entries.upsert_current_standings, data)
+
+
+def test_the_summary_takes_in_rows_that_land_later_on_a_loaded_day(spark, tmp_path, output):
+    rows = [snapshot(str(hours), landed_at=at(hours=hours), league_points=hours) for hours in (1, 5, 30)]
+    for landed in (1, 2, 3):
+        data = write_tables(tmp_path / f"data-{landed}", player_snapshots=rows[:landed])
+        revisions = summary.incremental_tier_summary(spark, data, output)
+    expected = [(day(0), "MASTER", day(0), 1, 2, 2, 3.0, 0.5), (day(0), "MASTER", day(1), 2, 1, 3, 12.0, 0.5)]
+    assert_same_rows(revisions.collect(), expected)
+
+
 def test_repeated_and_restarted_loads_revise_the_summary_once(spark, awkward_dir, output, monkeypatch):
     archive, tables = read_table(spark, awkward_dir, "player_snapshots"), summary.RevisedSummary(spark, output)
     for through in (day(-8), day(-7), day(-7), day(-8)):
