@@ -42,16 +42,17 @@ def keep_live_ladders(responses: DataFrame, runs: DataFrame, output: str) -> Dat
     table = KeyedTable(responses.sparkSession, f"{output}/entries", _LIVE_ENTRIES, keys)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        unreadable = batch.where(is_unreadable()).dropDuplicates(["response_id"])
+        unreadable = batch.where(is_unreadable()).drop("entries").dropDuplicates(["response_id"])
         if count := unreadable.count():
             log.warning("%d unreadable league bodies. See %s/unreadable", count, output)
             write_batch(unreadable, f"{output}/unreadable", batch_id)
         good = in_leagues(batch).where(F.col("defect").isNull()).join(runs.select("run_id", "ladder_id"), "run_id")
-        newer = superseding(good, table.read(), keys, RESPONSE_ORDER)
-        entries = explode_entries(parse_league_bodies(newer), keep_empty=True)
+        # All rows of a league come from one response, so its first row tells which.
+        held = table.read().where(F.coalesce("entry_pos", F.lit(0)) == 0)
+        entries = explode_entries(superseding(good, held, keys, RESPONSE_ORDER), keep_empty=True)
         table.replace(entries.withColumnsRenamed(API_NAMES), batch_id)
 
-    judged = parse_league_bodies(responses.where(is_ok())).drop("entries")
+    judged = parse_league_bodies(responses.where(is_ok())).withColumn("body", F.when(is_unreadable(), F.col("body")))
     await_all(start_batches(judged, output, "entries", update))
     return table.read().where(F.col("entry_pos").isNotNull()).drop("fetched_at")
 
@@ -64,10 +65,11 @@ def join_player_records(
     There is no watermark, so either half may land arbitrarily late. The join's key is run and player
     together: a busy run is spread by its players, and a much-asked player by their runs.
     """
-    answers = responses.where(is_ok()).dropDuplicates(["response_id"]).withColumnRenamed("fetched_at", "listed_at")
+    answers = responses.where(is_ok()).withColumnRenamed("fetched_at", "listed_at")
     entries = with_player_id(explode_entries(parse_league_bodies(answers))).select(
         "response_id", "entry_pos", "run_id", tier_label().alias("tier"), "puuid", "league_points", "listed_at"
     )
+    entries = entries.dropDuplicates(["response_id", "entry_pos"])
     names = good_lookups(lookups).select("lookup_id", "run_id", "puuid", "summoner_name", "fetched_at")
     in_time = F.col("fetched_at").between(F.col("listed_at"), F.col("listed_at") + seconds(within_seconds))
     pairs = entries.join(names.dropDuplicates(["lookup_id"]), ["run_id", "puuid"]).where(in_time)

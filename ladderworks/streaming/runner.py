@@ -9,11 +9,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ladderworks.session import prefer
 from ladderworks.sources.keyed_table import KeyedTable
 from ladderworks.sources.workspace import cached
 
 INTERVAL_SETTING = "spark.ladderworks.stream.interval"
 
+# The streams drop nothing for being late, so their state belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -60,5 +69,5 @@ def await_all(*queries: StreamingQuery) -> None:
 def _writer(stream: DataFrame, output: str, name: str) -> DataStreamWriter:
     """Process what has landed and end or, if the session sets an interval, keep going at that pace."""
     writer = stream.writeStream.option("checkpointLocation", f"{output}/progress/{name}")
-    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    interval = prefer(stream.sparkSession, _STATE_ON_DISK).conf.get(INTERVAL_SETTING, None)
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)

@@ -69,6 +69,13 @@ def test_any_order_and_a_restart_give_the_stated_result(replayed, name):
     assert all(len(list(commits.glob("[0-9]*"))) == 3 for commits in folder.glob(f"{name}/progress/*/commits"))
 
 
+def test_state_is_kept_on_disk_in_a_plain_session(replayed):
+    folder, _ = replayed
+    stateful = list(folder.glob("*/progress/*/state"))
+    assert len({state.parents[2].name for state in stateful}) == 6
+    assert all(any(state.rglob("*.changelog")) and not any(state.rglob("*.delta")) for state in stateful)
+
+
 def test_late_lookups_reach_the_side_table_once(spark, replayed):
     folder, _ = replayed
     sql = "SELECT DISTINCT lookup_id FROM account_responses WHERE landed_at > fetched_at + INTERVAL 1 HOUR"
