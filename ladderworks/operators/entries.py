@@ -26,11 +26,6 @@ def with_player_id(entries: DataFrame) -> DataFrame:
     return entries.where(has_text("puuid"))
 
 
-def union_leagues(leagues: Mapping[str, DataFrame]) -> DataFrame:
-    """Frames of single leagues as one, each row tagged with its `league`. Repeated players stay."""
-    return reduce(DataFrame.unionByName, (rows.withColumn("league", F.lit(name)) for name, rows in leagues.items()))
-
-
 def cap_order() -> list[Column]:
     """Who stays under a cap: most points first, and of equals the one that the API listed first."""
     return [F.desc("league_points"), F.asc("entry_pos")]
@@ -41,19 +36,34 @@ def cap_leagues(entries: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY, caps: Ma
 
     The cap comes before any cleaning, so an entry that is dropped later still takes a place. `sort_pos`
     orders a league's entries: by points if the cap removed any, else as the API listed them.
+    """
+    return reduce(DataFrame.unionByName, split_at_cap(entries, keys, caps))
+
+
+def cap_landed_entries(entries: DataFrame, *columns: str, caps: Mapping[str, int] = CAPS) -> DataFrame:
+    """`cap_leagues` over the key and some columns of entries that may have been delivered more than once."""
+    return reduce(DataFrame.unionByName, split_at_cap(entries.select(*ENTRY_KEY, *columns), caps=caps, distinct=True))
+
+
+def split_at_cap(
+    entries: DataFrame, keys: Sequence[str] = SNAPSHOT_KEY, caps: Mapping[str, int] = CAPS, distinct: bool = False
+) -> list[DataFrame]:
+    """The entries of all leagues without a cap, and then what stays of each capped one. See `cap_leagues`.
 
     Capped leagues are ranked apart from the rest, because only a plain limit is applied before the shuffle.
+    For the same reason repeated rows, with `distinct`, are dropped after the cut and not before it.
     """
     entries = with_default_points(entries)
     league_keys = [*keys, "league"]
     was_listed = F.col("entry_pos")
-    parts = [entries.where(~F.col("league").isin(list(caps))).withColumn("sort_pos", was_listed)]
+    whole = entries.where(~F.col("league").isin(list(caps))).withColumn("sort_pos", was_listed)
+    parts = [whole.distinct() if distinct else whole]
     for league, cap in caps.items():
-        best = top_rows(entries.where(F.col("league") == league), league_keys, cap_order(), cap + 1)
+        best = top_rows(entries.where(F.col("league") == league), league_keys, cap_order(), cap + 1, distinct)
         was_cut = F.max("place").over(Window.partitionBy(*league_keys)) > cap
         ordered = best.withColumn("sort_pos", F.when(was_cut, F.col("place")).otherwise(was_listed))
         parts.append(ordered.where(F.col("place") <= cap).drop("place"))
-    return reduce(DataFrame.unionByName, parts)
+    return parts
 
 
 def number_snapshots(entries: DataFrame, keys: Sequence[str], leagues: Sequence[str] = LEAGUES) -> DataFrame:

@@ -1,6 +1,6 @@
 """Top rows and row numbers for groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,16 +14,22 @@ BLOCK_ROWS = 10_000
 _SALTS = 256
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, distinct: bool = False
+) -> DataFrame:
     """Each key's first `limit` rows in `order`, with their `place` from 1.
 
+    With `distinct`, repeated rows count once; `order` must then tell all other rows apart.
+
     Spark trims every input partition to the limit before it shuffles, so a hot key arrives small. It does
     that only for limits up to a threshold; above it, each key is trimmed in salted slices first.
     """
+    rank = F.dense_rank if distinct else F.row_number
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-        rows = _trim(salted, [*keys, "_salt"], order, limit).drop("_salt", "place")
-    return _trim(rows, keys, order, limit)
+        rows = _trim(salted, [*keys, "_salt"], order, limit, rank).drop("_salt", "place")
+    best = _trim(rows, keys, order, limit, rank)
+    return best.distinct() if distinct else best
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -64,6 +70,8 @@ def number_all(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return accumulate(ranged, [], order, F.col("_range"), **{name: total_so_far(F.lit(1))}).drop("_range")
 
 
-def _trim(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+def _trim(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: Callable[[], Column]
+) -> DataFrame:
+    place = rank().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)

@@ -2,12 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import query
 from ladderworks.functions.players import display_name, has_text, is_ok
-from ladderworks.operators.entries import attach_names, cap_leagues, distinct_entries, player_records, with_player_id
+from ladderworks.operators.entries import (
+    attach_names,
+    cap_landed_entries,
+    distinct_entries,
+    player_records,
+    split_at_cap,
+    with_player_id,
+)
 from ladderworks.operators.ranking import number_by_position
 from ladderworks.rules import CAPS
 from ladderworks.schemas import ENTRY_KEY, SNAPSHOT_KEY
@@ -19,8 +26,12 @@ _OUTCOMES = ("missing_key", "lookup_failed", "incomplete_name", "kept")
 
 def capped_in_order(entries: DataFrame, caps: Mapping[str, int] = CAPS) -> DataFrame:
     """The entries under the cap, with `league_pos` numbering each league in the order of collection."""
-    capped = cap_leagues(distinct_entries(entries, "puuid", "league_points"), caps=caps)
-    numbered = number_by_position(capped, _LEAGUE_KEY, ["sort_pos"], "league_pos")
+    whole, *capped = split_at_cap(entries.select(*ENTRY_KEY, "puuid", "league_points"), caps=caps, distinct=True)
+    numbered = number_by_position(whole, _LEAGUE_KEY, ["sort_pos"], "league_pos")
+    # What stays of a capped league is small, and already lies together.
+    position = F.row_number().over(Window.partitionBy(_LEAGUE_KEY).orderBy("sort_pos"))
+    for league in capped:
+        numbered = numbered.unionByName(league.withColumn("league_pos", position))
     return numbered.select(*ENTRY_KEY, "league_pos", "puuid", "league_points")
 
 
@@ -32,7 +43,7 @@ def directory_records(entries: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def lost_to_lookups(entries: DataFrame, accounts: DataFrame, caps: Mapping[str, int] = CAPS) -> DataFrame:
     """The entries under the cap whose player has no successful lookup, with the status and the reason."""
-    selected = with_player_id(cap_leagues(distinct_entries(entries, "puuid", "league_points"), caps=caps))
+    selected = with_player_id(cap_landed_entries(entries, "puuid", "league_points", caps=caps))
     statuses = accounts.select("puuid", "status", F.lit(True).alias("fetched"))
     reason = (
         F.when(F.col("fetched").isNull(), "never_fetched")
@@ -45,7 +56,6 @@ def lost_to_lookups(entries: DataFrame, accounts: DataFrame, caps: Mapping[str,
 
 def count_outcomes(entries: DataFrame, accounts: DataFrame, caps: Mapping[str, int] = CAPS) -> DataFrame:
     """Per ladder, day and league: the entries seen, and how many met each fate. The fates add up to `seen`."""
-    listed = distinct_entries(entries, "puuid", "league_points")
     names = accounts.where(is_ok()).select("puuid", display_name().isNotNull().alias("named"))
     outcome = (
         F.when(~has_text("puuid"), "missing_key")
@@ -54,14 +64,17 @@ def count_outcomes(entries: DataFrame, accounts: DataFrame, caps: Mapping[str, i
         .otherwise("kept")
     )
     selected = (
-        cap_leagues(listed, caps=caps)
+        cap_landed_entries(entries, "puuid", "league_points", caps=caps)
         .join(names, "puuid", "left")
         .withColumn("outcome", outcome)
         .groupBy(_LEAGUE_KEY)
         .agg(F.count("*").alias("selected"), *(F.count_if(F.col("outcome") == o).alias(o) for o in _OUTCOMES))
     )
-    seen = listed.groupBy(_LEAGUE_KEY).agg(F.count("*").alias("seen"))
-    counts = seen.join(selected, _LEAGUE_KEY, "left").fillna(0, ["selected", *_OUTCOMES])
+    # Only a capped league can have more entries than were selected, and its positions tell how many.
+    capped = distinct_entries(entries.where(F.col("league").isin(list(caps))))
+    seen = capped.groupBy(_LEAGUE_KEY).agg(F.count("*").alias("seen"))
+    counts = selected.join(seen, _LEAGUE_KEY, "full").withColumn("seen", F.coalesce("seen", "selected"))
+    counts = counts.fillna(0, ["selected", *_OUTCOMES])
     over_cap = (F.col("seen") - F.col("selected")).alias("over_cap")
     return counts.select(*_LEAGUE_KEY, "seen", "selected", over_cap, *_OUTCOMES)
 

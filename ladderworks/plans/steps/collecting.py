@@ -7,8 +7,7 @@ from ladderworks.catalog import query
 from ladderworks.functions import players
 from ladderworks.functions.documents import json_record
 from ladderworks.operators import entries, responses
-from ladderworks.plans.daily.collect import collect_snapshots
-from ladderworks.rules import LEAGUES
+from ladderworks.plans.daily.collect import collect_folder
 from ladderworks.schemas import API_NAMES, ENTRY_KEY, PLAYER, SNAPSHOT_KEY
 from ladderworks.sources.snapshot_files import SnapshotStore, pack_snapshots
 from ladderworks.sources.tables import read_table
@@ -21,8 +20,12 @@ def _entries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return entries.distinct_entries(read_table(spark, data_dir, "ladder_entries"), *columns)
 
 
+def _capped(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return entries.cap_landed_entries(read_table(spark, data_dir, "ladder_entries"), *columns)
+
+
 def _named_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    selected = entries.cap_leagues(responses.in_leagues(_entries(spark, data_dir, *_ENTRY_FIELDS)))
+    selected = responses.in_leagues(_capped(spark, data_dir, *_ENTRY_FIELDS))
     return entries.attach_names(selected, read_table(spark, data_dir, "accounts"))
 
 
@@ -43,9 +46,7 @@ def ok_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def union_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the entries of the collected leagues together, each tagged with its league."""
-    listed = _entries(spark, data_dir, *_ENTRY_FIELDS)
-    by_league = {league: listed.where(F.col("league") == league).drop("league") for league in LEAGUES}
-    return entries.union_leagues(by_league).select(listed.columns)
+    return responses.in_leagues(_entries(spark, data_dir, *_ENTRY_FIELDS))
 
 
 @query
@@ -59,14 +60,14 @@ def default_points(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def snapshot_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the entries under the cap in the order in which each ladder's day is collected."""
-    selected = entries.cap_leagues(responses.in_leagues(_entries(spark, data_dir, "league_points")))
+    selected = responses.in_leagues(_capped(spark, data_dir, "league_points"))
     return entries.number_snapshots(selected, SNAPSHOT_KEY).select(*ENTRY_KEY, "snapshot_pos")
 
 
 @query
 def require_player_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the entries under the cap that can be looked up, because they have a player id."""
-    selected = entries.cap_leagues(_entries(spark, data_dir, "puuid", "league_points"))
+    selected = _capped(spark, data_dir, "puuid", "league_points")
     return entries.with_player_id(selected).select(*ENTRY_KEY, "puuid")
 
 
@@ -139,7 +140,9 @@ def json_snapshot_sink(spark: SparkSession, data_dir: str, output: str | None =
 
 @query
 def skip_empty_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Collect, and tell for every run whether it has a stored snapshot or was skipped for keeping nobody."""
-    stored = collect_snapshots(spark, data_dir, output).groupBy("run_id").agg(F.count("*").alias("records"))
-    runs = read_table(spark, data_dir, "collection_runs").join(stored, "run_id", "left").fillna(0, ["records"])
-    return runs.select("run_id", "ladder_id", "records", (F.col("records") > 0).alias("written"))
+    """Collect, and tell for every run whether a snapshot was written or, as it kept nobody, any older one stays."""
+    runs = read_table(spark, data_dir, "collection_runs")
+    for name, players_of_runs in zip(("records", "stored_records"), collect_folder(spark, data_dir, output)):
+        runs = runs.join(players_of_runs.groupBy("run_id").agg(F.count("*").alias(name)), "run_id", "left")
+    runs = runs.fillna(0, ["records", "stored_records"])
+    return runs.select("run_id", "ladder_id", "records", (F.col("records") > 0).alias("written"), "stored_records")

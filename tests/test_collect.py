@@ -18,7 +18,7 @@ from tests.tables import at, frame, league_response, lookup, write_tables
 
 def collect(spark, output, responses, lookups, caps=ladder.CAPS, **options):
     tables = frame(spark, "league_responses", responses), frame(spark, "account_responses", lookups)
-    return run_collection(*tables, output, caps=caps, **options).collect()
+    return run_collection(*tables, output, caps=caps, **options).stored.collect()
 
 
 def numbered(records, run_id=1):
