@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderworks.catalog import all_queries
 from ladderworks.operators.gate import check_snapshots, passing_files
 from ladderworks.plans.daily.check import SnapshotsRejected, require_passed
-from ladderworks.plans.daily.collect import run_collection
+from ladderworks.plans.daily.collect import collected_files, run_collection
 from ladderworks.plans.daily.process import Outputs, run_processing
 from ladderworks.plans.daily.refresh import run_refresh
 from ladderworks.rules import CAPS, LEAGUES, MIN_SNAPSHOT_BYTES, SCHEDULE_ZONE, SUMMARY_TABLE
 from ladderworks.session import build_session
-from ladderworks.sources.database import DatabaseTable, configured_table
+from ladderworks.sources.database import DatabaseTable, configured_table, is_waived
 from ladderworks.sources.sinks import PREVIEW_ROWS, replace_parquet
 from ladderworks.sources.snapshot_files import read_snapshot_folder
 from ladderworks.sources.tables import read_table
@@ -57,6 +57,7 @@ def _check(options: argparse.Namespace) -> None:
 
 def _process(options: argparse.Namespace) -> None:
     spark = build_session("ladderworks process")
+    outputs = _outputs(spark, options)
     files = _snapshot_files(spark, options)
     if options.gated:
         verdicts = _verdicts(spark, options, files)
@@ -64,7 +65,7 @@ def _process(options: argparse.Namespace) -> None:
         files = passing_files(files, verdicts)
     elif files.isEmpty():
         raise FileNotFoundError("There are no snapshots to process, so the outputs stay as they are.")
-    run_processing(files, _outputs(spark, options))
+    run_processing(files, outputs)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -93,7 +94,7 @@ def _list(options: argparse.Namespace) -> None:
 
 def _snapshot_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.folder:
-        return read_snapshot_folder(spark, options.folder)
+        return collected_files(spark, options.folder) or read_snapshot_folder(spark, options.folder)
     if not options.data:
         raise SystemExit("Give the snapshots with --folder or --data.")
     return read_table(spark, options.data, "snapshot_files")
@@ -108,7 +109,7 @@ def _verdicts(spark: SparkSession, options: argparse.Namespace, files: DataFrame
     elif files.isEmpty():
         expected = spark.createDataFrame([(options.folder,)], "object_key string")
     else:
-        expected = files.select("object_key")
+        expected = files.select("object_key").distinct()
     return materialize(check_snapshots(expected, files, min_bytes=options.min_bytes), "verdicts")
 
 
@@ -123,6 +124,10 @@ def _outputs(spark: SparkSession, options: argparse.Namespace) -> Outputs:
         if options.jdbc_password_env:
             settings["password"] = os.environ[options.jdbc_password_env]
         database = DatabaseTable(options.jdbc_url, options.jdbc_table, settings)
+    if options.no_database or is_waived(spark):
+        database = None
+    elif database is None:
+        raise SystemExit("Give the summary's database with --jdbc-url, or waive it with --no-database.")
     chosen = {name: path for name in ("processed", "summary", "distribution") if (path := getattr(options, name))}
     return replace(Outputs.under(options.output, database), **chosen)
 
@@ -142,7 +147,7 @@ def _parser() -> argparse.ArgumentParser:
 
     checking = argparse.ArgumentParser(add_help=False)
     checking.add_argument("--data", help="folder of the tables snapshot_files and expected_snapshots")
-    checking.add_argument("--folder", help="file or folder of JSON array files, instead of snapshot_files")
+    checking.add_argument("--folder", help="the output of collect, or JSON array files; instead of snapshot_files")
     checking.add_argument("--expect", nargs="+", metavar="KEY", help="expected files, instead of expected_snapshots")
     checking.add_argument("--min-bytes", type=int, default=MIN_SNAPSHOT_BYTES)
 
@@ -151,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("processed", "summary", "distribution"):
         publishing.add_argument(f"--{name}", metavar="PATH", help=f"default: OUTPUT/{name}")
     publishing.add_argument("--jdbc-url", help="database for the summary; default: spark.ladderworks.jdbc.url")
+    publishing.add_argument("--no-database", action="store_true", help="publish only the files")
     publishing.add_argument("--jdbc-table", default=SUMMARY_TABLE)
     publishing.add_argument("--jdbc-options", nargs="+", type=_pair, default=[], metavar="NAME=VALUE")
     publishing.add_argument("--jdbc-password-env", metavar="VARIABLE", help="environment variable with the password")
@@ -165,7 +171,7 @@ def _parser() -> argparse.ArgumentParser:
 
     collect = command("collect", _collect, "Turn landed responses into each run's snapshot.", collecting)
     collect.add_argument("--output", required=True, help="folder for the snapshots and the problems")
-    collect.add_argument("--array-files", metavar="FOLDER", help="also write a JSON array file per snapshot")
+    collect.add_argument("--array-files", metavar="FOLDER", help="also write the snapshots as JSON array files")
 
     check = command("check", _check, "Run the quality gate, and fail if any snapshot does.", checking)
     check.add_argument("--report", metavar="PATH", help="write all verdicts as Parquet")

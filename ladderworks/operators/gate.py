@@ -14,12 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.functions.documents import array_elements, has_key, typed_fields, untyped, utf8_text
+from ladderworks.functions.documents import array_elements, has_key, typed_fields, untyped, utf8_text, whole_value
 from ladderworks.operators.decoding import evaluate_once, explode_records
 from ladderworks.operators.joins import join_groups
 from ladderworks.operators.ranking import superseding
 from ladderworks.rules import MIN_SNAPSHOT_BYTES, PLAYER_KEY
 from ladderworks.schemas import PLAYER
+from ladderworks.sources.workspace import materialize
 
 # The order in which uploads count as delivered.
 UPLOAD_ORDER = ("written_at", "object_key")
@@ -39,7 +40,7 @@ def file_checks(min_bytes: int = MIN_SNAPSHOT_BYTES, key: str = PLAYER_KEY) -> d
     elements = F.col("elements")
     return {
         "too_small": file_size() >= min_bytes,
-        "not_json": elements.isNotNull() | F.try_parse_json(utf8_text(F.col("content"))).isNotNull(),
+        "not_json": elements.isNotNull() | whole_value(utf8_text(F.col("content"))).isNotNull(),
         "not_a_list": elements.isNotNull() & (F.array_size(elements) > 0),
         "no_puuid": has_key(F.get(elements, 0), key),
     }
@@ -67,22 +68,29 @@ def check_snapshots(
 ) -> DataFrame:
     """Add `passed`, `first_failure`, `size_bytes` and `records` to every expected snapshot.
 
-    Files are judged before the join, so that verdicts are shuffled and contents are not.
+    Files with the same keys are the parts of one snapshot, which passes if they all do. They are judged
+    before the join, so that verdicts are shuffled and contents are not.
     """
-    verdicts = judge_files(files.select(*keys, "content"), min_bytes)
-    is_missing = F.col("size_bytes").isNull()
-    return expected.join(verdicts, list(keys), "left").select(
+    return match_verdicts(expected, judge_files(files.select(*keys, "content"), min_bytes), keys)
+
+
+def match_verdicts(expected: DataFrame, judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As `check_snapshots`, for files that already have their `first_failure`, `size_bytes` and `records`."""
+    totals = (F.sum(name).alias(name) for name in ("size_bytes", "records"))
+    snapshots = judged.groupBy(*keys).agg(F.min("first_failure").alias("first_failure"), *totals)
+    failure = F.when(F.col("size_bytes").isNull(), "missing").otherwise(F.col("first_failure"))
+    return expected.join(snapshots, list(keys), "left").select(
         *expected.columns,
-        (~is_missing & F.col("passed")).alias("passed"),
-        F.when(is_missing, "missing").otherwise(F.col("first_failure")).alias("first_failure"),
+        failure.isNull().alias("passed"),
+        failure.alias("first_failure"),
         "size_bytes",
-        "records",
+        F.when(failure.isNull(), F.col("records")).alias("records"),
     )
 
 
 def passing_files(files: DataFrame, verdicts: DataFrame, keys: Sequence[str] = ("object_key",)) -> DataFrame:
     """The files that may be processed: those that were expected and passed."""
-    return files.join(verdicts.where("passed"), list(keys), "left_semi")
+    return join_groups(files, verdicts.where("passed").select(*keys), keys, "left_semi")
 
 
 def unpack_files(files: DataFrame) -> DataFrame:
@@ -106,16 +114,24 @@ def record_rows(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("is_record").drop("is_record", "readable", "size_bytes")
 
 
-def superseding_records(unpacked: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The records of each key's last passing file, unless the stored rows come from it or a later one."""
-    passed = file_rows(unpacked).where(F.col("first_failure").isNull()).select(*keys, *UPLOAD_ORDER)
-    winners = superseding(passed, stored, keys, UPLOAD_ORDER).select("object_key")
-    return join_groups(record_rows(unpacked), winners, ["object_key"], "left_semi")
+def unpacked_verdicts(unpacked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What `judge_files` says of the unpacked files with these keys."""
+    return unpacked.groupBy(*keys, "first_failure", "size_bytes").agg(F.count("record_pos").alias("records"))
+
+
+def superseding_records(files: DataFrame, verdicts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The records of each key's last passing file, unless the stored rows come from it or a later one.
+
+    The winners are picked from the verdicts of `judge_files`, and no other file is unpacked.
+    """
+    passed = verdicts.where("passed").select(*keys, *UPLOAD_ORDER)
+    winners = materialize(superseding(passed, stored, keys, UPLOAD_ORDER).select("object_key"), "winners")
+    return record_rows(unpack_files(join_groups(files, winners, ["object_key"], "left_semi")))
 
 
-def rejected_files(unpacked: DataFrame) -> DataFrame:
-    """The unpacked files that fail the gate, with their `first_failure`."""
-    return file_rows(unpacked).where(F.col("first_failure").isNotNull())
+def rejected_files(verdicts: DataFrame) -> DataFrame:
+    """The judged files that fail the gate, with their `first_failure`."""
+    return verdicts.where(~F.col("passed")).drop("passed", "records")
 
 
 def unreadable_files(unpacked: DataFrame) -> DataFrame:
@@ -128,7 +144,7 @@ def classify_lines(lines: DataFrame, key: str = PLAYER_KEY) -> DataFrame:
 
     The class is `blank`, `not_json`, `no_puuid` or `valid`.
     """
-    parsed = evaluate_once(lines, "_document", F.try_parse_json("line_text"))
+    parsed = evaluate_once(lines, "_document", whole_value(F.col("line_text")))
     document = F.col("_document")
     line_class = (
         F.when(F.btrim("line_text", F.lit(" \t")) == "", "blank")

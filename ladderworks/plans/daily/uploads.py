@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.catalog import query
-from ladderworks.operators.gate import rejected_files, superseding_records, unpack_files
+from ladderworks.operators.gate import judge_files, rejected_files, superseding_records
 from ladderworks.operators.summaries import process_players
+from ladderworks.schemas import PROCESSED_PLAYER
 from ladderworks.sources.keyed_table import KeyedTable
 from ladderworks.sources.sinks import write_problems
 from ladderworks.sources.tables import read_table
 from ladderworks.sources.workspace import job_folder, materialize
 
-_PLAYERS = (
-    "ladder_id bigint, object_key string, written_at timestamp_ntz, tier string, summonerName string, "
-    "leaguePoints bigint, rank string, wins bigint, losses bigint, winRate double"
-)
+_PLAYERS = f"ladder_id bigint, object_key string, written_at timestamp_ntz, {PROCESSED_PLAYER}"
 
 
 def deliver_uploads(files: DataFrame, output: str) -> DataFrame:
@@ -23,9 +21,9 @@ def deliver_uploads(files: DataFrame, output: str) -> DataFrame:
     Files that fail the gate are listed in `output/rejected`.
     """
     table = KeyedTable(files.sparkSession, f"{output}/players", _PLAYERS, ["ladder_id"])
-    unpacked = materialize(unpack_files(files), "unpacked-files")
-    write_problems(rejected_files(unpacked), f"{output}/rejected", "first_failure", "Rejected uploads")
-    records = superseding_records(unpacked, table.read(), ["ladder_id"])
+    verdicts = materialize(judge_files(files), "verdicts")
+    write_problems(rejected_files(verdicts), f"{output}/rejected", "first_failure", "Rejected uploads")
+    records = superseding_records(files, verdicts, table.read(), ["ladder_id"])
     table.replace(process_players(records, "ladder_id", "object_key", "written_at"))
     return table.read().drop("written_at")
 

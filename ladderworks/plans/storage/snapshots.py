@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ladderworks.catalog import query
 from ladderworks.operators.gate import (
     UPLOAD_ORDER,
+    judge_files,
     record_rows,
     rejected_files,
     superseding_records,
@@ -42,13 +43,13 @@ def merge_files(snapshots: DataFrame, files: DataFrame, output: str) -> DataFram
     The last file of a ladder and day that passes the gate replaces all that was stored for them; only
     those days are written. Files that fail are listed in `output/rejected`.
     """
-    unpacked = materialize(unpack_files(files), "unpacked-files")
-    write_problems(rejected_files(unpacked), f"{output}/rejected", "first_failure", "Rejected uploads")
+    verdicts = materialize(judge_files(files), "verdicts")
+    write_problems(rejected_files(verdicts), f"{output}/rejected", "first_failure", "Rejected uploads")
 
     archive = KeyedTable(files.sparkSession, f"{output}/archive", _ARCHIVE, SNAPSHOT_KEY)
     archive.seed(snapshots.withColumn("origin", F.lit("archive")))
     from_files = archive.read().where(F.col("origin") == "file")
-    records = superseding_records(unpacked, from_files, SNAPSHOT_KEY)
+    records = superseding_records(files, verdicts, from_files, SNAPSHOT_KEY)
     archive.replace(records.withColumnsRenamed(COLUMN_NAMES).withColumn("origin", F.lit("file")))
     return archive.read().drop(*UPLOAD_ORDER)
 

@@ -48,6 +48,11 @@ ACCOUNT = StructType().add("gameName", StringType()).add("tagLine", StringType()
 # One record of a snapshot.
 PLAYER = StructType([*StructType().add("tier", StringType()).add("summonerName", StringType()), *ENTRY])
 
+# A player as published.
+PROCESSED_PLAYER = (
+    "tier string, summonerName string, leaguePoints bigint, rank string, wins bigint, losses bigint, winRate double"
+)
+
 # Documents and published outputs keep the API's spelling; tables use snake case.
 COLUMN_NAMES = {
     "summonerName": "summoner_name",

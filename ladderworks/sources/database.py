@@ -10,6 +10,7 @@ from ladderworks.rules import SUMMARY_TABLE
 from ladderworks.sources.workspace import cached, is_local
 
 SETTINGS_PREFIX = "spark.ladderworks.jdbc."
+FILES_ONLY_SETTING = "spark.ladderworks.filesOnly"
 
 _MAX_CONNECTIONS = 8
 _ATTEMPTS = 3
@@ -62,14 +63,19 @@ def configured_table(spark: SparkSession) -> DatabaseTable | None:
     return DatabaseTable(settings.pop("url"), settings.pop("table", SUMMARY_TABLE), settings)
 
 
-def session_table(spark: SparkSession) -> DatabaseTable | None:
+def required_table(spark: SparkSession) -> DatabaseTable:
     """The configured table or, in a local session, an embedded one. A cluster could not reach that."""
-    return configured_table(spark) or (embedded_table() if is_local(spark) else None)
+    if table := configured_table(spark):
+        return table
+    if not is_local(spark):
+        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
+    return embedded_table()
 
 
-def required_table(spark: SparkSession) -> DatabaseTable:
-    """As `session_table`, for jobs that do nothing but publish to the database."""
-    table = session_table(spark)
-    if table is None:
-        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
-    return table
+def session_table(spark: SparkSession) -> DatabaseTable | None:
+    """As `required_table`, for jobs that also publish files: None if the session waives the database."""
+    return None if is_waived(spark) else required_table(spark)
+
+
+def is_waived(spark: SparkSession) -> bool:
+    return spark.conf.get(FILES_ONLY_SETTING, "false").lower() == "true"

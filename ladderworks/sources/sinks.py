@@ -1,8 +1,7 @@
 """Writers for published files. Each replaces what was there and returns the rows as read back."""
 
-import io
 import logging
-from contextlib import redirect_stdout
+import sys
 
 from pyspark.sql import DataFrame
 
@@ -60,12 +59,9 @@ def write_problems(problems: DataFrame, path: str, kind: str, subject: str) -> D
     return written
 
 
-def log_preview(title: str, report: DataFrame, with_schema: bool = False) -> None:
-    """Log a report's first rows, if anybody listens."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    with redirect_stdout(io.StringIO()) as text:
-        if with_schema:
-            report.printSchema()
-        report.show(PREVIEW_ROWS, truncate=False)
-    log.info("%s\n%s", title, text.getvalue())
+def print_preview(title: str, report: DataFrame, with_schema: bool = False) -> None:
+    """Print a report's first rows to standard error, which leaves standard output to the calling program."""
+    cells = [report.columns, *([str(value) for value in row] for row in report.take(PREVIEW_ROWS))]
+    widths = [max(map(len, column)) for column in zip(*cells)]
+    lines = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in cells]
+    print(title, *([report.schema.treeString()] if with_schema else []), *lines, sep="\n", file=sys.stderr)

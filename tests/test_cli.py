@@ -5,9 +5,12 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ladderworks.catalog import all_queries
 from ladderworks.cli import main
+from ladderworks.plans.daily.collect import run_store
+from ladderworks.sources.snapshot_files import pack_snapshots, write_array_files
 from tests.compare import assert_matches_statement, assert_same_rows
 from tests.tables import league_response, lookup, record, run, write_tables
 
@@ -39,10 +42,40 @@ def test_collected_files_pass_the_check_and_are_processed(spark, data, output):
     files, published = f"{output}/files", f"{output}/published"
     assert main(["collect", "--data", data, "--output", output, "--caps", "master=2", "--array-files", files]) == 0
     assert main(["check", "--folder", files]) == 0
-    assert main(["process", "--folder", files, "--gated", "--output", published]) == 0
+    assert main(["process", "--folder", files, "--gated", "--output", published, "--no-database"]) == 0
     assert_same_rows(summary_in(spark, published), [("MASTER", 0.75, 25.0, 2)])
 
 
+def test_the_three_commands_give_the_figures_of_refresh(spark, data, output):
+    collected, published = f"{output}/collected", f"{output}/published"
+    assert main(["collect", "--data", data, "--output", collected]) == 0
+    assert main(["check", "--folder", f"{collected}/snapshots"]) == 0
+    assert main(["check", "--folder", collected, "--expect", "run_id=1", "run_id=2"]) == 1
+    assert main(["process", "--folder", collected, "--gated", "--output", published, "--no-database"]) == 0
+    assert main(["refresh", "--data", data, "--output", f"{output}/refreshed", "--no-database"]) == 0
+    assert_same_rows(summary_in(spark, published), summary_in(spark, f"{output}/refreshed"))
+
+
+@pytest.mark.parametrize("layout", ["snapshots", "files"])
+def test_a_snapshot_of_several_parts_keeps_its_totals(spark, output, layout):
+    tier = F.when(F.col("id") < 30_000, "CHALLENGER").otherwise("MASTER")
+    fields = {name: F.lit(value) for name, value in record("a").items()} | {"tier": tier, "run_id": F.lit(1)}
+    players = spark.range(60_000).withColumns(fields | {"snapshot_pos": F.col("id") + 1})
+    parts = pack_snapshots(players, ["run_id"])
+    assert parts.count() == 2
+    run_store(spark, output).replace(parts)
+    write_array_files(parts, f"{output}/files", ["run_id"])
+    assert main(["process", "--folder", f"{output}/{layout}", "--gated", "--output", output, "--no-database"]) == 0
+    distribution = spark.read.csv(f"{output}/distribution", header=True, inferSchema=True)
+    assert_same_rows(distribution.collect(), [("run_id=1", name, 30_000, 60_000, 50.0) for name in ("CHALLENGER", "MASTER")])
+
+
+def test_publishing_without_a_database_must_be_asked_for(data, output):
+    with pytest.raises(SystemExit, match="--no-database"):
+        main(["refresh", "--data", data, "--output", output])
+    assert not Path(output).exists()
+
+
 def test_refresh_publishes_to_the_given_database(spark, data, output):
     url = "jdbc:derby:memory:commandline;create=true"
     assert main(["refresh", "--data", data, "--output", output, "--jdbc-url", url, "--jdbc-table", "figures"]) == 0
@@ -57,7 +90,7 @@ def test_a_bad_file_fails_the_check_and_blocks_processing(tmp_path, output, caps
     (files / "empty.json").write_text("")
     assert main(["check", "--folder", str(files)]) == 1
     assert "empty.json: too_small" in capsys.readouterr().err
-    assert main(["process", "--folder", str(files), "--gated", "--output", output]) == 1
+    assert main(["process", "--folder", str(files), "--gated", "--output", output, "--no-database"]) == 1
     assert not Path(output).exists()
 
 

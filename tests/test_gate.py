@@ -21,6 +21,13 @@ CASES = {
     "nine bytes": (b'[{"a":1}]', "too_small", None),
     "ten bytes": (b'[{"a":12}]', "no_puuid", None),
     "cut off": (b'[{"puuid":"a"},{"puuid":', "not_json", None),
+    "text after the list": (b'[{"puuid":"a"}]<html>', "not_json", None),
+    "a bracket too many": (b'[{"puuid":"a"}]]', "not_json", None),
+    "two lists": (b'[{"puuid":"a"}],[{"puuid":"b"}]', "not_json", None),
+    "a list and a cut-off one": (b'[{"puuid":"a"}][{"pu', "not_json", None),
+    "text after an object": (b'{"puuid":"a"} x', "not_json", None),
+    "white space after the list": (b'[{"puuid":"a"}] \r\n', None, 1),
+    "repeated key": (b'[{"puuid":"a"},{"x":1,"x":2}]', None, 2),
     "single quotes": (b"[{'puuid':'a'}]", "not_json", None),
     "not utf-8": (b'[{"puuid":"\xff"}]', "not_json", None),
     "an object": (b'{"puuid":"a"}', "not_a_list", None),
@@ -76,10 +83,24 @@ def test_only_expected_files_that_pass_go_on(expected, files):
 def test_a_failure_names_the_file_and_the_check(expected, files):
     verdicts = check_snapshots(expected, files)
     require_passed(verdicts.where("passed"))
-    with pytest.raises(SnapshotsRejected, match=r"(?s)12 snapshot.*absent: missing.*cut off: not_json"):
+    with pytest.raises(SnapshotsRejected, match=r"(?s)17 snapshot.*absent: missing.*cut off: not_json"):
         require_passed(verdicts)
 
 
+def test_every_failure_is_recorded_however_many_there_are(spark, files, output):
+    expected = spark.createDataFrame([(f"absent-{number}",) for number in range(45)], "object_key string")
+    with pytest.raises(SnapshotsRejected, match=f"45 snapshot.*{output}"):
+        require_passed(check_snapshots(expected, files), output)
+    assert spark.read.parquet(output).distinct().count() == 45
+
+
+def test_a_snapshot_in_parts_passes_only_if_all_of_them_do(spark):
+    parts = [upload(key, [record("a")]) for key in ("whole", "whole", "torn")] + [upload("torn", b'[{"puuid":"a"},')]
+    files = frame(spark, "snapshot_files", parts)
+    verdicts = check_snapshots(files.select("object_key").distinct(), files).drop("size_bytes")
+    assert_same_rows(verdicts.collect(), [("whole", True, None, 2), ("torn", False, "not_json", None)])
+
+
 def test_a_mistyped_field_affects_nothing_else(spark):
     elements = [record("a", wins="7", tier=5), None, record("b", losses=2.0, rank=["I"], leaguePoints=2**63), {}]
     records = record_rows(unpack_files(frame(spark, "snapshot_files", [upload("f", elements)])))

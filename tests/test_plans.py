@@ -1,8 +1,12 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
+import re
+
 import pytest
 
 from ladderworks.catalog import all_queries
+from ladderworks.plans.daily.refresh import responses_of
+from ladderworks.sources.tables import read_table
 
 QUERIES = all_queries()
 
@@ -16,12 +20,31 @@ def plan(spark, small_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["cap_league", "leaderboard", "top_climbers", "sample_master_league"])
+@pytest.mark.parametrize("name", ["leaderboard", "top_climbers", "sample_master_league"])
 def test_top_lists_are_trimmed_before_the_shuffle(plan, name):
     limits = [line for line in plan(name).splitlines() if "row_number()" in line and line.startswith("Arguments")]
     assert any(line.endswith("Partial") for line in limits)
 
 
+@pytest.mark.parametrize("name", ["cap_league", "failed_lookups", "collection_counts"])
+def test_the_cap_cuts_before_the_first_shuffle(spark, small_dir, capsys, name):
+    QUERIES[name](spark, small_dir).explain()
+    (below,) = re.findall(r"(?s)WindowGroupLimit[^\n]*Partial\n(.*?)FileScan", capsys.readouterr().out)
+    assert "Exchange" not in below
+
+
+def test_the_leagues_are_united_in_one_scan(plan):
+    assert plan("union_leagues").count("ReadSchema") == 1
+
+
+def test_a_refresh_reads_only_the_range_of_its_runs(spark, small_dir, capsys):
+    due = spark.createDataFrame([(1, 7), (2, 9)], "ladder_id bigint, run_id bigint")
+    tables = (read_table(spark, small_dir, name) for name in ("league_responses", "account_responses"))
+    for responses in responses_of(due, *tables):
+        responses.explain("formatted")
+        assert "GreaterThanOrEqual(run_id,7), LessThanOrEqual(run_id,9)" in capsys.readouterr().out
+
+
 def test_shares_come_from_one_scan_of_one_column(plan):
     scans = [line for line in plan("percent_of_total").splitlines() if line.startswith("ReadSchema")]
     assert scans == ["ReadSchema: struct<tier:string>"]
