@@ -6,11 +6,15 @@
    some bucket make a tile, so a crowded bucket is spread over many tasks and no list of its pairs is made.
 4. Each tile is verified on the full sets. A pair of nodes lies in one tile, however many bands it shares.
 
+A family of near copies that is too large for one cell is first compared with one pivot each. Jaccard distance
+is a metric, so those close enough to the pivot, its core, are known to belong together and need no tiles
+among themselves. Nothing is capped: what lies outside the core is verified in full, over many tasks.
+
 Every link that is reported is true. One at the very threshold is found with at least the chance `recall`,
-and closer ones more surely still. Nothing is capped, so verifying a family of near copies takes time that
-grows with the square of its size, though not in any one task.
+and closer ones more surely still.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -53,13 +57,16 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     links connect, named after its lowest `doc_id`, with null lowest. Null, empty and blank texts are copies
     of each other, and so are repeated rows. Columns named like the three results are replaced.
     """
-    classes = _classes(docs, settings).select(*IDENTITY, F.col("head.doc_id").alias("class_id"), "class_size", "n_links")
+    # Two sets within half the allowed distance of a pivot are within that distance of each other.
+    classes = _classes(docs, settings, core_similarity=math.nextafter((1 + settings.threshold) / 2, 2))
+    classes = classes.select(*IDENTITY, F.col("head.doc_id").alias("class_id"), "class_size", "n_links")
     return attach(docs, identity(), classes)
 
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each of the `similarity_classes`, the one with the lowest `doc_id`, with its columns unchanged."""
-    grouped = _classes(docs, settings).where(F.col("class_size") > 1)
+    # Links need not be counted here, so any link to a pivot settles a set's place in its family.
+    grouped = _classes(docs, settings, core_similarity=settings.threshold).where(F.col("class_size") > 1)
     suspects, loners = sieve(docs, identity(), grouped)
     followers = grouped.where(~F.struct(*IDENTITY).eqNullSafe(F.col("head"))).select(*IDENTITY)
     return loners.unionByName(attach(suspects, identity(), followers, "left_anti").dropDuplicates(["doc_id", "text"]))
@@ -68,7 +75,8 @@ def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarPairs:
     """The links themselves, between the lowest ids of rows with the same set, and which rows those stand for."""
     members, nodes = _nodes(docs, settings)
-    tiles = _tiles(docs, nodes, settings)
+    entries, followers = _candidates(nodes, settings)
+    tiles = _tiles(entries, _cells(docs, followers, settings, core_similarity=math.inf))
     pairs = map_batches(tiles, partial(_list_links, settings.threshold), "a long, b long, jaccard double")
     for end in "ab":
         pairs = attach(pairs, {"node": F.col(end)}, nodes.select("node", F.col("doc_id").alias(f"id_{end}")))
@@ -80,17 +88,22 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> S
     )
 
 
-def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each distinct row with the `head` and `class_size` of its class, and `n_links`."""
+def _classes(docs: DataFrame, settings: JoinSettings, core_similarity: float) -> DataFrame:
+    """Each distinct row with the `head` and `class_size` of its class, and `n_links` if every core is a clique."""
     members, nodes = _nodes(docs, settings)
-    tiles = _tiles(docs, nodes, settings)
-    found = map_batches(tiles, partial(_summarize_links, settings.threshold), "node long, root long, links long")
-    found = save_step(found, "links")
+    entries, followers = _candidates(nodes, settings)
+    cells = _cells(docs, followers, settings, core_similarity)
+    summarize = partial(_summarize_links, settings.threshold)
+    found = map_batches(_tiles(entries, cells), summarize, "node long, root long, links long")
+    found = save_step(found.unionByName(_links_in_cores(cells)), "links")
+
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = attach(attach(nodes.drop("buckets"), same("node"), links), same("node"), components)
     nodes = save_step(nodes.withColumn("component", F.coalesce("component", "node")), "components")
-    heads = nodes.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("head"), F.sum("copies").alias("class_size"))
+    heads = nodes.groupBy("component").agg(
+        F.min(F.struct(*IDENTITY)).alias("head"), F.sum("copies").alias("class_size")
+    )
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     classes = attach(nodes, same("component"), heads).select("digest", "head", "class_size", n_links.alias("n_links"))
     return save_step(attach(members, same("digest"), classes).drop("digest"), "classes")
@@ -111,8 +124,8 @@ def _nodes(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFram
     return sketches.select(*IDENTITY, "digest").distinct(), save_step(nodes, "nodes")
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets of two cells, `left` and `right`, for all cells that share a bucket. `right` is null within a cell."""
+def _candidates(nodes: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """Each `node` in each `bucket` that it shares, and those nodes with their family: its `leader` and `parts`."""
     nodes = nodes.withColumn("rank", F.xxhash64("digest"))
     entries = nodes.select("node", "rank", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min("rank").alias("leader"))
@@ -122,31 +135,63 @@ def _tiles(docs: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFra
     # Ranks are random, so nearly all nodes of a crowded bucket or a group of near copies follow one leader.
     leaders = entries.groupBy("node").agg(F.min("leader").alias("leader"))
     followers = save_step(nodes.drop("buckets", "digest").join(leaders, "node"), "followers")
-    load = F.greatest(F.count("*") / settings.cell_nodes, F.sum("size") / settings.cell_ngrams)
-    followers = attach(followers, same("leader"), followers.groupBy("leader").agg(F.ceil(load).alias("parts")))
-    cell = F.xxhash64("leader", F.pmod("rank", "parts")).alias("cell")
-    seats = save_step(followers.select(*IDENTITY, "node", "copies", cell), "seats")
+    crowding = F.count("*") / settings.cell_nodes
+    families = followers.groupBy("leader").agg(
+        F.ceil(F.greatest(crowding, F.sum("size") / settings.cell_ngrams)).alias("parts"),
+        (crowding > 1).alias("is_crowded"),
+    )
+    return entries, save_step(attach(followers, same("leader"), families), "followers")
+
 
-    visits = entries.join(seats.select("node", "cell"), "node").select("bucket", "cell").distinct()
-    visits = save_step(visits, "visits")
+def _cells(docs: DataFrame, followers: DataFrame, settings: JoinSettings, core_similarity: float) -> DataFrame:
+    """The `sets` of each cell. All cells of a core have its `pivot` and share a `block`; others are their own."""
+
+    def packed_sets(texts: pa.Array) -> pa.Array:
+        return pa.array([grams.tobytes() for grams in ngram_sets(texts, settings.ngram)], pa.binary())
+
+    suspects, _ = sieve(docs.select("doc_id", "text"), identity(), followers)
+    texts = attach(suspects, identity(), followers, "inner").dropDuplicates(["node"])
+    sets = save_step(texts.withColumn("grams", batch_column(texts, packed_sets, "binary", "text")).drop("text"), "sets")
+
+    crowded = followers.where("is_crowded").select(F.col("leader").alias("rank")).distinct()
+    pivots = sets.join(crowded, "rank").select("rank", "node", "grams").dropDuplicates(["rank"])
+    sets = attach(sets, same("leader"), save_step(pivots.toDF("leader", "pivot", "pivot_grams"), "pivots"))
+    similarity = batch_column(sets, _similarities, "double", "grams", "pivot_grams")
+    sets = sets.withColumn("pivot", F.when(similarity >= core_similarity, F.col("pivot")))
+    cell = F.xxhash64("leader", F.isnull("pivot"), F.pmod("rank", "parts")).alias("cell")
+    cells = sets.groupBy(cell, "pivot").agg(F.collect_list(F.struct("node", "copies", "grams")).alias("sets"))
+    return save_step(cells.select(F.coalesce("pivot", "cell").alias("block"), "pivot", "sets"), "cells")
+
+
+def _tiles(entries: DataFrame, cells: DataFrame) -> DataFrame:
+    """The sets of two cells, `left` and `right`, whose blocks share a bucket. `right` is null within a cell."""
+    seats = cells.select(F.explode("sets.node").alias("node"), "block")
+    visits = save_step(entries.join(seats, "node").select("bucket", "block").distinct(), "visits")
     meetings = visits.toDF("bucket", "first").join(visits.toDF("bucket", "second"), "bucket")
     meetings = meetings.where(F.col("first") <= F.col("second")).select("first", "second").distinct()
 
-    cells = _cells(docs, seats, settings.ngram)
-    other = F.when(F.col("first") != F.col("second"), F.col("sets"))
-    tiles = attach(meetings, {"cell": F.col("first")}, cells.toDF("cell", "left"), "inner")
-    tiles = attach(tiles, {"cell": F.col("second")}, cells, "inner").select("left", other.alias("right"))
-    return tiles.hint("rebalance")
+    are_apart = F.col("first") != F.col("second")
+    tiles = attach(meetings, {"block": F.col("first")}, cells.withColumnRenamed("sets", "left"), "inner")
+    tiles = tiles.where(are_apart | F.isnull("pivot"))
+    tiles = attach(tiles, {"block": F.col("second")}, cells.drop("pivot"), "inner")
+    return tiles.select("left", F.when(are_apart, F.col("sets")).alias("right")).hint("rebalance")
 
 
-def _cells(docs: DataFrame, seats: DataFrame, ngram: int) -> DataFrame:
-    def packed_sets(texts: pa.Array) -> pa.Array:
-        return pa.array([grams.tobytes() for grams in ngram_sets(texts, ngram)], pa.binary())
+def _links_in_cores(cells: DataFrame) -> DataFrame:
+    """What tiles within the cores would have found, as in `_summarize_links`. A pivot may lie in another family."""
+    members = cells.dropna(subset="pivot").select("pivot", F.inline(F.arrays_zip("sets.node", "sets.copies")))
+    cores = members.groupBy("pivot").agg(F.least(F.min("node"), "pivot").alias("root"), F.sum("copies").alias("rows"))
+    links = attach(members, same("pivot"), cores).select("node", "root", F.col("rows") - F.col("copies"))
+    return links.union(cores.select("pivot", "root", F.lit(0))).toDF("node", "root", "links")
+
+
+def _similarities(sets: pa.Array, pivots: pa.Array) -> pa.Array:
+    def similarity(*pair: pa.BinaryScalar) -> float:
+        grams, pivot = (np.frombuffer(packed.as_buffer(), np.uint64) for packed in pair)
+        common = len(np.intersect1d(grams, pivot, assume_unique=True))
+        return common / (len(grams) + len(pivot) - common)
 
-    suspects, _ = sieve(docs.select("doc_id", "text"), identity(), seats)
-    seated = attach(suspects, identity(), seats, "inner").dropDuplicates(["node"])
-    sets = seated.select("cell", "node", "copies", batch_column(seated, packed_sets, "binary", "text").alias("grams"))
-    return save_step(sets.groupBy("cell").agg(F.collect_list(F.struct("node", "copies", "grams")).alias("sets")), "cells")
+    return pa.array([similarity(*pair) if pair[1].is_valid else None for pair in zip(sets, pivots)], pa.float64())
 
 
 def _sketch(ngram: int, banding: Banding, texts: pa.Array) -> pa.Array:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ladderworks.llm import jaccard_join
 from ladderworks.llm.jaccard_join import JoinSettings, drop_near_copies, similar_pairs, similarity_classes
 from ladderworks.llm.minhash import Banding, jaccard_matrix, ngram_sets
 from ladderworks.llm.queries import near_copies
@@ -81,6 +82,25 @@ def test_one_row_of_each_class_stays(spark):
     assert_same_rows(drop_near_copies(documents(spark, rows)).collect(), [rows[0], rows[3], rows[5]])
 
 
+def test_a_crowded_family_keeps_one_row_of_each_class(spark, rows):
+    kept = drop_near_copies(documents(spark, rows[:-4]), JoinSettings(cell_nodes=8)).select("doc_id").collect()
+    assert {row.doc_id for row in kept} == {class_id for _, class_id, *_ in by_all_pairs(rows[:-4])}
+
+
+def test_very_near_copies_are_counted_without_comparing_their_pairs(spark, monkeypatch):
+    make_tiles, tiles = jaccard_join._tiles, []
+
+    def counted_tiles(*tables):
+        tiles.append(make_tiles(*tables).count())
+        return make_tiles(*tables)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    rows = [(n, f"{prose(200, 1)} visitor{n}") for n in range(600)]
+    result = similarity_classes(documents(spark, rows), JoinSettings(cell_nodes=20))
+    assert_same_rows(result.select(*RESULT).collect(), [(n, 0, 599, 600) for n in range(600)])
+    assert tiles == [0]
+
+
 def test_the_given_documents_fall_into_the_classes_of_all_pairs(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
     assert_same_rows(near_copies(spark, small_dir).collect(), by_all_pairs(rows))
@@ -104,5 +124,7 @@ def test_similarities_are_exact_across_slabs_of_columns(monkeypatch):
     monkeypatch.setattr("ladderworks.llm.minhash._MATRIX_CELLS", 50)
     texts = [edited(words(120, 1), n, n) for n in range(6)]
     sets = list(ngram_sets(pa.array(texts), 5))
-    expected = np.array([[len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for b in texts] for a in texts])
-    assert (jaccard_matrix(sets, sets) == expected).all() and (jaccard_matrix(sets[:2], sets[2:]) == expected[:2, 2:]).all()
+    grams = [shingles(text) for text in texts]
+    expected = np.array([[len(a & b) / len(a | b) for b in grams] for a in grams])
+    assert (jaccard_matrix(sets, sets) == expected).all()
+    assert (jaccard_matrix(sets[:2], sets[2:]) == expected[:2, 2:]).all()
