@@ -76,8 +76,9 @@ class ByteBpe:
         Null ids give empty results, and an id that is null or unknown gives U+FFFD. So does, in the text
         only, a character that is cut off at either end. Columns named like the two results are replaced.
         """
-        rows = rows.withColumn("decoded", batch_column(rows, lambda ids: _codec(self.ranks).decode(ids), "binary", "ids"))
-        return rows.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded").cast("string")))
+        decoded = batch_column(rows, lambda ids: _codec(self.ranks).decode(ids), "binary", "ids")
+        text = F.make_valid_utf8(F.col("decoded").cast("string"))
+        return rows.withColumn("decoded", decoded).withColumn("decoded_text", text)
 
     def spell(self, rows: DataFrame) -> DataFrame:
         """Every row with `tokens`, the text that each of its `ids` adds. A split character goes to its last token."""

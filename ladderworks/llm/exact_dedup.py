@@ -76,9 +76,9 @@ def _chunks(bodies: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def _shifted_hashes(modulus: int, chunks: pa.Array, bytes_after: pa.Array) -> pa.Array:
-    pairs = zip(chunks.to_numpy(zero_copy_only=False), bytes_after.to_numpy().tolist())
-    terms = [int.from_bytes(chunk.lower(), "big") % modulus * pow(256, after, modulus) % modulus for chunk, after in pairs]
-    return pa.array(terms, pa.int64())
+    hashes = (int.from_bytes(chunk.lower(), "big") % modulus for chunk in chunks.to_numpy(zero_copy_only=False))
+    shifts = (pow(256, after, modulus) for after in bytes_after.to_numpy().tolist())
+    return pa.array([value * shift % modulus for value, shift in zip(hashes, shifts)], pa.int64())
 
 
 def _claims(prints: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 
 _BLANKS = " \t\n\x0b\x0c\r"
+_TABLES = ("references", "counts", "filter")
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -76,7 +77,7 @@ class LineIndex:
 
     def save(self, path: str) -> None:
         """Write the index to a new folder. Its settings come last, so an unfinished copy cannot be loaded."""
-        for name, table in ("references", self.references), ("counts", self.counts), ("filter", self.repeated.table):
+        for name, table in zip(_TABLES, (self.references, self.counts, self.repeated.table)):
             table.write.parquet(f"{path}/{name}")
         settings = [(self.repeated.shards, self.min_chars, self.min_documents)]
         schema = "shards long, min_chars int, min_documents int"
@@ -85,7 +86,7 @@ class LineIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LineIndex":
         shards, *rules = spark.read.parquet(f"{path}/settings").first()
-        references, counts, table = (spark.read.parquet(f"{path}/{name}") for name in ("references", "counts", "filter"))
+        references, counts, table = (spark.read.parquet(f"{path}/{name}") for name in _TABLES)
         return cls(references, counts, ShardedCuckooFilter(table, shards), *rules)
 
     def _changed(self, leaving: DataFrame, added: DataFrame) -> "LineIndex":

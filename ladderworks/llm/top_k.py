@@ -71,8 +71,8 @@ def exact_top_k(
     queries = queries.withColumn("low", F.lit(-reach).cast("long"))
     for shift in reversed(range(0, (2 * reach).bit_length(), _BIN_BITS)):
         counts = over_tiles(queries, partial(_count, k, shift), "vec_id long, bin long, scores long")
-        narrowed = queries.join(_kth_bins(counts, k), "vec_id").withColumn("low", F.col("low") + F.col("bin") * 2**shift)
-        queries = save_step(narrowed.drop("bin"), "ranges")
+        low = (F.col("low") + F.col("bin") * 2**shift).alias("low")
+        queries = save_step(queries.join(_kth_bins(counts, k), "vec_id").select("vec_id", "vector", low), "ranges")
 
     reaching = over_tiles(queries, partial(_filter, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

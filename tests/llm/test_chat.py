@@ -21,12 +21,13 @@ def records(spark, values):
 
 def test_each_layout_gives_its_turns(spark):
     spoken = [{"speaker": {"name": name}, "utterance": {"text": text}} for name, text in [("user", "Q"), ("bot", "A")]]
+    shared = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
     cases = [
         ({"prompt": "Q", "completion": "A"}, "prompt", EXCHANGE),
         ({"completion": None, "prompt": ""}, "prompt", [("user", ""), ("assistant", "")]),
         ({"system": "S", "question": "Q", "answer": "A", "meta": {"x": [1]}}, "question", [("system", "S"), *EXCHANGE]),
-        ({"instruction": "Do", "input": "this", "output": 7}, "instruction", [("user", "Do\n\nthis"), ("assistant", "7")]),
-        ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "conversations", EXCHANGE),
+        ({"instruction": "Q", "input": "I", "output": 7}, "instruction", [("user", "Q\n\nI"), ("assistant", "7")]),
+        ({"conversations": shared}, "conversations", EXCHANGE),
         ({"prompt": "x", "messages": [{"role": "tool", "content": "T"}, {}]}, "messages", [("tool", "T"), ("", "")]),
         ({"dialogue": {"turns": spoken}}, "dialogue", EXCHANGE),
         *((odd, None, None) for odd in ({"messages": []}, {"title": "no chat"}, [1], "{cut off", "", None)),
@@ -44,7 +45,8 @@ def test_a_new_layout_is_only_declared(spark):
 
 
 def test_rows_are_gathered_in_order(spark):
-    rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (None, 0, "x", "y")]
+    rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 0, "user", "b"), (None, 0, "x", "y")]
+    rows += [(1, 0, "user", "a")] * 2
     table = frame(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
     assert dict(gather_turns(with_clashes(table, "turns")).collect()) == {
         1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],

@@ -35,12 +35,14 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     marginals, moves = [], np.zeros((3, 3))
     for sequence in filter(len, np.split(scores, np.cumsum(lengths)[:-1])):
         paths = np.array(list(product(range(3), repeat=len(sequence))))
-        weights = np.exp(sequence[np.arange(len(sequence)), paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        emitted, moved = sequence[np.arange(len(sequence)), paths], transitions[paths[:, :-1], paths[:, 1:]]
+        weights = np.exp(emitted.sum(axis=1) + moved.sum(axis=1))
         weights /= weights.sum()
         marginals += [np.bincount(labels, weights, 3) for labels in paths.T]
         np.add.at(moves, (paths[:, :-1], paths[:, 1:]), weights[:, None])
     chain = Chain(scores, lengths, transitions)
-    assert chain.marginals() == pytest.approx(np.array(marginals)) and chain.expected_transitions() == pytest.approx(moves)
+    assert chain.marginals() == pytest.approx(np.array(marginals))
+    assert chain.expected_transitions() == pytest.approx(moves)
 
 
 def test_the_words_of_a_code_switched_text_get_their_own_languages(spark, model):

@@ -18,7 +18,8 @@ def vectors(spark, rows):
 
 def by_sorting(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(map(math.prod, zip(query, other))), vec_id) for vec_id, other in candidates if vec_id != query_id]
+        others = [(vec_id, vector) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [(-sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in others]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 

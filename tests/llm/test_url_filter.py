@@ -9,7 +9,12 @@ from ladderworks.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_untouched, frame, with_clashes, words
 
-RULES = [Rule(ALLOW, "org", "/"), Rule(BLOCK, "example.org", "/es/"), Rule(ALLOW, "a.test", "/b"), Rule(BLOCK, "test", "/bcd")]
+RULES = [
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(ALLOW, "a.test", "/b"),
+    Rule(BLOCK, "test", "/bcd"),
+]
 
 
 def labelled(spark, rows):
