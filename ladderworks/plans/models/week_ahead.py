@@ -47,7 +47,8 @@ def exit_probabilities(entries: DataFrame) -> DataFrame:
     collected = ladder_calendar(entries).select("ladder_id", F.col("snapshot_date").alias("later_date"))
     examples = join_groups(_examples(history, split), collected, ["ladder_id", "later_date"], "left_semi")
     probability = 1 / (1 + F.exp(-_fit(examples, F.col("later_points").isNull(), "binomial", neutral=(0, 1))))
-    observable = join_groups(history.withColumn("later_date", split.outcome_day), collected, collected.columns, "left_semi")
+    awaited = history.withColumn("later_date", split.outcome_day)
+    observable = join_groups(awaited, collected, ["ladder_id", "later_date"], "left_semi")
     return _with_outcome(observable, entries, split).select(
         *MEMBER_KEY, F.col("actual_points").isNull().alias("exited"), probability.alias("exit_probability")
     )
@@ -149,7 +150,7 @@ def _fit(examples: DataFrame, label: Column, family: str, neutral: tuple[int, in
     features. The weights are rounded, so that the order in which tasks finished leaves no trace in a forecast.
     """
     features = F.array(*_features(), F.log("reach"))
-    real = examples.select(features.alias("values"), label.cast("double").alias("label"), F.pow("reach", 2).alias("weight"))
+    real = examples.select(features, label.cast("double"), F.pow("reach", 2)).toDF("values", "label", "weight")
     added = examples.sparkSession.range(1, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), len(_features()) + 1), F.explode(F.lit(list(neutral))), F.lit(1.0)
     )

@@ -67,7 +67,8 @@ def test_a_snapshot_of_several_parts_keeps_its_totals(spark, output, layout):
     write_array_files(parts, f"{output}/files", ["run_id"])
     assert main(["process", "--folder", f"{output}/{layout}", "--gated", "--output", output, "--no-database"]) == 0
     distribution = spark.read.csv(f"{output}/distribution", header=True, inferSchema=True)
-    assert_same_rows(distribution.collect(), [("run_id=1", name, 30_000, 60_000, 50.0) for name in ("CHALLENGER", "MASTER")])
+    expected = [("run_id=1", name, 30_000, 60_000, 50.0) for name in ("CHALLENGER", "MASTER")]
+    assert_same_rows(distribution.collect(), expected)
 
 
 def test_publishing_without_a_database_must_be_asked_for(data, output):
