@@ -1 +1,5 @@
-"""Operators that prepare text for training language models. Nothing else in the library depends on them."""
+"""Operators that prepare text for training language models. Nothing else in the library depends on them.
+
+All of them read every text whole, however long it is, as long as one row fits in a task's memory. A step that
+is needed twice is written to the folder in `spark.checkpoint.dir`, so that losing an executor loses no work.
+"""

@@ -55,7 +55,8 @@ class ByteBpe:
         """Every row with the `ids` of its `text` and, in code points, the `starts` and `ends` of those tokens.
 
         A null or empty text has no ids. There are no special tokens, so their spellings are ordinary text.
-        Columns named like the three results are replaced.
+        Columns named like the three results are replaced. Long texts are encoded whole, repeated rows each
+        on their own, and an empty table gives no rows.
         """
         encoded = batch_column(docs, lambda texts: _codec(self.ranks).encode(texts), f"struct<{_ENCODED}>", "text")
         return with_fields(docs, encoded)

@@ -80,7 +80,9 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
 
     A null role or text is empty, and fields that no layout names are ignored. A record that fits no layout
     has null `layout` and `turns`: count those by fingerprint to see which layout to add. One that is null or
-    not JSON has no fingerprint either. Columns of the same three names are replaced.
+    not JSON has no fingerprint either. Columns of the same three names are replaced. Repeated rows each
+    give their turns, long texts stay whole, and an empty table gives no rows. A record beyond Spark's limit
+    for one variant keeps its layout and has null turns.
     """
     required = {name: set().union(*(part.required() for part in parts)) for name, parts in layouts.items()}
     returns = "struct<fingerprint string, layout string>"

@@ -37,7 +37,8 @@ class ChatTemplate:
         """Every row with its `turns` as the text `formatted`, and `loss_spans` over the texts of the trained role.
 
         A span has `start` and `end` in code points. Null turns give nulls and no turns the empty text; a null
-        turn, role or text is empty. Columns of the same two names are replaced.
+        turn, role or text is empty. Columns of the same two names are replaced. Nothing is cut or merged,
+        however long or often repeated, and an empty table gives no rows.
         """
         returns = "struct<formatted string, loss_spans array<struct<start int, end int>>>"
         return with_fields(rows, batch_column(rows, self._render_batch, returns, "turns"))

@@ -27,6 +27,7 @@ def mark_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, modulus:
 
     A null text equals the empty one. `group_size` counts rows. Rows that repeat both id and text share one
     verdict, and a null id is lower than any other. Columns named like the three results are replaced.
+    Long texts are compared in full, and an empty table gives no rows.
     """
     bodies = docs.select(*(value.alias(name) for name, value in identity().items()), whole_text().alias("body"))
     bodies = bodies.withColumn("body", F.col("body").cast("binary"))

@@ -55,7 +55,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     `n_links` counts the other rows that are at least as similar as the threshold. A class is all rows that
     links connect, named after its lowest `doc_id`, with null lowest. Null, empty and blank texts are copies
-    of each other, and so are repeated rows. Columns named like the three results are replaced.
+    of each other, and so are repeated rows. Columns named like the three results are replaced. Long texts
+    count with all their n-grams, a similarity equal to the threshold is a link, and an empty table gives no rows.
     """
     # Two sets within half the allowed distance of a pivot are within that distance of each other.
     classes = _classes(docs, settings, core_similarity=math.nextafter((1 + settings.threshold) / 2, 2))

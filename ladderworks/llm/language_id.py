@@ -59,6 +59,7 @@ class LanguageModel:
         The score is the expected share of words in that language, so it is low for doubtful and for mixed
         texts. Ties go to the first language by name. A text that is null or has no letter is `und` with
         score 0, as is every text if no language was learned. Columns of the same names are replaced.
+        Every word of a long text counts, repeated rows get the same result, and an empty table gives no rows.
         """
         return with_fields(docs, self._column(docs, self._identify, "struct<lang_pred string, score double>"))
 

@@ -71,7 +71,7 @@ class LineIndex:
 
         A null or empty text is one empty line and comes back empty, as does a text that loses all lines.
         A keeper keeps every occurrence of its line. Rows without an id lose nothing. Other columns stay,
-        except those named like the two counts.
+        except those named like the two counts. Long texts are read whole, and an empty table gives no rows.
         """
         return self._without_repeats(docs, _references(docs, self.min_chars))
 

@@ -46,7 +46,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, groups: int =
 
     `pieces` needs `doc_id`, `piece` and a `length` from 1 to `capacity`. Pieces of equal length are dealt
     out by a hash of their id, so the result does not depend on how they are partitioned. Other columns stay,
-    except those named like the two results.
+    except those named like the two results. Repeated pieces each get a place, and an empty table gives no rows.
     """
     pieces = save_step(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = dict(pieces.groupBy("length").count().collect())

@@ -47,7 +47,7 @@ def exact_top_k(
     Both sides have a `vec_id` and a `vector` of integers; other columns are ignored. A query never finds its
     own id, and ties go to the smaller id. Rows with a null id, vector or component take no part, an id that
     is repeated counts once with its greatest vector, and shorter vectors are filled up with zeros. Vectors
-    so long that a score could pass 2**60 are refused with a ValueError.
+    so long that a score could pass 2**60 are refused with a ValueError. An empty side gives no rows.
     """
     queries, candidates = save_step(_usable(queries), "queries"), save_step(_usable(candidates), "candidates")
     query_count, query_norm = _extent(queries)

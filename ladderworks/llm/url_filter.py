@@ -91,7 +91,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     `rule` is host and path of the longest rule that fits, or null. Among equally long ones, block comes
     first. Without a rule, a URL is blocked if the model's probability exceeds `threshold`; one that is null
     or has no `://` is judged on its empty host and path. Columns of the same names are replaced. The rules
-    become part of the plan, which suits up to some hundreds of them.
+    become part of the plan, which suits up to some hundreds of them. Long URLs are scored whole, repeated
+    rows get the same verdict, and an empty table gives no rows.
     """
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule))
     host, path = F.col("host"), F.col("path")

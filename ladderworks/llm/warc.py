@@ -49,6 +49,7 @@ def write_archives(
     revisit it; a null id is larger than any other. Repeated rows are written as often as they occur. Null
     html is empty, a null URL is `about:blank`, and what a URL may not hold is percent-encoded. All archives
     share a dictionary, trained on up to `DICTIONARY_PAGES` pages; a handful of pages gets none.
+    A page is never cut, even if it is larger than `archive_bytes`, and an empty table gives no records.
     """
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
