@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given. An empty table passes through every stage as an empty table.
+last return the columns that they were given, whatever those are called. Texts are read whole, however long,
+and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that three or more documents share from all but the last of them, and renew `n_chars`.
 
-    Every row stays. A null text becomes empty, as does one that loses all its lines.
+    Every row stays. A null text becomes empty, as does one that loses all its lines. Rows that share an id
+    count as one document, and rows without one lose nothing.
     """
     own = unused_name(docs, "_document")
     cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias(own)))
@@ -45,13 +47,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group whose five-word shingles are linked by a similarity of 0.8 or more.
 
-    Texts without words are one such group, and of repeated rows one stays.
+    Null texts and those without words are one such group, a null id is the lowest, and of repeated rows one stays.
     """
     return drop_near_copies(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of at most 4,096. A null or empty text is its end marker alone."""
+    """Place every row's tokens in sequences of at most 4,096, cutting only longer texts.
+
+    A null or empty text is its end marker alone. Repeated rows and rows without an id are placed like any other.
+    """
     return packing_manifest(docs)
 
 
