@@ -75,39 +75,32 @@ def raise_throttle_alerts(
 def keep_collector_sessions(lookups: DataFrame, output: str, pause_seconds: int = 300) -> DataFrame:
     """Keep in `output/sessions` each API key's stretches of activity without a pause over `pause_seconds`.
 
-    Lookups are counted in slots as long as the pause, each of which lies within one session. Sessions are
-    then strung together from a key's slots, a few hundred a day however busy the key is, so a late lookup
-    can bridge two of them.
+    A batch's new lookups are counted in slots as long as the pause, each of which lies within one session, a
+    few hundred a day however busy the key is. Those are merged with the key's stored sessions, so a late
+    lookup can bridge two of them and no earlier lookup is read again.
     """
-    spark = lookups.sparkSession
-    slots = (
-        lookups.select("lookup_id", "client_id", "status", "fetched_at")
-        .dropDuplicates(["lookup_id"])
-        .groupBy("client_id", slot_start("fetched_at", pause_seconds).alias("slot"))
-        .agg(
+    sessions = KeyedTable(lookups.sparkSession, f"{output}/sessions", _SESSIONS, ["client_id"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        slots = batch.groupBy("client_id", slot_start("fetched_at", pause_seconds).alias("slot")).agg(
             F.min("fetched_at").alias("started_at"),
             F.max("fetched_at").alias("ended_at"),
             F.count("*").alias("lookups"),
             F.count_if(~is_ok()).alias("failures"),
         )
-    )
-    slot_table = KeyedTable(spark, f"{output}/slots", slots.schema, ["client_id", "slot"])
-    sessions = KeyedTable(spark, f"{output}/sessions", _SESSIONS, ["client_id"])
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        slot_table.replace(changed, batch_id)
-        active = slot_table.read().join(changed, "client_id", "left_semi")
-        sessions.replace(_string_together(active, pause_seconds), batch_id)
+        stretches = sessions.read_keys(batch).unionByName(slots.drop("slot"))
+        sessions.replace(_string_together(stretches, pause_seconds), batch_id)
 
-    await_all(start_batches(slots, output, "sessions", update))
+    fresh = lookups.select("lookup_id", "client_id", "status", "fetched_at").dropDuplicates(["lookup_id"])
+    await_all(start_batches(fresh, output, "sessions", update))
     return sessions.read()
 
 
-def _string_together(slots: DataFrame, pause_seconds: int) -> DataFrame:
-    in_order = Window.partitionBy("client_id").orderBy("slot")
-    after_pause = F.col("started_at") > F.lag("ended_at").over(in_order) + seconds(pause_seconds)
+def _string_together(stretches: DataFrame, pause_seconds: int) -> DataFrame:
+    in_order = Window.partitionBy("client_id").orderBy("started_at", "ended_at")
+    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_pause", after_pause)
+        stretches.withColumn("after_pause", F.col("started_at") > busy_until + seconds(pause_seconds))
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("client_id", "session")
         .agg(
