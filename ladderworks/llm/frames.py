@@ -55,7 +55,9 @@ def batch_column(
     _prepare_workers(rows.sparkSession)
 
     def compute(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+        result = function(*arrays)
+        _release_memory()
+        return result
 
     udf = F.arrow_udf(compute, returns)
     return (udf.asNondeterministic() if once else udf)(*columns)
@@ -66,7 +68,18 @@ def map_batches(
 ) -> DataFrame:
     """The rows that `function` makes of each partition's Arrow batches."""
     _prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, returns)
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in function(batches):
+            yield batch
+            _release_memory()
+
+    return rows.mapInArrow(compute, returns)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep all that their largest batch ever needed."""
+    pa.default_memory_pool().release_unused()
 
 
 def _prepare_workers(spark: SparkSession) -> None:

@@ -7,18 +7,19 @@ import pyarrow as pa
 
 from ladderworks.llm.arrays import as_lists, list_bounds
 
-CAPACITY_BYTES = 48 * 2**20
+CAPACITY_BYTES = 32 * 2**20
 
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 256
 
 
 class WordCache:
-    """The ids of the words that a worker has met. When they outgrow `capacity_bytes`, it starts afresh."""
+    """The ids of the words that a worker has met. If they outgrow `capacity_bytes`, only those that came back stay."""
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity_bytes: int = CAPACITY_BYTES):
         self._encode_words = encode_words
         self._capacity_bytes = capacity_bytes
-        self._clear()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._came_back = np.zeros(0, bool)
 
     def encode(self, bounds: np.ndarray, words: pa.Array) -> pa.ListArray:
         """The ids of texts that are given as their words, one after another, and the bounds between the texts."""
@@ -28,10 +29,11 @@ class WordCache:
         starts = range(known, len(coded.dictionary), _WORDS_AT_ONCE)
         fresh = [self._encode_words(coded.dictionary[start : start + _WORDS_AT_ONCE]) for start in starts]
         self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *fresh])
-        ids = self._ids.take(coded.indices[known:])
+        codes = coded.indices[known:].to_numpy()
+        ids = self._ids.take(codes)
+        self._came_back = np.pad(self._came_back, (0, len(self._words) - known))
+        self._came_back[codes[codes < known]] = True
         if self._words.nbytes + self._ids.nbytes > self._capacity_bytes:
-            self._clear()
+            self._words, self._ids = self._words.filter(self._came_back), self._ids.filter(self._came_back)
+            self._came_back = np.zeros(len(self._words), bool)
         return as_lists(list_bounds(ids)[bounds], ids.flatten())
-
-    def _clear(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))

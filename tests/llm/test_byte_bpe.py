@@ -71,8 +71,8 @@ def test_an_empty_table_gives_no_rows(spark, bpe):
     assert bpe.decode(bpe.encode(documents(spark, []))).collect() == []
 
 
-@pytest.mark.parametrize(("capacity", "asked"), [(1000, ["a", "bb", "c"]), (0, ["a", "bb", "c", "a"])])
-def test_a_word_is_encoded_once_until_the_cache_is_full(capacity, asked):
+@pytest.mark.parametrize(("capacity", "asked"), [(1000, "a bb c"), (40, "a bb c bb"), (0, "a bb c a bb a")])
+def test_a_full_cache_keeps_the_words_that_came_back(capacity, asked):
     seen = []
 
     def encode(words):
@@ -81,4 +81,5 @@ def test_a_word_is_encoded_once_until_the_cache_is_full(capacity, asked):
 
     cache = WordCache(encode, capacity)
     assert cache.encode([0, 2, 2, 3], pa.array(["a", "bb", "a"])).to_pylist() == [[97, 98, 98], [], [97]]
-    assert cache.encode([0, 2], pa.array(["c", "a"])).to_pylist() == [[99, 97]] and seen == asked
+    assert cache.encode([0, 2], pa.array(["c", "a"])).to_pylist() == [[99, 97]]
+    assert cache.encode([0, 2], pa.array(["bb", "a"])).to_pylist() == [[98, 98, 97]] and seen == asked.split()
