@@ -68,17 +68,21 @@ def check_snapshots(
 ) -> DataFrame:
     """Add `passed`, `first_failure`, `size_bytes` and `records` to every expected snapshot.
 
-    Files with the same keys are the parts of one snapshot, which passes if they all do. They are judged
-    before the join, so that verdicts are shuffled and contents are not.
+    Files with the same keys are the parts of one snapshot. Their sizes add up, and each must meet the other
+    checks. They are judged before the join, so that verdicts are shuffled and contents are not.
     """
-    return match_verdicts(expected, judge_files(files.select(*keys, "content"), min_bytes), keys)
+    return match_verdicts(expected, judge_files(files.select(*keys, "content"), min_bytes=0), keys, min_bytes)
 
 
-def match_verdicts(expected: DataFrame, judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+def match_verdicts(
+    expected: DataFrame, judged: DataFrame, keys: Sequence[str], min_bytes: int = MIN_SNAPSHOT_BYTES
+) -> DataFrame:
     """As `check_snapshots`, for files that already have their `first_failure`, `size_bytes` and `records`."""
     totals = (F.sum(name).alias(name) for name in ("size_bytes", "records"))
-    snapshots = judged.groupBy(*keys).agg(F.min("first_failure").alias("first_failure"), *totals)
-    failure = F.when(F.col("size_bytes").isNull(), "missing").otherwise(F.col("first_failure"))
+    earliest = F.min_by("first_failure", F.array_position(F.lit(list(file_checks())), F.col("first_failure")))
+    snapshots = judged.groupBy(*keys).agg(earliest.alias("first_failure"), *totals)
+    size = F.col("size_bytes")
+    failure = F.when(size.isNull(), "missing").when(size < min_bytes, "too_small").otherwise(F.col("first_failure"))
     return expected.join(snapshots, list(keys), "left").select(
         *expected.columns,
         failure.isNull().alias("passed"),
