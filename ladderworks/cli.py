@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderworks.catalog import all_queries
 from ladderworks.operators.gate import check_snapshots, passing_files
+from ladderworks.plans.daily.backfill import check_history, collect_history, process_history
 from ladderworks.plans.daily.check import SnapshotsRejected, require_passed
 from ladderworks.plans.daily.collect import collected_files, run_collection
 from ladderworks.plans.daily.process import Outputs, run_processing
@@ -26,6 +27,8 @@ from ladderworks.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_BACKFILL_JOBS = ("collect", "check", "process")
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. A rejected snapshot gives status 1; any other error is raised."""
@@ -70,10 +73,23 @@ def _process(options: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session("ladderworks refresh")
-    tables = [read_table(spark, options.data, n) for n in ("collection_runs", "league_responses", "account_responses")]
+    tables = _landed_runs(spark, options)
     run_refresh(*tables, options.output, _outputs(spark, options), options.leagues, _caps(options), options.zone)
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Snapshots that fail the check do not hold up the others, but do make the command fail in the end."""
+    spark = build_session("ladderworks backfill")
+    outputs = _outputs(spark, options) if "process" in options.jobs else None
+    if "collect" in options.jobs and not options.folder:
+        collect_history(*_landed_runs(spark, options), options.output, options.leagues, _caps(options), options.zone)
+    verdicts = check_history(spark, options.output, options.folder) if "check" in options.jobs else None
+    if outputs:
+        process_history(spark, options.output, outputs, options.folder)
+    if verdicts:
+        require_passed(verdicts)
+
+
 def _run(options: argparse.Namespace) -> None:
     function = all_queries()[options.query]
     writes = "output" in inspect.signature(function).parameters
@@ -92,6 +108,12 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:28} {inspect.getdoc(function)}")
 
 
+def _landed_runs(spark: SparkSession, options: argparse.Namespace) -> list[DataFrame]:
+    if not options.data:
+        raise SystemExit("Give the landed tables with --data.")
+    return [read_table(spark, options.data, n) for n in ("collection_runs", "league_responses", "account_responses")]
+
+
 def _snapshot_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.folder:
         return collected_files(spark, options.folder) or read_snapshot_folder(spark, options.folder)
@@ -140,14 +162,16 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    collecting = argparse.ArgumentParser(add_help=False)
+    selecting = argparse.ArgumentParser(add_help=False)
+    selecting.add_argument("--leagues", nargs="+", default=LEAGUES, help="leagues to collect, from the top")
+    selecting.add_argument("--caps", nargs="*", type=_pair, metavar="LEAGUE=N", help="default: master=100")
+
+    collecting = argparse.ArgumentParser(add_help=False, parents=[selecting])
     collecting.add_argument("--data", required=True, help="folder of the landed tables")
-    collecting.add_argument("--leagues", nargs="+", default=LEAGUES, help="leagues to collect, from the top")
-    collecting.add_argument("--caps", nargs="*", type=_pair, metavar="LEAGUE=N", help="default: master=100")
 
     checking = argparse.ArgumentParser(add_help=False)
     checking.add_argument("--data", help="folder of the tables snapshot_files and expected_snapshots")
-    checking.add_argument("--folder", help="the output of collect, or JSON array files; instead of snapshot_files")
+    checking.add_argument("--folder", help="the output of collect, JSON Lines or arrays; instead of snapshot_files")
     checking.add_argument("--expect", nargs="+", metavar="KEY", help="expected files, instead of expected_snapshots")
     checking.add_argument("--min-bytes", type=int, default=MIN_SNAPSHOT_BYTES)
 
@@ -182,6 +206,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "Collect, check and process the newest day.", collecting, publishing)
     refresh.add_argument("--zone", default=SCHEDULE_ZONE, help="time zone of the schedule")
 
+    backfill = command("backfill", _backfill, "Collect, check and process every day.", selecting, publishing)
+    backfill.add_argument("--data", help="folder of the landed tables, for collecting")
+    backfill.add_argument("--jobs", nargs="+", choices=_BACKFILL_JOBS, default=_BACKFILL_JOBS, help="default: all")
+    backfill.add_argument("--folder", help="JSON Lines or arrays by ladder and day, instead of collecting")
+    backfill.add_argument("--zone", default=SCHEDULE_ZONE, help="time zone of the schedule")
+
     run = command("run", _run, "Run a named query, job or stream.")
     run.add_argument("query", choices=all_queries(), metavar="QUERY", help="see the command list")
     run.add_argument("--data", required=True, help="folder of the landed tables")
