@@ -12,10 +12,15 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderworks.llm.frames import batch_column, unused_name, with_fields
+from ladderworks.llm.frames import attach, batch_column, same, save_step, unused_name, with_fields
+
+SEGMENT_BYTES = 2**20
+
+# What a turn is taken to need beside its role and text, so that empty turns fill a segment too.
+_TURN_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -96,14 +101,32 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     return records.withColumn("turns", F.when(F.col(parsed).isNotNull(), F.coalesce(*turns))).drop(parsed)
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
+def gather_turns(rows: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The `turns` of each `conv_id` of a table with a row per `turn`, `role` and `text`.
 
+    A conversation of up to `segment_bytes` is one row, which `is_whole`. A longer one is cut between turns into
+    rows of about that size, made by many tasks and ordered by `segment`. Formatted segments, joined in that
+    order, are the formatted conversation.
+
     A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated
-    rows stay. Rows without a `conv_id` are one conversation. A conversation must fit in one row.
+    rows stay. Rows without a `conv_id` are one conversation. No text is cut, and an empty table gives no rows.
     """
-    numbered = F.struct(F.isnull("turn"), "turn", _turn(F.col("role"), F.col("text")).alias("said"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(numbered))["said"].alias("turns"))
+    numbered = F.struct(F.isnull("turn").alias("is_last"), "turn", _turn(F.col("role"), F.col("text")).alias("said"))
+    rows = rows.select("conv_id", numbered.alias("numbered"))
+    size = F.octet_length("numbered.said.role") + F.octet_length("numbered.said.text").cast("long") + _TURN_BYTES
+    sizes = rows.groupBy("conv_id").agg(F.sum(size).alias("bytes"))
+    long_ones = save_step(sizes.where(F.col("bytes") > segment_bytes).select("conv_id"), "long-conversations")
+    whole, split = (attach(rows, same("conv_id"), long_ones, how) for how in ("left_anti", "left_semi"))
+
+    # Ranges come from a sample and could differ between two evaluations, so they are written down.
+    ranged = split.repartitionByRange("conv_id", "numbered.is_last", "numbered.turn")
+    ranged = save_step(ranged.withColumn("range", F.spark_partition_id().cast("long")), "long-turns")
+    so_far = Window.partitionBy("conv_id", "range").orderBy("numbered").rowsBetween(Window.unboundedPreceding, 0)
+    split = ranged.withColumn("segment", F.shiftleft("range", 32) + F.floor(F.sum(size).over(so_far) / segment_bytes))
+
+    turns = F.sort_array(F.collect_list("numbered"))["said"].alias("turns")
+    whole = whole.groupBy("conv_id").agg(F.lit(0).alias("segment"), turns, F.lit(True).alias("is_whole"))
+    return split.groupBy("conv_id", "segment").agg(turns, F.lit(False).alias("is_whole")).unionByName(whole)
 
 
 def field_paths(value: object, path: str = "") -> Iterator[str]:

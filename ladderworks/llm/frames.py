@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import ladderworks
 from ladderworks.session import SETTINGS, prefer, preferring
@@ -64,7 +65,9 @@ def batch_column(
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: str
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    returns: StructType | str,
 ) -> DataFrame:
     """The rows that `function` makes of each partition's Arrow batches."""
     _prepare_workers(rows.sparkSession)

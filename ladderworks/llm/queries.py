@@ -1,15 +1,22 @@
 """The operators applied to the tables of a data folder. Large outputs are reported as digests."""
 
+from collections.abc import Iterator
 from hashlib import sha256
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ladderworks.llm.byte_bpe import ByteBpe
+from ladderworks.llm.chat_layouts import canonical_turns
+from ladderworks.llm.chat_template import ChatTemplate
 from ladderworks.llm.exact_dedup import mark_exact_copies
-from ladderworks.llm.frames import batch_column, read_corpus_table, tokenizer_path, whole_text
+from ladderworks.llm.frames import batch_column, map_batches, read_corpus_table, tokenizer_path, whole_text
 from ladderworks.llm.jaccard_join import similarity_classes
 from ladderworks.llm.language_id import LanguageModel
 from ladderworks.llm.line_dedup import dedup_lines
@@ -22,6 +29,19 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+_CHAT_DIGESTS = StructType(
+    [
+        StructField("conv_id", LongType()),
+        StructField("n_turns", LongType()),
+        StructField("turns_sha256", StringType()),
+        StructField("loss_chars", LongType()),
+        StructField("loss_sha256", StringType()),
+        StructField("formatted_chars", LongType()),
+        StructField("layout", StringType()),
+    ]
+)
+_DIGESTS_PER_BATCH = 10_000
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's lines and those that it loses as repeats, with a digest of what stays."""
@@ -29,6 +49,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def conversation_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format JSON records, and give per conversation the turns and the loss text that are read back from the output.
+
+    `records` has a `record` in place of the turns of each row of `gather_turns`. Segments are formatted and read
+    back anywhere. A digest cannot be put together from parts, so they then stream through it in their order.
+    """
+    whole, split = (_read_back(records.where(F.col("is_whole") == flag), template) for flag in (True, False))
+    split = split.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    whole, split = (map_batches(segments, _digest_conversations, _CHAT_DIGESTS) for segments in (whole, split))
+    return whole.union(split)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which of its exact copies stays, with a digest of the text that they share."""
     docs = _documents(spark, data_dir)
@@ -89,6 +121,39 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _read_back(records: DataFrame, template: ChatTemplate) -> DataFrame:
+    formatted = F.col("formatted")
+    segments = template.render(canonical_turns(records)).withColumn("turns", template.parse(formatted))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return segments.select(
+        F.col("conv_id").cast("long"),
+        "segment",
+        "layout",
+        F.array_size("turns").alias("n_turns"),
+        F.array_join(lines, "").alias("said"),
+        template.text_under_loss(formatted, F.col("loss_spans")).alias("loss"),
+        F.length(formatted).alias("formatted_chars"),
+    ).fillna({"n_turns": 0, "said": "", "loss": "", "formatted_chars": 0})
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(conv_id: int | None, segments: Iterator[dict]) -> tuple:
+        said, loss, n_turns, loss_chars, formatted_chars, layout = sha256(), sha256(), 0, 0, 0, None
+        for segment in segments:
+            said.update(segment["said"].encode())
+            loss.update(segment["loss"].encode())
+            n_turns += segment["n_turns"]
+            loss_chars += len(segment["loss"])
+            formatted_chars += segment["formatted_chars"]
+            layout = layout or segment["layout"]
+        return conv_id, n_turns, said.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, layout
+
+    segments = (segment for batch in batches for segment in batch.to_pylist())
+    digests = (digest(*conversation) for conversation in groupby(segments, itemgetter("conv_id")))
+    while some := list(islice(digests, _DIGESTS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some)), to_arrow_schema(_CHAT_DIGESTS))
+
+
 def _lower_case_digests(texts: pa.Array) -> pa.Array:
     lowered = pc.ascii_lower(texts).cast(pa.binary()).to_numpy(zero_copy_only=False)
     return pa.array([sha256(text).hexdigest() for text in lowered], pa.string())

@@ -2,6 +2,7 @@
 
 import json
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ladderworks.llm.chat_layouts import Field, canonical_turns, gather_turns
 from ladderworks.llm.chat_template import ChatTemplate
+from ladderworks.llm.queries import conversation_digests
+from ladderworks.session import preferring
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, frame, prose, with_clashes
 
 TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
@@ -48,12 +51,38 @@ def test_rows_are_gathered_in_order(spark):
     rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 0, "user", "b"), (None, 0, "x", "y")]
     rows += [(1, 0, "user", "a")] * 2
     table = frame(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
-    assert dict(gather_turns(with_clashes(table, "turns")).collect()) == {
+    assert dict(gather_turns(with_clashes(table, "turns", "segment")).select("conv_id", "turns").collect()) == {
         1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],
         None: [("x", "y")],
     }
 
 
+def test_a_long_conversation_is_cut_into_segments_that_read_back_as_one(spark):
+    rng, roles = random.Random(3), ("user", "assistant")
+    rows = [(1, turn // 2, rng.choice(roles), f"{rng.random()} </turn> \\ 語") for turn in range(3000)]
+    rows += [(1, None, "assistant", None), *[(1, 7, "user", "again")] * 200, (2, 0, "assistant", "short")]
+    rows += [(None, turn, "user", "x" * 3000) for turn in range(3)]
+    rng.shuffle(rows)
+    table = frame(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        segments = gather_turns(table, segment_bytes=2000)
+    assert segments.agg(F.max(F.size("turns"))).first()[0] < 60
+    assert segments.where("is_whole").select("conv_id").collect() == [(2,)]
+
+    messages = F.transform("turns", lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("content")))
+    written = segments.withColumn("record", F.to_json(F.struct(messages.alias("messages")))).drop("turns")
+    digests = conversation_digests(written).collect()
+    assert len(digests) == 3
+    for digest in digests:
+        own = [(turn is None, turn, role, text or "") for conv_id, turn, role, text in rows if conv_id == digest[0]]
+        turns = [turn[2:] for turn in sorted(own)]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        said_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (said, loss))
+        assert digest[1:5] == (len(turns), said_digest, len(loss), loss_digest)
+    assert conversation_digests(written.limit(0)).collect() == gather_turns(table.limit(0)).collect() == []
+
+
 def test_the_text_and_its_mask_by_hand(spark):
     turns = [("user", "😀 ###"), ("assistant", r"\ </turn>")]
     row = ChatTemplate().render(frame(spark, [(turns,)], turns=TURNS)).first()
