@@ -1,4 +1,4 @@
-"""Players whose best week is too good to be their own.
+"""Players whose best week or season record is too good to be their own.
 
 A strong player on a second account wins far more than half of their games from the start. A boosted
 account has an ordinary record until somebody else takes over. Both climb fast and tend to play a lot.
@@ -16,7 +16,10 @@ from ladderworks.sources.tables import read_table
 from ladderworks.sources.workspace import materialize
 
 # How much each sign adds to the score. Playing a lot is common among honest players too.
-_WEIGHTS = {"climb": 0.4, "winning": 0.45, "activity": 0.15}
+_WEIGHTS = {"climb": 0.3, "winning": 0.2, "activity": 0.1, "record": 0.4}
+
+# Chance alone spreads season records this much, however alike they happen to be.
+_LEAST_SPREAD = {"record": 1.0}
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
@@ -29,17 +32,20 @@ _ORDINARY_WIN_RATE = 0.6
 def score_climbers(entries: DataFrame, days: int = 7, threshold: float = 3.0) -> DataFrame:
     """Each player's best week on each ladder, scored against everybody's.
 
-    `climb_z`, `winning_z` and `activity_z` are distances from the median player in standard deviations, as
-    estimated from the quartiles so that the suspects do not blur them. `score` is their weighted mean.
-    `suspicion` is `second_account` or `boosted` if the score reaches `threshold` and both the climb and the
-    winning reach two thirds of it, and null otherwise.
+    `climb_z`, `winning_z` and `activity_z` for that week, and `record_z` for the season up to its end, are
+    distances from the median player in standard deviations, as estimated from the quartiles so that the
+    suspects do not blur them. `score` is their weighted mean. `suspicion` is set if the score reaches
+    `threshold` and either the record, or both climb and winning, reach two thirds of it. It is `boosted` if
+    the record before that week was ordinary, and otherwise `second_account`: an account that was handed over
+    long before its first listing cannot be told from one.
     """
     weeks = materialize(_best_weeks(entries, days), "best-weeks")
     # The signs take few different values, which bounds the memory of an exact percentile.
     (quartiles,) = weeks.agg(F.struct(*(F.percentile(s, [0.25, 0.5, 0.75]).alias(s) for s in _WEIGHTS))).first()
     distances = {f"{sign}_z": _distance(sign, quartiles[sign] or [0.0, 0.0, 0.0]) for sign in _WEIGHTS}
     score = sum(weight * F.col(f"{sign}_z") for sign, weight in _WEIGHTS.items())
-    stands_out = (F.col("score") >= threshold) & (F.least("climb_z", "winning_z") >= threshold * 2 / 3)
+    evidence = F.greatest(F.col("record_z"), F.least("climb_z", "winning_z"))
+    stands_out = (F.col("score") >= threshold) & (evidence >= threshold * 2 / 3)
     was_ordinary = (F.col("earlier_games") >= _ORDINARY_GAMES) & (F.col("earlier_win_rate") <= _ORDINARY_WIN_RATE)
     suspicion = F.when(stands_out & was_ordinary, "boosted").when(stands_out, "second_account")
     return weeks.withColumns(distances).withColumn("score", score).withColumn("suspicion", suspicion).drop(*_WEIGHTS)
@@ -58,6 +64,7 @@ def _best_weeks(entries: DataFrame, days: int) -> DataFrame:
     weeks = steps.where(F.col("games_won").isNotNull()).select(
         *MEMBER_KEY,
         F.col("snapshot_date").alias("week_end"),
+        _surplus(F.col("wins"), F.col("wins") + F.col("losses")).alias("record"),
         (F.col("wins") - totals["games_won"]).alias("earlier_wins"),
         (F.col("losses") - totals["games_lost"]).alias("earlier_losses"),
         *(F.round(total * share).cast("long").alias(column) for column, total in totals.items()),
@@ -73,15 +80,21 @@ def _best_weeks(entries: DataFrame, days: int) -> DataFrame:
         earlier_games.alias("earlier_games"),
         F.try_divide("earlier_wins", earlier_games).alias("earlier_win_rate"),
         F.col("points_gained").alias("climb"),
-        # The surplus of wins, in standard deviations of a fair coin tossed as often.
-        F.round(F.coalesce(F.try_divide(2 * won - games, F.sqrt(games)), F.lit(0.0)), 2).alias("winning"),
+        _surplus(won, games).alias("winning"),
         F.log1p(games).alias("activity"),
+        "record",
     )
 
 
+def _surplus(won: Column, games: Column) -> Column:
+    """The surplus of wins, in standard deviations of a fair coin tossed as often. 0 without games."""
+    return F.round(F.when(games > 0, (2 * won - games) / F.sqrt(games)).otherwise(0.0), 2)
+
+
 def _distance(sign: str, quartiles: list[float]) -> Column:
     lower, median, upper = quartiles
-    return (F.col(sign) - median) / ((upper - lower) / _NORMAL_QUARTILE_RANGE or 1.0)
+    spread = max((upper - lower) / _NORMAL_QUARTILE_RANGE, _LEAST_SPREAD.get(sign, 0.0))
+    return (F.col(sign) - median) / (spread or 1.0)
 
 
 @query

@@ -157,6 +157,16 @@ def test_planted_climbers_are_found_and_told_apart(spark):
     }
 
 
+def test_suspicions_agree_with_the_moderators_verdicts(spark, medium_dir):
+    decided = pd.read_parquet(f"{medium_dir}/account_reviews.parquet").dropna(subset="verdict")
+    verdicts = decided.sort_values(["reviewed_at", "review_id"]).groupby(["ladder_id", "puuid"]).tail(1)
+    judged = verdicts.merge(score_climbers(read_table(spark, medium_dir, "ladder_entries")).toPandas())
+    is_guilty, is_suspect = judged["verdict"] != "cleared", judged["suspicion"].notna()
+    guilty, cleared = (judged["score"][rows].to_numpy() for rows in (is_guilty, ~is_guilty))
+    assert (guilty[:, None] > cleared).mean() >= 0.9
+    assert is_suspect[is_guilty].mean() >= 0.65 and is_guilty[is_suspect].mean() >= 0.85
+
+
 def test_ladder_effects_solve_the_ridge_regression(awkward, awkward_dir):
     sql = """SELECT ladder_id, puuid, avg(league_points) FROM (SELECT DISTINCT * FROM ladder_entries)
              WHERE puuid <> '' AND league_points IS NOT NULL GROUP BY ALL"""
