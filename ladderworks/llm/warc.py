@@ -3,15 +3,23 @@
 Archives are written by Spark's text sink, one per file, so they reach any file system and a task that is
 run again leaves no second copy. The sink ends a file with a line break, which the archive wraps in a
 skippable frame. The files are valid archives whatever their names, and are read whatever their names.
+
+Crawls come in archives of gigabytes, more than a task should hold. The frames of such an archive are walked
+without being decoded, and the stretches between the cuts are then decoded by many tasks, a record at a time.
 """
 
-from collections.abc import Iterator
+import io
+import math
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +29,7 @@ from ladderworks.llm import warc_format
 from ladderworks.llm.frames import attach, map_batches, save_step
 
 ARCHIVE_BYTES = 16 * 2**20
+TASK_BYTES = 64 * 2**20
 DICTIONARY_BYTES = 64 * 2**10
 DICTIONARY_PAGES = 1000
 
@@ -29,11 +38,13 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-di
 
 _SAMPLE_BYTES = 8 * 2**10
 _BATCH_BYTES = 4 * 2**20
+_READ_BYTES = 4 * 2**20
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _RECORD_ID = r"^<urn:page:(-?\d+):"
 _RECORDS = (
     "archive string, offset long, headers map<string,string>, payload binary, payload_bytes long, error string"
 )
+_STRETCHES = "path string, uri string, start long, stop long"
 
 
 def write_archives(
@@ -64,15 +75,24 @@ def write_archives(
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the Zstandard archives at `path`. A task holds one archive, of at most 2 GB.
+def read_archives(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """One row per record of the Zstandard archives at `path`, whatever their size.
 
     A record has its `archive` and `offset`, `record_type`, `url`, all `headers`, its `payload`, and the
     `payload_bytes` and bare `payload_digest` of the full payload. Those of `write_archives` also have
     `page_id` and, if revisits, `refers_to`. A damaged record is a row with only its place and an `error`.
+
+    Spark reads archives of up to `task_bytes` whole. It cannot read part of a binary file, so larger ones give
+    the same rows through Arrow, and must lie where that reaches: on a shared mount, HDFS, S3, GCS or Azure.
     """
-    archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    records = map_batches(archives, partial(_unpack, to_arrow_schema(StructType.fromDDL(_RECORDS))), _RECORDS)
+    files = spark.read.format("binaryFile").load(path)
+    unpack = partial(_unpack, to_arrow_schema(StructType.fromDDL(_RECORDS)))
+    small, large = files.where(F.col("length") <= task_bytes), files.where(F.col("length") > task_bytes)
+    records = map_batches(small.select("path", "content"), partial(unpack, _read_whole), _RECORDS)
+    if large_bytes := large.agg(F.sum("length")).first()[0]:
+        stretches = map_batches(large.select("path", "_metadata.file_path"), partial(_cut, task_bytes), _STRETCHES)
+        stretches = stretches.repartition(math.ceil(large_bytes / task_bytes), "path", "start")
+        records = records.union(map_batches(stretches, partial(unpack, _read_stretches), _RECORDS))
     header = F.col("headers")
     return records.withColumns(
         {
@@ -130,11 +150,38 @@ def _pack(dictionary: bytes, date: str, size: int, batches: Iterator[pa.RecordBa
         yield archive(frames)
 
 
-def _unpack(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@contextmanager
+def _opened(uri: str) -> Iterator[warc_format.FileView]:
+    # Hadoop and Arrow have different names for S3.
+    files, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    with io.BufferedReader(files.open_input_file(path), _READ_BYTES) as file:
+        yield warc_format.FileView(file)
+
+
+def _cut(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, uri in zip(*(column.to_pylist() for column in batch.columns)):
+            with _opened(uri) as archive:
+                for start, stop in warc_format.stretches(archive, size):
+                    yield pa.record_batch({"path": [path], "uri": [uri], "start": [start], "stop": [stop]})
+
+
+def _read_whole(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator]]:
+    for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+        yield path, warc_format.read_archive(memoryview(content.as_buffer()).cast("B"))
+
+
+def _read_stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator]]:
+    for path, uri, start, stop in zip(*(column.to_pylist() for column in batch.columns)):
+        with _opened(uri) as archive:
+            yield path, warc_format.read_archive(archive, start, stop)
+
+
+def _unpack(schema: pa.Schema, read: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for offset, record, error in warc_format.read_archive(memoryview(content.as_buffer()).cast("B")):
+        for path, records in read(batch):
+            for offset, record, error in records:
                 rows.append({"archive": path, "offset": offset, "error": error, **(record._asdict() if record else {})})
                 size += 1024 + (len(record.payload) if record else 0)
                 if size >= _BATCH_BYTES:

@@ -6,10 +6,12 @@ follows in a frame of its own, so one damaged record does not take the others wi
 
 import base64
 import hashlib
+import os
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from contextlib import suppress
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -21,6 +23,7 @@ _SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
 _DICTIONARY_FRAME = 0x184D2A5D
 
 _SKIPPABLE_HEADER = struct.Struct("<II")
+_LONGEST_FRAME_HEADER = 18
 _END = b"\r\n\r\n"
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -39,6 +42,26 @@ class Record(NamedTuple):
     payload_bytes: int | None
 
 
+class FileView:
+    """A seekable file that is sliced like bytes, and read only where it is sliced."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._size = file, file.seek(0, os.SEEK_END)
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        self._file.seek(start)
+        return self._file.read(max(stop - start, 0))
+
+
+Archive = memoryview | FileView
+
+_DAMAGE = (InvalidRecord, zstandard.ZstdError)
+
+
 def sha1_base32(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -59,28 +82,47 @@ def padding_header(size: int) -> bytes:
     return _SKIPPABLE_HEADER.pack(_SKIPPABLE_FRAMES[0], size)
 
 
-def read_archive(archive: memoryview) -> Iterator[tuple[int, Record | None, str | None]]:
+def read_archive(
+    archive: Archive, start: int = 0, stop: int | None = None
+) -> Iterator[tuple[int, Record | None, str | None]]:
     """The offset of each record's frame, and either the record or what is wrong with it.
 
     Reading goes on after a bad record. It ends where the frames themselves can no longer be told apart.
+    `start` and `stop` choose one of the `stretches`; a bad dictionary is reported by the first alone.
     """
-    decompressor, start = zstandard.ZstdDecompressor(), 0
-    while start < len(archive):
+    try:
+        decompressor = _decompressor(archive)
+    except _DAMAGE as error:
+        if start == 0:
+            yield start, None, str(error)
+        return
+    while start < (len(archive) if stop is None else stop):
         try:
             magic, end = _frame(archive, start)
-            if magic == _DICTIONARY_FRAME and start == 0:
-                decompressor = _decompressor(archive[_SKIPPABLE_HEADER.size : end])
-        except (InvalidRecord, zstandard.ZstdError) as error:
+        except _DAMAGE as error:
             yield start, None, str(error)
             return
         if magic == _DATA_FRAME:
             try:
                 yield start, parse_record(_inflate(decompressor, archive[start:end])), None
-            except (InvalidRecord, zstandard.ZstdError) as error:
+            except _DAMAGE as error:
                 yield start, None, str(error)
         start = end
 
 
+def stretches(archive: Archive, size: int) -> Iterator[tuple[int, int]]:
+    """Start and stop of runs of whole frames, of about `size` bytes. The last takes in any unreadable rest."""
+    start = end = 0
+    with suppress(*_DAMAGE):
+        while end < len(archive):
+            _, end = _frame(archive, end)
+            if end - start >= size:
+                yield start, end
+                start = end
+    if start < len(archive):
+        yield start, len(archive)
+
+
 def parse_record(data: bytes) -> Record:
     """One record, after checking its version, mandatory headers, length, end and any SHA-1 digests."""
     head, _, rest = data.partition(_END)
@@ -113,18 +155,19 @@ def _check_digest(headers: Mapping[str, str], name: str, data: bytes) -> None:
         raise InvalidRecord(f"{name} does not match")
 
 
-def _frame(archive: memoryview, start: int) -> tuple[int, int]:
+def _frame(archive: Archive, start: int) -> tuple[int, int]:
     """The magic number and the end of a frame, found from the sizes of its blocks without decoding them."""
-    magic = int.from_bytes(archive[start : start + 4], "little")
+    head = archive[start : start + _LONGEST_FRAME_HEADER]
+    magic = int.from_bytes(head[:4], "little")
     if magic in _SKIPPABLE_FRAMES:
-        end = start + _SKIPPABLE_HEADER.size + int.from_bytes(archive[start + 4 : start + 8], "little")
+        end = start + _SKIPPABLE_HEADER.size + int.from_bytes(head[4:8], "little")
     elif magic == _DATA_FRAME:
-        end, is_last = start + zstandard.frame_header_size(archive[start:]), False
+        end, is_last = start + zstandard.frame_header_size(head), False
         while not is_last and end <= len(archive):
             header = int.from_bytes(archive[end : end + 3], "little")
             is_last, is_one_repeated_byte = header & 1, header >> 1 & 3 == 1
             end += 3 + (1 if is_one_repeated_byte else header >> 3)
-        end += 4 * zstandard.get_frame_parameters(archive[start:]).has_checksum
+        end += 4 * zstandard.get_frame_parameters(head).has_checksum
     else:
         raise InvalidRecord("not a Zstandard frame")
     if end > len(archive):
@@ -132,13 +175,18 @@ def _frame(archive: memoryview, start: int) -> tuple[int, int]:
     return magic, end
 
 
-def _decompressor(stored: memoryview) -> zstandard.ZstdDecompressor:
+def _decompressor(archive: Archive) -> zstandard.ZstdDecompressor:
+    """A decompressor with the dictionary of the archive's leading frame, if it has one."""
+    if int.from_bytes(archive[:4], "little") != _DICTIONARY_FRAME:
+        return zstandard.ZstdDecompressor()
+    _, end = _frame(archive, 0)
+    stored = archive[_SKIPPABLE_HEADER.size : end]
     if int.from_bytes(stored[:4], "little") == _DATA_FRAME:
         stored = _inflate(zstandard.ZstdDecompressor(), stored)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(stored)))
 
 
-def _inflate(decompressor: zstandard.ZstdDecompressor, frame: memoryview) -> bytes:
+def _inflate(decompressor: zstandard.ZstdDecompressor, frame: bytes | memoryview) -> bytes:
     if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
         raise InvalidRecord(f"the record has more than {MAX_RECORD_BYTES} bytes")
     return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
