@@ -1,17 +1,33 @@
-"""Tasks that die halfway and are run again neither lose nor repeat rows, in written steps or in archives."""
+"""Work that is lost halfway and done again neither loses nor repeats rows, in written steps or in archives."""
 
 import subprocess
 import sys
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from tests.llm.failing_tasks import JOBS
 
 
-def test_results_are_the_same_if_every_python_task_dies_once(spark, small_dir, tmp_path):
-    command = [sys.executable, "-m", "tests.llm.failing_tasks", small_dir, str(tmp_path)]
+@pytest.fixture(scope="module")
+def undisturbed(spark, small_dir):
+    results = {name: Counter(job(spark, small_dir).collect()) for name, job in JOBS.items()}
+    assert all(results.values())
+    return results
+
+
+def disturbed(spark, program, data_dir, folder):
+    command = [sys.executable, "-m", f"tests.llm.{program}", data_dir, str(folder)]
     subprocess.run(command, cwd=Path(__file__).parents[2], check=True, capture_output=True, timeout=600)
+    return {name: Counter(spark.read.parquet(f"{folder}/{name}").collect()) for name in JOBS}
+
+
+def test_results_are_the_same_if_every_python_task_dies_once(spark, small_dir, tmp_path, undisturbed):
+    assert disturbed(spark, "failing_tasks", small_dir, tmp_path) == undisturbed
     assert len(list(tmp_path.glob("died-*"))) >= 8
-    for name, job in JOBS.items():
-        undisturbed = Counter(job(spark, small_dir).collect())
-        assert undisturbed and Counter(spark.read.parquet(f"{tmp_path}/{name}").collect()) == undisturbed
+
+
+def test_results_are_the_same_if_shuffle_output_is_lost(spark, small_dir, tmp_path, undisturbed):
+    assert disturbed(spark, "lost_shuffles", small_dir, tmp_path) == undisturbed
+    assert list(tmp_path.glob("retried-*"))
