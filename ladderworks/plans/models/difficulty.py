@@ -6,7 +6,7 @@ effects, each player's has a closed form. Putting that in leaves one equation pe
 the players on several ladders, and these are solved by conjugate gradients with all vectors as DataFrames.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import query
@@ -73,12 +73,18 @@ def _solve(equations: DataFrame, links: DataFrame, tolerance: float, max_iterati
 
 
 def _multiply(state: DataFrame, links: DataFrame) -> DataFrame:
-    """Add `image`, the product of the equations' matrix with the column `guess`."""
+    """Add `image`, the product of the equations' matrix with the column `guess`.
+
+    A player has one link per ladder, so their window is small. What the links add to each ladder is summed
+    in the same shuffle that brings the ladder's own row.
+    """
     guesses = join_groups(links, state.select("ladder_id", "guess"), ["ladder_id"])
-    per_player = guesses.groupBy("puuid").agg(F.sum(F.col("weight") * F.col("guess")).alias("shared"))
-    per_ladder = join_groups(links, per_player, ["puuid"]).groupBy("ladder_id").agg(F.sum("shared").alias("shared"))
-    image = F.col("own") * F.col("guess") - F.coalesce("shared", F.lit(0.0))
-    return state.join(per_ladder, "ladder_id", "left").withColumn("image", image).drop("shared")
+    shared = F.sum(F.col("weight") * F.col("guess")).over(Window.partitionBy("puuid"))
+    terms = state.withColumn("image", F.col("own") * F.col("guess")).unionByName(
+        guesses.select("ladder_id", (-shared).alias("image")), allowMissingColumns=True
+    )
+    carried = (F.max(column).alias(column) for column in state.columns if column not in ("ladder_id", "image"))
+    return terms.groupBy("ladder_id").agg(F.sum("image").alias("image"), *carried)
 
 
 @query
