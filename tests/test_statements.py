@@ -19,7 +19,8 @@ def comparisons(request, spark):
     def compare(name, data_dir):
         assert_matches_statement(QUERIES[name](spark, data_dir), QUERIES[name], data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_as_stated"]
+    own = (item for item in request.session.items if getattr(item, "function", None) is test_query_as_stated)
+    selected = [item.callspec.params for item in own]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["folder"]): pool.submit(compare, case["name"], request.getfixturevalue(case["folder"]))
