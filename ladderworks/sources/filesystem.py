@@ -38,3 +38,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Make or replace one small file."""
+    filesystem, location = _locate(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(data)
+    finally:
+        stream.close()
