@@ -7,7 +7,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -15,10 +15,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ladderworks.llm.byte_bpe import ByteBpe
 from ladderworks.llm.chat_layouts import canonical_turns
 from ladderworks.llm.chat_template import ChatTemplate
+from ladderworks.llm.clustering import cluster_vectors
 from ladderworks.llm.exact_dedup import mark_exact_copies
+from ladderworks.llm.fill_in_middle import FillInMiddle
 from ladderworks.llm.frames import batch_column, map_batches, read_corpus_table, tokenizer_path, whole_text
 from ladderworks.llm.jaccard_join import similarity_classes
 from ladderworks.llm.language_id import LanguageModel
+from ladderworks.llm.lexicon_bpe import LexiconBpe
 from ladderworks.llm.line_dedup import dedup_lines
 from ladderworks.llm.packing import assign_sequences, cut_pieces
 from ladderworks.llm.top_k import exact_top_k, quantize
@@ -26,6 +29,7 @@ from ladderworks.llm.warc import read_archives, write_archives
 from ladderworks.sources.workspace import job_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+LEXICON_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -94,7 +98,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the 20 embeddings with the highest inner product for every twentieth one, in steps of 1/64."""
-    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("vector", quantize(F.col("embedding"), 64))
+    vectors = _vectors(spark, data_dir)
     return exact_top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
@@ -117,6 +121,50 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of half of the documents to their end, with digests of each output and of its restored text."""
+    infilling = FillInMiddle()
+    return infilling.transform(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the embeddings, in steps of 1/64, into 16 clusters in three rounds, with a digest of each one's centroid."""
+    members, clusters = cluster_vectors(_vectors(spark, data_dir), k=16, dimensions=64, rounds=3)
+    overall = Window.partitionBy()
+    inertia = F.when(F.every(F.isnotnull("inertia")).over(overall), F.try_sum("inertia").over(overall))
+    clusters = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        inertia.alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(clusters), "cluster").select(*members.columns, *clusters.columns[1:])
+
+
+def lexicon_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document through a lexicon of the corpus's frequent words and decode it, with digests of both."""
+    docs = _documents(spark, data_dir)
+    bpe = LexiconBpe.compile(docs, tokenizer_path(LEXICON_TOKENIZER, tokenizer_dir))
+    return bpe.round_trip(docs).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "embeddings").withColumn("vector", quantize(F.col("embedding"), 64))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

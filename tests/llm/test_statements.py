@@ -7,8 +7,16 @@ from ladderworks.catalog import statement
 from ladderworks.llm import queries
 from tests.compare import assert_same_rows
 
+STATED = [
+    queries.deduplicated_lines,
+    queries.exact_copies,
+    queries.infilling_examples,
+    queries.nearest_vectors,
+    queries.vector_clusters,
+]
 
-@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.exact_copies, queries.nearest_vectors])
+
+@pytest.mark.parametrize("query", STATED)
 def test_query_as_stated(spark, medium_dir, query):
     with duckdb.connect() as connection:
         for table in "documents", "embeddings":
