@@ -1,8 +1,8 @@
 """Turning chat records of many layouts into one list of turns.
 
-A record's fingerprint is a hash of the paths to all its fields, such as `messages[].role`. Records with the
-same fingerprint have the same layout, so a layout is chosen once per fingerprint. Layouts are declarations
-that become Spark expressions, and a new one needs no code.
+A record's fingerprint is a hash of the paths to all its fields, such as `messages[].role`, and it alone selects
+the record's layout: the one that is declared for that fingerprint, or else the first that its paths fit. Layouts
+are declarations too, so a new source needs no code. `layout_census` shows which fingerprints a table holds.
 """
 
 import json
@@ -15,13 +15,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderworks.llm.frames import attach, batch_column, same, save_step, unused_name, with_fields
+from ladderworks.llm.frames import attach, batch_column, same, save_step, with_fields
 
 SEGMENT_BYTES = 2**20
 
 # What a turn is taken to need beside its role and text, so that empty turns fill a segment too.
 _TURN_BYTES = 32
 
+# The paths below a field that holds a text: a plain value, a list of values, or a list of typed parts.
+_TEXT_SHAPES = ("", "[]", "[].text", "[].type")
+_NAME_ESCAPES = str.maketrans({character: f"\\{character}" for character in "\\.["})
+
 
 @dataclass(frozen=True)
 class Field:
@@ -35,41 +39,40 @@ class Field:
     extra: str | None = None
     optional: bool = False
 
-    def required(self) -> set[str]:
-        return set() if self.optional else {self.path}
+    def fits(self, paths: Sequence[str]) -> bool:
+        return _holds_text(paths, self.path, self.optional) and (not self.extra or _holds_text(paths, self.extra, True))
 
-    def turns(self, record: Column) -> Column:
-        texts = [F.nullif(_text(record, path), F.lit("")) for path in (self.path, self.extra) if path]
-        turns = F.array(_turn(F.lit(self.role), F.concat_ws("\n\n", *texts)))
-        return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
+    def turns(self, record: object) -> list[tuple[str, str]]:
+        text = "\n\n".join(filter(None, (_text(record, path) for path in (self.path, self.extra) if path)))
+        return [(self.role, text)] if text or not self.optional else []
 
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each element of the list at `path`. `roles` renames speakers; others keep their names."""
+    """A turn for each object in the list at `path`. `roles` renames speakers; others keep their names."""
 
     path: str
     role: str
     text: str
     roles: Mapping[str, str] = field(default_factory=dict)
 
-    def required(self) -> set[str]:
-        return {f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"}
-
-    def turns(self, record: Column) -> Column:
-        def turn(message: Column) -> Column:
-            speaker = _text(message, self.role)
-            renamed = [F.when(speaker == name, role) for name, role in self.roles.items()]
-            return _turn(F.coalesce(*renamed, speaker), _text(message, self.text))
+    def fits(self, paths: Sequence[str]) -> bool:
+        are_objects = all(shape.startswith("[].") for shape in _shapes(paths, self.path))
+        return are_objects and all(_holds_text(paths, f"{self.path}[].{name}") for name in (self.role, self.text))
 
-        return F.transform(F.try_variant_get(record, f"$.{self.path}", "array<variant>"), turn)
+    def turns(self, record: object) -> list[tuple[str, str]]:
+        messages = _value(record, self.path) or []
+        if not isinstance(messages, list):
+            raise _Misfit
+        said = ((_text(message, self.role), _text(message, self.text)) for message in messages)
+        return [(self.roles.get(speaker, speaker), text) for speaker, text in said]
 
 
 Layouts = Mapping[str, Sequence[Field | Messages]]
 
 _SYSTEM = Field("system", "system", optional=True)
 
-# Layouts in which chat data is commonly published. A record takes the first whose required fields it has.
+# Layouts in which chat data is commonly published. A fingerprint takes the first that its paths fit.
 LAYOUTS: Layouts = {
     "messages": (_SYSTEM, Messages("messages", "role", "content")),
     "conversations": (_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})),
@@ -80,25 +83,37 @@ LAYOUTS: Layouts = {
 }
 
 
-def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
+def canonical_turns(
+    records: DataFrame, layouts: Layouts = LAYOUTS, declared: Mapping[str, str] | None = None
+) -> DataFrame:
     """Every row with the `fingerprint` and `layout` of its JSON `record`, and its `turns` of `role` and `text`.
 
-    A null role or text is empty, and fields that no layout names are ignored. A record that fits no layout
-    has null `layout` and `turns`: count those by fingerprint to see which layout to add. One that is null or
-    not JSON has no fingerprint either. Columns of the same three names are replaced. Repeated rows each
-    give their turns, long texts stay whole, and an empty table gives no rows. A record beyond Spark's limit
-    for one variant keeps its layout and has null turns.
+    `declared` names the layout for some fingerprints. A null role or text is empty, a text in parts is joined,
+    and fields that no layout names are ignored. A part that is not text, such as an image, is left out only
+    under a declared layout. A record that fits none, or has an object in place of a text, has null `layout` and
+    `turns`. One that is null or not JSON has no fingerprint either. Columns of the same three names are
+    replaced. Repeated rows each give their turns, texts of any length stay whole, and an empty table gives no rows.
     """
-    required = {name: set().union(*(part.required() for part in parts)) for name, parts in layouts.items()}
-    returns = "struct<fingerprint string, layout string>"
-    records = with_fields(records, batch_column(records, partial(_recognize, required), returns, "record"))
-    parsed = unused_name(records, "_parsed")
-    turns = [
-        F.when(F.col("layout") == name, F.concat(*(part.turns(F.col(parsed)) for part in parts)))
-        for name, parts in layouts.items()
-    ]
-    records = records.withColumn(parsed, F.try_parse_json("record"))
-    return records.withColumn("turns", F.when(F.col(parsed).isNotNull(), F.coalesce(*turns))).drop(parsed)
+    declared = dict(declared or {})
+    if unknown := set(declared.values()) - set(layouts):
+        raise ValueError(f"There is no layout called {min(unknown)!r}.")
+    returns = "struct<fingerprint string, layout string, turns array<struct<role string, text string>>>"
+    return with_fields(records, batch_column(records, partial(_convert, dict(layouts), declared), returns, "record"))
+
+
+def layout_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
+    """One row per `fingerprint` with its `paths`, the `layout` that they fit, if any, and its number of `records`.
+
+    Records that are null or not JSON are counted under a null fingerprint. An empty table gives no rows.
+    """
+    returns = "struct<fingerprint string, paths array<string>, layout string>"
+    schemas = records.select(batch_column(records, partial(_describe, dict(layouts)), returns, "record").alias("of"))
+    return schemas.select("of.*").groupBy("fingerprint", "paths", "layout").agg(F.count("*").alias("records"))
+
+
+def fingerprint_of(example: object) -> str:
+    """The fingerprint of all records that have the same fields as a decoded JSON value."""
+    return _fingerprint(sorted(set(field_paths(example))))
 
 
 def gather_turns(rows: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
@@ -131,33 +146,92 @@ def gather_turns(rows: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFra
 
 def field_paths(value: object, path: str = "") -> Iterator[str]:
     """The path to every leaf of a decoded JSON value. All elements of a list share the step `[]`."""
-    if isinstance(value, dict) and value:
-        for name, inner in value.items():
-            yield from field_paths(inner, f"{path}.{name}" if path else name)
-    elif isinstance(value, list) and value:
-        for inner in value:
+    if isinstance(value, dict):
+        for name, inner in value.items() or [("", None)]:
+            yield from field_paths(inner, f"{path}{'.' if path else ''}{name.translate(_NAME_ESCAPES)}")
+    elif isinstance(value, list):
+        for inner in value or [None]:
             yield from field_paths(inner, f"{path}[]")
     else:
         yield path
 
 
-def _recognize(required: Mapping[str, set[str]], records: pa.Array) -> pa.Array:
-    chosen, results = {}, []
-    for record in records.to_pylist():
+class _Misfit(Exception):
+    """A record holds something else where its layout expects a text or a list."""
+
+
+def _fingerprint(paths: list[str]) -> str:
+    return xxhash.xxh3_128_hexdigest(json.dumps(paths))
+
+
+def _recognize(layouts: Layouts, declared: Mapping[str, str], records: pa.Array) -> Iterator[tuple]:
+    """Each record decoded, with its fingerprint, its paths and the name of its layout. Numbers keep their spelling."""
+    selected = dict(declared)
+    for text in records.to_pylist():
         try:
-            paths = set(field_paths(json.loads(record or "")))
+            record = json.loads(text or "", parse_int=str, parse_float=str, parse_constant=str)
+            paths = sorted(set(field_paths(record)))
         except (ValueError, RecursionError):
-            results.append((None, None))
+            yield None, None, None, None
             continue
-        fingerprint = xxhash.xxh3_128_hexdigest(json.dumps(sorted(paths)))
-        if fingerprint not in chosen:
-            chosen[fingerprint] = next((name for name, needed in required.items() if needed <= paths), None)
-        results.append((fingerprint, chosen[fingerprint]))
-    return pa.array(results, pa.struct([("fingerprint", pa.string()), ("layout", pa.string())]))
+        fingerprint = _fingerprint(paths)
+        if fingerprint not in selected:
+            fitting = (name for name, parts in layouts.items() if all(part.fits(paths) for part in parts))
+            selected[fingerprint] = next(fitting, None)
+        yield record, fingerprint, paths, selected[fingerprint]
+
+
+def _convert(layouts: Layouts, declared: Mapping[str, str], records: pa.Array) -> pa.Array:
+    def converted(record: object, layout: str) -> tuple:
+        try:
+            return layout, [tuple(map(_utf8, turn)) for part in layouts[layout] for turn in part.turns(record)]
+        except _Misfit:
+            return None, None
+
+    recognized = _recognize(layouts, declared, records)
+    rows = [(found, *(converted(record, name) if name else (None, None))) for record, found, _, name in recognized]
+    turns = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+    return pa.array(rows, pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": turns}))
+
+
+def _describe(layouts: Layouts, records: pa.Array) -> pa.Array:
+    recognized = _recognize(layouts, {}, records)
+    rows = [(fingerprint, paths and list(map(_utf8, paths)), name) for _, fingerprint, paths, name in recognized]
+    fields = {"fingerprint": pa.string(), "paths": pa.list_(pa.string()), "layout": pa.string()}
+    return pa.array(rows, pa.struct(fields))
+
+
+def _utf8(text: str) -> bytes:
+    """JSON can spell half a surrogate pair, which UTF-8 cannot hold. It becomes a question mark."""
+    return text.encode(errors="replace")
+
+
+def _shapes(paths: Sequence[str], path: str) -> set[str]:
+    """How the paths that lead through a field go on from there."""
+    return {other[len(path) :] for other in paths if other == path or other.startswith((f"{path}.", f"{path}["))}
+
+
+def _holds_text(paths: Sequence[str], path: str, optional: bool = False) -> bool:
+    shapes = _shapes(paths, path)
+    return shapes.issubset(_TEXT_SHAPES) and (optional or bool(shapes))
+
+
+def _value(record: object, path: str) -> object:
+    for name in path.split("."):
+        record = record.get(name) if isinstance(record, dict) else None
+    return record
+
 
+def _text(record: object, path: str) -> str:
+    def spelled(value: object) -> str:
+        if isinstance(value, dict | list):
+            raise _Misfit
+        return json.dumps(value) if isinstance(value, bool) else value or ""
 
-def _text(record: Column, path: str) -> Column:
-    return F.try_variant_get(record, f"$.{path}", "string")
+    found = _value(record, path)
+    if isinstance(found, list):
+        return "".join(spelled(part.get("text") if isinstance(part, dict) else part) for part in found)
+    return spelled(found)
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ladderworks.llm.chat_layouts import Field, canonical_turns, gather_turns
+from ladderworks.llm.chat_layouts import LAYOUTS, Field, canonical_turns, fingerprint_of, gather_turns, layout_census
 from ladderworks.llm.chat_template import ChatTemplate
 from ladderworks.llm.queries import conversation_digests
 from ladderworks.session import preferring
@@ -47,6 +47,47 @@ def test_a_new_layout_is_only_declared(spark):
     assert canonical_turns(records(spark, [{"ticket": {"body": "Q"}, "reply": "A"}]), layouts).first().turns == EXCHANGE
 
 
+def test_a_fingerprint_selects_the_layout_that_is_declared_for_it(spark):
+    both = {"prompt": "draft", "completion": "draft", "final": {"in": "Q", "out": "A"}}
+    table = records(spark, [both, both | {"rating": 5}, both | {"final": {"in": {"x": 1}, "out": "A"}}])
+    layouts = {**LAYOUTS, "final": [Field("user", "final.in"), Field("assistant", "final.out")]}
+    declared = {fingerprint_of(json.loads(row.record)): "final" for row in table.collect()[::2]}
+    found = canonical_turns(table, layouts, declared).select("layout", "turns").collect()
+    assert found == [("final", EXCHANGE), ("prompt", [("user", "draft"), ("assistant", "draft")]), (None, None)]
+    with pytest.raises(ValueError, match="final"):
+        canonical_turns(table, LAYOUTS, declared)
+
+
+def test_the_census_shows_what_no_layout_fits(spark):
+    table = records(spark, [{"prompt": "Q", "completion": "A"}] * 2 + [{"a.b": [{"c": 1}, {}]}, None, "{"])
+    assert {row.records: row[1:3] for row in layout_census(table).dropna(subset="fingerprint").collect()} == {
+        2: (["completion", "prompt"], "prompt"),
+        1: ([r"a\.b[].", r"a\.b[].c"], None),
+    }
+    assert layout_census(table.limit(0)).collect() == []
+
+
+def test_content_in_parts_is_joined_and_never_left_as_json(spark):
+    def chat(content):
+        return {"messages": [{"role": "user", "content": content}, {"role": "assistant", "content": "A"}]}
+
+    text, image = {"type": "text", "text": "Q"}, {"type": "image_url", "image_url": {"url": "about:blank"}}
+    chats = [chat([text]), chat(["", text]), chat([text, image]), chat({"text": "Q"}), chat([["Q"]]), chat("\ud800")]
+    found = [row.turns for row in canonical_turns(records(spark, chats)).collect()]
+    assert found == [EXCHANGE, EXCHANGE, None, None, None, [("user", "?"), EXCHANGE[1]]]
+    declared = {fingerprint_of(chats[2]): "messages"}
+    assert canonical_turns(records(spark, chats[2:3]), declared=declared).first().turns == EXCHANGE
+
+
+def test_a_turn_of_over_twenty_million_characters_comes_back_whole(spark):
+    answer = F.repeat(F.lit("abc"), F.col("id") + 7_000_000).alias("completion")
+    record = F.when(F.col("id") == 0, F.to_json(F.struct(F.lit("Q").alias("prompt"), answer))).otherwise("{}")
+    labels = {"conv_id": F.col("id"), "segment": F.lit(0), "is_whole": F.lit(True), "record": record}
+    whole, unreadable = conversation_digests(spark.range(2, numPartitions=1).withColumns(labels)).collect()
+    assert (whole.n_turns, whole.loss_chars) == (2, 21_000_000)
+    assert whole.loss_sha256 == sha256(b"abc" * 7_000_000).hexdigest() and set(unreadable) == {1, None}
+
+
 def test_rows_are_gathered_in_order(spark):
     rows = [(1, None, "user", "last"), (1, 2, None, None), (1, 0, "user", "b"), (None, 0, "x", "y")]
     rows += [(1, 0, "user", "a")] * 2
