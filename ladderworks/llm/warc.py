@@ -4,8 +4,8 @@ Archives are written by Spark's text sink, one per file, so they reach any file
 run again leaves no second copy. The sink ends a file with a line break, which the archive wraps in a
 skippable frame. The files are valid archives whatever their names, and are read whatever their names.
 
-Crawls come in archives of gigabytes, more than a task should hold. The frames of such an archive are walked
-without being decoded, and the stretches between the cuts are then decoded by many tasks, a record at a time.
+Crawls come in archives of gigabytes, more than a task should hold. For those, the reader can walk the frames
+without decoding them, and have the stretches between its cuts decoded by many tasks, a record at a time.
 """
 
 import io
@@ -29,7 +29,6 @@ from ladderworks.llm import warc_format
 from ladderworks.llm.frames import attach, map_batches, save_step
 
 ARCHIVE_BYTES = 16 * 2**20
-TASK_BYTES = 64 * 2**20
 DICTIONARY_BYTES = 64 * 2**10
 DICTIONARY_PAGES = 1000
 
@@ -42,7 +41,8 @@ _READ_BYTES = 4 * 2**20
 _URL_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _RECORD_ID = r"^<urn:page:(-?\d+):"
 _RECORDS = (
-    "archive string, offset long, headers map<string,string>, payload binary, payload_bytes long, error string"
+    "archive string, offset long, headers map<string,string>, payload binary, payload_bytes long, part int, "
+    "error string"
 )
 _STRETCHES = "path string, uri string, start long, stop long"
 
@@ -75,24 +75,31 @@ def write_archives(
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
 
 
-def read_archives(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES) -> DataFrame:
-    """One row per record of the Zstandard archives at `path`, whatever their size.
+def read_archives(
+    spark: SparkSession, path: str, task_bytes: int | None = None, part_bytes: int = warc_format.PART_BYTES
+) -> DataFrame:
+    """The records of the Zstandard archives at `path`.
 
     A record has its `archive` and `offset`, `record_type`, `url`, all `headers`, its `payload`, and the
     `payload_bytes` and bare `payload_digest` of the full payload. Those of `write_archives` also have
     `page_id` and, if revisits, `refers_to`. A damaged record is a row with only its place and an `error`.
+    Records of any size are checked whole. Each is one row with `part` 0, followed by another part of its payload
+    for every further `part_bytes` that it has, as no cell holds gigabytes.
 
-    Spark reads archives of up to `task_bytes` whole. It cannot read part of a binary file, so larger ones give
-    the same rows through Arrow, and must lie where that reaches: on a shared mount, HDFS, S3, GCS or Azure.
+    All archives of one call are read alike. By default each goes whole to one task, through the session's file
+    systems, which Spark allows up to 2 GB. With `task_bytes`, each is shared between tasks in stretches of about
+    that size. Spark cannot read part of a binary file, so that goes through Arrow's file systems with their own
+    settings: a shared mount, HDFS, S3, GCS or Azure.
     """
     files = spark.read.format("binaryFile").load(path)
-    unpack = partial(_unpack, to_arrow_schema(StructType.fromDDL(_RECORDS)))
-    small, large = files.where(F.col("length") <= task_bytes), files.where(F.col("length") > task_bytes)
-    records = map_batches(small.select("path", "content"), partial(unpack, _read_whole), _RECORDS)
-    if large_bytes := large.agg(F.sum("length")).first()[0]:
-        stretches = map_batches(large.select("path", "_metadata.file_path"), partial(_cut, task_bytes), _STRETCHES)
-        stretches = stretches.repartition(math.ceil(large_bytes / task_bytes), "path", "start")
-        records = records.union(map_batches(stretches, partial(unpack, _read_stretches), _RECORDS))
+    if task_bytes is None:
+        stretches, read = files.select("path", "content"), _read_whole
+    else:
+        tasks = math.ceil((files.agg(F.sum("length")).first()[0] or 1) / task_bytes)
+        stretches = map_batches(files.select("path", "_metadata.file_path"), partial(_cut, task_bytes), _STRETCHES)
+        stretches, read = stretches.repartition(tasks, "path", "start"), _read_stretches
+    unpack = partial(_unpack, to_arrow_schema(StructType.fromDDL(_RECORDS)), partial(read, part_bytes))
+    records = map_batches(stretches, unpack, _RECORDS)
     header = F.col("headers")
     return records.withColumns(
         {
@@ -166,15 +173,15 @@ def _cut(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     yield pa.record_batch({"path": [path], "uri": [uri], "start": [start], "stop": [stop]})
 
 
-def _read_whole(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator]]:
+def _read_whole(part_bytes: int, batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator]]:
     for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-        yield path, warc_format.read_archive(memoryview(content.as_buffer()).cast("B"))
+        yield path, warc_format.read_archive(memoryview(content.as_buffer()).cast("B"), part_bytes=part_bytes)
 
 
-def _read_stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator]]:
+def _read_stretches(part_bytes: int, batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator]]:
     for path, uri, start, stop in zip(*(column.to_pylist() for column in batch.columns)):
         with _opened(uri) as archive:
-            yield path, warc_format.read_archive(archive, start, stop)
+            yield path, warc_format.read_archive(archive, start, stop, part_bytes)
 
 
 def _unpack(schema: pa.Schema, read: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +189,8 @@ def _unpack(schema: pa.Schema, read: Callable, batches: Iterator[pa.RecordBatch]
     for batch in batches:
         for path, records in read(batch):
             for offset, record, error in records:
-                rows.append({"archive": path, "offset": offset, "error": error, **(record._asdict() if record else {})})
+                found = record._asdict() if record else {"part": 0, "error": error}
+                rows.append({"archive": path, "offset": offset, **found})
                 size += 1024 + (len(record.payload) if record else 0)
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)

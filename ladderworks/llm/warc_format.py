@@ -9,13 +9,15 @@ import hashlib
 import os
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
+from functools import partial
+from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import zstandard
 
-MAX_RECORD_BYTES = 2**30
+PART_BYTES = 2**24
 
 # The magic numbers of a data frame, of all skippable frames, and of the one that holds the dictionary.
 _DATA_FRAME = 0xFD2FB528
@@ -35,11 +37,15 @@ class InvalidRecord(ValueError):
 
 
 class Record(NamedTuple):
-    """`headers` has its names in lower case. A revisit has no payload, but states its size like any other."""
+    """`headers` has its names in lower case. A revisit has no payload, but states its size like any other.
+
+    A record that is too long to hold at once comes several times, with each `part` of its payload from 0.
+    """
 
     headers: dict[str, str]
     payload: bytes
     payload_bytes: int | None
+    part: int
 
 
 class FileView:
@@ -83,7 +89,7 @@ def padding_header(size: int) -> bytes:
 
 
 def read_archive(
-    archive: Archive, start: int = 0, stop: int | None = None
+    archive: Archive, start: int = 0, stop: int | None = None, part_bytes: int = PART_BYTES
 ) -> Iterator[tuple[int, Record | None, str | None]]:
     """The offset of each record's frame, and either the record or what is wrong with it.
 
@@ -104,7 +110,8 @@ def read_archive(
             return
         if magic == _DATA_FRAME:
             try:
-                yield start, parse_record(_inflate(decompressor, archive[start:end])), None
+                for record in parse_record(partial(_inflate, decompressor, archive, start, end, part_bytes)):
+                    yield start, record, None
             except _DAMAGE as error:
                 yield start, None, str(error)
         start = end
@@ -123,9 +130,44 @@ def stretches(archive: Archive, size: int) -> Iterator[tuple[int, int]]:
         yield start, len(archive)
 
 
-def parse_record(data: bytes) -> Record:
-    """One record, after checking its version, mandatory headers, length, end and any SHA-1 digests."""
-    head, _, rest = data.partition(_END)
+def parse_record(inflate: Callable[[], Iterator[bytes]]) -> Iterator[Record]:
+    """One record, after checking its version, mandatory headers, length, end and any SHA-1 digests.
+
+    `inflate` gives its bytes in pieces, of which the first must hold the headers. They stream through the checks,
+    and a record of several pieces is then inflated once more, so that no part of a bad one is given out.
+    """
+    pieces = inflate()
+    first = next(pieces, b"")
+    head, _, rest = first.partition(_END)
+    headers = _parse_headers(head)
+    length = int(headers["content-length"]) if re.fullmatch("[0-9]{1,30}", headers["content-length"]) else -1
+    is_http = headers.get("content-type", "").startswith("application/http")
+    http_head = b"".join(rest[:length].partition(_END)[:2]) if is_http else b""
+    block_start = len(head) + len(_END)
+    payload_start, block_end = block_start + len(http_head), block_start + length
+
+    block, payload, ending, seen = hashlib.sha1(), hashlib.sha1(), b"", 0
+    for piece in chain([first], pieces):
+        block.update(_within(piece, block_start - seen, block_end - seen))
+        payload.update(_within(piece, payload_start - seen, block_end - seen))
+        ending += _within(piece, block_end - seen, block_end + len(_END) - seen)
+        seen += len(piece)
+    if length < 0 or ending != _END or seen != block_end + len(_END):
+        raise InvalidRecord("Content-Length does not match the block")
+    _check_digest(headers, "warc-block-digest", block.digest())
+    payload_bytes = block_end - payload_start
+    if headers["warc-type"] == "revisit":
+        payload_bytes = int(stated[1]) if (stated := _HTTP_LENGTH.search(http_head)) else None
+    elif "warc-truncated" not in headers:
+        _check_digest(headers, "warc-payload-digest", payload.digest())
+
+    pieces, seen = [first] if seen == len(first) else inflate(), 0
+    for part, piece in enumerate(pieces):
+        yield Record(headers, _within(piece, payload_start - seen, block_end - seen), payload_bytes, part)
+        seen += len(piece)
+
+
+def _parse_headers(head: bytes) -> dict[str, str]:
     version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     if version not in _VERSIONS:
         raise InvalidRecord("unknown WARC version")
@@ -134,24 +176,16 @@ def parse_record(data: bytes) -> Record:
     headers = {name.lower(): value.strip(" \t") for name, value in (line.split(":", 1) for line in lines)}
     if missing := [name for name in _MANDATORY if not headers.get(name)]:
         raise InvalidRecord(f"missing header {missing[0]}")
-    if not rest.endswith(_END) or headers["content-length"].lstrip("0") != str(len(rest) - len(_END)).lstrip("0"):
-        raise InvalidRecord("Content-Length does not match the block")
+    return headers
 
-    block = rest[: -len(_END)]
-    _check_digest(headers, "warc-block-digest", block)
-    is_http = headers.get("content-type", "").startswith("application/http")
-    http_head, _, payload = block.partition(_END) if is_http else (b"", b"", block)
-    if headers["warc-type"] == "revisit":
-        stated = _HTTP_LENGTH.search(http_head)
-        return Record(headers, payload, int(stated[1]) if stated else None)
-    if "warc-truncated" not in headers:
-        _check_digest(headers, "warc-payload-digest", payload)
-    return Record(headers, payload, len(payload))
+
+def _within(piece: bytes, start: int, end: int) -> bytes:
+    return piece[max(start, 0) : max(end, 0)]
 
 
-def _check_digest(headers: Mapping[str, str], name: str, data: bytes) -> None:
+def _check_digest(headers: Mapping[str, str], name: str, digest: bytes) -> None:
     algorithm, _, stated = headers.get(name, "").upper().partition(":")
-    if algorithm == "SHA1" and stated != sha1_base32(data) and stated != hashlib.sha1(data).hexdigest().upper():
+    if algorithm == "SHA1" and stated not in (base64.b32encode(digest).decode(), digest.hex().upper()):
         raise InvalidRecord(f"{name} does not match")
 
 
@@ -182,11 +216,25 @@ def _decompressor(archive: Archive) -> zstandard.ZstdDecompressor:
     _, end = _frame(archive, 0)
     stored = archive[_SKIPPABLE_HEADER.size : end]
     if int.from_bytes(stored[:4], "little") == _DATA_FRAME:
-        stored = _inflate(zstandard.ZstdDecompressor(), stored)
+        stored = b"".join(_inflate(zstandard.ZstdDecompressor(), stored, 0, _frame(stored, 0)[1], PART_BYTES))
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(stored)))
 
 
-def _inflate(decompressor: zstandard.ZstdDecompressor, frame: bytes | memoryview) -> bytes:
-    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
-        raise InvalidRecord(f"the record has more than {MAX_RECORD_BYTES} bytes")
-    return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+class _Stream:
+    """A stretch of an archive, read from front to back."""
+
+    def __init__(self, archive: Archive, start: int, end: int):
+        self._archive, self._place, self._end = archive, start, end
+
+    def read(self, size: int) -> bytes:
+        start, self._place = self._place, min(self._place + size, self._end)
+        return bytes(self._archive[start : self._place])
+
+
+def _inflate(
+    decompressor: zstandard.ZstdDecompressor, archive: Archive, start: int, end: int, size: int
+) -> Iterator[bytes]:
+    """The contents of one frame in pieces of `size` bytes."""
+    stated = zstandard.frame_content_size(archive[start : start + _LONGEST_FRAME_HEADER])
+    reader = decompressor.stream_reader(_Stream(archive, start, end))
+    return iter(partial(reader.read, min(size, stated + 1) if stated >= 0 else size), b"")
