@@ -4,6 +4,7 @@ The plan is made from the histogram of lengths alone, which has at most `capacit
 corpus is. Each piece then finds its place from its length and its rank among pieces of that length.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -25,8 +26,21 @@ from ladderworks.operators.running import accumulate, total_so_far
 CAPACITY = 4096
 
 _ID_TYPE = np.dtype("<u4")
-# Words and white space of several kinds, to try whether a tokenizer treats each word on its own.
-_PROBE = "One  word,\tthen it's 12 more:\r\nnaïve 語 end. "
+
+# Steps of a tokenizer file that are known to cut at white space and drop it, or to work inside each word.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = (
+    {"type": "Whitespace"},
+    {"type": "WhitespaceSplit"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+)
+_WORD_REFINERS = ("ByteLevel", "Digits", "Punctuation")
+_WORD_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -62,7 +76,11 @@ def assign_sequences(pieces: DataFrame, capacity: int = CAPACITY, groups: int =
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids` joined, and the `doc_ids` and `offsets` of its pieces for attention masks."""
+    """One row per sequence: its `ids` joined, and the `doc_ids` and `offsets` of its pieces for attention masks.
+
+    Pieces with a repeated or null `doc_id` are listed like any other. Other columns are left behind, and an
+    empty table gives no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(parts["ids"], F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
@@ -101,6 +119,23 @@ def _cut(definition: str, end_id: int, capacity: int, batches: Iterator[pa.Recor
         )
 
 
+def _keeps_words_apart(definition: dict) -> bool:
+    """Whether a tokenizer, by all that it declares, drops white space and never looks from one word to the next."""
+
+    def steps(stage: str, members: str) -> list[dict]:
+        return (definition.get(stage) or {members: []}).get(members, [definition.get(stage)])
+
+    splitter, *refiners = steps("pre_tokenizer", "pretokenizers") or [None]
+    added = definition.get("added_tokens") or []
+    return (
+        splitter in _WORD_SPLITTERS
+        and all(step["type"] in _WORD_REFINERS for step in refiners)
+        and all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and not any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        and not definition["model"].get("dropout")
+    )
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> "_Encoder":
     return _Encoder(definition)
@@ -113,8 +148,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = [token for word in _PROBE.split() for token in self._ids(word)]
-        self._cache = WordCache(self._encode_words) if by_word == self._ids(_PROBE) else None
+        self._cache = WordCache(self._encode_words) if _keeps_words_apart(json.loads(definition)) else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache is None:
