@@ -18,12 +18,12 @@ from ladderworks.llm.chat_template import ChatTemplate
 from ladderworks.llm.clustering import cluster_vectors
 from ladderworks.llm.exact_dedup import mark_exact_copies
 from ladderworks.llm.fill_in_middle import FillInMiddle
-from ladderworks.llm.frames import batch_column, map_batches, read_corpus_table, tokenizer_path, whole_text
+from ladderworks.llm.frames import batch_column, map_batches, read_corpus_table, save_step, tokenizer_path, whole_text
 from ladderworks.llm.jaccard_join import similarity_classes
 from ladderworks.llm.language_id import LanguageModel
 from ladderworks.llm.lexicon_bpe import LexiconBpe
 from ladderworks.llm.line_dedup import dedup_lines
-from ladderworks.llm.packing import assign_sequences, cut_pieces
+from ladderworks.llm.packing import assemble_sequences, assign_sequences, cut_pieces
 from ladderworks.llm.top_k import exact_top_k, quantize
 from ladderworks.llm.warc import read_archives, write_archives
 from ladderworks.sources.workspace import job_folder
@@ -58,6 +58,9 @@ def conversation_digests(records: DataFrame, template: ChatTemplate = ChatTempla
 
     `records` has a `record` in place of the turns of each row of `gather_turns`. Segments are formatted and read
     back anywhere. A digest cannot be put together from parts, so they then stream through it in their order.
+
+    Turns of any length count whole, and an empty table gives no rows. A conversation with a record that fits no
+    layout has null in all results, never those of its other records alone.
     """
     whole, split = (_read_back(records.where(F.col("is_whole") == flag), template) for flag in (True, False))
     split = split.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
@@ -107,17 +110,25 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_manifest(_documents(spark, data_dir), tokenizer_dir)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of `docs` goes, with a checksum in place of its ids."""
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None, sequences: str | None = None) -> DataFrame:
+    """Where each piece of `docs` goes, with a checksum in place of its ids.
+
+    With `sequences`, the same pass over the texts also writes the sequences themselves as a new Parquet table.
+    """
     pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if sequences is None:
+        return assign_sequences(pieces.drop("ids"))
+    packed = save_step(assign_sequences(pieces), "packed-pieces")
+    assemble_sequences(packed).write.parquet(sequences)
+    return packed.drop("ids")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all pages to archives in a new folder, and list the records as they are read back."""
     folder = job_folder(spark, output, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    records = read_archives(spark, folder)
+    records = read_archives(spark, folder).where(F.col("part") == 0)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
 
@@ -181,13 +192,15 @@ def _read_back(records: DataFrame, template: ChatTemplate) -> DataFrame:
         F.array_join(lines, "").alias("said"),
         template.text_under_loss(formatted, F.col("loss_spans")).alias("loss"),
         F.length(formatted).alias("formatted_chars"),
-    ).fillna({"n_turns": 0, "said": "", "loss": "", "formatted_chars": 0})
+    )
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(conv_id: int | None, segments: Iterator[dict]) -> tuple:
         said, loss, n_turns, loss_chars, formatted_chars, layout = sha256(), sha256(), 0, 0, 0, None
         for segment in segments:
+            if segment["layout"] is None:
+                return conv_id, *[None] * (len(_CHAT_DIGESTS) - 1)
             said.update(segment["said"].encode())
             loss.update(segment["loss"].encode())
             n_turns += segment["n_turns"]
