@@ -5,6 +5,8 @@ last return the columns that they were given, whatever those are called. Texts a
 and an empty table passes through every stage as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +54,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return drop_near_copies(docs)
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str, sequences: str | None = None) -> DataFrame:
     """Place every row's tokens in sequences of at most 4,096, cutting only longer texts.
 
     A null or empty text is its end marker alone. Repeated rows and rows without an id are placed like any other.
     """
-    return packing_manifest(docs)
+    return packing_manifest(docs, sequences=sequences)
 
 
 STAGES = [
@@ -68,9 +70,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, writing each result to the shared folder for the next."""
+def run(spark: SparkSession, sf_dir: str, sequences: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents`, writing each result to the shared folder for the next.
+
+    Returns where each piece of each document went. With `sequences`, the token ids to train on are also written
+    to that new folder: one row per sequence, with the ids and offsets of its documents.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *cleaning, (last, pack) = STAGES
+    for name, stage in [*cleaning, (last, partial(pack, sequences=sequences) if sequences else pack)]:
         docs = save_step(stage(spark, docs, sf_dir), name)
     return docs
