@@ -17,6 +17,7 @@ HASH_BITS = 16
 _MIX = np.uint32(0x9E3779B1)
 _LEARNING_RATE = 0.2
 _PENALTY = 1.0
+_BLOCK_WORDS = 512
 
 
 class Words(NamedTuple):
@@ -53,29 +54,34 @@ class Crf:
     transitions: np.ndarray
 
     @classmethod
-    def fit(cls, words: Words, labels: np.ndarray, lexicon: Lexicon, epochs: int) -> "Crf":
-        """Maximize the penalized likelihood of the words' labels with AdaGrad."""
+    def fit(cls, batches: Iterable[tuple[Words, np.ndarray]], lexicon: Lexicon, share: float) -> "Crf":
+        """Raise the penalized likelihood by one AdaGrad step for each batch of words and their labels.
+
+        A batch is about this `share` of all examples, and bears as much of the penalty.
+        """
         classes = lexicon.listed.shape[1]
         model = cls(lexicon, np.zeros((classes, 2**HASH_BITS + classes)), np.zeros((classes, classes)))
-        owners, active = map(np.concatenate, zip(*features(words.distinct, lexicon)))
-        truth = np.eye(classes)[labels]
-        follows = np.flatnonzero(places_in(words.lengths))
-        observed = truth[follows - 1].T @ truth[follows]
         squares = [np.full_like(model.weights, 1e-8), np.full_like(model.transitions, 1e-8)]
-        for _ in range(epochs):
-            scores = model._scores(len(words.distinct), [(owners, active)])[words.codes]
-            chain = Chain(scores, words.lengths, model.transitions)
-            errors = [np.bincount(words.codes, row, len(words.distinct)) for row in (truth - chain.marginals()).T]
-            gradients = [
-                np.array([np.bincount(active, error[owners], model.weights.shape[1]) for error in errors]),
-                observed - chain.expected_transitions(),
-            ]
+        for words, labels in batches:
+            gradients = model.gradients(words, labels)
             for values, gradient, square, pace in zip((model.weights, model.transitions), gradients, squares, (1, 5)):
-                gradient = gradient - _PENALTY * values
+                gradient = gradient - share * _PENALTY * values
                 square += gradient**2
                 values += pace * _LEARNING_RATE * gradient / np.sqrt(square)
         return cls(lexicon, model.weights.astype(np.float32), model.transitions)
 
+    def gradients(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How the log-likelihood of these labels changes with each weight and with each transition."""
+        owners, active = map(np.concatenate, zip(*features(words.distinct, self.lexicon)))
+        truth, follows = np.eye(len(self.weights))[labels], np.flatnonzero(places_in(words.lengths))
+        scores = self._scores(len(words.distinct), [(owners, active)])[words.codes]
+        chain = Chain(scores, words.lengths, self.transitions)
+        errors = [np.bincount(words.codes, row, len(words.distinct)) for row in (truth - chain.marginals()).T]
+        return (
+            np.array([np.bincount(active, error[owners], self.weights.shape[1]) for error in errors]),
+            truth[follows - 1].T @ truth[follows] - chain.expected_transitions(),
+        )
+
     def marginals(self, words: Words) -> np.ndarray:
         """The probability of each label for each word, given its whole text."""
         scores = self._scores(len(words.distinct), features(words.distinct, self.lexicon))
@@ -118,20 +124,25 @@ def _feature(hashes: np.ndarray, kind: int) -> np.ndarray:
 class Chain:
     """The forward-backward algorithm over many sequences at once.
 
-    Words are laid out by their position, longest sequence first, so that each step of the recursion is one
-    matrix product over all sequences that reach so far.
+    Sequences are cut into blocks, and words are laid out by their position there, longest block first, so that
+    each step of the recursion is one matrix product over all blocks that reach so far. What enters a block from
+    either side comes exactly from the transfer matrices of the others, so a long text takes few more steps.
     """
 
-    def __init__(self, scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
-        self._reaching = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
-        steps = bounds_of(self._reaching)
-        ranks = np.argsort(np.argsort(-lengths, kind="stable"))
-        self._seats = steps[places_in(lengths)] + np.repeat(ranks, lengths)
+    def __init__(self, scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, block: int = _BLOCK_WORDS):
+        blocks = -(-lengths // block)
+        sizes = np.minimum(lengths[owners_of(blocks)] - places_in(blocks) * block, block)
+        steps = bounds_of(len(sizes) - np.cumsum(np.bincount(sizes, minlength=1))[:-1])
+        ranks = np.argsort(np.argsort(-sizes, kind="stable"))
+        self._lengths, self._seats = lengths, steps[places_in(sizes)] + np.repeat(ranks, sizes)
         self._moves = np.exp(transitions - transitions.max()).astype(scores.dtype)
         self._evidence = np.empty_like(scores)
         self._evidence[self._seats] = np.exp(scores - scores.max(axis=1, keepdims=True))
 
         self._forward, self._backward = self._evidence.copy(), np.ones_like(scores)
+        entering, leaving = self._across_blocks(blocks, ranks, steps)
+        self._forward[ranks] *= entering
+        self._backward[steps[sizes - 1] + ranks] = leaving
         spans = list(zip(steps.tolist(), steps[1:].tolist(), steps[2:].tolist()))
         for earlier, start, end in spans:
             step = self._forward[earlier : earlier + end - start] @ self._moves * self._evidence[start:end]
@@ -145,11 +156,28 @@ class Chain:
 
     def expected_transitions(self) -> np.ndarray:
         """How often each label is expected to follow each label, over all sequences."""
-        first_words = self._reaching[:1].sum()
-        previous = np.arange(first_words, len(self._seats)) - np.repeat(self._reaching[:-1], self._reaching[1:])
-        before, after = self._forward[previous], (self._backward * self._evidence)[first_words:]
+        follows = np.flatnonzero(places_in(self._lengths))
+        before, after = self._forward[self._seats[follows - 1]], (self._backward * self._evidence)[self._seats[follows]]
         return self._moves * (before.T @ (after / (before @ self._moves * after).sum(axis=1, keepdims=True)))
 
+    def _across_blocks(self, blocks: np.ndarray, ranks: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """What all earlier words say of each block's first label, and all later ones of its last."""
+        linked = np.sort(ranks[np.repeat(blocks > 1, blocks)])
+        transfers = self._evidence[linked, :, None] * np.eye(len(self._moves), dtype=self._moves.dtype)
+        for start, count in zip(steps[1:], np.searchsorted(linked, np.diff(steps)[1:]) if len(linked) else ()):
+            step = transfers[:count] @ self._moves * self._evidence[start + linked[:count], None, :]
+            transfers[:count] = step / step.sum(axis=(1, 2), keepdims=True)
+
+        entering, leaving = messages = np.ones((2, len(ranks), len(self._moves)), self._moves.dtype)
+        bounds, matrix_of = bounds_of(blocks), np.searchsorted(linked, ranks)
+        for passed in range(1, blocks.max(initial=0)):
+            ahead, behind = bounds[:-1][blocks > passed] + passed - 1, bounds[1:][blocks > passed] - passed
+            forward = np.einsum("bi,bij->bj", entering[ahead], transfers[matrix_of[ahead]])
+            backward = np.einsum("bij,bj->bi", transfers[matrix_of[behind]], leaving[behind])
+            entering[ahead + 1] = _normalized(forward @ self._moves)
+            leaving[behind - 1] = _normalized(backward @ self._moves.T)
+        return messages
+
 
 def _normalized(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)

@@ -4,8 +4,12 @@ Documents are labelled as a whole, so the code-switched text that the model lear
 made by splicing stretches of labelled documents into each other.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +18,18 @@ from pyspark.sql import functions as F
 
 from ladderworks.llm.arrays import as_lists, bounds_of, owners_of, slices_of
 from ladderworks.llm.crf import Crf, Lexicon, Words
-from ladderworks.llm.frames import batch_column, with_fields
+from ladderworks.llm.frames import batch_column, save_step, with_fields
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 2400
-EXCERPT_CHARS = 500
-EPOCHS = 30
+STEPS = 30
 
 # A word enters a language's lexicon from so many sampled documents on.
 _LEXICON_DOCUMENTS = 3
 _LONGEST_INSERT = 24
+# The bytes of text that one step learns from, and how many such batches the driver holds at a time.
+_BATCH_BYTES = 2**20
+_BATCHES_HELD = 16
 # The bytes of text that are labelled at once, times the number of languages.
 _SLICE_BUDGET = 2**24
 
@@ -36,22 +42,23 @@ class LanguageModel:
     crf: Crf | None
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, sample_rows: int = SAMPLE_ROWS, excerpt_chars: int = EXCERPT_CHARS, epochs: int = EPOCHS
-    ) -> "LanguageModel":
-        """Learn from the rows that have both `text` and `lang`.
+    def train(cls, docs: DataFrame, sample_rows: int = SAMPLE_ROWS, steps: int = STEPS) -> "LanguageModel":
+        """Learn from the whole texts of at most `sample_rows` of the rows that have both `text` and `lang`.
 
-        The fit takes at most `sample_rows` rows, an equal share and at least one for each language, and of
-        each an excerpt of `excerpt_chars`. Hashes choose both, so the same rows give the same model.
+        Every language gets an equal share of the sample, so more languages than rows are refused with a
+        ValueError. Hashes choose the rows, so the same rows give the same model. The sample stays in the shared
+        folder and is streamed in batches, once or as many times as it takes to make `steps` steps.
         """
-        sample = _sample(docs, sample_rows, excerpt_chars)
-        if not sample:
+        labelled = docs.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw")).dropna()
+        counts = dict(labelled.groupBy("lang").count().orderBy("lang").take(sample_rows + 1))
+        if not counts:
             return cls((), None)
-        names, excerpts = zip(*sample)
-        languages, labels = np.unique(names, return_inverse=True)
-        words = Words.of(pa.array(excerpts, pa.string()))
-        lexicon = _lexicon(words, labels, len(languages))
-        return cls(tuple(languages.tolist()), Crf.fit(*_code_switched(words, labels), lexicon, epochs))
+        if len(counts) > sample_rows:
+            raise ValueError(f"A sample of {sample_rows} rows cannot hold one of every language.")
+        languages, sample = tuple(counts), save_step(_sample(labelled, counts, sample_rows), "language-sample")
+        batches = max(1, math.ceil((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BATCH_BYTES))
+        examples = _examples(sample, languages, batches, math.ceil(steps / batches))
+        return cls(languages, Crf.fit(examples, _lexicon(sample, languages), 1 / batches))
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Every row with `lang_pred`, the language that most words of its `text` are in, and `score`.
@@ -64,7 +71,11 @@ class LanguageModel:
         return with_fields(docs, self._column(docs, self._identify, "struct<lang_pred string, score double>"))
 
     def label_words(self, docs: DataFrame) -> DataFrame:
-        """Every row with `words`: each `word` in lower case, its likeliest `lang` and the `probability` of that."""
+        """Every row with `words`: each `word` in lower case, its likeliest `lang` and the `probability` of that.
+
+        A text that is null or has no letter has no words. Long texts are labelled whole, repeated rows alike, a
+        column of the same name is replaced, and an empty table gives no rows.
+        """
         returns = "array<struct<word string, lang string, probability double>>"
         return docs.withColumn("words", self._column(docs, self._label_words, returns))
 
@@ -94,27 +105,48 @@ class LanguageModel:
         return pa.array([*self.languages, UNDETERMINED]).take(labels)
 
 
-def _sample(docs: DataFrame, sample_rows: int, excerpt_chars: int) -> list[tuple[str, str]]:
-    """Sorted pairs of language and excerpt. Rows are thinned where they are read, so few are shuffled."""
-    labelled = docs.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw")).dropna()
-    counts = dict(labelled.groupBy("lang").count().collect())
-    if not counts:
-        return []
-    each = max(1, sample_rows // len(counts))
+def _sample(labelled: DataFrame, counts: dict[str, int], sample_rows: int) -> DataFrame:
+    """The drawn rows, each with its `place` in its language. Rows are thinned where they are read, so few move."""
+    each = sample_rows // len(counts)
     shares = F.create_map(*(F.lit(item) for lang, count in counts.items() for item in (lang, 2 * (each + 8) / count)))
     drawn = labelled.where(F.shiftrightunsigned("draw", 11) / 2**53 < shares[F.col("lang")])
-    start = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars, F.lit(1))).cast("int") + 1
-    drawn = drawn.withColumn("text", F.substring("text", start, F.lit(excerpt_chars)))
     ranked = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-    return sorted(map(tuple, ranked.where(F.col("place") <= each).select("lang", "text").collect()))
-
-
-def _lexicon(words: Words, labels: np.ndarray, classes: int) -> Lexicon:
-    texts, codes = np.unique([owners_of(words.lengths), words.codes], axis=1)
-    documents = np.zeros((len(words.distinct), classes), int)
-    np.add.at(documents, (codes, labels[texts]), 1)
-    listed = documents >= _LEXICON_DOCUMENTS
-    return Lexicon(words.distinct.filter(listed.any(axis=1)), listed[listed.any(axis=1)])
+    return ranked.where(F.col("place") <= each).drop("draw")
+
+
+def _examples(
+    sample: DataFrame, languages: tuple[str, ...], batches: int, passes: int
+) -> Iterator[tuple[Words, np.ndarray]]:
+    """The sample in batches of labelled words, each with its share of every language."""
+    batch = F.col("place") % batches
+
+    @lru_cache(maxsize=1)
+    def fetch(first: int) -> list[tuple[Words, np.ndarray]]:
+        rows = sample.where(batch.between(first, first + _BATCHES_HELD - 1)).select(batch, "lang", "text").collect()
+        fetched = []
+        for _, together in groupby(sorted(rows), itemgetter(0)):
+            _, names, texts = zip(*together)
+            fetched.append(_code_switched(Words.of(pa.array(texts)), np.array([*map(languages.index, names)])))
+        return fetched
+
+    for first in [*range(0, batches, _BATCHES_HELD)] * passes:
+        yield from fetch(first)
+
+
+def _lexicon(sample: DataFrame, languages: tuple[str, ...]) -> Lexicon:
+    def distinct_words(texts: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        known = max(len(words.distinct), 1)
+        owners, codes = np.divmod(np.unique(owners_of(words.lengths) * known + words.codes), known)
+        return as_lists(bounds_of(np.bincount(owners, minlength=len(texts))), words.distinct.take(codes))
+
+    words = sample.select("lang", F.explode(batch_column(sample, distinct_words, "array<string>", "text", once=True)))
+    common = words.toDF("lang", "word").groupBy("word", "lang").count().where(F.col("count") >= _LEXICON_DOCUMENTS)
+    entries = common.toArrow().sort_by("word")
+    coded = entries["word"].combine_chunks().dictionary_encode()
+    listed = np.zeros((len(coded.dictionary), len(languages)), bool)
+    listed[coded.indices.to_numpy(), [*map(languages.index, entries["lang"].to_pylist())]] = True
+    return Lexicon(coded.dictionary, listed)
 
 
 def _code_switched(words: Words, labels: np.ndarray) -> tuple[Words, np.ndarray]:

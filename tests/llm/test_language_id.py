@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ladderworks.llm.crf import Chain
+from ladderworks.llm import language_id
+from ladderworks.llm.crf import HASH_BITS, Chain, Crf, Lexicon, Words, features
 from ladderworks.llm.language_id import LanguageModel
 from ladderworks.llm.queries import document_languages
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, assert_untouched, documents, frame, prose, with_clashes, words
@@ -28,7 +29,8 @@ def model(training):
     return LanguageModel.train(training)
 
 
-def test_forward_backward_equals_a_sum_over_all_labellings():
+@pytest.mark.parametrize("block", [1, 2, 3, 512])
+def test_forward_backward_equals_a_sum_over_all_labellings(block):
     random = np.random.default_rng(1)
     lengths = np.array([2, 0, 4, 1, 4])
     scores, transitions = random.normal(size=(11, 3)), random.normal(size=(3, 3))
@@ -40,11 +42,58 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
         weights /= weights.sum()
         marginals += [np.bincount(labels, weights, 3) for labels in paths.T]
         np.add.at(moves, (paths[:, :-1], paths[:, 1:]), weights[:, None])
-    chain = Chain(scores, lengths, transitions)
+    chain = Chain(scores, lengths, transitions, block)
     assert chain.marginals() == pytest.approx(np.array(marginals))
     assert chain.expected_transitions() == pytest.approx(moves)
 
 
+def test_the_gradient_is_the_slope_of_the_likelihood_over_all_labellings():
+    random = np.random.default_rng(2)
+    text, labels = Words.of(pa.array(["kaki lomu kaki szewe"])), np.array([0, 1, 1, 0])
+    lexicon = Lexicon(pa.array(["kaki"]), np.array([[True, False]]))
+    owners, active = map(np.concatenate, zip(*features(text.distinct, lexicon)))
+
+    def likelihood(weights, transitions):
+        scores = np.array([weights[:, active[owners == code]].sum(axis=1) for code in text.codes])
+        paths = np.array([labels, *product(range(2), repeat=4)])
+        totals = scores[np.arange(4), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        return totals[0] - np.log(np.exp(totals[1:]).sum())
+
+    point, direction = ([random.normal(0, 0.3, (2, size)) for size in (2**HASH_BITS + 2, 2)] for _ in range(2))
+    for which, gradient in enumerate(Crf(lexicon, *point).gradients(text, labels)):
+        moved = ([value + step * direction[n] * (n == which) for n, value in enumerate(point)] for step in (1e-5, -1e-5))
+        above, below = (likelihood(*values) for values in moved)
+        assert (gradient * direction[which]).sum() == pytest.approx((above - below) / 2e-5, rel=1e-3)
+
+
+def test_words_far_into_the_texts_are_learned_from_every_batch(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_BATCH_BYTES", 100_000)
+    monkeypatch.setattr(language_id, "_BATCHES_HELD", 2)
+    numbers = "1234 " * 2000
+    rows = [(n, f"{numbers}{prose(8, n, lang)} {numbers}", lang) for n, lang in enumerate(list(SYLLABLES) * 12)]
+    identified = LanguageModel.train(labelled(spark, rows[:24])).identify(labelled(spark, rows[24:]))
+    assert all(row.lang_pred == row.lang for row in identified.collect())
+
+
+def test_held_out_labels_change_no_prediction(spark, training, output):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    results = []
+    for name, lang in {"true": F.col("lang"), "wrong": F.when(held_out, "xx").otherwise(F.col("lang"))}.items():
+        training.withColumn("lang", lang).write.parquet(f"{output}/{name}/documents.parquet")
+        results.append(document_languages(spark, f"{output}/{name}").withColumn("score", F.round("score", 4)).collect())
+    assert sorted(results[0], key=repr) == sorted(results[1], key=repr)
+
+
+def test_more_languages_than_sampled_rows_are_refused(training):
+    with pytest.raises(ValueError, match="every language"):
+        LanguageModel.train(training, sample_rows=2)
+
+
+def test_odd_texts_and_empty_tables_have_no_words(spark, model):
+    assert [row.words for row in model.label_words(documents(spark, enumerate(ODD_TEXTS[:5]))).collect()] == [[]] * 5
+    assert model.label_words(documents(spark, [])).collect() == []
+
+
 def test_the_words_of_a_code_switched_text_get_their_own_languages(spark, model):
     parts = [("ka", 30), ("ze", 6), ("ka", 10), ("lo", 14)]
     text = " -- ".join(prose(count, 1000 + count, language) for language, count in parts)
@@ -72,7 +121,7 @@ def test_odd_texts_get_a_defined_result(spark, model):
 
 
 def test_the_sample_does_not_depend_on_partitioning(training):
-    first, second = (LanguageModel.train(training.repartition(n), sample_rows=12, epochs=2) for n in (1, 5))
+    first, second = (LanguageModel.train(training.repartition(n), sample_rows=12, steps=2) for n in (1, 5))
     assert first.languages == tuple(SYLLABLES) and (first.crf.weights == second.crf.weights).all()
 
 
