@@ -82,7 +82,11 @@ class ByteBpe:
         return rows.withColumn("decoded", decoded).withColumn("decoded_text", text)
 
     def spell(self, rows: DataFrame) -> DataFrame:
-        """Every row with `tokens`, the text that each of its `ids` adds. A split character goes to its last token."""
+        """Every row with `tokens`, the text that each of its `ids` adds. A split character goes to its last token.
+
+        Null ids have no tokens, and an id that is null or unknown is U+FFFD. Long lists are spelled whole, a
+        column of the same name is replaced, and an empty table gives no rows.
+        """
         tokens = batch_column(rows, lambda ids: _codec(self.ranks).spell(ids), "array<string>", "ids")
         return rows.withColumn("tokens", tokens)
 

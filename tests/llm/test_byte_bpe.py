@@ -68,7 +68,7 @@ def test_the_digests_of_the_given_documents(spark, small_dir, expected_ids):
 
 
 def test_an_empty_table_gives_no_rows(spark, bpe):
-    assert bpe.decode(bpe.encode(documents(spark, []))).collect() == []
+    assert bpe.spell(bpe.decode(bpe.encode(documents(spark, [])))).collect() == []
 
 
 @pytest.mark.parametrize(("capacity", "asked"), [(1000, "a bb c"), (40, "a bb c bb"), (0, "a bb c a bb a")])

@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, and clean documents come through unchanged."""
 
+import zlib
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -44,6 +46,17 @@ def test_every_stage_does_its_part(spark, output):
     assert packed.where("doc_id = 71").count() > 1
 
 
+def test_the_sequences_are_written_as_the_pieces_say(spark, output):
+    docs = corpus(spark, [(n, prose(700 * n, n), None) for n in range(6)])
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "", output).collect()
+    sequences = {row.sequence_id: row for row in spark.read.parquet(output).collect()}
+    assert sum(len(row.ids) for row in sequences.values()) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        sequence = sequences[piece.sequence_id]
+        assert zlib.crc32(sequence.ids[4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+        assert (piece.doc_id, piece.offset) in zip(sequence.doc_ids, sequence.offsets)
+
+
 def test_without_any_language_label_all_documents_stay(spark):
     docs = corpus(spark, [(1, "some words", None), (2, None, None)])
     assert corpus_pipeline.keep_identified_languages(spark, docs, "").collect() == docs.collect()
@@ -51,4 +64,5 @@ def test_without_any_language_label_all_documents_stay(spark):
 
 def test_an_empty_corpus_gives_no_pieces(spark, output):
     corpus(spark, []).write.parquet(f"{output}/documents.parquet")
-    assert corpus_pipeline.run(spark, output).collect() == []
+    assert corpus_pipeline.run(spark, output, f"{output}/sequences").collect() == []
+    assert spark.read.parquet(f"{output}/sequences").collect() == []

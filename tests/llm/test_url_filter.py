@@ -1,9 +1,12 @@
 """URL rules by hand, and the model on URLs that it has not seen. All URLs here are made up."""
 
+import math
 import random
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
 
 from ladderworks.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, judge_urls
 from tests.compare import assert_same_rows
@@ -43,6 +46,19 @@ def test_unseen_urls_are_told_apart_by_host_and_by_path(spark, model):
     assert sum((row.verdict == BLOCK) == row.blocked for row in judged) >= 0.98 * len(judged)
 
 
+def test_the_probability_is_that_of_the_regression_on_listed_ngrams(spark, model):
+    def ngrams(row):
+        marked = {"host": f"^{row.host}$", "path": f"^{row.path}$"}.items()
+        return list({(part, s[at : at + n]) for part, s in marked for n in (3, 4, 5) for at in range(len(s) - n + 1)})
+
+    judged = judge_urls(labelled(spark, [*examples(3), (None, None), ("a://é/😀😀😀😀", None)]), model).collect()
+    listed = spark.createDataFrame([(ngrams(row),) for row in judged], "found array<struct<part string, gram string>>")
+    hashed = listed.select(F.transform("found", lambda each: F.xxhash64(each["part"], each["gram"])).alias("ngrams"))
+    vectors = HashingTF(numFeatures=len(model.weights), inputCol="ngrams", outputCol="x").transform(hashed).collect()
+    odds = [model.intercept + sum(model.weights[at] * n for at, n in zip(x.indices, x.values)) for _, x in vectors]
+    assert [row.block_probability for row in judged] == pytest.approx([1 / (1 + math.exp(-x)) for x in odds], abs=1e-4)
+
+
 def test_the_longest_rule_overrides_the_model(spark, model):
     expected = {
         "HTTPS://Shop.EXAMPLE.org/es/A?x=/en/#y": ("shop.example.org", "/es/A", "example.org/es/", BLOCK),
