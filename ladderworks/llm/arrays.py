@@ -45,6 +45,12 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
 
 
+def interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The elements of two arrays in their orders, each taken from the first where `is_first` says so."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def slices_of(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Consecutive slices of about `max_bytes`. No text is cut, and null becomes empty."""
     texts = texts.fill_null("")

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import pre_tokenizers
 
-from ladderworks.llm.arrays import as_binaries, bounds_of, bytes_of
+from ladderworks.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, interleaved
 from ladderworks.llm.byte_bpe import byte_table
 
 # The endings that the byte-level split pattern keeps with an apostrophe before them.
@@ -17,6 +17,9 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _UNSEEN, _LETTER, _NUMBER, _SIGN, _SPACE = range(5)
 
+# Words are merged together, a merge each at a time. That rescans them, so longer ones than this get a queue each.
+_SHORT_WORD_BYTES = 32
+
 
 def check_definition(definition: dict) -> None:
     """Raise unless a tokenizer file asks only for what these rules do."""
@@ -47,6 +50,13 @@ class BpeRules:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in parsed["model"]["merges"])
         self._merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
         self._byte_ids = [vocabulary[table[byte]] for byte in range(256)]
+        # The same rules as sorted arrays. The last entry stands for all pairs that do not merge.
+        self._no_rank = len(parsed["model"]["merges"])
+        rules = [(a << 32 | b, *rule) for (a, b), rule in self._merges.items()] + [(2**62, self._no_rank, 0)]
+        self._pairs, self._pair_ranks, results = np.array(sorted(rules)).T.copy()
+        self._results = np.zeros(self._no_rank + 1, np.int32)
+        self._results[self._pair_ranks] = results
+        self._byte_pair_ranks = self._ranks(np.array(self._byte_ids)[:, None], np.array(self._byte_ids))
 
         added = {token["content"]: token["id"] for token in parsed.get("added_tokens") or []}
         self._added = {content.encode(): number for content, number in added.items()}
@@ -81,6 +91,14 @@ class BpeRules:
         is_cut[is_cut.copy()] = starts
         return np.searchsorted(np.flatnonzero(starts), bounds), as_binaries(np.flatnonzero(is_cut), data)
 
+    def merge_all(self, words: pa.Array) -> pa.ListArray:
+        """What `merge` gives for each of many words, none of them empty."""
+        is_added = pc.is_in(words, pa.array(self._added, pa.binary())).to_numpy(zero_copy_only=False)
+        is_alone = is_added | (pc.binary_length(words).to_numpy() > _SHORT_WORD_BYTES)
+        together = self._merge_together(words.filter(~is_alone))
+        alone = pa.array(list(map(self.merge, words.filter(is_alone).to_pylist())), together.type)
+        return interleaved(is_alone, alone, together)
+
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: of the neighbours that merge, always those of the lowest rank, and then the first."""
         if word in self._added:
@@ -111,6 +129,29 @@ class BpeRules:
         joined = as_binaries(token_bounds[bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())], data)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _merge_together(self, words: pa.Array) -> pa.ListArray:
+        """`ranks` holds the rank of each id's merge with the next one of its word."""
+        bounds, data = bytes_of(words)
+        ids, ranks = np.array(self._byte_ids, np.int32)[data], self._byte_pair_ranks[data, np.roll(data, -1)]
+        ranks[bounds[1:] - 1] = self._no_rank
+        while len(ids):
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), bounds[:-1])
+            merging = best >> 32 < self._no_rank
+            places = best[merging] & 0xFFFFFFFF
+            if not len(places):
+                break
+            ids[places], ranks[places] = self._results[ranks[places]], self._no_rank
+            inner, outer = places[places > bounds[:-1][merging]], places[places + 2 < bounds[1:][merging]]
+            ranks[inner - 1] = self._ranks(ids[inner - 1], ids[inner])
+            ranks[outer] = self._ranks(ids[outer], ids[outer + 2])
+            ids, ranks, bounds = np.delete(ids, places + 1), np.delete(ranks, places + 1), bounds - bounds_of(merging)
+        return as_lists(bounds, ids)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        found = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], self._no_rank)
+
     def _kinds_of(self, points: np.ndarray) -> np.ndarray:
         """A new character is shown to the library once, so that its version of Unicode decides what a letter is."""
         kinds = self._kinds[points]

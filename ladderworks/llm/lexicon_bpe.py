@@ -20,7 +20,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderworks.llm.arrays import as_binaries, as_lists, list_bounds, slices_of
+from ladderworks.llm.arrays import as_binaries, as_lists, interleaved, list_bounds, slices_of
 from ladderworks.llm.bpe_rules import BpeRules, check_definition
 from ladderworks.llm.frames import batch_column, map_batches, with_fields
 from ladderworks.llm.transducer import Transducer, compile_transducer
@@ -33,7 +33,6 @@ LEXICON_WORD_BYTES = 48
 _SLICE_BYTES = 2**20
 # A task sends its counts on once it has met so many distinct words.
 _COUNTED_WORDS = 2**20
-_REMEMBERED_WORDS = 2**16
 
 
 @dataclass(frozen=True)
@@ -103,21 +102,15 @@ class Encoder:
 
     def __init__(self, rules: BpeRules, lexicon: Transducer):
         self._rules, self._lexicon = rules, lexicon
-        self._merge_short = lru_cache(_REMEMBERED_WORDS)(rules.merge)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         bounds, words = self._rules.words(texts)
         coded = words.dictionary_encode()
         is_known, known_ids = self._lexicon.look_up(coded.dictionary)
-        unseen = coded.dictionary.filter(~is_known).to_pylist()
-        spellings = pa.concat_arrays([known_ids, pa.array(list(map(self._merge, unseen)), known_ids.type)])
-        places = np.where(is_known, np.arange(len(is_known)), len(is_known) + np.cumsum(~is_known) - 1)
-        ids = spellings.take(places[coded.indices.to_numpy()])
+        merged = self._rules.merge_all(coded.dictionary.filter(~is_known))
+        ids = interleaved(is_known, known_ids.filter(is_known), merged).take(coded.indices)
         return as_lists(list_bounds(ids)[bounds], ids.flatten())
 
-    def _merge(self, word: bytes) -> list[int]:
-        return self._merge_short(word) if len(word) <= LEXICON_WORD_BYTES else self._rules.merge(word)
-
 
 def _hand_out(spark: SparkSession, compiled: bytes) -> str:
     """Write a lexicon to the shared folder under the name of its contents, and have executors fetch it from there."""
