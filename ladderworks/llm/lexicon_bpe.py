@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.llm.arrays import as_binaries, as_lists, interleaved, list_bounds, slices_of
 from ladderworks.llm.bpe_rules import BpeRules, check_definition
-from ladderworks.llm.frames import batch_column, map_batches, with_fields
+from ladderworks.llm.frames import batch_column, map_batches, save_step, with_fields
 from ladderworks.llm.transducer import Transducer, compile_transducer
 from ladderworks.sources import filesystem
 from ladderworks.sources.workspace import shared_folder
@@ -49,15 +49,15 @@ class LexiconBpe:
         """The tokenizer of a byte-level BPE file, with a lexicon of the most frequent words in all `text`s.
 
         The lexicon holds at most `words` words of at most `word_bytes` each, which bounds what the driver
-        compiles. Equally frequent words are taken in the order of their bytes. An empty table gives an empty
-        lexicon. A file that asks for more than plain byte-level BPE is refused with a ValueError.
+        compiles. Of equally frequent words, all are taken or none. An empty table gives an empty lexicon.
+        A file that asks for more than plain byte-level BPE is refused with a ValueError.
         """
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         check_definition(json.loads(definition))
         counts = map_batches(docs.select("text"), partial(_count, definition, word_bytes), "word binary, count long")
         frequent = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-        chosen = frequent.orderBy(F.desc("count"), "word").limit(words)
-        chosen = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        frequent = save_step(frequent, "word-counts")
+        chosen = frequent.where(F.col("count") > _highest_count_left_out(frequent, words))
         ids = batch_column(chosen, partial(_merge, definition), "array<int>", "word")
         entries = zip(*chosen.select("word", ids).toArrow().to_pydict().values())
         return cls(definition, _hand_out(docs.sparkSession, compile_transducer(entries)))
@@ -112,6 +112,15 @@ class Encoder:
         return as_lists(list_bounds(ids)[bounds], ids.flatten())
 
 
+def _highest_count_left_out(counts: DataFrame, words: int) -> int:
+    """Found from how many words have each count. A corpus of n words has fewer than sqrt(2n) different counts."""
+    for count, equals in sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        words -= equals
+        if words < 0:
+            return count
+    return 0
+
+
 def _hand_out(spark: SparkSession, compiled: bytes) -> str:
     """Write a lexicon to the shared folder under the name of its contents, and have executors fetch it from there."""
     name = f"lexicon-{sha256(compiled).hexdigest()[:32]}.fst"
@@ -133,7 +142,7 @@ def _encoder(tokenizer: LexiconBpe) -> Encoder:
 
 
 def _merge(definition: str, words: pa.Array) -> pa.Array:
-    return pa.array(list(map(_rules(definition).merge, words.to_pylist())), pa.list_(pa.int32()))
+    return _rules(definition).merge_all(words)
 
 
 def _count(definition: str, word_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
