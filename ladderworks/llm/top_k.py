@@ -1,32 +1,41 @@
 """Exact nearest neighbours by inner product, selected with histograms instead of sorts.
 
-Blocks of queries meet blocks of candidates in tiles, where all scores are computed and none is kept. In
-each pass the tiles count their scores into bins, the counts are added up per query, and the query's range
-shrinks to the bin that holds its k-th best score. Once ranges are a single score wide, a last pass lets
-through what reaches that score.
+The candidates stay where they are stored, and blocks of queries of bounded size are sent to them. In each pass
+every task computes all its scores and keeps none: it counts them into bins, the counts are added up per query,
+and the query's range shrinks to the bin that holds its k-th best score. Once ranges are a single score wide, a
+last pass lets through what reaches that score. Only counts and those few rows are ever shuffled.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderworks.llm.arrays import list_bounds, owners_of, places_in
 from ladderworks.llm.frames import map_batches, save_step
+from ladderworks.operators.ranking import number_all
+from ladderworks.sources.tables import read_output
+from ladderworks.sources.workspace import new_folder
 
-QUERY_BLOCK = 2048
+QUERY_BLOCK = 2**14
 CANDIDATE_BLOCK = 4096
 
+# A block of wide queries has fewer of them, so that no broadcast holds more components than this, or one query.
+_BLOCK_COMPONENTS = 2**22
 _BIN_BITS = 7
 _BINS = 2**_BIN_BITS
 _SCORES_AT_ONCE = 2**18
-# Doubles hold every integer up to the first limit, and ranges need a little room beyond the second.
+# Doubles hold every integer up to the first limit. The second stands for itself and all scores beyond it.
 _EXACT_IN_DOUBLES = 2**52
-_LARGEST_SCORE = 2**60
+_OUT_OF_RANGE = 2**63 - 1
+
+_RESULT = "query_id long, rank int, vec_id long, score long"
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -46,37 +55,40 @@ def exact_top_k(
 
     Both sides have a `vec_id` and a `vector` of integers; other columns are ignored. A query never finds its
     own id, and ties go to the smaller id. Rows with a null id, vector or component take no part, an id that
-    is repeated counts once with its greatest vector, and shorter vectors are filled up with zeros. Vectors
-    so long that a score could pass 2**60 are refused with a ValueError. An empty side gives no rows.
+    is repeated counts once with its greatest vector, and shorter vectors are filled up with zeros. Scores are
+    exact however large the components are; only one that belongs to the result and reaches the limits of a long
+    is refused with a ValueError. An empty side gives no rows.
     """
-    queries, candidates = save_step(_usable(queries), "queries"), save_step(_usable(candidates), "candidates")
-    query_count, query_norm = _extent(queries)
-    candidate_count, candidate_norm = _extent(candidates)
-    reach = math.ceil(query_norm * candidate_norm * (1 + 1e-9)) + 1
-    if reach > _LARGEST_SCORE:
-        raise ValueError("These vectors are too long for scores of 64 bits. Quantize them with a smaller scale.")
-    query_blocks = max(1, math.ceil(query_count / query_block))
-    candidate_blocks = max(1, math.ceil(candidate_count / candidate_block))
-    columns = save_step(_blocks(candidates, candidate_blocks, "column", "candidates"), "blocks")
-    columns = columns.withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    tasks = min(query_blocks * candidate_blocks, 8 * queries.sparkSession.sparkContext.defaultParallelism)
-
-    def over_tiles(ranged: DataFrame, select: Callable, returns: str) -> DataFrame:
-        rows = _blocks(ranged, query_blocks, "row", "queries")
-        rows = rows.withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))))
-        left, right = (side.repartition(tasks, "row", "column") for side in (rows, columns))
-        number = np.float64 if reach < _EXACT_IN_DOUBLES else np.int64
-        return map_batches(left.join(right, ["row", "column"]), partial(_scan, select, number), returns)
-
-    queries = queries.withColumn("low", F.lit(-reach).cast("long"))
-    for shift in reversed(range(0, (2 * reach).bit_length(), _BIN_BITS)):
-        counts = over_tiles(queries, partial(_count, k, shift), "vec_id long, bin long, scores long")
-        low = (F.col("low") + F.col("bin") * 2**shift).alias("low")
-        queries = save_step(queries.join(_kth_bins(counts, k), "vec_id").select("vec_id", "vector", low), "ranges")
-
-    reaching = over_tiles(queries, partial(_filter, k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return reaching.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    queries = save_step(number_all(_usable(queries), ["vec_id"], "number"), "queries")
+    candidates = save_step(_usable(candidates), "candidates")
+    count, width = queries.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    longest = candidates.agg(F.sqrt(F.max(squared))).first()[0] or 0.0
+
+    folder = new_folder(queries.sparkSession, "neighbours")
+    block = max(1, min(query_block, _BLOCK_COMPONENTS // (width or 1)))
+    for before in range(0, count, block):
+        some = queries.where(F.col("number").between(before + 1, before + block)).toArrow().combine_chunks()
+        _search(_Vectors.of(some.to_batches()[0]), candidates, longest, k, candidate_block, folder)
+    result = read_output(queries.sparkSession, folder, _RESULT)
+    if not result.where(F.col("score").isin(_OUT_OF_RANGE, -_OUT_OF_RANGE)).isEmpty():
+        raise ValueError("Some of the best scores do not fit 64 bits. Quantize the vectors with a smaller scale.")
+    return result
+
+
+class _Vectors(NamedTuple):
+    ids: np.ndarray
+    matrix: np.ndarray
+    norms: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Vectors":
+        """The rows of a batch in the order of their ids."""
+        batch = batch.sort_by("vec_id")
+        lengths = np.diff(list_bounds(batch["vector"]))
+        matrix = np.zeros((len(lengths), lengths.max()), np.int64)
+        matrix[owners_of(lengths), places_in(lengths)] = batch["vector"].flatten().to_numpy()
+        return cls(batch["vec_id"].to_numpy(), matrix, np.linalg.norm(matrix, axis=1))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -85,63 +97,78 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.max(whole).alias("vector")).dropna()
 
 
-def _extent(vectors: DataFrame) -> tuple[int, float]:
-    """The number of vectors and the length of the longest. No score exceeds the product of two lengths."""
-    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    count, norm = vectors.agg(F.count("*"), F.sqrt(F.max(squared))).first()
-    return count, norm or 0.0
-
-
-def _blocks(vectors: DataFrame, blocks: int, number: str, name: str) -> DataFrame:
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(number)
-    return vectors.groupBy(block).agg(F.collect_list(F.struct(*vectors.columns)).alias(name))
-
-
-def _kth_bins(counts: DataFrame, k: int) -> DataFrame:
-    """The bin that holds each query's k-th best score, or its worst if it has fewer."""
-    histograms = counts.groupBy("vec_id", "bin").agg(F.sum("scores").alias("scores"))
-    better = F.sum("scores").over(Window.partitionBy("vec_id").orderBy(F.desc("bin"))) - F.col("scores")
-    needed = histograms.withColumn("better", better).where(F.col("better") < k)
-    return needed.groupBy("vec_id").agg(F.min("bin").alias("bin"))
-
-
-def _scan(select: Callable, number: type, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score each tile, some queries at a time. `select` gets how far each score lies above its query's range."""
-    for batch in batches:
-        for queries, candidates in zip(batch["queries"], batch["candidates"]):
-            queries, candidates = queries.values, candidates.values.sort(by="vec_id")
-            left, right = _matrix(queries.field("vector"), number), _matrix(candidates.field("vector"), number)
-            shared = min(left.shape[1], right.shape[1])
-            query_ids, lows = queries.field("vec_id").to_numpy(), queries.field("low").to_numpy()
-            ids = candidates.field("vec_id").to_numpy()
-            step = max(1, _SCORES_AT_ONCE // len(ids))
-            parts = []
-            for some in (slice(start, start + step) for start in range(0, len(left), step)):
-                margins = (left[some, :shared] @ right[:, :shared].T).astype(np.int64) - lows[some, None]
-                margins[query_ids[some, None] == ids] = -1
-                parts.append(select(query_ids[some], lows[some], ids, margins))
-            yield pa.concat_batches(parts)
-
-
-def _matrix(vectors: pa.ListArray, number: type) -> np.ndarray:
-    lengths = np.diff(list_bounds(vectors))
-    matrix = np.zeros((len(lengths), lengths.max()), number)
-    matrix[owners_of(lengths), places_in(lengths)] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _count(k: int, shift: int, query_ids: np.ndarray, _lows, _ids, margins: np.ndarray) -> pa.RecordBatch:
-    """A histogram per query, with one more bin for all above the range. Bins below the tile's own k-th are left out."""
-    slots = np.clip(margins >> shift, -1, _BINS) + (1 + (_BINS + 2) * np.arange(len(margins)))[:, None]
-    counts = np.bincount(slots.ravel(), minlength=len(margins) * (_BINS + 2)).reshape(len(margins), -1)[:, 1:]
-    better = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-    query, bins = np.nonzero((counts > 0) & (better < k))
-    return pa.record_batch({"vec_id": query_ids[query], "bin": bins, "scores": counts[query, bins]})
-
-
-def _filter(k: int, query_ids: np.ndarray, lows: np.ndarray, ids: np.ndarray, margins: np.ndarray) -> pa.RecordBatch:
-    """All scores above the k-th and, of those that equal it, the tile's `k` smallest ids: no other can win a tie."""
-    ties = margins == 0
-    query, candidate = np.nonzero((margins > 0) | (ties & (ties.cumsum(axis=1, dtype=np.int32) <= k)))
-    scores = margins[query, candidate] + lows[query]
-    return pa.record_batch({"query_id": query_ids[query], "vec_id": ids[candidate], "score": scores})
+def _search(queries: _Vectors, candidates: DataFrame, longest: float, k: int, block: int, folder: str) -> None:
+    """Add one block of queries' results to a folder. No score exceeds the product of its vectors' lengths."""
+    sent = candidates.sparkSession.sparkContext.broadcast(queries)
+    reaches = [min(math.ceil(norm * longest * (1 + 1e-9)) + 1, _OUT_OF_RANGE) for norm in queries.norms]
+    lows, bits = -np.array(reaches, np.int64), np.array([(2 * reach).bit_length() for reach in reaches])
+    while bits.any():
+        bits = np.maximum(bits - _BIN_BITS, 0)
+        counts = map_batches(candidates, partial(_count, sent, k, block, lows, bits), "slot long, scores long")
+        slots, totals = counts.groupBy("slot").sum("scores").toArrow().columns
+        histograms = np.zeros((len(lows), _BINS + 1), np.int64)
+        histograms.flat[slots.to_numpy()] = totals.to_numpy()
+        lows = lows + (_needed_bins(histograms, k).argmax(axis=1) << bits)
+
+    reaching = map_batches(candidates, partial(_filter, sent, k, block, lows), "query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    reaching.withColumn("rank", rank).where(F.col("rank") <= k).write.parquet(folder, mode="append")
+    sent.destroy()
+
+
+def _needed_bins(histograms: np.ndarray, k: int) -> np.ndarray:
+    """Which bins hold any of each query's `k` best scores."""
+    better = histograms.sum(axis=1, keepdims=True) - histograms.cumsum(axis=1)
+    return (histograms > 0) & (better < k)
+
+
+def _count(
+    queries: Broadcast, k: int, block: int, lows: np.ndarray, bits: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A task's histogram per query, with one more bin for all above the range. Bins below its own k-th are left out."""
+    histograms, floors = np.zeros((len(lows), _BINS + 1), np.int64), lows
+    for candidates in _blocks(batches, block):
+        for query, _, scores in _scores_from(floors, queries.value, candidates):
+            # Margins are unsigned, as a range may be as wide as all longs.
+            bins = (scores - lows[query]).view(np.uint64) >> bits[query].astype(np.uint64)
+            np.add.at(histograms.ravel(), query * (_BINS + 1) + np.minimum(bins, _BINS).astype(np.int64), 1)
+        floors = lows + (_needed_bins(histograms, k).argmax(axis=1) * (histograms.sum(axis=1) >= k) << bits)
+    slots = np.flatnonzero(_needed_bins(histograms, k))
+    yield pa.record_batch({"slot": slots, "scores": histograms.flat[slots]})
+
+
+def _filter(
+    queries: Broadcast, k: int, block: int, lows: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """All scores above the k-th and, of those that equal it, each block's `k` smallest ids: no other can win a tie."""
+    for candidates in _blocks(batches, block):
+        found = []
+        for query, ids, scores in _scores_from(lows, queries.value, candidates):
+            is_kept = scores > lows[query]
+            is_kept[~is_kept] = places_in(np.unique(query[~is_kept], return_counts=True)[1]) < k
+            found.append(np.stack([queries.value.ids[query], ids, scores])[:, is_kept])
+        yield pa.record_batch(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[_Vectors]:
+    return (_Vectors.of(batch.slice(start, rows)) for batch in batches for start in range(0, len(batch), rows))
+
+
+def _scores_from(floors: np.ndarray, queries: _Vectors, candidates: _Vectors) -> Iterator[tuple[np.ndarray, ...]]:
+    """Score everything, some queries at a time, and give the query's number, id and score of what reaches its floor."""
+    shared = min(queries.matrix.shape[1], candidates.matrix.shape[1])
+    right = candidates.matrix[:, :shared].T
+    right_doubles, step = right.astype(float), max(1, _SCORES_AT_ONCE // len(candidates.ids))
+    for start in range(0, len(floors), step):
+        left, norms = queries.matrix[start : start + step, :shared], queries.norms[start : start + step]
+        if norms.max() * candidates.norms.max() < _EXACT_IN_DOUBLES:
+            scores = left.astype(float) @ right_doubles
+        else:
+            scores = left @ right
+            for row, column in np.argwhere(np.outer(norms, candidates.norms) > _OUT_OF_RANGE / 2):
+                exact = np.dot(left[row].astype(object), right[:, column].astype(object)) or 0
+                scores[row, column] = max(-_OUT_OF_RANGE, min(exact, _OUT_OF_RANGE))
+        rows, columns = np.divmod(np.flatnonzero(scores >= floors[start : start + step, None]), len(candidates.ids))
+        is_other = queries.ids[start + rows] != candidates.ids[columns]
+        rows, columns = rows[is_other], columns[is_other]
+        yield start + rows, candidates.ids[columns], scores[rows, columns].astype(np.int64)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ladderworks.llm import top_k
 from ladderworks.llm.top_k import exact_top_k, quantize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, with_clashes
@@ -45,7 +46,27 @@ def test_without_other_candidates_there_are_no_rows(spark, rows):
     assert exact_top_k(vectors(spark, rows), vectors(spark, rows), 3).collect() == []
 
 
-def test_scores_that_could_overflow_are_refused(spark):
+def test_huge_vectors_are_searched_as_long_as_the_best_scores_fit(spark):
+    rows = [(0, [64 * 20_000_000, 0]), (1, [32, 5]), (2, [-7, 1]), (3, [2**32, 2**32]), (4, [2**32, 1 - 2**32])]
+    rows += [(5, [-(2**62), 0])]
+    result = exact_top_k(vectors(spark, [rows[0], rows[3]]), vectors(spark, rows), 4)
+    assert_same_rows(result.collect(), by_sorting([rows[0], rows[3]], rows, 4))
+
+
+def test_no_pass_shuffles_a_vector(spark, monkeypatch):
+    map_batches, plans = top_k.map_batches, []
+
+    def noting_plan(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(top_k, "map_batches", noting_plan)
+    table = vectors(spark, [(n, [n, 1]) for n in range(20)])
+    assert exact_top_k(table, table, 2).count() == 40
+    assert len(plans) > 2 and not any("Exchange" in plan or "Join" in plan for plan in plans)
+
+
+def test_best_scores_that_overflow_are_refused(spark):
     table = vectors(spark, [(1, [2**40]), (2, [2**40])])
     with pytest.raises(ValueError, match="64 bits"):
         exact_top_k(table, table, 1)
