@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -52,10 +52,24 @@ def array_elements(text: Column) -> Column:
 
 
 def member_elements(text: Column, key: str) -> Column:
-    """The elements of the array that a JSON object holds under `key`; null for any other text."""
-    members = StructType([StructField(key, _ELEMENTS), StructField(_END, StringType())])
-    values = F.from_json(_followed_by(text, f'{{"{_END}":"{_END}"}}'), ArrayType(members), _STRICT)
-    return _unwrapped(values, lambda last: last[_END])[key]
+    """The elements of the array that a JSON object holds under an ASCII `key`; null for any other text.
+
+    Read as an array, a repeated key would keep its last array even if something else followed. So where the key
+    may be repeated, plainly or in escapes, its last value is taken whatever it is, and must then be an array.
+    """
+
+    def member(kind: DataType) -> Column:
+        members = StructType([StructField(key, kind), StructField(_END, StringType())])
+        values = F.from_json(_followed_by(text, f'{{"{_END}":"{_END}"}}'), ArrayType(members), _STRICT)
+        return _unwrapped(values, lambda last: last[_END])[key]
+
+    may_repeat = text.rlike(r"\\u00[2-7]") | (F.regexp_count(text, F.lit(rf'\Q"{key}"\E')) > 1)
+    return F.when(may_repeat, member(VariantType()).try_cast(_ELEMENTS)).otherwise(member(_ELEMENTS))
+
+
+def is_blank(text: Column) -> Column:
+    """Whether a text holds nothing but JSON's white space."""
+    return ~text.rlike(r"[^ \t\r\n]")
 
 
 def _followed_by(text: Column, marker: str) -> Column:
