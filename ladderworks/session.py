@@ -1,7 +1,9 @@
 """The Spark settings that the jobs rely on, and a session for the command line."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,9 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Texts swell many times over while they are worked on, so Python gets them in small batches.
+_WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def build_session(name: str = "ladderworks") -> SparkSession:
     """The active session, or else a new one without a web page, with `SETTINGS` in place."""
@@ -39,3 +44,10 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches of Python workers, and let those on this machine import the library from where it lies."""
+    environment = prefer(spark, SETTINGS | _WORKER_SETTINGS).sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

@@ -1,5 +1,7 @@
 """The few questions about paths that DataFrames cannot answer. Any Hadoop file system will do."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,6 +26,18 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, which means the same from any working folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The same as a URI, with its special characters encoded."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `uri` of every file that Spark has listed for a scan, empty ones too. The names stay in the JVM."""
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
@@ -40,11 +54,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The contents of one small file; none if it is absent."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return b""
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
     """Make or replace one small file."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, True)
-    try:
+    with closing(filesystem.create(location, True)) as stream:
         stream.write(data)
-    finally:
-        stream.close()

@@ -4,8 +4,10 @@ import logging
 import sys
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladderworks.functions.documents import KEEP_NULLS
+from ladderworks.sources.metrics import measuring
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +53,11 @@ def replace_json_lines(rows: DataFrame, path: str, *folders: str) -> bool:
 
 
 def write_problems(problems: DataFrame, path: str, kind: str, subject: str) -> DataFrame:
-    """Replace a table of problems, and log how many there are for each value of the column `kind`."""
+    """Replace a table of problems, and log how many there are and which values their column `kind` has."""
+    problems, found = measuring(problems, count=F.count("*"), kinds=F.collect_set(kind))
     written = replace_parquet(problems, path)
-    counts = sorted(written.groupBy(kind).count().collect())
-    if counts:
-        log.warning("%s: %s. See %s", subject, ", ".join(f"{count} {name}" for name, count in counts), path)
+    if found.get["count"]:
+        log.warning("%s: %d (%s). See %s", subject, found.get["count"], ", ".join(sorted(found.get["kinds"])), path)
     return written
 
 

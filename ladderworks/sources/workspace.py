@@ -35,14 +35,14 @@ def job_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return output or new_folder(spark, job)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute rows once and continue from a written copy.
 
     The copy survives the loss of any executor, ends the lineage, and gives the optimizer a true size.
     """
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
