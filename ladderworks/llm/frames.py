@@ -3,19 +3,15 @@
 import os
 from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import ladderworks
-from ladderworks.session import SETTINGS, prefer, preferring
+from ladderworks.session import SETTINGS, prefer, preferring, prepare_workers
 from ladderworks.sources.workspace import materialize
 
-# Texts swell many times over while they are worked on, so Python gets them in small batches.
-_BATCH_SIZE = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The most 64-bit words in the Bloom filter of `sieve`, and so the most rows that it broadcasts.
@@ -53,7 +49,7 @@ def batch_column(
 
     `once` keeps the optimizer from copying the call into later filters.
     """
-    _prepare_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def compute(*arrays: pa.Array) -> pa.Array:
         result = function(*arrays)
@@ -70,7 +66,7 @@ def map_batches(
     returns: StructType | str,
 ) -> DataFrame:
     """The rows that `function` makes of each partition's Arrow batches."""
-    _prepare_workers(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in function(batches):
@@ -85,14 +81,6 @@ def _release_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
-def _prepare_workers(spark: SparkSession) -> None:
-    """Bound the batches, and let workers on this machine import the library from where it was loaded."""
-    prefer(spark, SETTINGS | _BATCH_SIZE)
-    environment = spark.sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(ladderworks.__file__).parents[1])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
-
-
 def save_step(rows: DataFrame, label: str) -> DataFrame:
     """Write a step to the shared folder and continue from there, freeing the shuffle files that it needed."""
     with preferring(rows.sparkSession, _FREE_SHUFFLES):
