@@ -1,13 +1,17 @@
 """The database table from which analysts read the summary."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderworks.rules import SUMMARY_TABLE
-from ladderworks.sources.workspace import cached, is_local
+from ladderworks.sources.metrics import measuring
+from ladderworks.sources.workspace import is_local, materialize
 
 SETTINGS_PREFIX = "spark.ladderworks.jdbc."
 FILES_ONLY_SETTING = "spark.ladderworks.filesOnly"
@@ -28,20 +32,89 @@ class DatabaseTable:
         return spark.read.jdbc(self.url, self.table, properties=dict(self.options))
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the table's contents and return them as read back.
+        """Replace the table's contents, all or nothing, and return them as read back.
 
-        A task that is lost just after its commit runs again and inserts its rows twice, so the table is
-        counted afterwards and written anew if the count is off.
+        Spark's tasks commit one by one, so they fill a staging table, and one transaction then moves its rows in.
+        The table itself stays, with its grants, indexes and views. Only if it is new or its columns change does
+        the staging table take its place, which is all or nothing where DDL is transactional, as in PostgreSQL.
         """
+        rows, written = measuring(rows, count=F.count("*"))
+        rows = materialize(rows, "database-rows")
+        schema, dot, _ = self.table.rpartition(".")
+        staging = f"{schema}{dot}staging_{uuid.uuid4().hex[:16]}"
+        with closing(_Connection(rows.sparkSession, self)) as connection:
+            try:
+                self._stage(connection, rows, staging, written.get["count"])
+                self._move_in(connection, staging, written.get["count"])
+            finally:
+                if connection.columns(staging):
+                    connection.run(f"DROP TABLE {staging}")
+        return self.read(rows.sparkSession)
+
+    def _stage(self, connection: "_Connection", rows: DataFrame, staging: str, count: int) -> None:
+        """A task that is lost just after its commit runs again and inserts its rows twice, which the count shows."""
         options = {"numPartitions": str(_MAX_CONNECTIONS), **self.options}
-        with cached(rows) as fixed:
-            expected = fixed.count()
-            for _ in range(_ATTEMPTS):
-                fixed.write.jdbc(self.url, self.table, mode="overwrite", properties=options)
-                stored = self.read(rows.sparkSession)
-                if stored.count() == expected:
-                    return stored
-        raise RuntimeError(f"Table {self.table} does not hold the {expected} rows that were written to it.")
+        for _ in range(_ATTEMPTS):
+            rows.write.jdbc(self.url, staging, mode="overwrite", properties=options)
+            if connection.count(staging) == count:
+                return
+        raise RuntimeError(f"The {count} rows for {self.table} could not be staged, so it stays as it was.")
+
+    def _move_in(self, connection: "_Connection", staging: str, count: int) -> None:
+        live, staged = connection.columns(self.table), connection.columns(staging)
+        renaming = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        with connection.transaction():
+            if live == staged:
+                connection.run(f"DELETE FROM {self.table}")
+                connection.run(f"INSERT INTO {self.table} SELECT * FROM {staging}")
+            else:
+                if live:
+                    connection.run(f"DROP TABLE {self.table}")
+                connection.run(renaming.format(staging, self.table.rpartition(".")[2]))
+            if connection.count(self.table) != count:
+                raise RuntimeError(f"Another writer got in the way, so {self.table} stays as it was.")
+
+
+class _Connection:
+    """The driver's own connection for the statements that Spark's writer cannot send, opened as Spark opens its."""
+
+    def __init__(self, spark: SparkSession, table: DatabaseTable):
+        sql, settings = spark._jvm.org.apache.spark.sql, spark._jvm.PythonUtils.toScalaMap(dict(table.options))
+        options = sql.execution.datasources.jdbc.JDBCOptions(table.url, table.table, settings)
+        self._connection = sql.jdbc.JdbcDialects.get(table.url).createConnectionFactory(options).apply(-1)
+
+    def run(self, sql: str) -> None:
+        with closing(self._connection.createStatement()) as statement:
+            statement.executeUpdate(sql)
+
+    def count(self, table: str) -> int:
+        with closing(self._connection.createStatement()) as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+    def columns(self, table: str) -> list[tuple[str, str]]:
+        """The names and types of a table's columns; none if there is no such table."""
+        with closing(self._connection.createStatement()) as statement:
+            try:
+                layout = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            except Py4JJavaError:
+                return []
+            numbers = range(1, layout.getColumnCount() + 1)
+            return [(layout.getColumnLabel(number), layout.getColumnTypeName(number)) for number in numbers]
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        self._connection.setAutoCommit(False)
+        try:
+            yield
+            self._connection.commit()
+        finally:
+            self._connection.rollback()
+            self._connection.setAutoCommit(True)
+
+    def close(self) -> None:
+        self._connection.close()
 
 
 def embedded_table(table: str = SUMMARY_TABLE) -> DatabaseTable:
