@@ -18,11 +18,15 @@ from ladderworks.operators.entries import (
 from ladderworks.operators.ranking import number_by_position
 from ladderworks.rules import CAPS
 from ladderworks.schemas import ENTRY_KEY, SNAPSHOT_KEY
+from ladderworks.sources.layouts import directory_buckets
 from ladderworks.sources.tables import read_table
 
 _LEAGUE_KEY = [*SNAPSHOT_KEY, "league"]
 _OUTCOMES = ("missing_key", "lookup_failed", "incomplete_name", "kept")
 
+# The most players whose names are broadcast.
+_HOT_PLAYERS = 1000
+
 
 def capped_in_order(entries: DataFrame, caps: Mapping[str, int] = CAPS) -> DataFrame:
     """The entries under the cap, with `league_pos` numbering each league in the order of collection."""
@@ -35,10 +39,19 @@ def capped_in_order(entries: DataFrame, caps: Mapping[str, int] = CAPS) -> DataF
     return numbered.select(*ENTRY_KEY, "league_pos", "puuid", "league_points")
 
 
-def directory_records(entries: DataFrame, accounts: DataFrame) -> DataFrame:
-    """A player record for every entry, without cap, whose player has a complete name in the directory."""
-    listed = distinct_entries(entries, "puuid", "league_points", "rank", "wins", "losses")
-    return player_records(attach_names(listed, accounts), *ENTRY_KEY)
+def directory_records(entries: DataFrame, accounts: DataFrame, buckets: int = 0) -> DataFrame:
+    """A player record for every entry, without cap, whose player has a complete name in the directory.
+
+    If the directory is stored in so many `buckets`, only the entries move, in one shuffle that also brings their
+    repeats together. Spark cannot split a hot key of such a join. So the few players who may have more entries than
+    a whole bucket's share are found first, in one pass without a shuffle, and get their names by a broadcast.
+    """
+    listed = with_player_id(entries).select(*ENTRY_KEY, "puuid", "league_points", "rank", "wins", "losses")
+    if not buckets:
+        return player_records(attach_names(listed.distinct(), accounts), *ENTRY_KEY)
+    is_hot = F.col("puuid").isin(listed.freqItems(["puuid"], 1 / min(buckets, _HOT_PLAYERS)).first()[0])
+    hot = attach_names(listed.where(is_hot).distinct(), F.broadcast(accounts.where(is_hot)))
+    return player_records(attach_names(listed.where(~is_hot), accounts).distinct().union(hot), *ENTRY_KEY)
 
 
 def lost_to_lookups(entries: DataFrame, accounts: DataFrame, caps: Mapping[str, int] = CAPS) -> DataFrame:
@@ -88,7 +101,8 @@ def cap_league(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def enrich_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build player records for whole ladders, with names from the stored directory."""
-    return directory_records(read_table(spark, data_dir, "ladder_entries"), read_table(spark, data_dir, "accounts"))
+    entries, accounts = (read_table(spark, data_dir, name) for name in ("ladder_entries", "accounts"))
+    return directory_records(entries, accounts, directory_buckets(spark, data_dir))
 
 
 @query

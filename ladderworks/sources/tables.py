@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from ladderworks.schemas import TABLES
 from ladderworks.session import SETTINGS, prefer
 from ladderworks.sources import filesystem
+from ladderworks.sources.layouts import COLLECTION_DAY, directory_buckets, read_directory
 
 BATCH_BYTES_SETTING = "spark.ladderworks.stream.maxBytesPerTrigger"
 
@@ -14,7 +15,10 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table under its declared schema. Every job starts here, so this also puts `SETTINGS` in place."""
-    return prefer(spark, SETTINGS).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    prefer(spark, SETTINGS)
+    if name == "accounts" and (buckets := directory_buckets(spark, data_dir)):
+        return read_directory(spark, data_dir, buckets)
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet").drop(COLLECTION_DAY.name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +30,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     default_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(default_bytes))
     reader = prefer(spark, SETTINGS).readStream.schema(TABLES[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path).drop(COLLECTION_DAY.name)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

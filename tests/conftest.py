@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={derby_log}")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # No result may depend on the session's zone, so the tests use one with a half-hour offset and summer time.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
