@@ -9,20 +9,23 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderworks.catalog import all_queries
-from ladderworks.operators.gate import check_snapshots, passing_files
+from ladderworks.operators.gate import inspect_parts, match_verdicts, merge_verdicts, passing_files
 from ladderworks.plans.daily.backfill import check_history, collect_history, process_history
 from ladderworks.plans.daily.check import SnapshotsRejected, require_passed
 from ladderworks.plans.daily.collect import collected_files, run_collection
-from ladderworks.plans.daily.process import Outputs, run_processing
+from ladderworks.plans.daily.process import Outputs, publish_files, require_files, run_processing
 from ladderworks.plans.daily.refresh import run_refresh
 from ladderworks.rules import CAPS, LEAGUES, MIN_SNAPSHOT_BYTES, SCHEDULE_ZONE, SUMMARY_TABLE
+from ladderworks.schemas import TABLES
 from ladderworks.session import build_session
 from ladderworks.sources.database import DatabaseTable, configured_table, is_waived
+from ladderworks.sources.layouts import BUCKETS, load_archive, load_directory
 from ladderworks.sources.sinks import PREVIEW_ROWS, replace_parquet
-from ladderworks.sources.snapshot_files import read_snapshot_folder
 from ladderworks.sources.tables import read_table
+from ladderworks.sources.uploads import read_folder, read_uploads
 from ladderworks.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -51,7 +54,7 @@ def _collect(options: argparse.Namespace) -> None:
 
 def _check(options: argparse.Namespace) -> None:
     spark = build_session("ladderworks check")
-    verdicts = _verdicts(spark, options, _snapshot_files(spark, options))
+    _, verdicts = _judged_files(spark, options)
     if options.report:
         replace_parquet(verdicts, options.report)
     require_passed(verdicts)
@@ -61,14 +64,12 @@ def _check(options: argparse.Namespace) -> None:
 def _process(options: argparse.Namespace) -> None:
     spark = build_session("ladderworks process")
     outputs = _outputs(spark, options)
-    files = _snapshot_files(spark, options)
     if options.gated:
-        verdicts = _verdicts(spark, options, files)
+        files, verdicts = _judged_files(spark, options)
         require_passed(verdicts)
-        files = passing_files(files, verdicts)
-    elif files.isEmpty():
-        raise FileNotFoundError("There are no snapshots to process, so the outputs stay as they are.")
-    run_processing(files, outputs)
+        publish_files(passing_files(files, require_files(verdicts)), outputs)
+    else:
+        run_processing(require_files(_snapshot_files(spark, options)), outputs)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -90,6 +91,14 @@ def _backfill(options: argparse.Namespace) -> None:
         require_passed(verdicts)
 
 
+def _load(options: argparse.Namespace) -> None:
+    rows = build_session("ladderworks load").read.schema(TABLES[options.table]).parquet(options.source)
+    if options.table == "accounts":
+        load_directory(rows, options.data, options.buckets)
+    else:
+        log.info("Loaded %d day(s).", len(load_archive(rows, options.data)))
+
+
 def _run(options: argparse.Namespace) -> None:
     function = all_queries()[options.query]
     writes = "output" in inspect.signature(function).parameters
@@ -114,25 +123,28 @@ def _landed_runs(spark: SparkSession, options: argparse.Namespace) -> list[DataF
     return [read_table(spark, options.data, n) for n in ("collection_runs", "league_responses", "account_responses")]
 
 
-def _snapshot_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _snapshot_files(spark: SparkSession, options: argparse.Namespace, expected: DataFrame | None = None) -> DataFrame:
     if options.folder:
-        return collected_files(spark, options.folder) or read_snapshot_folder(spark, options.folder)
+        return collected_files(spark, options.folder) or read_folder(spark, options.folder, expected, options.min_bytes)
     if not options.data:
         raise SystemExit("Give the snapshots with --folder or --data.")
-    return read_table(spark, options.data, "snapshot_files")
+    return read_uploads(spark, options.data, expected, options.min_bytes)
 
 
-def _verdicts(spark: SparkSession, options: argparse.Namespace, files: DataFrame) -> DataFrame:
-    """The verdicts on the keys given with --expect, else on the expected table, else on all files of the folder."""
-    if options.expect:
-        expected = spark.createDataFrame([(key,) for key in set(options.expect)], "object_key string")
-    elif options.data:
-        expected = read_table(spark, options.data, "expected_snapshots")
-    elif files.isEmpty():
-        expected = spark.createDataFrame([(options.folder,)], "object_key string")
+def _judged_files(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    """The files, and the verdicts on the keys given with --expect, else on the expected table, else on all files."""
+
+    def keys(*names: str) -> DataFrame:
+        return spark.range(1).select(F.explode(F.lit(sorted(set(names))).cast("array<string>")).alias("object_key"))
+
+    if options.expect or options.data:
+        expected = keys(*options.expect) if options.expect else read_table(spark, options.data, "expected_snapshots")
+        files, how = _snapshot_files(spark, options, expected), "left"
     else:
-        expected = files.select("object_key").distinct()
-    return materialize(check_snapshots(expected, files, min_bytes=options.min_bytes), "verdicts")
+        files, how = _snapshot_files(spark, options), "full"
+        expected = keys(options.folder) if files.isEmpty() else keys()
+    merged = merge_verdicts(inspect_parts(files), min_bytes=options.min_bytes)
+    return files, materialize(match_verdicts(expected, merged, how=how), "verdicts")
 
 
 def _caps(options: argparse.Namespace) -> dict[str, int]:
@@ -170,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     collecting.add_argument("--data", required=True, help="folder of the landed tables")
 
     checking = argparse.ArgumentParser(add_help=False)
-    checking.add_argument("--data", help="folder of the tables snapshot_files and expected_snapshots")
+    checking.add_argument("--data", help="folder of expected_snapshots, and of snapshot_files as table or folder")
     checking.add_argument("--folder", help="the output of collect, JSON Lines or arrays; instead of snapshot_files")
     checking.add_argument("--expect", nargs="+", metavar="KEY", help="expected files, instead of expected_snapshots")
     checking.add_argument("--min-bytes", type=int, default=MIN_SNAPSHOT_BYTES)
@@ -212,6 +224,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--folder", help="JSON Lines or arrays by ladder and day, instead of collecting")
     backfill.add_argument("--zone", default=SCHEDULE_ZONE, help="time zone of the schedule")
 
+    load = command("load", _load, "Store the archive by collection day, or the name directory in buckets.")
+    load.add_argument("table", choices=("player_snapshots", "accounts"))
+    load.add_argument("--source", required=True, metavar="PATH", help="Parquet rows to add, or the whole new directory")
+    load.add_argument("--data", required=True, help="folder of the landed tables")
+    load.add_argument("--buckets", type=int, default=BUCKETS, help="for accounts; default: %(default)s")
+
     run = command("run", _run, "Run a named query, job or stream.")
     run.add_argument("query", choices=all_queries(), metavar="QUERY", help="see the command list")
     run.add_argument("--data", required=True, help="folder of the landed tables")

@@ -7,6 +7,8 @@ A file fails at the first of these checks that it does not meet:
 - `not_json`: it is UTF-8 and JSON;
 - `not_a_list`: it is an array with at least one element;
 - `no_puuid`: its first element is an object with the player key, of any value.
+
+A snapshot in several parts gets the verdict of the one array that they make together, however it was split.
 """
 
 from collections.abc import Sequence
@@ -14,12 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderworks.functions.documents import array_elements, has_key, typed_fields, untyped, utf8_text, whole_value
+from ladderworks.functions.documents import (
+    array_elements,
+    has_key,
+    is_blank,
+    typed_fields,
+    untyped,
+    utf8_text,
+    whole_value,
+)
 from ladderworks.operators.decoding import evaluate_once, explode_records
 from ladderworks.operators.joins import join_groups
 from ladderworks.operators.ranking import superseding
 from ladderworks.rules import MIN_SNAPSHOT_BYTES, PLAYER_KEY
 from ladderworks.schemas import PLAYER
+from ladderworks.sources.json_parts import as_parts
+from ladderworks.sources.json_scan import BARE_LINES
 from ladderworks.sources.workspace import materialize
 
 # The order in which uploads count as delivered.
@@ -68,28 +80,80 @@ def check_snapshots(
 ) -> DataFrame:
     """Add `passed`, `first_failure`, `size_bytes` and `records` to every expected snapshot.
 
-    Files with the same keys are the parts of one snapshot. Their sizes add up, and each must meet the other
-    checks. They are judged before the join, so that verdicts are shuffled and contents are not.
+    Files with the same keys are the parts of one snapshot. They are judged before the join, so that verdicts
+    are shuffled and contents are not.
     """
-    return match_verdicts(expected, judge_files(files.select(*keys, "content"), min_bytes=0), keys, min_bytes)
+    return match_verdicts(expected, merge_verdicts(inspect_parts(files), keys, min_bytes), keys).drop("failed_path")
 
 
-def match_verdicts(
-    expected: DataFrame, judged: DataFrame, keys: Sequence[str], min_bytes: int = MIN_SNAPSHOT_BYTES
+def inspect_parts(parts: DataFrame, key: str = PLAYER_KEY) -> DataFrame:
+    """Add `elements`, their number as `records`, and `flaw`: `blank`, or what the part would fail at on its own."""
+    checks = (F.when(~met, failure) for failure, met in file_checks(0, key).items())
+    blank = F.when(F.col("elements").isNull() & is_blank(F.col("content").cast("string")), "blank")
+    decoded = decode_files(as_parts(parts)).withColumn("records", F.array_size("elements").cast("long"))
+    return evaluate_once(decoded, "flaw", F.coalesce(blank, *checks))
+
+
+def unpack_parts(parts: DataFrame) -> DataFrame:
+    """One row per element of each part, or one for a part without any, with its `record_pos` in the whole file.
+
+    The first row of a part also has what `inspect_parts` says of it. So a job that needs both verdicts and
+    records writes this down once, and takes `merge_verdicts` and `record_rows` from it.
+    """
+    rows = explode_records(inspect_parts(parts).drop("content"), "elements", PLAYER, "record_pos", keep_empty=True)
+    is_first = F.coalesce("record_pos", F.lit(0)) == 0
+    once = {name: F.when(is_first, F.col(name)) for name in ("size_bytes", "records", "flaw")}
+    return rows.withColumns(once | {"record_pos": F.col("part.first_pos") + F.col("record_pos")})
+
+
+def merge_verdicts(
+    inspected: DataFrame, keys: Sequence[str] = ("object_key",), min_bytes: int = MIN_SNAPSHOT_BYTES, **measures: Column
 ) -> DataFrame:
-    """As `check_snapshots`, for files that already have their `first_failure`, `size_bytes` and `records`."""
-    totals = (F.sum(name).alias(name) for name in ("size_bytes", "records"))
-    earliest = F.min_by("first_failure", F.array_position(F.lit(list(file_checks())), F.col("first_failure")))
-    snapshots = judged.groupBy(*keys).agg(earliest.alias("first_failure"), *totals)
-    size = F.col("size_bytes")
-    failure = F.when(size.isNull(), "missing").when(size < min_bytes, "too_small").otherwise(F.col("first_failure"))
-    return expected.join(snapshots, list(keys), "left").select(
-        *expected.columns,
-        failure.isNull().alias("passed"),
-        failure.alias("first_failure"),
-        "size_bytes",
-        F.when(failure.isNull(), F.col("records")).alias("records"),
+    """Each snapshot's `first_failure`, the `failed_path` that is to blame, `size_bytes`, `records` and `measures`.
+
+    Every part must be a JSON array or blank. Together they must have the minimum size, counted as one array, and
+    an element. Only the first element, in the order of `part`, needs the player key. A lone object is no list,
+    unless its file is named as JSON Lines. All of this is sums and minima, so parts are merged where they are read.
+    """
+    flaw, records = F.col("flaw"), F.col("records")
+
+    def first_part(condition: Column, *fields: Column) -> Column:
+        return F.min(F.when(condition, F.struct("part", *fields)))
+
+    # Joined to the others, a part trades its two brackets for a comma, or for nothing if it is empty.
+    spared = F.when(records == 0, 2).when(F.col("size_bytes").isNotNull() & ~flaw.eqNullSafe("blank"), 1)
+    size = F.sum("size_bytes") - F.coalesce(F.sum(spared) - F.min(spared), F.lit(0))
+    unparsed, unlisted = first_part(flaw == "not_json"), first_part((flaw == "not_a_list") & records.isNull())
+    leading = first_part(records > 0, flaw.isNull().alias("has_key"), (F.col("origin") == BARE_LINES).alias("is_bare"))
+    is_lone_object = (F.sum(records) == 1) & leading["is_bare"]
+
+    def failure(check: str, culprit: Column) -> Column:
+        return F.struct(F.lit(check).alias("first_failure"), culprit["part"]["path"].alias("failed_path"))
+
+    verdict = (
+        F.when(size < min_bytes, failure("too_small", first_part(F.lit(True))))
+        .when(unparsed.isNotNull() | F.min(spared).isNull(), failure("not_json", unparsed))
+        .when(unlisted.isNotNull() | leading.isNull() | is_lone_object, failure("not_a_list", unlisted))
+        .when(~leading["has_key"], failure("no_puuid", leading))
     )
+    totals = {"verdict": verdict, "size_bytes": size, "records": F.sum(records), **measures}
+    merged = inspected.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return merged.select(*keys, "verdict.*", "size_bytes", "records", *measures)
+
+
+def match_verdicts(
+    expected: DataFrame, merged: DataFrame, keys: Sequence[str] = ("object_key",), how: str = "left"
+) -> DataFrame:
+    """The expected snapshots with their `settled` verdicts. A `full` join also keeps those that nobody expected."""
+    verdicts = settled(expected.join(merged, list(keys), how))
+    return verdicts.select(*expected.columns, "passed", *merged.drop(*keys).columns)
+
+
+def settled(merged: DataFrame) -> DataFrame:
+    """Add `passed`. A snapshot without a size is `missing`, and only one that passed keeps its `records`."""
+    failure = F.when(F.col("size_bytes").isNull(), "missing").otherwise(F.col("first_failure"))
+    records = F.when(failure.isNull(), F.col("records"))
+    return merged.withColumns({"passed": failure.isNull(), "first_failure": failure, "records": records})
 
 
 def passing_files(files: DataFrame, verdicts: DataFrame, keys: Sequence[str] = ("object_key",)) -> DataFrame:
@@ -118,11 +182,6 @@ def record_rows(unpacked: DataFrame) -> DataFrame:
     return unpacked.where("is_record").drop("is_record", "readable", "size_bytes")
 
 
-def unpacked_verdicts(unpacked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What `judge_files` says of the unpacked files with these keys."""
-    return unpacked.groupBy(*keys, "first_failure", "size_bytes").agg(F.count("record_pos").alias("records"))
-
-
 def superseding_records(files: DataFrame, verdicts: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The records of each key's last passing file, unless the stored rows come from it or a later one.
 

@@ -4,27 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import query
-from ladderworks.operators.gate import decode_files, file_checks, file_size, judge_files
+from ladderworks.operators.gate import decode_files, file_checks, file_size, inspect_parts, merge_verdicts, settled
+from ladderworks.rules import MIN_SNAPSHOT_BYTES
+from ladderworks.sources.folders import measure_expected_files
 from ladderworks.sources.tables import read_table
+from ladderworks.sources.uploads import uploaded_parts, uploads_folder
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "snapshot_files")
 
 
+def _sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of a folder, only the expected files are looked up, and none is opened."""
+    if folder := uploads_folder(spark, data_dir):
+        return measure_expected_files(read_table(spark, data_dir, "expected_snapshots"), folder)
+    return _files(spark, data_dir).select("object_key", file_size().alias("size_bytes"))
+
+
 @query
 def check_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every expected snapshot whether its file has arrived, without reading any contents."""
-    arrived = _files(spark, data_dir).select("object_key", "written_at")
-    expected = read_table(spark, data_dir, "expected_snapshots").join(arrived, "object_key", "left")
-    return expected.select("object_key", F.col("written_at").isNotNull().alias("passed"))
+    arrived = _sizes(spark, data_dir).select("object_key", F.lit(True).alias("passed"))
+    expected = read_table(spark, data_dir, "expected_snapshots").select("object_key")
+    return expected.join(arrived, "object_key", "left").fillna(False)
 
 
 @query
 def check_min_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every stored file whether it has at least 10 bytes."""
-    passed = file_checks()["too_small"].alias("passed")
-    return _files(spark, data_dir).select("object_key", file_size().alias("size_bytes"), passed)
+    """Tell for every file of the table, or every expected one of a folder, whether it has at least 10 bytes."""
+    return _sizes(spark, data_dir).withColumn("passed", F.col("size_bytes") >= MIN_SNAPSHOT_BYTES)
 
 
 @query
@@ -50,4 +59,5 @@ def check_first_record_key(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the gate's verdict on every stored file, including those that nobody expected."""
-    return judge_files(_files(spark, data_dir)).select("object_key", "passed", "first_failure", "records")
+    verdicts = settled(merge_verdicts(inspect_parts(uploaded_parts(spark, data_dir))))
+    return verdicts.select("object_key", "passed", "first_failure", "records")

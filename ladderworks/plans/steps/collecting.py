@@ -9,6 +9,7 @@ from ladderworks.functions.documents import json_record
 from ladderworks.operators import entries, responses
 from ladderworks.plans.daily.collect import collect_folder
 from ladderworks.schemas import API_NAMES, ENTRY_KEY, PLAYER, SNAPSHOT_KEY
+from ladderworks.sources.partitioned_table import BY_DAY
 from ladderworks.sources.snapshot_files import SnapshotStore, pack_snapshots
 from ladderworks.sources.tables import read_table
 from ladderworks.sources.workspace import job_folder
@@ -129,11 +130,11 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def json_snapshot_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each ladder and day's records as a JSON snapshot, and read them back in order."""
+    """Store each ladder and day's records as a JSON snapshot, in a folder per day, and read them back in order."""
     numbered = entries.number_snapshots(_named_selection(spark, data_dir), SNAPSHOT_KEY)
     records = entries.player_records(numbered, *SNAPSHOT_KEY, "snapshot_pos")
     path = f"{job_folder(spark, output, 'snapshots')}/snapshots"
-    store = SnapshotStore(spark, path, records.select(*SNAPSHOT_KEY).schema, SNAPSHOT_KEY)
+    store = SnapshotStore(spark, path, records.select(*SNAPSHOT_KEY).schema, SNAPSHOT_KEY, BY_DAY)
     store.replace(pack_snapshots(records, SNAPSHOT_KEY))
     return store.players()
 

@@ -46,6 +46,17 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def keys(spark: SparkSession, names) -> DataFrame:
+    return spark.createDataFrame(pa.table({"object_key": pa.array(list(names), pa.string())}))
+
+
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 

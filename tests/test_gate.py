@@ -9,7 +9,7 @@ from ladderworks.operators.gate import check_snapshots, passing_files, record_ro
 from ladderworks.plans.daily.check import SnapshotsRejected, require_passed
 from ladderworks.plans.quality.files import validate_lines
 from ladderworks.schemas import PLAYER
-from ladderworks.sources.snapshot_files import read_snapshot_folder
+from ladderworks.sources.folders import read_snapshot_folder
 from tests.compare import assert_same_rows
 from tests.tables import day, frame, record, upload
 
@@ -72,7 +72,8 @@ def test_an_absent_folder_is_a_failed_check(spark, expected, tmp_path):
 
 def test_a_single_file_is_known_by_its_name(spark, tmp_path):
     (tmp_path / "players.json").write_bytes(b"")
-    assert_same_rows(read_snapshot_folder(spark, str(tmp_path / "players.json")).collect(), [("players.json", b"")])
+    parts = read_snapshot_folder(spark, str(tmp_path / "players.json"))
+    assert_same_rows(parts.select("object_key", "content").collect(), [("players.json", b"")])
 
 
 def test_only_expected_files_that_pass_go_on(expected, files):

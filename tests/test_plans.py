@@ -40,7 +40,7 @@ def test_the_leagues_are_united_in_one_scan(plan):
 def test_a_refresh_reads_only_the_range_of_its_runs(spark, small_dir, capsys):
     due = spark.createDataFrame([(1, 7), (2, 9)], "ladder_id bigint, run_id bigint")
     tables = (read_table(spark, small_dir, name) for name in ("league_responses", "account_responses"))
-    for responses in responses_of(due, *tables):
+    for responses in responses_of(due, *tables, first=7, last=9):
         responses.explain("formatted")
         assert "GreaterThanOrEqual(run_id,7), LessThanOrEqual(run_id,9)" in capsys.readouterr().out
 
