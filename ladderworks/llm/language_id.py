@@ -56,7 +56,8 @@ class LanguageModel:
         if len(counts) > sample_rows:
             raise ValueError(f"A sample of {sample_rows} rows cannot hold one of every language.")
         languages, sample = tuple(counts), save_step(_sample(labelled, counts, sample_rows), "language-sample")
-        batches = max(1, math.ceil((sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BATCH_BYTES))
+        size, most_rows = sample.agg(F.sum(F.octet_length("text")), F.max("rows")).first()
+        batches = min(math.ceil(size / _BATCH_BYTES), most_rows) if size else 1
         examples = _examples(sample, languages, batches, math.ceil(steps / batches))
         return cls(languages, Crf.fit(examples, _lexicon(sample, languages), 1 / batches))
 
@@ -106,23 +107,25 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], sample_rows: int) -> DataFrame:
-    """The drawn rows, each with its `place` in its language. Rows are thinned where they are read, so few move."""
+    """The drawn rows, each with its `place` among its language's `rows`. They are thinned before they move."""
     each = sample_rows // len(counts)
     shares = F.create_map(*(F.lit(item) for lang, count in counts.items() for item in (lang, 2 * (each + 8) / count)))
     drawn = labelled.where(F.shiftrightunsigned("draw", 11) / 2**53 < shares[F.col("lang")])
     ranked = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
-    return ranked.where(F.col("place") <= each).drop("draw")
+    chosen = ranked.where(F.col("place") <= each).drop("draw")
+    return chosen.withColumn("rows", F.count("*").over(Window.partitionBy("lang")))
 
 
 def _examples(
     sample: DataFrame, languages: tuple[str, ...], batches: int, passes: int
 ) -> Iterator[tuple[Words, np.ndarray]]:
-    """The sample in batches of labelled words, each with its share of every language."""
-    batch = F.col("place") % batches
+    """The sample in batches of labelled words, each with every language. A rare one's rows come round again."""
+    cycle = F.least("rows", F.lit(batches))
+    dealt = sample.select(F.explode(F.sequence(F.col("place") % cycle, F.lit(batches - 1), cycle)), "lang", "text")
 
     @lru_cache(maxsize=1)
     def fetch(first: int) -> list[tuple[Words, np.ndarray]]:
-        rows = sample.where(batch.between(first, first + _BATCHES_HELD - 1)).select(batch, "lang", "text").collect()
+        rows = dealt.where(dealt[0].between(first, first + _BATCHES_HELD - 1)).collect()
         fetched = []
         for _, together in groupby(sorted(rows), itemgetter(0)):
             _, names, texts = zip(*together)

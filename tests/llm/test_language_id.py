@@ -61,7 +61,7 @@ def test_the_gradient_is_the_slope_of_the_likelihood_over_all_labellings():
 
     point, direction = ([random.normal(0, 0.3, (2, size)) for size in (2**HASH_BITS + 2, 2)] for _ in range(2))
     for which, gradient in enumerate(Crf(lexicon, *point).gradients(text, labels)):
-        moved = ([value + step * direction[n] * (n == which) for n, value in enumerate(point)] for step in (1e-5, -1e-5))
+        moved = ([at + step * direction[n] * (n == which) for n, at in enumerate(point)] for step in (1e-5, -1e-5))
         above, below = (likelihood(*values) for values in moved)
         assert (gradient * direction[which]).sum() == pytest.approx((above - below) / 2e-5, rel=1e-3)
 
@@ -75,6 +75,13 @@ def test_words_far_into_the_texts_are_learned_from_every_batch(spark, monkeypatc
     assert all(row.lang_pred == row.lang for row in identified.collect())
 
 
+def test_a_language_of_one_document_is_learned_among_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_BATCH_BYTES", 2000)
+    rows = [(n, prose(150, n, lang), lang) for n, lang in enumerate(["ze", *["ka", "lo"] * 30, *["ze"] * 5])]
+    identified = LanguageModel.train(labelled(spark, rows[:-5])).identify(labelled(spark, rows[-5:]))
+    assert all(row.lang_pred == "ze" and row.score > 0.9 for row in identified.collect())
+
+
 def test_held_out_labels_change_no_prediction(spark, training, output):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     results = []
