@@ -60,6 +60,7 @@ def cluster_vectors(
     """
     if k < 1 or dimensions < 1:
         raise ValueError("Clustering needs at least one centroid and one dimension.")
+    # Behind a generator, a computed vector is not computed again for each condition of the filter.
     vectors = vectors.select(F.col("vec_id").cast("long"), F.explode(F.array(F.col("vector").cast("array<long>"))))
     is_whole = (F.array_size("vector") == dimensions) & F.forall("vector", lambda x: x.isNotNull())
     vectors = save_step(vectors.toDF("vec_id", "vector").where(is_whole), "vectors")

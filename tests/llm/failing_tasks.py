@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 import corpus_pipeline
 from ladderworks.llm import frames
-from ladderworks.llm.queries import archived_pages
+from ladderworks.llm.queries import archived_pages, lexicon_tokens, vector_clusters
 
-JOBS = {"pipeline": corpus_pipeline.run, "archives": archived_pages}
+JOBS = {"pipeline": corpus_pipeline.run, "archives": archived_pages, "ids": lexicon_tokens, "clusters": vector_clusters}
 
 SETTINGS = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "3"}
 
