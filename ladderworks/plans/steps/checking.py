@@ -4,22 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import query
-from ladderworks.operators.gate import decode_files, file_checks, file_size, inspect_parts, merge_verdicts, settled
+from ladderworks.operators.gate import file_size, inspect_parts, merge_verdicts, settled
 from ladderworks.rules import MIN_SNAPSHOT_BYTES
 from ladderworks.sources.folders import measure_expected_files
 from ladderworks.sources.tables import read_table
-from ladderworks.sources.uploads import uploaded_parts, uploads_folder
+from ladderworks.sources.uploads import read_uploads, uploaded_parts, uploads_folder
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "snapshot_files")
+def _verdicts(spark: SparkSession, data_dir: str, *failures: str) -> DataFrame:
+    """The verdict on every upload, whatever its size, where only these failures count against `passed`."""
+    verdicts = merge_verdicts(inspect_parts(read_uploads(spark, data_dir)), min_bytes=0)
+    return verdicts.withColumn("passed", ~F.col("first_failure").isin(*failures).eqNullSafe(True))
 
 
 def _sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of a folder, only the expected files are looked up, and none is opened."""
     if folder := uploads_folder(spark, data_dir):
         return measure_expected_files(read_table(spark, data_dir, "expected_snapshots"), folder)
-    return _files(spark, data_dir).select("object_key", file_size().alias("size_bytes"))
+    return read_table(spark, data_dir, "snapshot_files").select("object_key", file_size().alias("size_bytes"))
 
 
 @query
@@ -39,21 +41,21 @@ def check_min_size(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def check_json_parses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every stored file whether it is UTF-8 and JSON."""
-    return decode_files(_files(spark, data_dir)).select("object_key", file_checks()["not_json"].alias("passed"))
+    return _verdicts(spark, data_dir, "not_json").select("object_key", "passed")
 
 
 @query
 def check_nonempty_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every stored file whether it is an array with at least one element, and of how many."""
-    records = F.array_size("elements").cast("long").alias("records")
-    passed = file_checks()["not_a_list"].alias("passed")
-    return decode_files(_files(spark, data_dir)).select("object_key", records, passed)
+    is_empty_list = (F.col("first_failure") == "not_a_list") & (F.col("records") == 0)
+    records = F.when(F.col("passed") | is_empty_list, F.col("records")).alias("records")
+    return _verdicts(spark, data_dir, "not_json", "not_a_list").select("object_key", records, "passed")
 
 
 @query
 def check_first_record_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every stored file whether its first element is an object with the player id."""
-    return decode_files(_files(spark, data_dir)).select("object_key", file_checks()["no_puuid"].alias("passed"))
+    return _verdicts(spark, data_dir, "not_json", "not_a_list", "no_puuid").select("object_key", "passed")
 
 
 @query

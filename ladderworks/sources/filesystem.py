@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -46,12 +46,13 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of everything directly in a folder; none if the folder is absent."""
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names directly in a folder that match a glob pattern; none if the folder is absent."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [status.getPath().getName() for status in filesystem.listStatus(location, matching)]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

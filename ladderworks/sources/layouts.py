@@ -86,5 +86,5 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
 
 
 def _require_unused(spark: SparkSession, path: str) -> None:
-    if any(not name.startswith(("_", ".")) for name in filesystem.child_names(spark, path)):
+    if filesystem.child_names(spark, path, "[!_.]*"):
         raise FileExistsError(f"{path} holds a table in another layout. Load into a data folder without it.")

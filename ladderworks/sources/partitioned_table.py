@@ -92,7 +92,10 @@ class PartitionedTable:
         return partitions
 
     def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """Make `rows` all that these partitions hold, in every file of the table. Call `finish` before reading them."""
+        """Make `rows` all that these partitions hold, leaving no staged copy of what they held before.
+
+        If `rows` come from the table itself, `finish` any stopped write before reading them.
+        """
         number = self.finish() + 1
         self._stage(rows, "incoming")
         if filesystem.exists(self.spark, f"{self.path}/_staged/carried"):
@@ -141,8 +144,8 @@ class PartitionedTable:
         return f"{self.path}/{self.partitioning.name}={partition}"
 
     def _folders(self) -> list[str]:
-        names = (name.partition("=") for name in filesystem.child_names(self.spark, self.path))
-        return [partition for name, _, partition in names if name == self.partitioning.name]
+        prefix = f"{self.partitioning.name}="
+        return [name.removeprefix(prefix) for name in filesystem.child_names(self.spark, self.path, f"{prefix}*")]
 
     def _unfinished(self) -> _Write:
         begun = self._note("begun")
