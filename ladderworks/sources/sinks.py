@@ -2,8 +2,9 @@
 
 import logging
 import sys
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ladderworks.functions.documents import KEEP_NULLS
@@ -32,9 +33,12 @@ def replace_days(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def replace_csv(report: DataFrame, path: str) -> DataFrame:
-    """Write one CSV file with a header. One file means one task, so this is for aggregates only."""
-    report.repartition(1).write.options(**_CSV).csv(
+def replace_csv(report: DataFrame, path: str, is_stored: bool = False) -> DataFrame:
+    """Write one CSV file with a header. One file means one task, so this is for aggregates only.
+
+    A shuffle keeps the work before the write out of that task. A report that `is_stored` already needs none.
+    """
+    (report.coalesce(1) if is_stored else report.repartition(1)).write.options(**_CSV).csv(
         path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     # The reader takes "" for null unless null is given some other spelling.
@@ -61,9 +65,9 @@ def write_problems(problems: DataFrame, path: str, kind: str, subject: str) -> D
     return written
 
 
-def print_preview(title: str, report: DataFrame, with_schema: bool = False) -> None:
-    """Print a report's first rows to standard error, which leaves standard output to the calling program."""
-    cells = [report.columns, *([str(value) for value in row] for row in report.take(PREVIEW_ROWS))]
+def print_preview(title: str, report: DataFrame, first: Sequence[Row], with_schema: bool = False) -> None:
+    """Print a report's columns of its `first` rows to standard error, leaving standard output to the caller."""
+    cells = [report.columns, *([str(row[name]) for name in report.columns] for row in first)]
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in cells]
     print(title, *([report.schema.treeString()] if with_schema else []), *lines, sep="\n", file=sys.stderr)
