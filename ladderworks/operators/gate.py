@@ -112,13 +112,13 @@ def merge_verdicts(
     """Each snapshot's `first_failure`, the `failed_path` that is to blame, `size_bytes`, `records` and `measures`.
 
     Every part must be a JSON array or blank. Together they must have the minimum size, counted as one array, and
-    an element. Only the first element, in the order of `part`, needs the player key. A lone object is no list,
+    an element. Only the first element, by path and position, needs the player key. A lone object is no list,
     unless its file is named as JSON Lines. All of this is sums and minima, so parts are merged where they are read.
     """
     flaw, records = F.col("flaw"), F.col("records")
 
     def first_part(condition: Column, *fields: Column) -> Column:
-        return F.min(F.when(condition, F.struct("part", *fields)))
+        return F.min(F.when(condition, F.struct(_with_padded_numbers(F.col("part.path")), "part", *fields)))
 
     # Joined to the others, a part trades its two brackets for a comma, or for nothing if it is empty.
     spared = F.when(records == 0, 2).when(F.col("size_bytes").isNotNull() & ~flaw.eqNullSafe("blank"), 1)
@@ -217,3 +217,8 @@ def classify_lines(lines: DataFrame, key: str = PLAYER_KEY) -> DataFrame:
     )
     records = parsed.withColumns({"line_class": line_class, "_record": document.try_cast(untyped(PLAYER))})
     return records.withColumns(typed_fields(F.col("_record"), PLAYER)).drop("_document", "_record")
+
+
+def _with_padded_numbers(path: Column) -> Column:
+    """A path in a form in which `part-2` sorts before `part-10`."""
+    return F.regexp_replace(F.regexp_replace(path, r"\d+", "0" * 12 + "$0"), r"0*(\d{12,})", "$1")

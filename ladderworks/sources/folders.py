@@ -1,7 +1,7 @@
 """Folders of JSON snapshot files, read as the parts that `json_parts` describes.
 
 A file's `object_key` is its path below the folder. It holds one JSON document, or JSON Lines if it is named so
-or its first line is a whole object. It may be compressed, and is then read by one task unless Spark can split it.
+or its first line is a whole value other than an array. A compressed file is read by one task unless Spark can split it.
 
 Where nobody says which snapshots to expect, Spark lists and scans the whole folder. Where the keys are known,
 the executors look them up instead. That goes through Arrow's file systems, as Spark's serve only its own scans.

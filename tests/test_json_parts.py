@@ -131,11 +131,11 @@ def test_any_split_over_files_gets_the_verdict_of_the_whole(spark, tmp_path):
         expected.append((key, *verdict_on(compact(elements).encode())))
         cuts = sorted(draw.choices(range(len(elements) + 1), k=draw.randrange(7)))
         for number, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(elements)])):
-            some, name = elements[start:end], f"{key}/{number}"
+            some, name = elements[start:end], f"{key}/part-{number + 8}"
             lines = "\n".join(map(compact, some)) + draw.choice(["", "\n"]) * (len(compact(elements)) > 20)
             ways = [(f"{name}.json", compact(some)), *[(f"{name}.json", "")] * (not some)]
             ways += [(f"{name}.jsonl", lines)] * (len(compact(elements)) > 20)
-            ways += [(f"{name}.json", lines)] * (len(elements) > 2 and all(isinstance(each, dict) for each in some))
+            ways += [(f"{name}.json", lines)] * (len(elements) > 2 and not lines.startswith("["))
             files.update([draw.choice(ways)])
     named = keys(spark, [key for key, *_ in expected])
     verdicts = check_snapshots(named, read_expected_files(named, write_files(tmp_path, files), range_bytes=40))
