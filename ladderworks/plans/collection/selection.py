@@ -18,7 +18,7 @@ from ladderworks.operators.entries import (
 from ladderworks.operators.ranking import number_by_position
 from ladderworks.rules import CAPS
 from ladderworks.schemas import ENTRY_KEY, SNAPSHOT_KEY
-from ladderworks.sources.layouts import directory_buckets
+from ladderworks.sources.layouts import directory_buckets, read_directory
 from ladderworks.sources.tables import read_table
 
 _LEAGUE_KEY = [*SNAPSHOT_KEY, "league"]
@@ -101,8 +101,9 @@ def cap_league(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def enrich_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build player records for whole ladders, with names from the stored directory."""
-    entries, accounts = (read_table(spark, data_dir, name) for name in ("ladder_entries", "accounts"))
-    return directory_records(entries, accounts, directory_buckets(spark, data_dir))
+    buckets = directory_buckets(spark, data_dir)
+    accounts = read_directory(spark, data_dir, buckets) if buckets else read_table(spark, data_dir, "accounts")
+    return directory_records(read_table(spark, data_dir, "ladder_entries"), accounts, buckets)
 
 
 @query

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from ladderworks.schemas import TABLES
 from ladderworks.session import SETTINGS, prefer
 from ladderworks.sources import filesystem
-from ladderworks.sources.layouts import COLLECTION_DAY, directory_buckets, read_directory
+from ladderworks.sources.layouts import COLLECTION_DAY
 
 BATCH_BYTES_SETTING = "spark.ladderworks.stream.maxBytesPerTrigger"
 
@@ -15,10 +15,8 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table under its declared schema. Every job starts here, so this also puts `SETTINGS` in place."""
-    prefer(spark, SETTINGS)
-    if name == "accounts" and (buckets := directory_buckets(spark, data_dir)):
-        return read_directory(spark, data_dir, buckets)
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet").drop(COLLECTION_DAY.name)
+    reader = prefer(spark, SETTINGS).read.schema(TABLES[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet").drop(COLLECTION_DAY.name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
