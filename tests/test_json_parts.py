@@ -1,5 +1,6 @@
 """JSON cut into ranges, splits and files against Python's parser on the whole. All damaged contents are made up."""
 
+import bz2
 import gzip
 import json
 import random
@@ -7,6 +8,7 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -145,8 +147,9 @@ def test_any_split_over_files_gets_the_verdict_of_the_whole(spark, tmp_path):
 @pytest.mark.parametrize("is_expected", [False, True])
 def test_compressed_files_and_lines_keep_their_positions(spark, tmp_path, is_expected):
     players = [record(str(n)) for n in range(40)]
-    lines = "\n".join(map(json.dumps, players)).encode()
-    files = {"a.json.gz": gzip.compress(json.dumps(players).encode()), "b.jsonl.gz": gzip.compress(lines), "c": lines}
+    array, lines = json.dumps(players).encode(), "\n".join(map(json.dumps, players)).encode()
+    files = {"a.json.gz": gzip.compress(array), "b.jsonl.gz": gzip.compress(lines), "c": lines}
+    files |= {"d.json.bz2": bz2.compress(array), "e.json.zst": pa.compress(array, "zstd", asbytes=True)}
     folder = write_files(tmp_path, files)
     if is_expected:
         parts = read_expected_files(keys(spark, files), folder, range_bytes=300, split_bytes=700)
