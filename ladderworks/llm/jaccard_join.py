@@ -10,6 +10,9 @@ A family of near copies that is too large for one cell is first compared with on
 is a metric, so those close enough to the pivot, its core, are known to belong together and need no tiles
 among themselves. Nothing is capped: what lies outside the core is verified in full, over many tasks.
 
+Pages of one template crowd the same buckets without being similar enough. A set in such a crowd is aloof if too
+many of its n-grams are in no other set of any crowd. Two aloof sets cannot be linked, so they need no tiles either.
+
 Every link that is reported is true. One at the very threshold is found with at least the chance `recall`,
 and closer ones more surely still.
 """
@@ -26,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderworks.llm.arrays import as_lists, bytes_of
 from ladderworks.llm.frames import IDENTITY, attach, batch_column, identity, map_batches, same, save_step, sieve
 from ladderworks.llm.minhash import Banding, jaccard_matrix, ngram_sets
 from ladderworks.operators.components import connected_components
@@ -33,7 +37,7 @@ from ladderworks.operators.components import connected_components
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """What counts as similar, how surely it is found, and how much one cell holds on average."""
+    """What counts as similar, how surely it is found, what a cell holds on average, and how large a crowd is."""
 
     ngram: int = 5
     threshold: float = 0.8
@@ -41,6 +45,7 @@ class JoinSettings:
     max_hashes: int = 256
     cell_nodes: int = 512
     cell_ngrams: int = 2**18
+    crowd_nodes: int = 64
 
 
 class SimilarPairs(NamedTuple):
@@ -74,7 +79,11 @@ def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
 
 
 def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> SimilarPairs:
-    """The links themselves, between the lowest ids of rows with the same set, and which rows those stand for."""
+    """The links themselves, between the lowest ids of rows with the same set, and which rows those stand for.
+
+    Null, blank, long and repeated rows count as in `similarity_classes`. A column called `representative` is
+    replaced, and an empty table gives no rows of either kind.
+    """
     members, nodes = _nodes(docs, settings)
     entries, followers = _candidates(nodes, settings)
     tiles = _tiles(entries, _cells(docs, followers, settings, core_similarity=math.inf))
@@ -130,11 +139,12 @@ def _candidates(nodes: DataFrame, settings: JoinSettings) -> tuple[DataFrame, Da
     nodes = nodes.withColumn("rank", F.xxhash64("digest"))
     entries = nodes.select("node", "rank", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min("rank").alias("leader"))
-    buckets = save_step(buckets.where(F.col("nodes") > 1).drop("nodes"), "buckets")
+    in_crowd = (F.col("nodes") >= settings.crowd_nodes).alias("in_crowd")
+    buckets = save_step(buckets.where(F.col("nodes") > 1).select("bucket", "leader", in_crowd), "buckets")
     entries = save_step(entries.drop("rank").join(buckets, "bucket"), "candidates")
 
     # Ranks are random, so nearly all nodes of a crowded bucket or a group of near copies follow one leader.
-    leaders = entries.groupBy("node").agg(F.min("leader").alias("leader"))
+    leaders = entries.groupBy("node").agg(F.min("leader").alias("leader"), F.max("in_crowd").alias("in_crowd"))
     followers = save_step(nodes.drop("buckets", "digest").join(leaders, "node"), "followers")
     crowding = F.count("*") / settings.cell_nodes
     families = followers.groupBy("leader").agg(
@@ -154,22 +164,46 @@ def _cells(docs: DataFrame, followers: DataFrame, settings: JoinSettings, core_s
     texts = attach(suspects, identity(), followers, "inner").dropDuplicates(["node"])
     sets = save_step(texts.withColumn("grams", batch_column(texts, packed_sets, "binary", "text")).drop("text"), "sets")
 
+    aloof = save_step(_aloof_nodes(sets.where("in_crowd"), settings.threshold), "aloof")
     crowded = followers.where("is_crowded").select(F.col("leader").alias("rank")).distinct()
     pivots = sets.join(crowded, "rank").select("rank", "node", "grams").dropDuplicates(["rank"])
     sets = attach(sets, same("leader"), save_step(pivots.toDF("leader", "pivot", "pivot_grams"), "pivots"))
     similarity = batch_column(sets, _similarities, "double", "grams", "pivot_grams")
     sets = sets.withColumn("pivot", F.when(similarity >= core_similarity, F.col("pivot")))
-    cell = F.xxhash64("leader", F.isnull("pivot"), F.pmod("rank", "parts")).alias("cell")
-    cells = sets.groupBy(cell, "pivot").agg(F.collect_list(F.struct("node", "copies", "grams")).alias("sets"))
-    return save_step(cells.select(F.coalesce("pivot", "cell").alias("block"), "pivot", "sets"), "cells")
+    sets = attach(sets.drop("pivot_grams"), same("node"), aloof)
+    sets = sets.withColumn("is_aloof", F.isnull("pivot") & F.isnotnull("own"))
+    cell = F.xxhash64("leader", F.isnull("pivot"), "is_aloof", F.pmod("rank", "parts")).alias("cell")
+    members = F.collect_list(F.struct("node", "copies", "grams")).alias("sets")
+    cells = sets.groupBy(cell, "pivot", "is_aloof").agg(members)
+    return save_step(cells.select(F.coalesce("pivot", "cell").alias("block"), "pivot", "is_aloof", "sets"), "cells")
+
+
+def _aloof_nodes(crowd: DataFrame, threshold: float) -> DataFrame:
+    """Those of the sets that can be linked with no other such set, with the number of their `own` n-grams.
+
+    A link needs an overlap of t / (1 + t) times the sum of both sizes. So at least one of its two sets shares
+    2t / (1 + t) of its n-grams, and has no more than (1 - t) / (1 + t) of them to itself.
+    """
+
+    def unpacked(sets: pa.Array) -> pa.Array:
+        bounds, data = bytes_of(sets)
+        return as_lists(bounds // 8, np.frombuffer(data.tobytes(), np.int64))
+
+    grams = crowd.select("node", F.explode(batch_column(crowd, unpacked, "array<long>", "grams", once=True)))
+    holders = grams.toDF("node", "gram").groupBy("gram").agg(F.count("*").alias("sets"), F.min("node").alias("node"))
+    owners = holders.where(F.col("sets") == 1).groupBy("node").agg(F.count("*").alias("own"))
+    most_own = (1 - threshold) / (1 + threshold) + 1e-9
+    return owners.join(crowd.select("node", "size"), "node").where(F.col("own") > most_own * F.col("size")).drop("size")
 
 
 def _tiles(entries: DataFrame, cells: DataFrame) -> DataFrame:
     """The sets of two cells, `left` and `right`, whose blocks share a bucket. `right` is null within a cell."""
-    seats = cells.select(F.explode("sets.node").alias("node"), "block")
-    visits = save_step(entries.join(seats, "node").select("bucket", "block").distinct(), "visits")
-    meetings = visits.toDF("bucket", "first").join(visits.toDF("bucket", "second"), "bucket")
-    meetings = meetings.where(F.col("first") <= F.col("second")).select("first", "second").distinct()
+    seats = cells.select(F.explode("sets.node").alias("node"), "block", "is_aloof")
+    visits = save_step(entries.join(seats, "node").select("bucket", "block", "is_aloof").distinct(), "visits")
+    callers = visits.where(~F.col("is_aloof")).select("bucket", F.col("block").alias("first"))
+    meetings = callers.join(visits.withColumnRenamed("block", "second"), "bucket")
+    is_once = F.col("is_aloof") | (F.col("first") <= F.col("second"))
+    meetings, cells = meetings.where(is_once).select("first", "second").distinct(), cells.drop("is_aloof")
 
     are_apart = F.col("first") != F.col("second")
     tiles = attach(meetings, {"block": F.col("first")}, cells.withColumnRenamed("sets", "left"), "inner")

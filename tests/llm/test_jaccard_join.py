@@ -60,10 +60,23 @@ def rows():
     return [*enumerate(texts), (1, texts[1]), (2, prose(50, 9)), (None, prose(50, 10)), (500, prose(50, 10))]
 
 
-@pytest.mark.parametrize("cell_nodes", [8, 512])
-def test_classes_and_link_counts_equal_those_of_all_pairs(spark, rows, cell_nodes):
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of tiles of each join that a test makes."""
+    make_tiles, counts = jaccard_join._tiles, []
+
+    def counted_tiles(*tables):
+        counts.append(make_tiles(*tables).count())
+        return make_tiles(*tables)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    return counts
+
+
+@pytest.mark.parametrize("settings", [JoinSettings(cell_nodes=8, crowd_nodes=3), JoinSettings()])
+def test_classes_and_link_counts_equal_those_of_all_pairs(spark, rows, settings):
     docs = with_clashes(documents(spark, rows), "class_id", "digest", "cell")
-    result = similarity_classes(docs, JoinSettings(cell_nodes=cell_nodes))
+    result = similarity_classes(docs, settings)
     assert_same_rows(result.select(*RESULT).collect(), by_all_pairs(rows))
     assert_untouched(result)
 
@@ -87,20 +100,24 @@ def test_a_crowded_family_keeps_one_row_of_each_class(spark, rows):
     assert {row.doc_id for row in kept} == {class_id for _, class_id, *_ in by_all_pairs(rows[:-4])}
 
 
-def test_very_near_copies_are_counted_without_comparing_their_pairs(spark, monkeypatch):
-    make_tiles, tiles = jaccard_join._tiles, []
-
-    def counted_tiles(*tables):
-        tiles.append(make_tiles(*tables).count())
-        return make_tiles(*tables)
-
-    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+def test_very_near_copies_are_counted_without_comparing_their_pairs(spark, tiles):
     rows = [(n, f"{prose(200, 1)} visitor{n}") for n in range(600)]
     result = similarity_classes(documents(spark, rows), JoinSettings(cell_nodes=20))
     assert_same_rows(result.select(*RESULT).collect(), [(n, 0, 599, 600) for n in range(600)])
     assert tiles == [0]
 
 
+def test_pages_of_one_template_are_compared_only_with_those_that_can_be_linked(spark, tiles):
+    template = prose(170, 1)
+    rows = [(n, " ".join([template, *(f"page{n}word{place}" for place in range(30))])) for n in range(400)]
+    rows += [(400, f"{rows[0][1]} more")]
+    result = similarity_classes(documents(spark, rows), JoinSettings(cell_nodes=10))
+    expected = [(0, 0, 1, 2), (400, 0, 1, 2), *((n, n, 0, 1) for n in range(1, 400))]
+    assert_same_rows(result.select(*RESULT).collect(), expected)
+    # Only the pivot and the linked pair meet the 41 cells, which would make 861 tiles among themselves.
+    assert tiles[0] <= 3 * (41 + 3)
+
+
 def test_the_given_documents_fall_into_the_classes_of_all_pairs(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
     assert_same_rows(near_copies(spark, small_dir).collect(), by_all_pairs(rows))
@@ -108,6 +125,7 @@ def test_the_given_documents_fall_into_the_classes_of_all_pairs(spark, small_dir
 
 def test_an_empty_table_gives_no_rows(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
+    assert [table.collect() for table in similar_pairs(documents(spark, []))] == [[], []]
 
 
 def test_bands_meet_as_often_as_the_formula_says():
