@@ -32,7 +32,8 @@ def newest(rows: DataFrame, value: Column | str = "snapshot_date") -> Column:
 
 def on_newest_local_day(rows: DataFrame, timestamp: str, zone: str = SCHEDULE_ZONE) -> DataFrame:
     """The rows whose UTC `timestamp` falls on the table's newest calendar day in `zone`."""
-    return rows.where(F.col(timestamp) >= newest(rows, day_start(local_date(timestamp, zone), zone)))
+    latest = rows.select(F.max(timestamp).alias(timestamp))
+    return rows.where(F.col(timestamp) >= latest.select(day_start(local_date(timestamp, zone), zone)).scalar())
 
 
 def on_newest_day(rows: DataFrame) -> DataFrame:
