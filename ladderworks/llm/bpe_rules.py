@@ -1,15 +1,16 @@
 """What a byte-level BPE file of the tokenizers library prescribes: its words, their merges, and each id's bytes."""
 
 import json
-import re
 from heapq import heapify, heappop, heappush
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import pre_tokenizers
 
-from ladderworks.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, interleaved
+from ladderworks.llm.added_tokens import TextCutter, word_of
+from ladderworks.llm.arrays import as_binaries, as_lists, bounds_of, bytes_of, interleaved, list_bounds
 from ladderworks.llm.byte_bpe import byte_table
 
 # The endings that the byte-level split pattern keeps with an apostrophe before them.
@@ -24,18 +25,14 @@ _SHORT_WORD_BYTES = 32
 def check_definition(definition: dict) -> None:
     """Raise unless a tokenizer file asks only for what these rules do."""
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
-    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    flags = ("single_word", "lstrip", "rstrip")
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     added = definition.get("added_tokens") or []
     demands = {
         "a plain BPE model": model.get("type") == "BPE" and not any(map(model.get, extras)),
         "a token for every byte": all(character in model["vocab"] for character in byte_table().values()),
-        "no normalizer": not definition.get("normalizer"),
         "the byte-level split pattern": splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True),
-        "no prefix space": not splitter.get("add_prefix_space"),
         "the byte-level decoder": (definition.get("decoder") or {}).get("type") == "ByteLevel",
-        "added tokens that match as they are spelled": not any(token[flag] for token in added for flag in flags),
-        "added tokens that are matched in one pass": len({token["normalized"] for token in added}) < 2,
+        "added tokens that also match inside words": not any(token["single_word"] for token in added),
     }
     if unmet := [demand for demand, is_met in demands.items() if not is_met]:
         raise ValueError(f"The tokenizer must have {' and '.join(unmet)}.")
@@ -58,51 +55,44 @@ class BpeRules:
         self._results[self._pair_ranks] = results
         self._byte_pair_ranks = self._ranks(np.array(self._byte_ids)[:, None], np.array(self._byte_ids))
 
-        added = {token["content"]: token["id"] for token in parsed.get("added_tokens") or []}
-        self._added = {content.encode(): number for content, number in added.items()}
-        self._added_pattern = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
-
         bytes_for = {character: byte for byte, character in table.items()}
+        added = parsed.get("added_tokens") or []
         spelled = {
             number: bytes(map(bytes_for.get, token)) if bytes_for.keys() >= set(token) else token.encode()
-            for token, number in (*vocabulary.items(), *added.items())
+            for token, number in (*vocabulary.items(), *((token["content"], token["id"]) for token in added))
         }
         self._tokens = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.binary())
+
+        # The words that are one id without any merge.
+        self._whole = {word_of(token): token["id"] for token in added}
+        if parsed["model"].get("ignore_merges"):
+            self._whole |= {spelled[number]: number for number in vocabulary.values()}
+        self._whole_words = pa.array(self._whole, pa.binary())
+        self._cutter = TextCutter(parsed)
         self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
 
     def words(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The bounds between texts without nulls, and the bytes of their added tokens and matches of the pattern."""
-        strings = texts.to_pylist()
-        bounds = bounds_of(list(map(len, strings)))
-        points = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
-        added = [
-            (start + match.start(), start + match.end())
-            for start, text in zip(bounds.tolist(), strings)
-            for match in self._added_pattern.finditer(text)
-        ]
-        is_edge = np.zeros(len(points) + 1, bool)
-        is_edge[bounds] = is_edge[np.array(added, int)] = True
-        starts = _word_starts(points, self._kinds_of(points), is_edge)
-        for start, end in added:
-            starts[start + 1 : end] = False
-
-        data = bytes_of(texts)[1]
-        is_cut = np.append(data & 0xC0 != 0x80, True)
-        is_cut[is_cut.copy()] = starts
-        return np.searchsorted(np.flatnonzero(starts), bounds), as_binaries(np.flatnonzero(is_cut), data)
+        cut = list(map(self._cutter.cut, texts.to_pylist()))
+        pieces = list(chain.from_iterable(cut))
+        is_added = np.array([isinstance(piece, bytes) for piece in pieces], bool)
+        words = self._matches(list(compress(pieces, ~is_added)))
+        if is_added.any():
+            words = interleaved(is_added, pa.array([[word] for word in compress(pieces, is_added)], words.type), words)
+        return list_bounds(words)[bounds_of(list(map(len, cut)))], words.flatten()
 
     def merge_all(self, words: pa.Array) -> pa.ListArray:
         """What `merge` gives for each of many words, none of them empty."""
-        is_added = pc.is_in(words, pa.array(self._added, pa.binary())).to_numpy(zero_copy_only=False)
-        is_alone = is_added | (pc.binary_length(words).to_numpy() > _SHORT_WORD_BYTES)
+        is_whole = pc.is_in(words, self._whole_words).to_numpy(zero_copy_only=False)
+        is_alone = is_whole | (pc.binary_length(words).to_numpy() > _SHORT_WORD_BYTES)
         together = self._merge_together(words.filter(~is_alone))
         alone = pa.array(list(map(self.merge, words.filter(is_alone).to_pylist())), together.type)
         return interleaved(is_alone, alone, together)
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word: of the neighbours that merge, always those of the lowest rank, and then the first."""
-        if word in self._added:
-            return [self._added[word]]
+        if word in self._whole:
+            return [self._whole[word]]
         merges = self._merges
         # None stands after the last id, where it also serves as the one before the first, and for merged ones.
         ids = [*map(self._byte_ids.__getitem__, word), None]
@@ -129,6 +119,17 @@ class BpeRules:
         joined = as_binaries(token_bounds[bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())], data)
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _matches(self, stretches: list[str]) -> pa.ListArray:
+        """The bytes of the split pattern's matches in each stretch of text."""
+        bounds, joined = bounds_of(list(map(len, stretches))), "".join(stretches)
+        points, data = np.frombuffer(joined.encode("utf-32-le"), np.uint32), np.frombuffer(joined.encode(), np.uint8)
+        is_edge = np.zeros(len(points) + 1, bool)
+        is_edge[bounds] = True
+        starts = _word_starts(points, self._kinds_of(points), is_edge)
+        is_cut = np.append(data & 0xC0 != 0x80, True)
+        is_cut[is_cut.copy()] = starts
+        return as_lists(np.searchsorted(np.flatnonzero(starts), bounds), as_binaries(np.flatnonzero(is_cut), data))
+
     def _merge_together(self, words: pa.Array) -> pa.ListArray:
         """`ranks` holds the rank of each id's merge with the next one of its word."""
         bounds, data = bytes_of(words)

@@ -50,7 +50,8 @@ class LexiconBpe:
 
         The lexicon holds at most `words` words of at most `word_bytes` each, which bounds what the driver
         compiles. Of equally frequent words, all are taken or none. An empty table gives an empty lexicon.
-        A file that asks for more than plain byte-level BPE is refused with a ValueError.
+        The file's normalizer, prefix space and added tokens are followed. One that asks for another model or
+        split pattern is refused with a ValueError.
         """
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         check_definition(json.loads(definition))
@@ -62,6 +63,24 @@ class LexiconBpe:
         entries = zip(*chosen.select("word", ids).toArrow().to_pydict().values())
         return cls(definition, _hand_out(docs.sparkSession, compile_transducer(entries)))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write tokenizer and lexicon to a new folder, so that later jobs encode without counting any words."""
+        if filesystem.exists(spark, folder):
+            raise FileExistsError(f"{folder} exists already.")
+        compiled = filesystem.read_bytes(spark, _shared_path(spark, self.lexicon))
+        filesystem.write_bytes(spark, f"{folder}/tokenizer.json", self.definition.encode())
+        filesystem.write_bytes(spark, f"{folder}/{self.lexicon}", compiled)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LexiconBpe":
+        """What `save` has written. A lexicon is named by its digest, so one that is absent or damaged is refused."""
+        for name in filesystem.child_names(spark, folder, "lexicon-*.fst"):
+            compiled = filesystem.read_bytes(spark, f"{folder}/{name}")
+            if _name_of(compiled) == name:
+                definition = filesystem.read_bytes(spark, f"{folder}/tokenizer.json").decode()
+                return cls(definition, _hand_out(spark, compiled))
+        raise FileNotFoundError(f"{folder} holds no whole lexicon.")
+
     def encode(self, docs: DataFrame) -> DataFrame:
         """Every row with the `ids` of its `text`, in place of any column of that name.
 
@@ -123,14 +142,22 @@ def _highest_count_left_out(counts: DataFrame, words: int) -> int:
 
 def _hand_out(spark: SparkSession, compiled: bytes) -> str:
     """Write a lexicon to the shared folder under the name of its contents, and have executors fetch it from there."""
-    name = f"lexicon-{sha256(compiled).hexdigest()[:32]}.fst"
-    path = f"{shared_folder(spark)}/ladderworks/{spark.sparkContext.applicationId}/{name}"
+    name = _name_of(compiled)
+    path = _shared_path(spark, name)
     if not filesystem.exists(spark, path):
         filesystem.write_bytes(spark, path, compiled)
         spark.sparkContext.addFile(path)
     return name
 
 
+def _name_of(compiled: bytes) -> str:
+    return f"lexicon-{sha256(compiled).hexdigest()[:32]}.fst"
+
+
+def _shared_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/ladderworks/{spark.sparkContext.applicationId}/{name}"
+
+
 @lru_cache(maxsize=1)
 def _rules(definition: str) -> BpeRules:
     return BpeRules(definition)

@@ -12,13 +12,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import SparkFiles
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from ladderworks.llm.bpe_rules import BpeRules
 from ladderworks.llm.frames import tokenizer_path
 from ladderworks.llm.lexicon_bpe import Encoder, LexiconBpe
 from ladderworks.llm.queries import LEXICON_TOKENIZER, PACKING_TOKENIZER, lexicon_tokens
 from ladderworks.llm.transducer import Transducer, compile_transducer
+from ladderworks.sources import filesystem
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, frame, prose, with_clashes
 
@@ -94,6 +95,41 @@ def test_added_tokens_and_merges_as_strings_are_followed(file, mapped):
     assert ids.to_pylist() == [ids_of(library, text)] and rules.decode(ids).to_pylist() == [text]
 
 
+@pytest.mark.parametrize("prefix_space", [False, True])
+@pytest.mark.parametrize("steps", [[], [normalizers.NFC()], [normalizers.NFKC(), normalizers.Lowercase()]])
+def test_normalizers_prefix_spaces_and_stripping_tokens_are_followed(file, mapped, steps, prefix_space):
+    library = Tokenizer.from_file(file)
+    library.normalizer = normalizers.Sequence(steps)
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=prefix_space)
+    library.add_special_tokens([AddedToken("<mask>", lstrip=True), AddedToken("<r>", rstrip=True), "qq", " zz"])
+    library.add_tokens([AddedToken("E\u0301x", normalized=True), AddedToken("   ", normalized=True)])
+    encoder, draw = Encoder(BpeRules(library.to_str()), mapped([])), random.Random(1)
+    parts = [*AWKWARD, "<mask>", "<r>", "qq", "QQ", "zz", "E\u0301", "É", "é", "x", "ﬁ", "  ", "\u3000"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
+def test_a_word_of_the_vocabulary_is_not_merged_if_the_file_says_so(file, mapped):
+    definition = json.loads(Path(file).read_text(encoding="utf-8"))
+    definition["model"] |= {"ignore_merges": True, "merges": definition["model"]["merges"][:300]}
+    library, text = Tokenizer.from_str(json.dumps(definition)), "unheardofness between friends<|endoftext|>"
+    ids = Encoder(BpeRules(json.dumps(definition)), mapped([])).encode(pa.array([text]))
+    assert ids.to_pylist() == [ids_of(library, text)] and library.token_to_id("Ġfriends") in ids[0].as_py()
+
+
+def test_a_saved_lexicon_encodes_other_texts_unless_it_is_damaged(spark, file, library, output):
+    bpe = LexiconBpe.compile(documents(spark, [(1, " often often")]), file)
+    bpe.save(spark, output)
+    with pytest.raises(FileExistsError):
+        bpe.save(spark, output)
+    loaded = LexiconBpe.load(spark, output)
+    assert loaded == bpe
+    assert loaded.encode(documents(spark, [(2, "not often")])).first().ids == ids_of(library, "not often")
+    filesystem.write_bytes(spark, f"{output}/{bpe.lexicon}", b"Made-up damage.")
+    with pytest.raises(FileNotFoundError):
+        LexiconBpe.load(spark, output)
+
+
 def test_any_ids_are_decoded_as_the_library_does(spark, file, library):
     draw = random.Random(1)
     lists = [[draw.randrange(draw.choice([256, 256, 50_300])) for _ in range(draw.randrange(9))] for _ in range(2000)]
@@ -115,7 +151,7 @@ def test_an_empty_table_gives_no_rows(spark, file):
 
 
 def test_a_tokenizer_of_another_kind_is_refused(spark):
-    with pytest.raises(ValueError, match="no normalizer"):
+    with pytest.raises(ValueError, match="a plain BPE model.*the byte-level split pattern"):
         LexiconBpe.compile(documents(spark, []), tokenizer_path(PACKING_TOKENIZER))
 
 
