@@ -60,14 +60,36 @@ def cluster_vectors(
     """
     if k < 1 or dimensions < 1:
         raise ValueError("Clustering needs at least one centroid and one dimension.")
-    # Behind a generator, a computed vector is not computed again for each condition of the filter.
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.explode(F.array(F.col("vector").cast("array<long>"))))
-    is_whole = (F.array_size("vector") == dimensions) & F.forall("vector", lambda x: x.isNotNull())
-    vectors = save_step(vectors.toDF("vec_id", "vector").where(is_whole), "vectors")
+    vectors = _whole_vectors(vectors, dimensions)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     seeds = vectors.orderBy(draw.asc_nulls_last(), "vector").take(k)
     centroids = np.array([row.vector for row in seeds], np.int64).reshape(-1, dimensions)
+    return _run_rounds(vectors, centroids, rounds, block_rows)
+
+
+def continue_clustering(
+    vectors: DataFrame, clusters: DataFrame, rounds: int = 0, block_rows: int = BLOCK_ROWS
+) -> Clustering:
+    """As `cluster_vectors`, but starting from the `clusters` of an earlier result, whose numbers stay.
+
+    Without rounds this only assigns, as for the vectors of a new crawl. Odd rows are treated alike, and for an empty
+    table all clusters stay, without members. Clusters that are not numbered from 0 without gaps are refused.
+    """
+    rows = clusters.select("cluster", "centroid").orderBy("cluster").collect()
+    if not rows or [row.cluster for row in rows] != list(range(len(rows))):
+        raise ValueError("Clustering continues only from all clusters of an earlier result.")
+    centroids = np.array([row.centroid for row in rows], np.int64)
+    return _run_rounds(_whole_vectors(vectors, centroids.shape[1]), centroids, rounds, block_rows)
+
+
+def _whole_vectors(vectors: DataFrame, dimensions: int) -> DataFrame:
+    # Behind a generator, a computed vector is not computed again for each condition of the filter.
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.explode(F.array(F.col("vector").cast("array<long>"))))
+    is_whole = (F.array_size("vector") == dimensions) & F.forall("vector", lambda x: x.isNotNull())
+    return save_step(vectors.toDF("vec_id", "vector").where(is_whole), "vectors")
+
 
+def _run_rounds(vectors: DataFrame, centroids: np.ndarray, rounds: int, block_rows: int) -> Clustering:
     zones = ZoneMap.build(vectors, block_rows)
     for _ in range(rounds):
         centroids, previous = zones.means(centroids), centroids

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ladderworks.llm.clustering import ZoneMap, candidate_centroids, cluster_vectors
+from ladderworks.llm.clustering import ZoneMap, candidate_centroids, cluster_vectors, continue_clustering
 from ladderworks.llm.hilbert import hilbert_keys
 from ladderworks.session import preferring
 from tests.compare import assert_same_rows
@@ -66,6 +66,20 @@ def test_odd_rows_and_fewer_vectors_than_centroids(spark):
         assert_as_by_all_distances(cluster_vectors(table, k, 2, 2), usable, k, 2)
 
 
+def test_a_clustering_goes_on_from_its_clusters_and_takes_new_vectors(spark):
+    draw = random.Random(1)
+    rows = [(n, [draw.randint(-99, 99) for _ in range(2)]) for n in range(200)]
+    result = continue_clustering(vectors(spark, rows), cluster_vectors(vectors(spark, rows), 5, 2, 1).clusters, 1)
+    assert_as_by_all_distances(result, rows, 5, 2)
+
+    distance, cluster = nearest([500, -3], [row.centroid for row in sorted(result.clusters.collect())])
+    assigned = continue_clustering(vectors(spark, [(900, [500, -3]), (901, None), (902, [1])]), result.clusters)
+    assert assigned.members.collect() == [(900, cluster, distance)]
+    assert [row.size for row in continue_clustering(vectors(spark, []), result.clusters).clusters.collect()] == [0] * 5
+    with pytest.raises(ValueError, match="all clusters"):
+        continue_clustering(vectors(spark, rows), result.clusters.where("cluster != 2"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert [table.collect() for table in cluster_vectors(vectors(spark, []), 4, 2, 3)] == [[], []]
 
