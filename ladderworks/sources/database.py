@@ -19,6 +19,9 @@ FILES_ONLY_SETTING = "spark.ladderworks.filesOnly"
 _MAX_CONNECTIONS = 8
 _ATTEMPTS = 3
 
+# The classes of SQLSTATE in which databases report an unknown table: the standard's, and that of older ODBC.
+_ABSENT_STATES = ("42", "S0")
+
 
 @dataclass(frozen=True)
 class DatabaseTable:
@@ -35,8 +38,9 @@ class DatabaseTable:
         """Replace the table's contents, all or nothing, and return them as read back.
 
         Spark's tasks commit one by one, so they fill a staging table, and one transaction then moves its rows in.
-        The table itself stays, with its grants, indexes and views. Only if it is new or its columns change does
-        the staging table take its place, which is all or nothing where DDL is transactional, as in PostgreSQL.
+        The table itself stays, with its grants, indexes and views, and with the order, case and types that its owner
+        gave the columns. Only if it is new or has other columns does the staging table take its place, which is all
+        or nothing where DDL is transactional, as in PostgreSQL.
         """
         rows, written = measuring(rows, count=F.count("*"))
         rows = materialize(rows, "database-rows")
@@ -49,7 +53,7 @@ class DatabaseTable:
             finally:
                 if connection.columns(staging):
                     connection.run(f"DROP TABLE {staging}")
-        return self.read(rows.sparkSession)
+        return self.read(rows.sparkSession).select(*map(F.col, rows.columns))
 
     def _stage(self, connection: "_Connection", rows: DataFrame, staging: str, count: int) -> None:
         """A task that is lost just after its commit runs again and inserts its rows twice, which the count shows."""
@@ -64,9 +68,9 @@ class DatabaseTable:
         live, staged = connection.columns(self.table), connection.columns(staging)
         renaming = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
         with connection.transaction():
-            if live == staged:
+            if live.keys() == staged.keys():
                 connection.run(f"DELETE FROM {self.table}")
-                connection.run(f"INSERT INTO {self.table} SELECT * FROM {staging}")
+                connection.run(f"INSERT INTO {self.table} ({', '.join(map(live.get, staged))}) SELECT * FROM {staging}")
             else:
                 if live:
                     connection.run(f"DROP TABLE {self.table}")
@@ -81,7 +85,8 @@ class _Connection:
     def __init__(self, spark: SparkSession, table: DatabaseTable):
         sql, settings = spark._jvm.org.apache.spark.sql, spark._jvm.PythonUtils.toScalaMap(dict(table.options))
         options = sql.execution.datasources.jdbc.JDBCOptions(table.url, table.table, settings)
-        self._connection = sql.jdbc.JdbcDialects.get(table.url).createConnectionFactory(options).apply(-1)
+        self._dialect = sql.jdbc.JdbcDialects.get(table.url)
+        self._connection = self._dialect.createConnectionFactory(options).apply(-1)
 
     def run(self, sql: str) -> None:
         with closing(self._connection.createStatement()) as statement:
@@ -93,15 +98,18 @@ class _Connection:
             result.next()
             return result.getLong(1)
 
-    def columns(self, table: str) -> list[tuple[str, str]]:
-        """The names and types of a table's columns; none if there is no such table."""
+    def columns(self, table: str) -> dict[str, str]:
+        """A table's columns as SQL spells them, by their names in lower case; none if there is no such table."""
         with closing(self._connection.createStatement()) as statement:
             try:
                 layout = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
-            except Py4JJavaError:
-                return []
-            numbers = range(1, layout.getColumnCount() + 1)
-            return [(layout.getColumnLabel(number), layout.getColumnTypeName(number)) for number in numbers]
+            except Py4JJavaError as error:
+                # A table that is locked or out of reach must not be taken for one that is absent.
+                if not (error.java_exception.getSQLState() or "").startswith(_ABSENT_STATES):
+                    raise
+                return {}
+            names = map(layout.getColumnLabel, range(1, layout.getColumnCount() + 1))
+            return {name.lower(): self._dialect.quoteIdentifier(name) for name in names}
 
     @contextmanager
     def transaction(self) -> Iterator[None]:

@@ -37,6 +37,26 @@ def test_the_table_keeps_its_views(spark, table):
     assert table.replace(spark.range(0)).collect() == []
 
 
+def test_a_table_that_its_owner_has_declared_stays_as_declared(spark):
+    table = embedded_table("figures")
+    administer(spark, table, "CREATE TABLE figures (tier VARCHAR(12), id INT PRIMARY KEY)")
+    administer(spark, table, "CREATE VIEW masters AS SELECT id FROM figures WHERE tier = 'MASTER'")
+    rows = spark.range(2).withColumn("tier", F.lit("MASTER"))
+    assert sorted(table.replace(rows).collect()) == [(0, "MASTER"), (1, "MASTER")]
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.replace(rows.withColumn("id", F.lit(7)))
+    assert sorted(replace(table, table="masters").read(spark).collect()) == [(0,), (1,)]
+
+
+def test_a_locked_table_is_not_taken_for_an_absent_one(spark, table):
+    administer(spark, table, "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '1')")
+    with closing(_Connection(spark, table)) as owner, closing(_Connection(spark, table)) as job:
+        assert job.columns("no_such_table") == job.columns("no_such.schema_either") == {}
+        with owner.transaction(), pytest.raises(Py4JJavaError, match="lock could not be obtained"):
+            owner.run(f"ALTER TABLE {table.table} ADD COLUMN note INT")
+            job.columns(table.table)
+
+
 def test_other_columns_give_a_new_table(spark, table):
     assert table.replace(spark.range(1).withColumn("tier", F.lit("MASTER"))).collect() == [(0, "MASTER")]
 
