@@ -83,11 +83,13 @@ class PartitionedTable:
             partitions = self._overwrite(rows)
             self._take_note("done", _Write(number))
             return partitions
-        partitions = self._stage(rows, "incoming")
+        partitions, staged = self._stage(rows, "incoming"), ["incoming"]
+        if held := set(partitions).intersection(self._folders()):
+            replaced = self._staged(staged).select(*self.keys).distinct()
+            self._stage(join_groups(self.read(held), replaced, self.keys, "left_anti"), "carried")
+            staged.append("carried")
         if partitions:
-            replaced = self._staged(["incoming"]).select(*self.keys).distinct()
-            self._stage(join_groups(self.read(partitions), replaced, self.keys, "left_anti"), "carried")
-            self._take_note("begun", _Write(number, partitions, ["incoming", "carried"]))
+            self._take_note("begun", _Write(number, partitions, staged))
             self.finish()
         return partitions
 
