@@ -5,7 +5,7 @@ account has an ordinary record until somebody else takes over. Both climb fast a
 The result is a list for people to look into, not a verdict.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import query
@@ -36,8 +36,9 @@ def score_climbers(entries: DataFrame, days: int = 7, threshold: float = 3.0) ->
     distances from the median player in standard deviations, as estimated from the quartiles so that the
     suspects do not blur them. `score` is their weighted mean. `suspicion` is set if the score reaches
     `threshold` and either the record, or both climb and winning, reach two thirds of it. It is `boosted` if
-    the record before that week was ordinary, and otherwise `second_account`: an account that was handed over
-    long before its first listing cannot be told from one.
+    the record before that week was ordinary, and else `second_account` if the player was seen with hardly any games
+    (`fewest_games`). Otherwise it is `second_or_boosted`: a record that was unusual when it was first listed does
+    not tell whether it was so from the start.
     """
     weeks = materialize(_best_weeks(entries, days), "best-weeks")
     # The signs take few different values, which bounds the memory of an exact percentile.
@@ -47,7 +48,8 @@ def score_climbers(entries: DataFrame, days: int = 7, threshold: float = 3.0) ->
     evidence = F.greatest(F.col("record_z"), F.least("climb_z", "winning_z"))
     stands_out = (F.col("score") >= threshold) & (evidence >= threshold * 2 / 3)
     was_ordinary = (F.col("earlier_games") >= _ORDINARY_GAMES) & (F.col("earlier_win_rate") <= _ORDINARY_WIN_RATE)
-    suspicion = F.when(stands_out & was_ordinary, "boosted").when(stands_out, "second_account")
+    kind = F.when(was_ordinary, "boosted").when(F.col("fewest_games") < _ORDINARY_GAMES, "second_account")
+    suspicion = F.when(stands_out, kind.otherwise("second_or_boosted"))
     return weeks.withColumns(distances).withColumn("score", score).withColumn("suspicion", suspicion).drop(*_WEIGHTS)
 
 
@@ -71,6 +73,7 @@ def _best_weeks(entries: DataFrame, days: int) -> DataFrame:
     )
     won, games = F.col("games_won"), F.col("games_won") + F.col("games_lost")
     earlier_games = F.greatest(F.col("earlier_wins") + F.col("earlier_losses"), F.lit(0))
+    weeks = weeks.withColumn("fewest_games", F.min(earlier_games).over(Window.partitionBy(*MEMBER_KEY)))
     return first_row(weeks, MEMBER_KEY, [F.desc("points_gained"), "week_end"]).select(
         *MEMBER_KEY,
         "week_end",
@@ -79,6 +82,7 @@ def _best_weeks(entries: DataFrame, days: int) -> DataFrame:
         F.try_divide(won, games).alias("win_rate"),
         earlier_games.alias("earlier_games"),
         F.try_divide("earlier_wins", earlier_games).alias("earlier_win_rate"),
+        "fewest_games",
         F.col("points_gained").alias("climb"),
         _surplus(won, games).alias("winning"),
         F.log1p(games).alias("activity"),

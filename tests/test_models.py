@@ -141,6 +141,7 @@ def test_planted_climbers_are_found_and_told_apart(spark):
     rng, rows = random.Random(5), []
     players = {f"honest{number}": (100, 100, 0.5, rng.choice([1, 3, 6, 12])) for number in range(150)}
     players |= {"second": (18, 4, 0.85, 10), "boosted": (100, 100, 0.85, 10), "busy": (100, 100, 0.5, 30)}
+    players |= {"strong_when_first_seen": (160, 40, 0.85, 10)}
     for position, (puuid, (wins, losses, skill, games)) in enumerate(players.items()):
         points = 500
         for number in range(10):
@@ -154,6 +155,7 @@ def test_planted_climbers_are_found_and_told_apart(spark):
     assert {row.puuid: row.suspicion for row in scored if row.suspicion} == {
         "second": "second_account",
         "boosted": "boosted",
+        "strong_when_first_seen": "second_or_boosted",
     }
 
 
