@@ -3,31 +3,33 @@
 Both jobs merge each batch into their stored table and need no other state.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import query
 from ladderworks.operators.gate import UPLOAD_ORDER, inspect_files
+from ladderworks.operators.joins import join_groups
 from ladderworks.operators.listings import MEMBER_KEY
 from ladderworks.operators.ranking import first_row, top_rows
 from ladderworks.sources.keyed_table import KeyedTable
-from ladderworks.sources.tables import stream_table
+from ladderworks.sources.tables import read_output, stream_table
 from ladderworks.sources.workspace import job_folder
 from ladderworks.streaming.runner import await_all, start_batches, write_batch
 
 _HEALTH = (
     "ladder_id bigint, files_seen bigint, files_passed bigint, "
-    "last_good struct<written_at: timestamp_ntz, object_key: string, records: bigint>, "
-    "failures array<struct<written_at: timestamp_ntz, object_key: string>>"
+    "last_good struct<written_at: timestamp_ntz, object_key: string, records: bigint>, failures_since bigint"
 )
+_QUARANTINED = "ladder_id bigint, written_at timestamp_ntz, object_key string"
 _LEADERBOARD = "ladder_id bigint, place int, puuid string, summonerName string, peak_points bigint, peak_date date"
 
 
 def gate_arriving_files(files: DataFrame, output: str) -> DataFrame:
     """Hand passing files on to `output/accepted`, quarantine the others, and keep each ladder's health.
 
-    Files count in the order in which they were written, not in which they arrive. So the health table keeps
-    the failures after each ladder's last good file, any of which a late good file may still clear.
+    Files count in the order in which they were written, not in which they arrive. A late good file may thus
+    clear only some of a ladder's failures, so each batch counts them again from the keys in the quarantine. A
+    ladder's health stays one small row, however long its files go on failing.
     """
     health = KeyedTable(files.sparkSession, f"{output}/health", _HEALTH, ["ladder_id"])
     passed = F.col("first_failure").isNull()
@@ -40,19 +42,12 @@ def gate_arriving_files(files: DataFrame, output: str) -> DataFrame:
             F.lit(1).alias("files_seen"),
             passed.cast("long").alias("files_passed"),
             F.when(passed, F.struct(*UPLOAD_ORDER, "records")).alias("last_good"),
-            F.when(~passed, F.array(F.struct(*UPLOAD_ORDER))).alias("failures"),
         )
-        totals = (
-            health.read_keys(arrivals)
-            .unionByName(arrivals)
-            .groupBy("ladder_id")
-            .agg(
-                *(F.sum(name).alias(name) for name in ("files_seen", "files_passed")),
-                F.max("last_good").alias("last_good"),
-                F.flatten(F.collect_list("failures")).alias("failures"),
-            )
-        )
-        health.replace(totals.withColumn("failures", F.filter("failures", _is_after_last_good)), batch_id)
+        sums = (F.sum(name).alias(name) for name in ("files_seen", "files_passed"))
+        known = health.read_keys(arrivals).drop("failures_since").unionByName(arrivals)
+        totals = known.groupBy("ladder_id").agg(*sums, F.max("last_good").alias("last_good"))
+        quarantined = read_output(batch.sparkSession, f"{output}/quarantine", _QUARANTINED)
+        health.replace(_with_failures_since(totals, quarantined), batch_id)
 
     inspected = inspect_files(files).withColumn("records", F.array_size("elements").cast("long")).drop("elements")
     await_all(start_batches(inspected, output, "gate", update))
@@ -62,13 +57,16 @@ def gate_arriving_files(files: DataFrame, output: str) -> DataFrame:
         "files_passed",
         F.col("last_good.object_key").alias("last_good_key"),
         F.col("last_good.records").alias("last_good_records"),
-        F.array_size("failures").cast("long").alias("failures_since"),
+        "failures_since",
     )
 
 
-def _is_after_last_good(failure: Column) -> Column:
+def _with_failures_since(ladders: DataFrame, quarantined: DataFrame) -> DataFrame:
     last_good = F.col("last_good")
-    return last_good.isNull() | (failure > last_good.dropFields("records"))
+    failures = join_groups(quarantined, ladders.select("ladder_id", last_good), ["ladder_id"])
+    since = failures.where(last_good.isNull() | (F.struct(*UPLOAD_ORDER) > last_good.dropFields("records")))
+    counts = since.groupBy("ladder_id").agg(F.count("*").alias("failures_since"))
+    return join_groups(ladders, counts, ["ladder_id"], "left").fillna(0, ["failures_since"])
 
 
 def keep_leaderboard(snapshots: DataFrame, output: str, places: int = 5) -> DataFrame:

@@ -13,9 +13,10 @@ from ladderworks.sources.keyed_table import KeyedTable
 from ladderworks.sources.tables import BATCH_BYTES_SETTING
 from ladderworks.streaming.entries import stream_tier_changes, stream_tier_summary
 from ladderworks.streaming.lookups import stream_collector_sessions
+from ladderworks.streaming.snapshots import stream_gated_snapshots
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_statement, assert_same_rows, run_sql
-from tests.tables import arrow_table, at, day, entry, lookup
+from tests.tables import arrow_table, at, day, entry, lookup, record, upload
 
 STREAMS = {name: query for name, query in all_queries().items() if query.__module__.startswith("ladderworks.streaming")}
 
@@ -106,6 +107,15 @@ def test_a_late_day_takes_back_a_change(spark, tmp_path, output):
     assert stream_tier_changes(spark, str(tmp_path), output).collect() == []
 
 
+def test_a_late_good_file_clears_only_the_failures_before_it(spark, tmp_path, output):
+    land(tmp_path, "snapshot_files", [upload(f"bad{number}", b"", days=number) for number in (0, 1, 3)])
+    assert stream_gated_snapshots(spark, str(tmp_path), output).collect() == [(1, 3, 0, None, None, 3)]
+    forget_last_batch(Path(output))
+    land(tmp_path, "snapshot_files", [upload("good", [record("a")], days=2)])
+    assert stream_gated_snapshots(spark, str(tmp_path), output).collect() == [(1, 4, 1, "good", 1, 1)]
+    assert "array" not in spark.read.parquet(f"{output}/health/*").schema.simpleString()
+
+
 def test_a_late_lookup_joins_two_sessions(spark, tmp_path, output):
     land(tmp_path, "account_responses", [lookup(1, "a"), lookup(2, "a", fetched_at=at(minutes=10), status=None)])
     assert stream_collector_sessions(spark, str(tmp_path), output).count() == 2
