@@ -12,7 +12,7 @@ from ladderworks.cli import main
 from ladderworks.plans.daily.collect import run_store
 from ladderworks.sources.snapshot_files import pack_snapshots, write_array_files
 from tests.compare import assert_matches_statement, assert_same_rows
-from tests.tables import league_response, lookup, record, run, write_tables
+from tests.tables import league_response, lookup, record, run, write_files, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -95,6 +95,27 @@ def test_a_bad_file_fails_the_check_and_blocks_processing(tmp_path, output, caps
     assert not Path(output).exists()
 
 
+def test_files_without_any_player_do_not_empty_the_outputs(spark, tmp_path, output):
+    process = ["process", "--output", output, "--no-database", "--folder"]
+    assert main([*process, write_files(tmp_path / "good", {"a.json": json.dumps([record("a")])})]) == 0
+    # Made-up uploads: one cut off, one empty and one of numbers.
+    bad = write_files(tmp_path / "bad", {"a.json": '[{"puuid": "a"}, {"pu', "b.json": "[]", "c.json": "[1, 2]"})
+    with pytest.raises(ValueError, match="outputs stay"):
+        main([*process, bad])
+    with pytest.raises(FileNotFoundError, match="outputs stay"):
+        main([*process, str(tmp_path / "absent")])
+    assert summary_in(spark, output) == [("MASTER", 0.5, 100.0, 1)]
+    assert spark.read.parquet(f"{output}/problems").select("object_key").collect() == [("a.json",)]
+
+
+def test_a_refresh_without_any_good_snapshot_does_not_empty_the_outputs(spark, data, tmp_path, output):
+    refresh = ["refresh", "--no-database", "--summary", f"{output}/summary", "--data"]
+    assert main([*refresh, data, "--output", str(tmp_path / "old")]) == 0
+    silent = write_tables(tmp_path / "silent", collection_runs=[run(2)])
+    assert main([*refresh, silent, "--output", str(tmp_path / "new")]) == 0
+    assert summary_in(spark, output) == [("MASTER", 0.75, 20.0, 3)]
+
+
 def test_a_named_query_saves_its_result(spark, awkward_dir, output):
     assert main(["run", "rank_summary", "--data", awkward_dir, "--result", output]) == 0
     assert_matches_statement(spark.read.parquet(output), all_queries()["rank_summary"], awkward_dir)
