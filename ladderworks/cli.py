@@ -18,6 +18,7 @@ from ladderworks.plans.daily.check import SnapshotsRejected, require_passed
 from ladderworks.plans.daily.collect import collected_files, run_collection
 from ladderworks.plans.daily.process import Outputs, publish_files, require_files, run_processing
 from ladderworks.plans.daily.refresh import run_refresh
+from ladderworks.plans.storage.names import refresh_directory
 from ladderworks.rules import CAPS, LEAGUES, MIN_SNAPSHOT_BYTES, SCHEDULE_ZONE, SUMMARY_TABLE
 from ladderworks.schemas import TABLES
 from ladderworks.session import build_session
@@ -69,7 +70,7 @@ def _process(options: argparse.Namespace) -> None:
         require_passed(verdicts)
         publish_files(passing_files(files, require_files(verdicts)), outputs)
     else:
-        run_processing(require_files(_snapshot_files(spark, options)), outputs)
+        run_processing(_snapshot_files(spark, options), outputs)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -92,9 +93,12 @@ def _backfill(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    rows = build_session("ladderworks load").read.schema(TABLES[options.table]).parquet(options.source)
+    table = "account_responses" if options.table == "lookups" else options.table
+    rows = build_session("ladderworks load").read.schema(TABLES[table]).parquet(options.source)
     if options.table == "accounts":
         load_directory(rows, options.data, options.buckets)
+    elif options.table == "lookups":
+        refresh_directory(rows, options.data)
     else:
         log.info("Loaded %d day(s).", len(load_archive(rows, options.data)))
 
@@ -224,8 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--folder", help="JSON Lines or arrays by ladder and day, instead of collecting")
     backfill.add_argument("--zone", default=SCHEDULE_ZONE, help="time zone of the schedule")
 
-    load = command("load", _load, "Store the archive by collection day, or the name directory in buckets.")
-    load.add_argument("table", choices=("player_snapshots", "accounts"))
+    load = command("load", _load, "Store the archive by day or the directory in buckets, or merge lookups into that.")
+    load.add_argument("table", choices=("player_snapshots", "accounts", "lookups"))
     load.add_argument("--source", required=True, metavar="PATH", help="Parquet rows to add, or the whole new directory")
     load.add_argument("--data", required=True, help="folder of the landed tables")
     load.add_argument("--buckets", type=int, default=BUCKETS, help="for accounts; default: %(default)s")

@@ -1,13 +1,15 @@
 """Players' names as stored tables: the current directory, and the history of every name."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import query
 from ladderworks.functions.players import is_ok
 from ladderworks.operators.ranking import first_row
 from ladderworks.operators.responses import good_lookups, latest_lookups
+from ladderworks.rules import OK
 from ladderworks.sources.keyed_table import KeyedTable
+from ladderworks.sources.layouts import merge_into_directory
 from ladderworks.sources.tables import read_table
 from ladderworks.sources.workspace import job_folder
 
@@ -40,6 +42,19 @@ def merge_lookups(accounts: DataFrame, lookups: DataFrame, output: str) -> DataF
     return directory.read().drop("lookup_id")
 
 
+def refresh_directory(lookups: DataFrame, data_dir: str) -> None:
+    """Merge lookups into a data folder's bucketed directory, from which `enrich_accounts` takes its names.
+
+    The rules are those of `merge_lookups`, except that a good stored name also stays against any lookup of the
+    same instant. The directory is not shuffled, and merging the same lookups again changes no row.
+    """
+
+    def supersedes(lookup: Column, stored: Column) -> Column:
+        return ~stored["status"].eqNullSafe(OK) | (lookup["fetched_at"] > stored["fetched_at"])
+
+    merge_into_directory(latest_lookups(good_lookups(lookups)), data_dir, supersedes)
+
+
 def merge_name_history(snapshots: DataFrame, output: str) -> DataFrame:
     """Merge snapshots into `output/history`, one row per period that a name was in use, and return it.
 

@@ -2,23 +2,32 @@
 
 The archive gets a folder per collection day, so that the newest day is found from names alone. The name directory
 is bucketed by player, so that a join reads it where it lies instead of shuffling it on every run.
+
+An overwrite empties its folder first. So a new directory is written to a staged copy, which readers take until it
+has been copied into place, bucket by bucket. A load that was stopped in between is finished by the next.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderworks.rules import PLAYER_KEY, SCHEDULE_ZONE
 from ladderworks.schemas import SNAPSHOT_KEY, TABLES
+from ladderworks.session import preferring
 from ladderworks.sources import filesystem
 from ladderworks.sources.partitioned_table import PartitionedTable, Partitioning
-from ladderworks.sources.workspace import materialize
 
 BUCKETS = 64
 COLLECTION_DAY = Partitioning("collection_day", f"date(convert_timezone('UTC', '{SCHEDULE_ZONE}', collected_at))")
 
+_DIRECTORY, _STAGED_DIRECTORY = "accounts.parquet", "_staged_accounts"
+
+# Spark would read the buckets as plain splits wherever no join needs them, and write each back as several files.
+_TASK_PER_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 
 def daily_archive(spark: SparkSession, data_dir: str) -> PartitionedTable:
     """The table `player_snapshots` by collection day. It has no partitions if it is stored in any other way."""
@@ -45,28 +54,53 @@ def newest_archived_day(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 
 def load_directory(accounts: DataFrame, data_dir: str, buckets: int = BUCKETS) -> None:
-    """Replace a data folder's `accounts` with one sorted file per bucket. A table in another layout is refused.
+    """Replace a data folder's `accounts` with one sorted file per bucket.
 
-    A bucket is one task of every join, so choose enough of them to keep the cluster busy.
+    A bucket is one task of every join, so choose enough of them to keep the cluster busy. A table in another
+    layout is refused, and so is a source without rows.
     """
-    spark, path = accounts.sparkSession, f"{data_dir}/accounts.parquet"
-    if not directory_buckets(spark, data_dir):
-        _require_unused(spark, path)
-    accounts = materialize(accounts, "accounts").repartition(buckets, PLAYER_KEY)
-    with _passing_name(spark) as name:
-        writer = accounts.write.bucketBy(buckets, PLAYER_KEY).sortBy(PLAYER_KEY)
-        writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified_path(spark, path))
-    filesystem.write_bytes(spark, f"{path}/_buckets", str(buckets).encode())
+    spark = accounts.sparkSession
+    if not _finish_load(spark, data_dir):
+        _require_unused(spark, f"{data_dir}/{_DIRECTORY}")
+    if accounts.isEmpty():
+        raise ValueError("There are no accounts to load, so the directory stays as it is.")
+    _write_buckets(accounts.repartition(buckets, PLAYER_KEY), f"{data_dir}/{_STAGED_DIRECTORY}", buckets)
+    _finish_load(spark, data_dir)
+
+
+def merge_into_directory(accounts: DataFrame, data_dir: str, supersedes: Callable[[Column, Column], Column]) -> None:
+    """Merge rows, at most one per player, into a directory that `load_directory` has stored.
+
+    A new player is added. A known one is replaced where `supersedes` holds for the offered and the stored row.
+    Only the offered rows are shuffled: each task merges them into one bucket and writes that bucket again.
+    """
+    spark = accounts.sparkSession
+    buckets = _finish_load(spark, data_dir)
+    if not buckets:
+        raise FileNotFoundError(f"{data_dir} has no directory in buckets. Load one first.")
+    directory = read_directory(spark, data_dir, buckets)
+    row, stored, offered = F.struct(*directory.columns), F.col("stored"), F.col("offered")
+    offers = accounts.select(PLAYER_KEY, row.alias("offered")).repartition(buckets, PLAYER_KEY)
+    pairs = directory.select(PLAYER_KEY, row.alias("stored")).join(offers, PLAYER_KEY, "full")
+    merged = F.coalesce(F.when(supersedes(offered, stored), offered), stored, offered).alias("merged")
+    _write_buckets(pairs.select(merged).select("merged.*"), f"{data_dir}/{_STAGED_DIRECTORY}", buckets)
+    _finish_load(spark, data_dir)
+
+
+def directory_path(spark: SparkSession, data_dir: str) -> str:
+    """Where a data folder's `accounts` are whole: in the staged copy during a load, and else in their own place."""
+    staged = f"{data_dir}/{_STAGED_DIRECTORY}"
+    return staged if _buckets_at(spark, staged) else f"{data_dir}/{_DIRECTORY}"
 
 
 def directory_buckets(spark: SparkSession, data_dir: str) -> int:
     """The number of buckets of a data folder's `accounts`; 0 if it has none."""
-    return int(filesystem.read_bytes(spark, f"{data_dir}/accounts.parquet/_buckets") or 0)
+    return _buckets_at(spark, directory_path(spark, data_dir))
 
 
 def read_directory(spark: SparkSession, data_dir: str, buckets: int) -> DataFrame:
     """The bucketed `accounts`, in a form that tells the optimizer how they are stored."""
-    path = filesystem.qualified_path(spark, f"{data_dir}/accounts.parquet").replace("\\", "\\\\").replace("'", "\\'")
+    path = filesystem.qualified_path(spark, directory_path(spark, data_dir)).replace("\\", "\\\\").replace("'", "\\'")
     with _passing_name(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({TABLES['accounts']}) USING parquet "
@@ -75,6 +109,29 @@ def read_directory(spark: SparkSession, data_dir: str, buckets: int) -> DataFram
         return spark.table(name)
 
 
+def _finish_load(spark: SparkSession, data_dir: str) -> int:
+    """Put a staged directory in place, if there is one, and return the number of buckets."""
+    staged = f"{data_dir}/{_STAGED_DIRECTORY}"
+    if buckets := _buckets_at(spark, staged):
+        with preferring(spark, _TASK_PER_BUCKET):
+            _write_buckets(read_directory(spark, data_dir, buckets), f"{data_dir}/{_DIRECTORY}", buckets)
+        filesystem.write_bytes(spark, f"{staged}/_buckets", b"")
+    return directory_buckets(spark, data_dir)
+
+
+def _write_buckets(accounts: DataFrame, path: str, buckets: int) -> None:
+    """The number of buckets is noted last, so it also marks the copy as whole."""
+    spark = accounts.sparkSession
+    with _passing_name(spark) as name:
+        writer = accounts.write.bucketBy(buckets, PLAYER_KEY).sortBy(PLAYER_KEY)
+        writer.saveAsTable(name, "parquet", "overwrite", path=filesystem.qualified_path(spark, path))
+    filesystem.write_bytes(spark, f"{path}/_buckets", str(buckets).encode())
+
+
+def _buckets_at(spark: SparkSession, path: str) -> int:
+    return int(filesystem.read_bytes(spark, f"{path}/_buckets") or 0)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only from a catalog. A name there is borrowed for a moment; dropping it leaves the files."""

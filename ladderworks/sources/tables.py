@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from ladderworks.schemas import TABLES
 from ladderworks.session import SETTINGS, prefer
 from ladderworks.sources import filesystem
-from ladderworks.sources.layouts import COLLECTION_DAY
+from ladderworks.sources.layouts import COLLECTION_DAY, directory_path
 
 BATCH_BYTES_SETTING = "spark.ladderworks.stream.maxBytesPerTrigger"
 
@@ -15,8 +15,8 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table under its declared schema. Every job starts here, so this also puts `SETTINGS` in place."""
-    reader = prefer(spark, SETTINGS).read.schema(TABLES[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet").drop(COLLECTION_DAY.name)
+    path = directory_path(spark, data_dir) if name == "accounts" else f"{data_dir}/{name}.parquet"
+    return prefer(spark, SETTINGS).read.schema(TABLES[name]).parquet(path).drop(COLLECTION_DAY.name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

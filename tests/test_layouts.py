@@ -5,14 +5,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ladderworks.catalog import statement
 from ladderworks.cli import main
 from ladderworks.plans.collection.selection import enrich_accounts
 from ladderworks.plans.reports.archive import latest_daily_snapshot, rank_summary
+from ladderworks.plans.storage.names import refresh_directory, upsert_accounts
 from ladderworks.session import preferring
-from ladderworks.sources.layouts import load_archive, load_directory
+from ladderworks.sources import layouts
+from ladderworks.sources.layouts import load_archive, load_directory, read_directory
 from ladderworks.sources.tables import read_table, stream_table
-from tests.compare import assert_matches_statement
-from tests.tables import account, at, day, entry, frame, snapshot
+from tests.compare import assert_matches_statement, assert_same_rows, run_sql
+from tests.tables import account, at, day, entry, frame, lookup, snapshot
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -64,6 +67,56 @@ def test_the_directory_is_joined_where_it_lies(spark, awkward_dir, tmp_path):
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("ladderworks")]
 
 
+def test_lookups_are_merged_into_the_buckets_without_shuffling_them(spark, awkward_dir, output, monkeypatch):
+    load_directory(read_table(spark, awkward_dir, "accounts"), output, buckets=3)
+    write, paths = layouts._write_buckets, []
+
+    def note_plan_and_write(rows, *target):
+        plan = rows._jdf.queryExecution().executedPlan()
+        paths.extend(above for scan, above in scans(plan) if "game_name" in scan)
+        write(rows, *target)
+
+    merge = ["load", "lookups", "--source", f"{awkward_dir}/account_responses.parquet", "--data", output]
+    expected = [row[:-1] for row in run_sql(statement(upsert_accounts), awkward_dir)[1]]
+    with monkeypatch.context() as patch, preferring(spark, NO_BROADCASTS):
+        patch.setattr(layouts, "_write_buckets", note_plan_and_write)
+        assert main(merge) == 0
+    assert len(paths) == 2 and not any("Exchange" in above for above in paths)
+    assert_same_rows(read_table(spark, output, "accounts").collect(), expected)
+    assert main(merge) == 0
+    assert_same_rows(spark.read.parquet(f"{output}/accounts.parquet").collect(), expected)
+    assert len(list(Path(output).glob("accounts.parquet/part-*"))) == 3
+
+
+@pytest.mark.parametrize(("folder", "names"), [("_staged_accounts", ["a", "b"]), ("accounts.parquet", ["b", "new"])])
+def test_a_stopped_merge_leaves_the_old_directory_or_the_new(spark, output, monkeypatch, folder, names):
+    load_directory(frame(spark, "accounts", [account("a"), account("b")]), output, buckets=2)
+    write = layouts._write_buckets
+
+    def empty_the_folder_and_stop(rows, path, buckets):
+        if path.endswith(folder):
+            rows.limit(0).write.parquet(path, mode="overwrite")
+            raise InterruptedError
+        write(rows, path, buckets)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(layouts, "_write_buckets", empty_the_folder_and_stop)
+        refresh_directory(frame(spark, "account_responses", [lookup(1, "a", "new", fetched_at=at(days=1))]), output)
+    for directory in read_table(spark, output, "accounts"), read_directory(spark, output, 2):
+        assert sorted(row.game_name for row in directory.collect()) == names
+    refresh_directory(frame(spark, "account_responses", [lookup(2, "z")]), output)
+    assert sorted(row.game_name for row in spark.read.parquet(f"{output}/accounts.parquet").collect()) == [*names, "z"]
+
+
+def test_a_directory_is_neither_emptied_nor_started_by_a_merge(spark, output):
+    with pytest.raises(FileNotFoundError):
+        refresh_directory(frame(spark, "account_responses", [lookup(1, "a")]), output)
+    load_directory(frame(spark, "accounts", [account("a")]), output, buckets=2)
+    with pytest.raises(ValueError, match="stays as it is"):
+        load_directory(frame(spark, "accounts", []), output)
+    assert read_table(spark, output, "accounts").count() == 1
+
+
 def test_a_player_with_a_third_of_the_entries_is_not_left_to_one_bucket(spark, output):
     load_directory(frame(spark, "accounts", [account(str(n)) for n in range(3000)]), output, buckets=8)
     entries = [entry(str(n if n % 3 else 0), entry_pos=n) for n in range(3000)]
