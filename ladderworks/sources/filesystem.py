@@ -10,6 +10,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's Hadoop settings that start with a prefix, by the rest of their names."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(prefix))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)

@@ -1,12 +1,13 @@
 """Folders of JSON snapshot files, read as the parts that `json_parts` describes.
 
 A file's `object_key` is its path below the folder. It holds one JSON document, or JSON Lines if it is named so
-or its first line is a whole value other than an array. A compressed file is read by one task unless Spark can split it.
+or its first line is a whole value other than an array. One task unpacks a compressed file, and many parse it.
 
-Where nobody says which snapshots to expect, Spark lists and scans the whole folder. Where the keys are known,
-the executors look them up instead. That goes through Arrow's file systems, as Spark's serve only its own scans.
+The executors find the files (`file_search`) and read them. Where `can_look_up` says no, Spark lists and scans the
+whole folder instead. The parts are the same, but a compressed file that is damaged then fails the job.
 """
 
+import logging
 import math
 import re
 from collections.abc import Iterable, Iterator
@@ -17,23 +18,24 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ladderworks.session import prepare_workers
 from ladderworks.sources import filesystem
+from ladderworks.sources.file_search import Location, look_up_files, walk_files
 from ladderworks.sources.json_parts import PARTS, RANGE_BYTES, cut_ranges, save_ranges, scan_ranges, whole_files
 from ladderworks.sources.json_scan import LINES, Split
 from ladderworks.sources.metrics import measuring
 from ladderworks.sources.tables import no_rows
 from ladderworks.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 LOOK_UP_SETTING = "spark.ladderworks.lookUpFiles"
 SPLIT_BYTES = 2**26
 
 # How Spark names the files that it writes into a folder.
-_PART_FILE = r"/part-\d{5,}-[0-9a-f-]{36}[^/]*$"
+_PART_FILE = r"(^|/)part-\d{5,}-[0-9a-f-]{36}[^/]*$"
 
 # The names that mark a file as JSON Lines, those of Spark's JSON writer among them, and as compressed.
 _LINES_NAME = r"(\.jsonl|\.ndjson|part-\d{5,}-[0-9a-f-]{36}[^/]*\.json)(\.gz|\.bz2|\.zst)?$"
@@ -42,75 +44,105 @@ _COMPRESSED_NAME = r"\.(gz|bz2|zst)$"
 # Hadoop's schemes that Arrow has a file system for.
 _ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
 _READ_BYTES = 2**22
-_FOUND = pa.schema({"object_key": pa.string(), "path": pa.string(), "size_bytes": pa.int64()})
+
+# How Arrow reports compressed bytes that are cut off or corrupt. It raises the same type for a failed read.
+_DAMAGE = re.compile("Truncated compressed stream|inflate failed|decompress failed")
 
 
 def read_snapshot_folder(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The parts of every file below a folder, or of one file. An absent folder has none.
 
     Part files, such as `write_array_files` makes, take the key of their folder, and so count as one snapshot.
-    Empty files, which Spark's scan leaves out, are added from its listing.
+    For those directly in `folder`, that key is a dot.
     """
     if not filesystem.exists(spark, folder):
         return no_rows(spark, PARTS)
-    root = filesystem.absolute_path(spark, _base(spark, folder))
-    is_named_lines = F.col("_metadata.file_name").rlike(_LINES_NAME)
-    # Spark's text reader shares a file between tasks at a separator. Every record has a closing brace.
-    documents, lines = (spark.read.text(folder, lineSep=separator, recursiveFileLookup=True) for separator in "}\n")
-    fragments = _fragments(documents.where(~is_named_lines), b"}").union(_fragments(lines.where(is_named_lines), b"\n"))
-    ranges = save_ranges(_with_keys(scan_ranges(fragments, _join_fragments, range_bytes), root))
-
-    listed = _with_keys(filesystem.listed_files(documents).toDF("path"), root)
-    empty = listed.join(ranges.where("is_start").select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    return cut_ranges(ranges).union(whole_files(empty, F.col("path"), F.lit(0)))
+    if not can_look_up(spark, folder):
+        return _scan_folder(spark, folder, None, range_bytes)
+    location = _location(spark, folder)
+    if filesystem.is_file(spark, folder):
+        name = filesystem.absolute_path(spark, folder).rpartition("/")[2]
+        found = look_up_files(spark.range(1).select(F.lit(name).alias("object_key")), location)
+    else:
+        found = walk_files(spark, location)
+    return _read_files(_with_keys(found), location, 0, range_bytes, SPLIT_BYTES)
 
 
 def read_expected_files(
     expected: DataFrame, folder: str, min_bytes: int = 0, range_bytes: int = RANGE_BYTES, split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
-    """The parts of the snapshots that `expected` names in `object_key`. No other file is listed or opened.
+    """The parts of the files and folders that `expected` names in `object_key`. No other file is listed or opened.
 
     A snapshot of fewer than `min_bytes` is not opened either: each of its files is one part without content.
     Where `can_look_up` says no, the whole folder is read and the other snapshots are left out afterwards.
     """
     spark = expected.sparkSession
-    if not can_look_up(spark, folder):
-        return read_snapshot_folder(spark, folder, range_bytes).join(expected, "object_key", "left_semi")
-    size, is_compressed = F.col("size_bytes"), F.col("path").rlike(_COMPRESSED_NAME)
-    together = F.sum(F.when(is_compressed, min_bytes).otherwise(size)).over(Window.partitionBy("object_key"))
-    found = _look_up_files(expected, folder).withColumn("is_read", (size > 0) & (together >= min_bytes))
-    found, totals = measuring(found, files=F.count("*"), size=F.sum(size))
-    found = materialize(found, "found-files")
-
-    starts = F.sequence(F.lit(0), F.when(is_compressed, 0).otherwise(size - 1), F.lit(split_bytes))
-    splits = found.where("is_read").select("object_key", "path", size, F.explode(starts).alias("start"))
-    fewest = min(totals.get["files"], spark.sparkContext.defaultParallelism) or 1
-    splits = splits.repartition(max(fewest, math.ceil((totals.get["size"] or 0) / SPLIT_BYTES)))
-    ranges = scan_ranges(splits, partial(_read_splits, _arrow_uri(spark, folder), split_bytes), range_bytes)
-    unread = found.where(~F.col("is_read")).withColumn("content", F.when(size == 0, F.lit(b"")))
-    return cut_ranges(save_ranges(ranges)).union(whole_files(unread, F.col("path"), size))
+    if can_look_up(spark, folder):
+        location = _location(spark, folder)
+        return _read_files(look_up_files(expected, location), location, min_bytes, range_bytes, split_bytes)
+    if filesystem.exists(spark, folder):
+        return _scan_folder(spark, folder, expected, range_bytes)
+    return no_rows(spark, PARTS)
 
 
 def measure_expected_files(expected: DataFrame, folder: str) -> DataFrame:
     """The `object_key` and `size_bytes` of the expected snapshots that exist, found without opening any."""
     spark = expected.sparkSession
     if can_look_up(spark, folder):
-        files = _look_up_files(expected, folder)
+        files = look_up_files(expected, _location(spark, folder))
     elif filesystem.exists(spark, folder):
         scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
         listed = filesystem.listed_files(scan).select("uri", F.lit(0))
         sizes = scan.select("_metadata.file_path", "length").union(listed)
-        files = _with_keys(sizes.toDF("path", "size_bytes"), filesystem.absolute_path(spark, _base(spark, folder)))
-        files = files.join(expected, "object_key", "left_semi")
+        files = _with_keys(_below(sizes.toDF("path", "size_bytes"), folder), expected)
     else:
         files = no_rows(spark, PARTS)
     return files.groupBy("object_key").agg(F.sum("size_bytes").alias("size_bytes"))
 
 
 def can_look_up(spark: SparkSession, folder: str) -> bool:
-    """Whether Arrow knows a folder's file system, and the session has not turned looking up off."""
+    """Whether Arrow can reach a folder, and the session has not turned looking up off."""
     is_allowed = spark.conf.get(LOOK_UP_SETTING, "true").lower() == "true"
-    return is_allowed and filesystem.qualified_uri(spark, folder).partition(":")[0] in _ARROW_SCHEMES
+    if not is_allowed or filesystem.qualified_uri(spark, folder).partition(":")[0] not in _ARROW_SCHEMES:
+        return False
+    try:
+        files, root = _location(spark, folder).open()
+        files.get_file_info(root)
+    except (OSError, pa.ArrowException) as error:
+        log.warning("Spark lists and reads all of %s, as Arrow cannot reach it: %s", folder, error)
+        return False
+    return True
+
+
+def _read_files(found: DataFrame, location: Location, min_bytes: int, range_bytes: int, split_bytes: int) -> DataFrame:
+    size, is_compressed = F.col("size_bytes"), F.col("path").rlike(_COMPRESSED_NAME)
+    together = F.sum(F.when(is_compressed, min_bytes).otherwise(size)).over(Window.partitionBy("object_key"))
+    found = found.withColumn("is_read", (size > 0) & (together >= min_bytes) if min_bytes else size > 0)
+    found, totals = measuring(found, files=F.count("*"), size=F.sum(size))
+    found = materialize(found, "found-files")
+
+    starts = F.sequence(F.lit(0), F.when(is_compressed, 0).otherwise(size - 1), F.lit(split_bytes))
+    splits = found.where("is_read").select("object_key", "path", size, F.explode(starts).alias("start"))
+    fewest = min(totals.get["files"], found.sparkSession.sparkContext.defaultParallelism) or 1
+    splits = splits.repartition(max(fewest, math.ceil((totals.get["size"] or 0) / SPLIT_BYTES)))
+    ranges = scan_ranges(splits, partial(_read_splits, location, split_bytes), range_bytes)
+    unread = found.where(~F.col("is_read")).withColumn("content", F.when(size == 0, F.lit(b"")))
+    return cut_ranges(save_ranges(ranges)).union(whole_files(unread, F.col("path"), size))
+
+
+def _scan_folder(spark: SparkSession, folder: str, expected: DataFrame | None, range_bytes: int) -> DataFrame:
+    """Empty files, which Spark's scan leaves out, are added from its listing."""
+    is_named_lines = F.col("_metadata.file_name").rlike(_LINES_NAME)
+    # Spark's text reader shares a file between tasks at a separator. Every record has a closing brace.
+    documents, lines = (spark.read.text(folder, lineSep=separator, recursiveFileLookup=True) for separator in "}\n")
+    fragments = _fragments(documents.where(~is_named_lines), b"}").union(_fragments(lines.where(is_named_lines), b"\n"))
+    listed = _with_keys(_below(filesystem.listed_files(documents).toDF("path"), folder), expected)
+    ranges = _below(scan_ranges(fragments, _join_fragments, range_bytes), folder).drop("object_key")
+    ranges = _with_keys(ranges) if expected is None else ranges.join(materialize(listed, "expected-files"), "path")
+    ranges = save_ranges(ranges)
+
+    empty = listed.join(ranges.where("is_start").select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return cut_ranges(ranges).union(whole_files(empty, F.col("path"), F.lit(0)))
 
 
 def _base(spark: SparkSession, folder: str) -> str:
@@ -118,15 +150,30 @@ def _base(spark: SparkSession, folder: str) -> str:
     return f"{folder}/.." if filesystem.is_file(spark, folder) else folder
 
 
+def _location(spark: SparkSession, folder: str) -> Location:
+    return Location.of(spark, filesystem.qualified_uri(spark, _base(spark, folder)))
+
+
 def _layout_of(path: str) -> str | None:
     return LINES if re.search(_LINES_NAME, path) else None
 
 
-def _with_keys(files: DataFrame, root: str) -> DataFrame:
-    """Turn the URI in `path` into a path below `root`, and add the `object_key`."""
+def _below(files: DataFrame, folder: str) -> DataFrame:
+    """Turn the URI in `path` into a path below `folder`."""
+    root = filesystem.absolute_path(files.sparkSession, _base(files.sparkSession, folder))
     encoded = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
     path = F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root.rstrip("/")) + 2))
-    return files.withColumn("path", path).withColumn("object_key", F.regexp_replace("path", _PART_FILE, ""))
+    return files.withColumn("path", path)
+
+
+def _with_keys(files: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Add a file's own `object_key`, or give it a row for each `expected` key that names it or a folder above it."""
+    if expected is None:
+        own = F.regexp_replace("path", _PART_FILE, "")
+        return files.withColumn("object_key", F.when(own == "", ".").otherwise(own))
+    depths = F.sequence(F.lit(1), F.array_size(F.split("path", "/")))
+    above = F.transform(depths, lambda depth: F.call_function("substring_index", "path", F.lit("/"), depth))
+    return files.withColumn("object_key", F.explode(above)).join(expected, "object_key", "left_semi")
 
 
 def _fragments(scan: DataFrame, separator: bytes) -> DataFrame:
@@ -151,47 +198,20 @@ def _join_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Split,
         yield Split(None, uri, start, start + length >= size, known_size, _layout_of(uri)), chain([first], pieces)
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return re.sub("^s3a:", "s3:", filesystem.qualified_uri(spark, _base(spark, folder))).rstrip("/")
-
-
-def _look_up_files(expected: DataFrame, folder: str) -> DataFrame:
-    """The `path` and `size_bytes` of each key's file, or of all files below it if it names a folder."""
-    spark = expected.sparkSession
-    prepare_workers(spark)
-    # Keys are small and look-ups slow, so they are spread over more tasks than their size would call for.
-    keys = expected.select("object_key").repartition(spark.sparkContext.defaultParallelism, "object_key").distinct()
-    look_up = partial(_look_up, _arrow_uri(spark, folder))
-    return keys.mapInArrow(look_up, "object_key string, path string, size_bytes long")
-
-
-def _look_up(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = FileSystem.from_uri(uri)
-
-    def files_of(key: str | None) -> Iterator[tuple[str, int]]:
-        # No key may lead out of the folder.
-        if not key or "\0" in key or {"", ".", ".."} & set(key.split("/")):
-            return
-        found = files.get_file_info(f"{root}/{key}")
-        if found.is_file:
-            yield key, found.size
-        elif found.type == FileType.Directory:
-            for inner in files.get_file_info(FileSelector(found.path, recursive=True)):
-                below = inner.path.removeprefix(found.path)
-                if inner.is_file and not re.search("/[._]", below):
-                    yield key + below, inner.size
-
-    for batch in batches:
-        rows = [dict(zip(_FOUND.names, (key, *file))) for key in batch[0].to_pylist() for file in files_of(key)]
-        yield pa.RecordBatch.from_pylist(rows, _FOUND)
-
-
-def _read_splits(uri: str, length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Split, Iterable[bytes]]]:
-    files, root = FileSystem.from_uri(uri)
+def _read_splits(
+    location: Location, length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[Split, Iterable[bytes]]]:
+    files, root = location.open()
 
-    def inflated(path: str) -> Iterator[bytes]:
-        with files.open_input_stream(f"{root}/{path}") as stream:
-            yield from iter(partial(stream.read, _READ_BYTES), b"")
+    def inflated(path: str, size: int) -> Iterator[bytes]:
+        try:
+            with files.open_input_stream(f"{root}/{path}") as stream:
+                yield from iter(partial(stream.read, _READ_BYTES), b"")
+        except OSError as error:
+            if not _DAMAGE.search(str(error)):
+                raise
+            # Bytes that UTF-8 never uses stand in for the lost rest, so that a readable beginning cannot pass.
+            yield b"\xff" * min(size, RANGE_BYTES)
 
     def between(path: str, *edges: int) -> Iterator[bytes]:
         with files.open_input_file(f"{root}/{path}") as file:
@@ -202,7 +222,7 @@ def _read_splits(uri: str, length: int, batches: Iterator[pa.RecordBatch]) -> It
     for key, path, size, start in (row.values() for batch in batches for row in batch.to_pylist()):
         is_compressed = bool(re.search(_COMPRESSED_NAME, path))
         split = Split(key, path, start, is_compressed or start + length >= size, None, _layout_of(path))
-        yield split, inflated(path) if is_compressed else between(path, start, min(start + length, size))
+        yield split, inflated(path, size) if is_compressed else between(path, start, min(start + length, size))
 
 
 def _past_escapes(file: pa.NativeFile, place: int) -> int:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ladderworks.operators.gate import check_snapshots, merge_verdicts, record_rows, settled, unpack_parts
 from ladderworks.session import preferring
-from ladderworks.sources.folders import read_expected_files, read_snapshot_folder
+from ladderworks.sources.folders import LOOK_UP_SETTING, read_expected_files, read_snapshot_folder
 from ladderworks.sources.json_parts import drop_broken_arrays, save_ranges, split_cells
 from ladderworks.sources.json_scan import without_elements
 from ladderworks.sources.workspace import materialize
@@ -99,7 +99,7 @@ def test_any_cuts_give_the_verdicts_records_and_positions_of_the_whole(spark, tm
         parts = split_cells(frame(spark, "snapshot_files", [upload(*file) for file in contents.items()]), range_bytes)
     elif source == "listed":
         small_splits = {"spark.sql.files.maxPartitionBytes": "40", "spark.sql.files.maxPartitionNum": "4"}
-        with pytest.MonkeyPatch.context() as patch:
+        with pytest.MonkeyPatch.context() as patch, preferring(spark, {LOOK_UP_SETTING: "false"}):
 
             def scan_in_small_splits(ranges):
                 with preferring(spark, small_splits):
@@ -144,17 +144,18 @@ def test_any_split_over_files_gets_the_verdict_of_the_whole(spark, tmp_path):
     assert_same_rows(verdicts.select("object_key", "first_failure", "records").collect(), expected)
 
 
-@pytest.mark.parametrize("is_expected", [False, True])
-def test_compressed_files_and_lines_keep_their_positions(spark, tmp_path, is_expected):
+@pytest.mark.parametrize("source", ["listed", "walked", "looked up"])
+def test_compressed_files_and_lines_keep_their_positions(spark, tmp_path, source):
     players = [record(str(n)) for n in range(40)]
     array, lines = json.dumps(players).encode(), "\n".join(map(json.dumps, players)).encode()
     files = {"a.json.gz": gzip.compress(array), "b.jsonl.gz": gzip.compress(lines), "c": lines}
     files |= {"d.json.bz2": bz2.compress(array), "e.json.zst": pa.compress(array, "zstd", asbytes=True)}
     folder = write_files(tmp_path, files)
-    if is_expected:
+    if source == "looked up":
         parts = read_expected_files(keys(spark, files), folder, range_bytes=300, split_bytes=700)
     else:
-        parts = read_snapshot_folder(spark, folder, 300)
+        with preferring(spark, {LOOK_UP_SETTING: str(source == "walked")}):
+            parts = read_snapshot_folder(spark, folder, 300)
     records = record_rows(unpack_parts(parts)).select("object_key", "record_pos", F.col("puuid").cast("long"))
     assert_same_rows(records.collect(), [(key, n, n) for key in files for n in range(40)])
 
