@@ -14,3 +14,15 @@ def plan_of(rows):
 def test_lookups_are_never_broadcast(spark, small_dir):
     tables = (read_table(spark, small_dir, name) for name in ("league_responses", "account_responses"))
     assert "Broadcast" not in plan_of(collect.trace_entries(*tables))
+
+
+def test_telling_empty_runs_broadcasts_no_lookups(spark, small_dir, monkeypatch):
+    plans, materialize = [], collect.materialize
+
+    def noting(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(collect, "materialize", noting)
+    assert not QUERIES["skip_empty_snapshot"](spark, small_dir).where("written").isEmpty()
+    assert plans and not [plan for plan in plans if "Broadcast" in plan]
