@@ -2,18 +2,18 @@
 
 Both models are held to the same test. They see the entries up to a week before the newest day, learn from
 the earlier days in those, and are then set beside what happened on the newest day. They are generalized
-linear models, which Spark fits in a few passes whatever the number of rows.
+linear models, which are fitted in a few passes over the listings, whatever their number, without keeping any.
 
 Every horizon from one day to a week gives examples, the longer ones with more weight, so a history that is
 too short to hold a whole week still teaches something. A ridge penalty and two neutral examples pull the
 models towards a plain guess, the more so the less there is to learn from.
 """
 
+import math
+from collections.abc import Callable
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +21,18 @@ from ladderworks.catalog import query
 from ladderworks.functions.clock import calendar_window
 from ladderworks.operators.joins import join_groups
 from ladderworks.operators.listings import LISTING_KEY, MEMBER_KEY, ladder_calendar, listing_steps, listings
+from ladderworks.operators.regression import fit_linear, fit_logistic
 from ladderworks.sources.tables import read_table
-from ladderworks.sources.workspace import cached, materialize
+from ladderworks.sources.workspace import materialize
 
 HORIZON_DAYS = 7
 
 # The ridge penalty, as a number of imagined examples in which no feature has any effect.
 _PRIOR_EXAMPLES = 20.0
 
+# Each horizon in days, and its reach in weeks.
+_REACHES = {days: days / HORIZON_DAYS for days in range(1, HORIZON_DAYS + 1)}
+
 
 class _Split(NamedTuple):
     """The days of a held-out test: forecasts made on `today` are compared with `outcome_day`."""
@@ -45,8 +49,13 @@ def exit_probabilities(entries: DataFrame) -> DataFrame:
     split = _split(entries)
     history = _described_history(entries, split)
     collected = ladder_calendar(entries).select("ladder_id", F.col("snapshot_date").alias("later_date"))
-    examples = join_groups(_examples(history, split), collected, ["ladder_id", "later_date"], "left_semi")
-    probability = 1 / (1 + F.exp(-_fit(examples, F.col("later_points").isNull(), "binomial", neutral=(0, 1))))
+
+    def has_left(later_date: Column, later_points: Column, reach: float) -> Column:
+        return F.when(F.array_contains("collected_days", later_date), later_points.isNull())
+
+    calendars = collected.groupBy("ladder_id").agg(F.collect_list("later_date").alias("collected_days"))
+    examples = materialize(_examples(join_groups(history, calendars, ["ladder_id"]), split, has_left), "exit-examples")
+    probability = 1 / (1 + F.exp(-_fit(examples, fit_logistic, neutral=(0, 1))))
     awaited = history.withColumn("later_date", split.outcome_day)
     observable = join_groups(awaited, collected, ["ladder_id", "later_date"], "left_semi")
     return _with_outcome(observable, entries, split).select(
@@ -59,9 +68,11 @@ def points_forecasts(entries: DataFrame) -> DataFrame:
     split = _split(entries)
     scored = entries.where(F.col("league_points").isNotNull())
     history = _described_history(scored, split)
-    examples = _examples(history, split).where(F.col("later_points").isNotNull())
-    weekly_change = (F.col("later_points") - F.col("league_points")) / F.col("reach")
-    change = _fit(examples, weekly_change, "gaussian", neutral=(-1, 1))
+
+    def weekly_change(later_date: Column, later_points: Column, reach: float) -> Column:
+        return (later_points - F.col("league_points")) / reach
+
+    change = _fit(_examples(history, split, weekly_change), fit_linear, neutral=(-1, 1))
     return _with_outcome(history, scored, split).select(
         *MEMBER_KEY,
         F.col("league_points").alias("current_points"),
@@ -99,16 +110,18 @@ def _described_history(entries: DataFrame, split: _Split) -> DataFrame:
     return materialize(history, "player-features")
 
 
-def _examples(history: DataFrame, split: _Split) -> DataFrame:
-    """Each listing with each `later_date` up to a week on and up to today, its `reach` in weeks, and `later_points`."""
-    horizons = history.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
-    later_date = F.date_add("snapshot_date", F.col("horizon"))
-    outcomes = {
-        "later_date": later_date,
-        "reach": F.col("horizon") / HORIZON_DAYS,
-        "later_points": F.try_element_at("later", later_date),
-    }
-    return horizons.where(later_date <= split.today).withColumns(outcomes).drop("later")
+def _examples(history: DataFrame, split: _Split, label: Callable[[Column, Column, float], Column]) -> DataFrame:
+    """Each listing with a `label_<days>` for every horizon up to today; null where there is nothing to learn.
+
+    `label` gets the later date, the player's points on it, and the reach in weeks.
+    """
+    labels = {}
+    for days, reach in _REACHES.items():
+        later_date = F.date_add("snapshot_date", days)
+        outcome = label(later_date, F.try_element_at("later", later_date), reach)
+        labels[f"label_{days}"] = F.when(later_date <= split.today, outcome).cast("double")
+    labelled = history.withColumns(labels).dropna("all", subset=list(labels))
+    return labelled.drop(*LISTING_KEY, "later", "collected_days")
 
 
 def _features() -> list[Column]:
@@ -143,23 +156,20 @@ def _features() -> list[Column]:
     return [F.coalesce(feature, F.lit(0.0)) for feature in features]
 
 
-def _fit(examples: DataFrame, label: Column, family: str, neutral: tuple[int, int]) -> Column:
+def _fit(examples: DataFrame, fit: Callable[..., list[float]], neutral: tuple[int, int]) -> Column:
     """The linear predictor of a fitted model for a week ahead, as an expression on described listings.
 
     The horizon is a feature that is 0 at a week. `neutral` are the labels of two added examples without
     features. The weights are rounded, so that the order in which tasks finished leaves no trace in a forecast.
     """
-    features = F.array(*_features(), F.log("reach"))
-    real = examples.select(features, label.cast("double"), F.pow("reach", 2)).toDF("values", "label", "weight")
+    features = _features()
+    real = examples.select(*features, *(f"label_{days}" for days in _REACHES))
     added = examples.sparkSession.range(1, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(_features()) + 1), F.explode(F.lit(list(neutral))), F.lit(1.0)
+        *[F.lit(0.0)] * len(features), *[F.lit(None)] * (HORIZON_DAYS - 1), F.explode(F.lit(list(neutral)))
     )
-    with cached(real.union(added).select(array_to_vector("values").alias("features"), "label", "weight")) as training:
-        (total,) = training.agg(F.sum("weight")).first()
-        regression = GeneralizedLinearRegression(family=family, weightCol="weight", tol=1e-4)
-        model = regression.setRegParam(_PRIOR_EXAMPLES / total).fit(training)
-    terms = (round(float(weight), 6) * feature for weight, feature in zip(model.coefficients, _features()))
-    return sum(terms, F.lit(round(model.intercept, 6)))
+    horizons, weights = zip(*((math.log(reach), reach**2) for reach in _REACHES.values()))
+    intercept, *slopes = fit(real.union(added), horizons, weights, _PRIOR_EXAMPLES)
+    return sum((round(slope, 6) * feature for slope, feature in zip(slopes, features)), F.lit(round(intercept, 6)))
 
 
 def _with_outcome(history: DataFrame, entries: DataFrame, split: _Split) -> DataFrame:

@@ -1,6 +1,12 @@
 """What the jobs may broadcast, cache, shuffle and remember, if they are to hold up on large tables."""
 
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import functions as F
+
 from ladderworks.catalog import all_queries
+from ladderworks.operators.regression import fit_linear, fit_logistic
 from ladderworks.plans.daily import collect
 from ladderworks.sources.tables import read_table
 
@@ -26,3 +32,25 @@ def test_telling_empty_runs_broadcasts_no_lookups(spark, small_dir, monkeypatch)
     monkeypatch.setattr(collect, "materialize", noting)
     assert not QUERIES["skip_empty_snapshot"](spark, small_dir).where("written").isEmpty()
     assert plans and not [plan for plan in plans if "Broadcast" in plan]
+
+
+@pytest.mark.parametrize(("fit", "family"), [(fit_linear, "gaussian"), (fit_logistic, "binomial")])
+def test_a_fit_from_moments_equals_that_on_all_examples(spark, fit, family):
+    levels, weights, number = (-1.0, 0.0), (0.25, 1.0), F.col("id")
+    labels = F.when(number % 5 > 0, number % 7 > number % 4), number % 7 > number % 3
+    rows = spark.range(200, numPartitions=2).select(number % 7 / 7, F.sin(number), *(x.cast("double") for x in labels))
+    rows = rows.toDF("a", "b", "y0", "y1")
+    variants = (
+        F.struct(F.lit(level).alias("level"), F.lit(weight).alias("weight"), F.col(f"y{n}").alias("label"))
+        for n, (level, weight) in enumerate(zip(levels, weights))
+    )
+    examples = rows.select("a", "b", F.inline(F.array(*variants))).dropna()
+    examples = examples.withColumn("features", array_to_vector(F.array("a", "b", "level")))
+    penalty = 20 / examples.agg(F.sum("weight")).first()[0]
+    model = GeneralizedLinearRegression(family=family, weightCol="weight", tol=1e-4, regParam=penalty).fit(examples)
+    assert fit(rows, levels, weights, 20) == pytest.approx([model.intercept, *model.coefficients], abs=1e-8)
+
+
+def test_the_points_forecast_caches_no_examples(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("cached"))
+    assert not QUERIES["forecast_player_points"](spark, small_dir).isEmpty()
