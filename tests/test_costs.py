@@ -54,3 +54,8 @@ def test_a_fit_from_moments_equals_that_on_all_examples(spark, fit, family):
 def test_the_points_forecast_caches_no_examples(spark, small_dir, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("cached"))
     assert not QUERIES["forecast_player_points"](spark, small_dir).isEmpty()
+
+
+def test_the_exit_forecast_caches_no_examples(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("cached"))
+    assert not QUERIES["predict_ladder_exit"](spark, small_dir).isEmpty()
