@@ -17,12 +17,17 @@ from pyspark.sql.types import StructType
 
 from ladderworks.functions.documents import KEEP_NULLS
 from ladderworks.operators.joins import join_groups
+from ladderworks.session import preferring
 from ladderworks.sources import filesystem
 from ladderworks.sources.metrics import measuring
 
 # What Spark calls the folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task that keeps a file open in each folder need not sort its rows. Small row groups bound what those files buffer.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+_SMALL_BUFFERS = {"parquet.block.size": str(8 * 1024 * 1024)}
+
 
 class Partitioning(NamedTuple):
     """Folders are called `name=value`. The value is a date or an integer that this SQL derives from the keys."""
@@ -50,7 +55,11 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A stored table in which a write replaces all rows of the keys it brings. One writer at a time."""
+    """A stored table in which a write replaces all rows of the keys it brings. One writer at a time.
+
+    Without `rebalance`, each task writes its rows from where they are. That spares a bulk write the shuffle and
+    the sort of all its rows, at the price of a file per task and partition. `compression` is the files' codec.
+    """
 
     spark: SparkSession
     path: str
@@ -58,6 +67,8 @@ class PartitionedTable:
     keys: Sequence[str]
     partitioning: Partitioning
     file_format: str = "parquet"
+    rebalance: bool = True
+    compression: str | None = None
 
     def writes(self) -> int:
         """How many writes the table has taken; 0 for a new one."""
@@ -123,13 +134,19 @@ class PartitionedTable:
     def _overwrite(self, rows: DataFrame) -> list[str]:
         """Rebalancing gives files of even size: small partitions share a task and a large one is split over many."""
         name, sql = self.partitioning
-        rows = rows.select(self._columns()).withColumn(name, F.expr(sql)).hint("rebalance", name)
+        rows = rows.select(self._columns()).withColumn(name, F.expr(sql))
+        if self.rebalance:
+            rows, settings, options = rows.hint("rebalance", name), {}, {}
+        else:
+            settings, options = _OPEN_FILES, _SMALL_BUFFERS
         rows, seen = measuring(rows, partitions=F.collect_set(self.partitioning.label()))
-        self._save(rows, self.path, partitionBy=name, partitionOverwriteMode="dynamic")
+        with preferring(self.spark, settings):
+            self._save(rows, self.path, partitionBy=name, partitionOverwriteMode="dynamic", **options)
         return sorted(seen.get["partitions"])
 
     def _save(self, rows: DataFrame, path: str, **options: str) -> None:
-        rows.write.save(path, self.file_format, "overwrite", **KEEP_NULLS, **options)
+        codec = {"compression": self.compression} if self.compression else {}
+        rows.write.save(path, self.file_format, "overwrite", **KEEP_NULLS, **codec, **options)
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:

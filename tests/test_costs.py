@@ -3,6 +3,7 @@
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import all_queries
@@ -59,3 +60,22 @@ def test_the_points_forecast_caches_no_examples(spark, small_dir, monkeypatch):
 def test_the_exit_forecast_caches_no_examples(spark, small_dir, monkeypatch):
     monkeypatch.setattr(type(spark.range(0)), "persist", lambda *_: pytest.fail("cached"))
     assert not QUERIES["predict_ladder_exit"](spark, small_dir).isEmpty()
+
+
+@pytest.fixture
+def partitioned_writes(monkeypatch):
+    """The plans of the rows that are saved in a folder per partition."""
+    plans, save = [], DataFrameWriter.save
+
+    def noting(writer, *arguments, **options):
+        if "partitionBy" in options:
+            plans.append(plan_of(writer._df))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    return plans
+
+
+def test_a_purge_writes_its_stores_without_shuffling_them(spark, small_dir, partitioned_writes):
+    QUERIES["purge_closed_accounts"](spark, small_dir)
+    assert len(partitioned_writes) > 4 and not [plan for plan in partitioned_writes if "Exchange" in plan]
