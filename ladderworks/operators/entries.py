@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderworks.functions.players import display_name, has_text, is_ok, league_order, points_or_zero, tier_label
-from ladderworks.operators.ranking import number_by_position, top_rows
+from ladderworks.operators.ranking import drop_repeats, number_by_position, top_places
 from ladderworks.rules import CAPS, LEAGUES
 from ladderworks.schemas import API_NAMES, ENTRY_KEY, PLAYER, SNAPSHOT_KEY
 
@@ -55,14 +55,16 @@ def split_at_cap(
     """
     entries = with_default_points(entries)
     league_keys = [*keys, "league"]
+    rank = F.dense_rank if distinct else F.row_number
     was_listed = F.col("entry_pos")
     whole = entries.where(~F.col("league").isin(list(caps))).withColumn("sort_pos", was_listed)
     parts = [whole.distinct() if distinct else whole]
     for league, cap in caps.items():
-        best = top_rows(entries.where(F.col("league") == league), league_keys, cap_order(), cap + 1, distinct)
+        best = top_places(entries.where(F.col("league") == league), league_keys, cap_order(), cap + 1, rank)
         was_cut = F.max("place").over(Window.partitionBy(*league_keys)) > cap
         ordered = best.withColumn("sort_pos", F.when(was_cut, F.col("place")).otherwise(was_listed))
-        parts.append(ordered.where(F.col("place") <= cap).drop("place"))
+        kept = ordered.where(F.col("place") <= cap).drop("place")
+        parts.append(drop_repeats(kept, league_keys, ["sort_pos"]) if distinct else kept)
     return parts
 
 

@@ -20,16 +20,30 @@ def top_rows(
     """Each key's first `limit` rows in `order`, with their `place` from 1.
 
     With `distinct`, repeated rows count once; `order` must then tell all other rows apart.
+    """
+    best = top_places(rows, keys, order, limit, F.dense_rank if distinct else F.row_number)
+    return best.distinct() if distinct else best
+
+
+def top_places(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: Callable[[], Column]
+) -> DataFrame:
+    """The rows whose `place`, their `rank` among those of their key in `order`, is at most `limit`.
 
     Spark trims every input partition to the limit before it shuffles, so a hot key arrives small. It does
     that only for limits up to a threshold; above it, each key is trimmed in salted slices first.
     """
-    rank = F.dense_rank if distinct else F.row_number
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
         rows = _trim(salted, [*keys, "_salt"], order, limit, rank).drop("_salt", "place")
-    best = _trim(rows, keys, order, limit, rank)
-    return best.distinct() if distinct else best
+    return _trim(rows, keys, order, limit, rank)
+
+
+def drop_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The distinct rows, for keys that are small. They come out in `order`, so a later window need not sort again."""
+    whole_rows = Window.partitionBy(*keys).orderBy(*order, *rows.drop(*keys, *order).columns)
+    is_first = F.row_number().over(whole_rows) == F.rank().over(whole_rows)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

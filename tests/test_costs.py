@@ -7,9 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import all_queries
+from ladderworks.operators.entries import cap_landed_entries
 from ladderworks.operators.regression import fit_linear, fit_logistic
 from ladderworks.plans.daily import collect
 from ladderworks.sources.tables import read_table
+from tests.tables import entry, frame
 
 QUERIES = all_queries()
 
@@ -79,3 +81,10 @@ def partitioned_writes(monkeypatch):
 def test_a_purge_writes_its_stores_without_shuffling_them(spark, small_dir, partitioned_writes):
     QUERIES["purge_closed_accounts"](spark, small_dir)
     assert len(partitioned_writes) > 4 and not [plan for plan in partitioned_writes if "Exchange" in plan]
+
+
+def test_the_cap_drops_repeats_without_a_table_of_all_rows(spark):
+    rows = [entry(f"p{n}", entry_pos=n, league_points=n) for n in range(5)] * 2
+    capped = cap_landed_entries(frame(spark, "ladder_entries", rows), "puuid", "league_points", caps={"master": 3})
+    assert sorted(capped.select("sort_pos", "puuid").collect()) == [(1, "p4"), (2, "p3"), (3, "p2")]
+    assert "Aggregate" not in plan_of(capped.where("league = 'master'"))
