@@ -11,6 +11,9 @@ from ladderworks.operators.ranking import drop_repeats, number_by_position, top_
 from ladderworks.rules import CAPS, LEAGUES
 from ladderworks.schemas import API_NAMES, ENTRY_KEY, PLAYER, SNAPSHOT_KEY
 
+# The most entries of one snapshot that a single task sorts.
+SORTED_ENTRIES = 100_000
+
 
 def distinct_entries(entries: DataFrame, *columns: str) -> DataFrame:
     """The key and some columns of each entry, once however often it was delivered."""
@@ -68,10 +71,26 @@ def split_at_cap(
     return parts
 
 
-def number_snapshots(entries: DataFrame, keys: Sequence[str], leagues: Sequence[str] = LEAGUES) -> DataFrame:
-    """Add `snapshot_pos`, from 1, to capped entries of `leagues`: league by league, then by `sort_pos`."""
-    ordered = entries.withColumn("_league_order", league_order(leagues=leagues))
-    return number_by_position(ordered, keys, ["_league_order", "sort_pos"], "snapshot_pos").drop("_league_order")
+def number_snapshots(
+    entries: DataFrame, keys: Sequence[str], leagues: Sequence[str] = LEAGUES, largest: int | None = None
+) -> DataFrame:
+    """Add `snapshot_pos`, from 1, to capped entries of `leagues`: league by league, then by `sort_pos`.
+
+    Numbering in blocks suits snapshots of any size, but computes the entries twice. If none is known to have more
+    than `largest` entries and that is few, one sort does it, and leaves each snapshot together for the next step.
+    """
+    ordered, order = entries.withColumn("_league_order", league_order(leagues=leagues)), ["_league_order", "sort_pos"]
+    if largest is None or largest > SORTED_ENTRIES:
+        return number_by_position(ordered, keys, order, "snapshot_pos").drop("_league_order")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    return ordered.dropna(subset=list(keys)).withColumn("snapshot_pos", position).drop("_league_order")
+
+
+def largest_snapshot(entries: DataFrame, caps: Mapping[str, int] = CAPS) -> int:
+    """A size that no ladder's day of these landed entries exceeds once it is capped."""
+    sizes = entries.where(~F.col("league").isin(list(caps))).groupBy(*SNAPSHOT_KEY).count()
+    (uncapped,) = sizes.agg(F.max("count")).first()
+    return (uncapped or 0) + sum(caps.values())
 
 
 def named_accounts(accounts: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def _capped(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return entries.cap_landed_entries(read_table(spark, data_dir, "ladder_entries"), *columns)
 
 
+def _numbered(spark: SparkSession, data_dir: str, selected: DataFrame) -> DataFrame:
+    largest = entries.largest_snapshot(responses.in_leagues(read_table(spark, data_dir, "ladder_entries")))
+    return entries.number_snapshots(selected, SNAPSHOT_KEY, largest=largest)
+
+
 def _named_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     selected = responses.in_leagues(_capped(spark, data_dir, *_ENTRY_FIELDS))
     return entries.attach_names(selected, read_table(spark, data_dir, "accounts"))
@@ -62,7 +67,7 @@ def default_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the entries under the cap in the order in which each ladder's day is collected."""
     selected = responses.in_leagues(_capped(spark, data_dir, "league_points"))
-    return entries.number_snapshots(selected, SNAPSHOT_KEY).select(*ENTRY_KEY, "snapshot_pos")
+    return _numbered(spark, data_dir, selected).select(*ENTRY_KEY, "snapshot_pos")
 
 
 @query

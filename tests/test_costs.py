@@ -1,5 +1,7 @@
 """What the jobs may broadcast, cache, shuffle and remember, if they are to hold up on large tables."""
 
+import re
+
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -7,9 +9,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ladderworks.catalog import all_queries
-from ladderworks.operators.entries import cap_landed_entries
+from ladderworks.operators.entries import (
+    SORTED_ENTRIES,
+    cap_landed_entries,
+    cap_leagues,
+    largest_snapshot,
+    number_snapshots,
+)
 from ladderworks.operators.regression import fit_linear, fit_logistic
 from ladderworks.plans.daily import collect
+from ladderworks.schemas import SNAPSHOT_KEY
 from ladderworks.sources.tables import read_table
 from tests.tables import entry, frame
 
@@ -88,3 +97,18 @@ def test_the_cap_drops_repeats_without_a_table_of_all_rows(spark):
     capped = cap_landed_entries(frame(spark, "ladder_entries", rows), "puuid", "league_points", caps={"master": 3})
     assert sorted(capped.select("sort_pos", "puuid").collect()) == [(1, "p4"), (2, "p3"), (3, "p2")]
     assert "Aggregate" not in plan_of(capped.where("league = 'master'"))
+
+
+def test_small_snapshots_are_numbered_in_one_pass(spark, small_dir):
+    assert len(re.findall(r"WindowGroupLimit.*Partial", plan_of(QUERIES["snapshot_order"](spark, small_dir)))) == 1
+
+
+def test_large_snapshots_get_the_same_numbers_in_blocks(spark):
+    rows = [entry("p", league=league, entry_pos=n) for league in ("master", "challenger") for n in (0, 3, 20_000)]
+    entries = frame(spark, "ladder_entries", rows)
+    largest = largest_snapshot(entries)
+    sorted_once, in_blocks = (
+        number_snapshots(cap_leagues(entries), SNAPSHOT_KEY, largest=size) for size in (largest, SORTED_ENTRIES + 1)
+    )
+    assert largest == 103 and "_block" in plan_of(in_blocks)
+    assert sorted(sorted_once.collect()) == sorted(in_blocks.collect())
