@@ -20,6 +20,7 @@ from ladderworks.functions.documents import KEEP_NULLS
 from ladderworks.operators.joins import join_groups
 from ladderworks.sources import filesystem
 from ladderworks.sources.tables import no_rows
+from ladderworks.sources.workspace import materialize
 
 _WRITE_OPTIONS = {**KEEP_NULLS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -39,6 +40,9 @@ class KeyedTable:
 
     After `max_changes` changes the next one is written as a full copy, which keeps reads short. Folders
     older than the newest full copy are never read again and may be expired.
+
+    With `coarse_keys`, such as a ladder's day, a read first writes down the keys that have changed. Spark then knows
+    how few they are, and sends them to the rows instead of shuffling the whole table.
     """
 
     spark: SparkSession
@@ -47,6 +51,7 @@ class KeyedTable:
     keys: Sequence[str]
     file_format: str = "parquet"
     max_changes: int = 16
+    coarse_keys: bool = False
 
     def version(self) -> int | None:
         """The number of the last finished write; None for a new table."""
@@ -108,5 +113,7 @@ class KeyedTable:
         base, *changes = [layer.withColumn("_layer", F.lit(index)) for index, layer in enumerate(layers)]
         changed = reduce(DataFrame.unionByName, changes)
         newest = changed.groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
+        if self.coarse_keys:
+            newest = materialize(newest, "changed-keys")
         layered = join_groups(base.unionByName(changed), newest, self.keys, "left")
         return layered.where(F.col("_layer") == F.coalesce("_newest", F.lit(0))).drop("_layer", "_newest")

@@ -19,6 +19,7 @@ from ladderworks.operators.entries import (
 from ladderworks.operators.regression import fit_linear, fit_logistic
 from ladderworks.plans.daily import collect
 from ladderworks.schemas import SNAPSHOT_KEY
+from ladderworks.session import preferring
 from ladderworks.sources.tables import read_table
 from tests.tables import entry, frame
 
@@ -112,3 +113,9 @@ def test_large_snapshots_get_the_same_numbers_in_blocks(spark):
     )
     assert largest == 103 and "_block" in plan_of(in_blocks)
     assert sorted(sorted_once.collect()) == sorted(in_blocks.collect())
+
+
+def test_the_merged_archive_is_read_without_a_shuffle(spark, medium_dir):
+    # At this threshold the changed days are small, and their rows are not.
+    with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        assert "Exchange hashpartitioning" not in plan_of(QUERIES["merge_files_into_archive"](spark, medium_dir))
