@@ -63,13 +63,13 @@ def join_player_records(
     """Append to `output/records` every entry paired with each good lookup that its run made soon after.
 
     There is no watermark, so either half may land arbitrarily late. The join's key is run and player
-    together: a busy run is spread by its players, and a much-asked player by their runs.
+    together: a busy run is spread by its players, and a much-asked player by their runs. A repeated response is
+    dropped before it is decoded, so that only its id is remembered and not each of its entries.
     """
-    answers = responses.where(is_ok()).withColumnRenamed("fetched_at", "listed_at")
+    answers = responses.where(is_ok()).dropDuplicates(["response_id"]).withColumnRenamed("fetched_at", "listed_at")
     entries = with_player_id(explode_entries(parse_league_bodies(answers))).select(
         "response_id", "entry_pos", "run_id", tier_label().alias("tier"), "puuid", "league_points", "listed_at"
     )
-    entries = entries.dropDuplicates(["response_id", "entry_pos"])
     names = good_lookups(lookups).select("lookup_id", "run_id", "puuid", "summoner_name", "fetched_at")
     in_time = F.col("fetched_at").between(F.col("listed_at"), F.col("listed_at") + seconds(within_seconds))
     pairs = entries.join(names.dropDuplicates(["lookup_id"]), ["run_id", "puuid"]).where(in_time)

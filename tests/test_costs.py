@@ -21,6 +21,7 @@ from ladderworks.plans.daily import collect
 from ladderworks.schemas import SNAPSHOT_KEY
 from ladderworks.session import preferring
 from ladderworks.sources.tables import read_table
+from ladderworks.streaming import responses
 from tests.tables import entry, frame
 
 QUERIES = all_queries()
@@ -119,3 +120,16 @@ def test_the_merged_archive_is_read_without_a_shuffle(spark, medium_dir):
     # At this threshold the changed days are small, and their rows are not.
     with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
         assert "Exchange hashpartitioning" not in plan_of(QUERIES["merge_files_into_archive"](spark, medium_dir))
+
+
+def test_the_enriching_stream_remembers_responses_and_not_their_entries(spark, small_dir, monkeypatch):
+    plans = []
+
+    def noting(records, *_):
+        plans.append(records._jdf.queryExecution().analyzed().toString())
+
+    monkeypatch.setattr(responses, "start_appends", noting)
+    monkeypatch.setattr(responses, "await_all", lambda _: None)
+    QUERIES["stream_enrich_entries"](spark, small_dir)
+    keys = re.findall(r"Deduplicate \[(.*)\]", re.sub(r"#\d+L?", "", plans[0]))
+    assert sorted(keys) == ["lookup_id", "response_id"]
