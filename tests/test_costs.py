@@ -133,3 +133,9 @@ def test_the_enriching_stream_remembers_responses_and_not_their_entries(spark, s
     QUERIES["stream_enrich_entries"](spark, small_dir)
     keys = re.findall(r"Deduplicate \[(.*)\]", re.sub(r"#\d+L?", "", plans[0]))
     assert sorted(keys) == ["lookup_id", "response_id"]
+
+
+def test_the_rollup_shuffles_a_player_once_for_all_levels(spark, small_dir):
+    lines = plan_of(QUERIES["summary_rollup"](spark, small_dir)).splitlines()
+    assert not [line for line in lines if "Expand" in line and "puuid" in line]
+    assert len([line for line in lines if "Exchange" in line and "puuid" in line]) == 1
