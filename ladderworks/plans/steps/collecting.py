@@ -135,11 +135,12 @@ def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def json_snapshot_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each ladder and day's records as a JSON snapshot, in a folder per day, and read them back in order."""
-    numbered = entries.number_snapshots(_named_selection(spark, data_dir), SNAPSHOT_KEY)
+    """Store each ladder and day's records as a gzipped JSON snapshot, in a folder per day, and read them back."""
+    numbered = _numbered(spark, data_dir, _named_selection(spark, data_dir))
     records = entries.player_records(numbered, *SNAPSHOT_KEY, "snapshot_pos")
     path = f"{job_folder(spark, output, 'snapshots')}/snapshots"
-    store = SnapshotStore(spark, path, records.select(*SNAPSHOT_KEY).schema, SNAPSHOT_KEY, BY_DAY)
+    labels = records.select(*SNAPSHOT_KEY).schema
+    store = SnapshotStore(spark, path, labels, SNAPSHOT_KEY, BY_DAY, rebalance=False, compression="gzip")
     store.replace(pack_snapshots(records, SNAPSHOT_KEY))
     return store.players()
 

@@ -139,3 +139,9 @@ def test_the_rollup_shuffles_a_player_once_for_all_levels(spark, small_dir):
     lines = plan_of(QUERIES["summary_rollup"](spark, small_dir)).splitlines()
     assert not [line for line in lines if "Expand" in line and "puuid" in line]
     assert len([line for line in lines if "Exchange" in line and "puuid" in line]) == 1
+
+
+def test_numbered_records_are_packed_and_stored_where_they_are(spark, small_dir, partitioned_writes):
+    QUERIES["json_snapshot_sink"](spark, small_dir)
+    (plan,) = partitioned_writes
+    assert "Exchange" not in plan[: plan.index("Window")]
