@@ -22,6 +22,7 @@ from ladderworks.functions.clock import calendar_window
 from ladderworks.operators.joins import join_groups
 from ladderworks.operators.listings import LISTING_KEY, MEMBER_KEY, ladder_calendar, listing_steps, listings
 from ladderworks.operators.regression import fit_linear, fit_logistic
+from ladderworks.schemas import SNAPSHOT_KEY
 from ladderworks.sources.tables import read_table
 from ladderworks.sources.workspace import materialize
 
@@ -48,14 +49,10 @@ def exit_probabilities(entries: DataFrame) -> DataFrame:
     """
     split = _split(entries)
     history = _described_history(entries, split)
-    collected = ladder_calendar(entries).select("ladder_id", F.col("snapshot_date").alias("later_date"))
-
-    def has_left(later_date: Column, later_points: Column, reach: float) -> Column:
-        return F.when(F.array_contains("collected_days", later_date), later_points.isNull())
-
-    calendars = collected.groupBy("ladder_id").agg(F.collect_list("later_date").alias("collected_days"))
-    examples = materialize(_examples(join_groups(history, calendars, ["ladder_id"]), split, has_left), "exit-examples")
+    calendar = ladder_calendar(entries).select(*SNAPSHOT_KEY)
+    examples = materialize(_exit_examples(history, calendar, split), "exit-examples")
     probability = 1 / (1 + F.exp(-_fit(examples, fit_logistic, neutral=(0, 1))))
+    collected = calendar.withColumnRenamed("snapshot_date", "later_date")
     awaited = history.withColumn("later_date", split.outcome_day)
     observable = join_groups(awaited, collected, ["ladder_id", "later_date"], "left_semi")
     return _with_outcome(observable, entries, split).select(
@@ -68,11 +65,7 @@ def points_forecasts(entries: DataFrame) -> DataFrame:
     split = _split(entries)
     scored = entries.where(F.col("league_points").isNotNull())
     history = _described_history(scored, split)
-
-    def weekly_change(later_date: Column, later_points: Column, reach: float) -> Column:
-        return (later_points - F.col("league_points")) / reach
-
-    change = _fit(_examples(history, split, weekly_change), fit_linear, neutral=(-1, 1))
+    change = _fit(_change_examples(history, split), fit_linear, neutral=(-1, 1))
     return _with_outcome(history, scored, split).select(
         *MEMBER_KEY,
         F.col("league_points").alias("current_points"),
@@ -110,18 +103,37 @@ def _described_history(entries: DataFrame, split: _Split) -> DataFrame:
     return materialize(history, "player-features")
 
 
-def _examples(history: DataFrame, split: _Split, label: Callable[[Column, Column, float], Column]) -> DataFrame:
-    """Each listing with a `label_<days>` for every horizon up to today; null where there is nothing to learn.
+def _exit_examples(history: DataFrame, calendar: DataFrame, split: _Split) -> DataFrame:
+    """Each listing with a `label_<days>` for every horizon up to today: 1 if the player was gone, 0 if not.
 
-    `label` gets the later date, the player's points on it, and the reach in weeks.
+    A label is null if the ladder was not collected that day. One ladder can hold much of the history, so listings
+    meet the calendar day by day, with their week ahead cut down to a bit per day, and in a join that sorts none.
     """
+    week_ahead = F.collect_list("snapshot_date").over(calendar_window("ladder_id").rangeBetween(1, HORIZON_DAYS))
+    known = calendar.where(F.col("snapshot_date") <= split.today).withColumn("later", week_ahead)
+    collected = known.select(*SNAPSHOT_KEY, _day_bits(F.col("later")).alias("collected")).where(F.col("collected") > 0)
+    listed = history.withColumn("listed", _day_bits(F.map_keys("later"))).drop("puuid", "later")
+    labels = {}
+    for days in _REACHES:
+        was_collected, was_listed = (F.bit_get(bits, F.lit(days)) == 1 for bits in ("collected", "listed"))
+        labels[f"label_{days}"] = F.when(was_collected, ~was_listed).cast("double")
+    labelled = join_groups(listed, collected.hint("shuffle_hash"), SNAPSHOT_KEY).withColumns(labels)
+    return labelled.drop(*SNAPSHOT_KEY, "collected", "listed")
+
+
+def _day_bits(dates: Column) -> Column:
+    """A number whose bit n tells whether `dates` holds the nth day after `snapshot_date`, for every horizon."""
+    return sum(F.array_contains(dates, F.date_add("snapshot_date", days)).cast("int") * 2**days for days in _REACHES)
+
+
+def _change_examples(history: DataFrame, split: _Split) -> DataFrame:
+    """Each listing with a `label_<days>` for every horizon up to today: points gained per week; null if unlisted."""
     labels = {}
     for days, reach in _REACHES.items():
         later_date = F.date_add("snapshot_date", days)
-        outcome = label(later_date, F.try_element_at("later", later_date), reach)
-        labels[f"label_{days}"] = F.when(later_date <= split.today, outcome).cast("double")
-    labelled = history.withColumns(labels).dropna("all", subset=list(labels))
-    return labelled.drop(*LISTING_KEY, "later", "collected_days")
+        weekly_change = (F.try_element_at("later", later_date) - F.col("league_points")) / reach
+        labels[f"label_{days}"] = F.when(later_date <= split.today, weekly_change)
+    return history.withColumns(labels).dropna("all", subset=list(labels)).drop(*LISTING_KEY, "later")
 
 
 def _features() -> list[Column]:

@@ -18,11 +18,12 @@ from ladderworks.operators.entries import (
 )
 from ladderworks.operators.regression import fit_linear, fit_logistic
 from ladderworks.plans.daily import collect
+from ladderworks.plans.models import week_ahead
 from ladderworks.schemas import SNAPSHOT_KEY
 from ladderworks.session import preferring
 from ladderworks.sources.tables import read_table
 from ladderworks.streaming import responses
-from tests.tables import entry, frame
+from tests.tables import day, entry, frame
 
 QUERIES = all_queries()
 
@@ -75,6 +76,29 @@ def test_the_exit_forecast_caches_no_examples(spark, small_dir, monkeypatch):
     assert not QUERIES["predict_ladder_exit"](spark, small_dir).isEmpty()
 
 
+def test_listings_get_their_exit_labels_by_day_and_without_a_sort(spark, monkeypatch):
+    written, materialize = {}, week_ahead.materialize
+
+    def noting(rows, label):
+        written[label] = rows
+        return materialize(rows, label)
+
+    # The ladder is not collected on day 2, and day 10 lies beyond what the model may see. Points tell the day.
+    listed = {"a": (0, 3, 10), "b": (0, 1)}
+    rows = [entry(puuid, snapshot_date=day(n), league_points=n) for puuid, days in listed.items() for n in days]
+    monkeypatch.setattr(week_ahead, "materialize", noting)
+    week_ahead.exit_probabilities(frame(spark, "ladder_entries", rows))
+    (join,) = re.findall(r"\w+Join \[.*?\]", plan_of(written["exit-examples"]))
+    labels = written["exit-examples"].select("league_points", *(f"label_{days}" for days in range(1, 8))).collect()
+    unknown = (None,) * 4
+    assert sorted(labels, key=lambda row: row[:2]) == [
+        (0, 0.0, None, 1.0, *unknown),
+        (0, 1.0, None, 0.0, *unknown),
+        (1, None, 1.0, None, *unknown),
+    ]
+    assert join.startswith("ShuffledHashJoin") and "snapshot_date" in join
+
+
 @pytest.fixture
 def partitioned_writes(monkeypatch):
     """The plans of the rows that are saved in a folder per partition."""
