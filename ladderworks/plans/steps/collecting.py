@@ -150,6 +150,8 @@ def skip_empty_snapshot(spark: SparkSession, data_dir: str, output: str | None =
     """Collect, and tell for every run whether a snapshot was written or, as it kept nobody, any older one stays."""
     runs = read_table(spark, data_dir, "collection_runs")
     for name, players_of_runs in zip(("records", "stored_records"), collect_folder(spark, data_dir, output)):
-        runs = runs.join(players_of_runs.groupBy("run_id").agg(F.count("*").alias(name)), "run_id", "left")
+        # There are as many counts as runs, so they are joined where they lie and not broadcast through the driver.
+        counts = players_of_runs.groupBy("run_id").agg(F.count("*").alias(name)).hint("merge")
+        runs = runs.join(counts, "run_id", "left")
     runs = runs.fillna(0, ["records", "stored_records"])
     return runs.select("run_id", "ladder_id", "records", (F.col("records") > 0).alias("written"), "stored_records")

@@ -49,6 +49,10 @@ def test_telling_empty_runs_broadcasts_no_lookups(spark, small_dir, monkeypatch)
     assert plans and not [plan for plan in plans if "Broadcast" in plan]
 
 
+def test_counting_the_records_of_runs_broadcasts_nothing(spark, small_dir):
+    assert "Broadcast" not in plan_of(QUERIES["skip_empty_snapshot"](spark, small_dir))
+
+
 @pytest.mark.parametrize(("fit", "family"), [(fit_linear, "gaussian"), (fit_logistic, "binomial")])
 def test_a_fit_from_moments_equals_that_on_all_examples(spark, fit, family):
     levels, weights, number = (-1.0, 0.0), (0.25, 1.0), F.col("id")
