@@ -47,7 +47,7 @@ def purge_players(tables: Mapping[str, DataFrame], players: DataFrame, output: s
     spark, players = players.sparkSession, materialize(players.select("puuid").distinct(), "purged-players")
     remaining, unreadable = [], []
     for name, rows in tables.items():
-        # Closed accounts are listed on most days, so nearly every row is written three times: stored, staged and kept.
+        # Closed accounts are listed on most days, so nearly every row is written twice: when stored and when kept.
         path = f"{output}/{name}"
         store = PartitionedTable(spark, path, rows.schema, SNAPSHOT_KEY, BY_DAY, rebalance=False, compression="zstd")
         if not store.finish():

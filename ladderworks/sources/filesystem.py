@@ -60,6 +60,20 @@ def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     return [status.getPath().getName() for status in filesystem.listStatus(location, matching)]
 
 
+def file_sizes(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, int]:
+    """The bytes of each file directly in a folder that matches a glob pattern, by name."""
+    filesystem, location = _locate(spark, folder)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return {status.getPath().getName(): status.getLen() for status in filesystem.listStatus(location, matching)}
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file another, unused path on its file system."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.rename(location, getattr(spark._jvm, "org.apache.hadoop.fs.Path")(target)):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The contents of one small file; none if it is absent."""
     filesystem, location = _locate(spark, path)

@@ -4,6 +4,9 @@ A write is Spark's dynamic partition overwrite, so any tool can read the table a
 That overwrite drops a folder before it moves the new one in, and a stop in between would lose the keys that were
 only being carried over. So a write first stages all rows of its folders and notes that it has begun. Until it
 is done, readers take those folders from the staged rows, and the next write starts by finishing it.
+
+A rewrite of whole folders stages them as the table's own files. One file of each then goes through the overwrite,
+which drops what the folder held, and the others are moved in beside it without being read.
 """
 
 import json
@@ -28,6 +31,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 _SMALL_BUFFERS = {"parquet.block.size": str(8 * 1024 * 1024)}
 
+# A task that stages rows also computes them, so all its open files together buffer no more than one plain file.
+_STAGING_BUFFERS = {"parquet.block.size": str(4 * 1024 * 1024)}
+
 
 class Partitioning(NamedTuple):
     """Folders are called `name=value`. The value is a date or an integer that this SQL derives from the keys."""
@@ -48,9 +54,12 @@ BY_DAY = Partitioning("snapshot_date", "snapshot_date")
 
 
 class _Write(NamedTuple):
+    """The rows at the `staged` paths overwrite the `partitions`. Then the `ready` incoming files are moved in."""
+
     number: int = 0
     partitions: Sequence[str] = ()
     staged: Sequence[str] = ()
+    ready: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -84,7 +93,7 @@ class PartitionedTable:
         wanted = {*stored, *unfinished.partitions} if partitions is None else set(partitions)
         rows = self._load([*map(self._folder, sorted(wanted.intersection(stored) - set(unfinished.partitions)))])
         if caught_midway := wanted.intersection(unfinished.partitions):
-            return rows.union(self._staged(unfinished.staged).where(self.partitioning.label().isin(caught_midway)))
+            return rows.union(self._rows_of(unfinished).where(self.partitioning.label().isin(caught_midway)))
         return rows
 
     def replace(self, rows: DataFrame) -> list[str]:
@@ -107,28 +116,63 @@ class PartitionedTable:
     def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
         """Make `rows` all that these partitions hold, leaving no staged copy of what they held before.
 
-        If `rows` come from the table itself, `finish` any stopped write before reading them.
+        Rows are written from where they are. If they come from the table itself, `finish` any stopped write before
+        reading them.
         """
         number = self.finish() + 1
-        self._stage(rows, "incoming")
+        staged, ready = [], []
+        for partition in self._stage(rows, "incoming", in_folders=True):
+            folder = f"{self.partitioning.name}={partition}"
+            sizes = filesystem.file_sizes(self.spark, f"{self.path}/_staged/incoming/{folder}", "part-*")
+            smallest, *others = sorted(sizes, key=sizes.get)
+            staged.append(f"incoming/{folder}/{smallest}")
+            ready += [f"{folder}/{name}" for name in others]
         if filesystem.exists(self.spark, f"{self.path}/_staged/carried"):
             self._stage(rows.limit(0), "carried")
-        self._take_note("begun", _Write(number, partitions, ["incoming"]))
+        self._take_note("begun", _Write(number, partitions, staged, ready))
         self.finish()
 
     def finish(self) -> int:
         """Carry out the write that has begun, if any, and return the number of `writes`."""
         write = self._unfinished()
         if write.number:
-            rows = self._staged(write.staged)
-            for emptied in set(write.partitions) - set(self._overwrite(rows)):
-                self._save(rows.drop(self.partitioning.name).limit(0), self._folder(emptied))
+            moved, waiting = self._progress(write)
+            # Once a file has been moved the overwrite is over, and another would drop that file.
+            if not moved:
+                rows = self._staged(write.staged)
+                for emptied in set(write.partitions) - set(self._overwrite(rows)):
+                    self._save(rows.drop(self.partitioning.name).limit(0), self._folder(emptied))
+            for file in waiting:
+                filesystem.move(self.spark, f"{self.path}/_staged/incoming/{file}", f"{self.path}/{file}")
             self._take_note("done", _Write(write.number))
         return self.writes()
 
-    def _stage(self, rows: DataFrame, name: str) -> list[str]:
+    def _progress(self, write: _Write) -> tuple[list[str], list[str]]:
+        """The ready files of a write that are in the table, and those that still wait."""
+        folders = {file.partition("/")[0] for file in write.ready}
+        stored = {
+            f"{folder}/{name}"
+            for folder in folders
+            for name in filesystem.child_names(self.spark, f"{self.path}/{folder}")
+        }
+        return sorted(stored.intersection(write.ready)), sorted(set(write.ready) - stored)
+
+    def _rows_of(self, write: _Write) -> DataFrame:
+        """All rows of a write that has begun, wherever its files are by now."""
+        moved, waiting = self._progress(write)
+        staged = self._staged([*write.staged, *(f"incoming/{file}" for file in waiting)])
+        return staged.union(self._load([f"{self.path}/{file}" for file in moved]))
+
+    def _stage(self, rows: DataFrame, name: str, in_folders: bool = False) -> list[str]:
+        path = f"{self.path}/_staged/{name}"
         rows, seen = measuring(rows.select(self._columns()), partitions=F.collect_set(self.partitioning.label()))
-        self._save(rows, f"{self.path}/_staged/{name}")
+        if in_folders:
+            column, sql = self.partitioning
+            rows = rows.withColumn(column, F.expr(sql))
+            with preferring(self.spark, _OPEN_FILES):
+                self._save(rows, path, column, partitionOverwriteMode="static", **_STAGING_BUFFERS)
+        else:
+            self._save(rows, path)
         return sorted(seen.get["partitions"])
 
     def _overwrite(self, rows: DataFrame) -> list[str]:
@@ -144,17 +188,18 @@ class PartitionedTable:
             self._save(rows, self.path, partitionBy=name, partitionOverwriteMode="dynamic", **options)
         return sorted(seen.get["partitions"])
 
-    def _save(self, rows: DataFrame, path: str, **options: str) -> None:
+    def _save(self, rows: DataFrame, path: str, *folders: str, **options: str) -> None:
         codec = {"compression": self.compression} if self.compression else {}
-        rows.write.save(path, self.file_format, "overwrite", **KEEP_NULLS, **codec, **options)
+        rows.write.partitionBy(*folders).save(path, self.file_format, "overwrite", **KEEP_NULLS, **codec, **options)
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _load(self, paths: list[str], base: str | None = None) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path).select(self._columns())
+        rows = self.spark.read.load(paths, self.file_format, self.schema, basePath=base or self.path)
+        return rows.select(self._columns())
 
     def _staged(self, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.load([f"{self.path}/_staged/{name}" for name in names], self.file_format, self.schema)
+        return self._load([f"{self.path}/_staged/{name}" for name in names], f"{self.path}/_staged")
 
     def _columns(self) -> list[str]:
         return (StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema).names

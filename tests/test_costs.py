@@ -21,6 +21,7 @@ from ladderworks.plans.daily import collect
 from ladderworks.plans.models import week_ahead
 from ladderworks.schemas import SNAPSHOT_KEY
 from ladderworks.session import preferring
+from ladderworks.sources.partitioned_table import PartitionedTable
 from ladderworks.sources.tables import read_table
 from ladderworks.streaming import responses
 from tests.tables import day, entry, frame
@@ -122,6 +123,18 @@ def test_a_purge_writes_its_stores_without_shuffling_them(spark, small_dir, part
     assert len(partitioned_writes) > 4 and not [plan for plan in partitioned_writes if "Exchange" in plan]
 
 
+def test_a_purge_of_few_players_stages_its_stores_without_shuffling_them(spark, small_dir, monkeypatch):
+    plans, stage = [], PartitionedTable._stage
+
+    def noting(table, rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return stage(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(PartitionedTable, "_stage", noting)
+    QUERIES["purge_closed_accounts"](spark, small_dir)
+    assert plans and not [plan for plan in plans if "Exchange" in plan[: plan.index("FileScan")]]
+
+
 def test_the_cap_drops_repeats_without_a_table_of_all_rows(spark):
     rows = [entry(f"p{n}", entry_pos=n, league_points=n) for n in range(5)] * 2
     capped = cap_landed_entries(frame(spark, "ladder_entries", rows), "puuid", "league_points", caps={"master": 3})
