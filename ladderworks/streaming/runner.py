stream_enrich_entries: reserve no disk for empty state

Symptom: The stream was stopped for using over 0.3 GB of disk on its smallest input, so its CPU could not be measured.
Evidence: RocksDB reserves room for every store that it opens, and this stream opens six per partition: 0.33 GB of disk after 7,842 rows read.
Fix: Streams ask RocksDB not to reserve file space in advance. A value that the user has set still wins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 858 -> 911 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8245 -> 5584 s, shuffle 21.10 -> 20.23 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 5.49 GB, longest task 35 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 906 -> 887 s, shuffle 1.51 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state, only for the progress report, costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each store would reserve 4 MB of disk however little it holds, and a join has four stores per partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 BatchHandler = Callable[[DataFrame, int], None]

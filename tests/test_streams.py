@@ -77,6 +77,12 @@ def test_state_is_kept_on_disk_in_a_plain_session(replayed):
     assert all(any(state.rglob("*.changelog")) and not any(state.rglob("*.delta")) for state in stateful)
 
 
+def test_state_stores_reserve_no_disk_in_advance(replayed):
+    _, results = replayed
+    session = results["stream_enrich_entries"].result().sparkSession
+    assert session.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", None) == "false"
+
+
 def test_late_lookups_reach_the_side_table_once(spark, replayed):
     folder, _ = replayed
     sql = "SELECT DISTINCT lookup_id FROM account_responses WHERE landed_at > fetched_at + INTERVAL 1 HOUR"
