snapshot_changes: shuffle the entries once, not three times

Symptom: The change feed shuffled 554 MB for 32 MB of entries.
Evidence: Every row moved three times: to pick each day's listing (171 MB), to meet the ladder's calendar (207 MB) and to be compared with the player's previous listing (174 MB).
Fix: One shuffle by ladder and player serves both the pick and the comparison, and only the ends of a streak of daily listings go on to the calendar, without a forced broadcast. A count beforehand finds crowded partitions, so a hot player's repeats are still dropped where they are read. tier_transitions shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 536 -> 364 s, shuffle 6.74 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.69 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 2296 -> 1932 s, shuffle 41.99 -> 9.95 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 4.13 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 805 -> 370 MB; with hot keys, at 1 GB of input CPU 493 -> 516 s, shuffle 5.67 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.06 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -4,7 +4,7 @@ However often a player occurs in the entries, they have at most one listing per
 over one player's listings on one ladder therefore holds no more rows than the season has days.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ladderworks.operators.entries import with_default_points, with_player_id
@@ -59,35 +59,82 @@ def ladder_calendar(entries: DataFrame) -> DataFrame:
     )
 
 
-def listings_in_calendar(entries: DataFrame) -> DataFrame:
+def listings_in_calendar(entries: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Listings with their ladder's neighbouring days, and whether the player is listed on those.
 
-    This tells a day that the player missed from a day that the whole ladder missed.
+    This tells a day that the player missed from a day that the whole ladder missed. To place only some listings
+    of `entries`, give them as `chosen`, with the days of each player's `previous_listing` and `next_listing`.
     """
-    dated = join_groups(listings(entries), ladder_calendar(entries), SNAPSHOT_KEY)
-    history, no = member_history(), F.lit(False)
+    calendar, no = ladder_calendar(entries), F.lit(False)
+    if chosen is None:
+        dated = join_groups(listings(entries), calendar, SNAPSHOT_KEY).withColumns(_neighbouring_listings())
+    else:
+        dated = join_groups(chosen, calendar, SNAPSHOT_KEY)
     return dated.withColumns(
         {
-            "listed_before": F.coalesce(F.lag("snapshot_date").over(history) == F.col("day_before"), no),
-            "listed_after": F.coalesce(F.lead("snapshot_date").over(history) == F.col("day_after"), no),
+            "listed_before": F.coalesce(F.col("previous_listing") == F.col("day_before"), no),
+            "listed_after": F.coalesce(F.col("next_listing") == F.col("day_after"), no),
         }
-    )
+    ).drop("previous_listing", "next_listing")
 
 
 def moves(entries: DataFrame, *columns: str) -> DataFrame:
     """What became of each player between two successive days of a ladder, `day_before` and `snapshot_date`.
 
     `old` and `new` are structs of the listings' `columns`, null on a day without a listing.
+
+    Entries are shuffled once, by player and ladder. No day of the ladder can lie between two listings that are one
+    night apart, so only the first and the last of such a streak are shuffled again, to meet the ladder's calendar.
     """
     listing = F.struct(*columns)
-    before = F.when(F.col("listed_before"), F.lag(listing).over(member_history()))
-    paired = listings_in_calendar(entries).withColumns({"old": before, "new": listing})
-    stay_or_arrival = F.struct("day_before", "snapshot_date", "old", "new")
+    sides = {"old": F.lag(listing).over(member_history()), "new": listing}
+    nights = {
+        "listed_yesterday": F.datediff("snapshot_date", "previous_listing").eqNullSafe(1),
+        "listed_tomorrow": F.datediff("next_listing", "snapshot_date").eqNullSafe(1),
+    }
+    paired = listings(_by_member(entries)).withColumns(_neighbouring_listings() | sides).withColumns(nights)
+    yesterday, tomorrow = map(F.col, nights)
+    overnight = paired.where(yesterday).select(
+        *MEMBER_KEY, F.col("previous_listing").alias("day_before"), "snapshot_date", "old", "new"
+    )
+
+    stay_or_arrival = F.struct(
+        F.when(~yesterday, F.col("day_before")).alias("day_before"),
+        "snapshot_date",
+        F.when(F.col("listed_before"), F.col("old")).alias("old"),
+        "new",
+    )
     departure = F.struct(
         F.col("snapshot_date").alias("day_before"),
         F.when(~F.col("listed_after"), F.col("day_after")).alias("snapshot_date"),
         F.col("new").alias("old"),
         F.lit(None).alias("new"),
     )
-    both = paired.select(*MEMBER_KEY, F.inline(F.array(stay_or_arrival, departure)))
-    return both.where(F.col("day_before").isNotNull() & F.col("snapshot_date").isNotNull())
+    streak_ends = listings_in_calendar(entries, paired.where(~(yesterday & tomorrow)))
+    both = streak_ends.select(*MEMBER_KEY, F.inline(F.array(stay_or_arrival, departure)))
+    return both.where(F.col("day_before").isNotNull() & F.col("snapshot_date").isNotNull()).union(overnight)
+
+
+def _neighbouring_listings() -> dict[str, Column]:
+    history = member_history()
+    return {
+        "previous_listing": F.lag("snapshot_date").over(history),
+        "next_listing": F.lead("snapshot_date").over(history),
+    }
+
+
+def _by_member(entries: DataFrame) -> DataFrame:
+    """The entries with an id, partitioned so that `listings` and `member_history` need no further shuffle.
+
+    That would bring all repeats of a hot player to one task. So the partitions are counted first, and any with more
+    than twice its share is cut to its listings beforehand, which drops the repeats where they are read.
+    """
+    listed = with_player_id(entries)
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*MEMBER_KEY), F.lit(partitions))
+    sizes = dict(listed.groupBy(partition).count().collect())
+    share = sum(sizes.values()) / partitions
+    if crowded := [number for number, size in sizes.items() if size > 2 * share]:
+        is_crowded = partition.isin(crowded)
+        listed = listed.where(~is_crowded).unionByName(listings(listed.where(is_crowded)))
+    return listed.repartition(*MEMBER_KEY)
